@@ -52,8 +52,10 @@ def cluster_medians(blocks: PointBlocks, centroids: np.ndarray) -> tuple[np.ndar
     if histogram is None:
         return centroids, np.zeros(len(centroids), dtype=np.int64)
     totals = histogram[0].sum(axis=1)
+    cells = cells[totals > 0]
+    histogram = [part[cells] for part in histogram]
     # Positions, from 0, of the two middle values among those that are still being filed.
-    middles = np.stack([(totals - 1) // 2, totals // 2])
+    middles = np.stack([(totals[cells] - 1) // 2, totals[cells] // 2])
     while True:
         counts, lows, highs = histogram
         ends = counts.cumsum(axis=1)
@@ -62,7 +64,7 @@ def cluster_medians(blocks: PointBlocks, centroids: np.ndarray) -> tuple[np.ndar
         middles = middles - (ends[holder] - count)
         # Middles in two different bins are the last of one and the first of the other.
         settled = ((middles == 0) | (middles == count - 1) | (low == high)).all(axis=0)
-        medians[cells[settled]] = (np.where(middles == 0, low, high) / 2).sum(axis=0)[settled]
+        medians[cells[settled]] = (np.where(middles == 0, low, high)[:, settled] / 2).sum(axis=0)
         if settled.all():
             return medians.reshape(centroids.shape), totals[:: centroids.shape[1]]
         cells, middles = cells[~settled], middles[:, ~settled]

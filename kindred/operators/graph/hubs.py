@@ -78,7 +78,8 @@ class HubIndex:
         if unserved.isEmpty():
             return picks
         wanted = grid_join(unserved, self.cohort_scores.drop("leaders"), self.pool)
-        return picks.unionByName(self._with_members(wanted).select("user_id", "candidate_id"))
+        everyone = self._with_members(wanted).where("user_id != candidate_id")
+        return picks.unionByName(everyone.select("user_id", "candidate_id"))
 
     def pool_askers(self) -> DataFrame:
         """``(user_id, *pool)`` for every pool in which a user has candidates."""

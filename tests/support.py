@@ -21,6 +21,11 @@ def rows(table: DataFrame) -> list[tuple]:
     return sorted((tuple(row) for row in table.collect()), key=lambda row: [(v is None, v) for v in row])
 
 
+def saved_text(folder: str | Path) -> str:
+    """The content of a folder's visible files, in the order of their names."""
+    return "".join(path.read_text() for path in sorted(Path(folder).glob("[!._]*")))
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run ``statement`` in DuckDB over the tables of ``folder``."""
     with duckdb.connect() as connection:
