@@ -113,8 +113,9 @@ def closest(
     for run in column_slices(block.shape[1], partners.shape[1]) if partners.size else []:
         points = block[:, run]
         rough = rough_distances(points, partners.T)
-        last = min(wanted[run].max(), partners.shape[1]) - 1
-        reach = within_reach(points, rough, np.partition(rough, last, axis=1)[:, last] + slack)
+        last = np.minimum(wanted[run], partners.shape[1]) - 1
+        leading = np.sort(np.partition(rough, last.max(), axis=1)[:, : last.max() + 1], axis=1)
+        reach = within_reach(points, rough, leading[np.arange(len(last)), last] + slack)
         rows, columns = np.divmod(np.flatnonzero(reach), partners.shape[1])
         exact = paired_distances(points, partners, rows, columns)
         order = np.lexsort((exact if decimals is None else np.floor(exact * 10**decimals + 0.5), rows))

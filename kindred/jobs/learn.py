@@ -11,7 +11,7 @@ from kindred.operators.graph.learning import LinkModel, added_pairs, describe_pa
 from kindred.operators.graph.links import as_pairs, lister_counts
 from kindred.operators.graph.paths import HubPolicy, TwoHopGraph
 from kindred.operators.graph.ranking import LIST_LENGTH, rank_by_mutual_friends
-from kindred.plans.scratch import materialize
+from kindred.plans.scratch import measured
 from kindred.sources import files
 from kindred.sources.events import moment
 from kindred.sources.tables import save_model, save_table
@@ -33,8 +33,8 @@ def learn_friend_ranking(
     spark = lists.sparkSession
     files.refuse_existing(spark, output)
     graph = TwoHopGraph.from_lists(lists, policy)
-    listers = materialize(lister_counts(graph.links, "listers"))
-    earlier = materialize(added_pairs(events, f"event_ts < {moment(cutoff)}"))
+    listers = measured(lister_counts(graph.links, "listers"))
+    earlier = measured(added_pairs(events, f"event_ts < {moment(cutoff)}"))
     model = LinkModel.fit(describe_pairs(graph, listers, n), earlier)
 
     remaining = without_pairs(graph, earlier)

@@ -16,7 +16,7 @@ from kindred.functions import kernels
 from kindred.plans.layout import spread
 
 # The most partial summaries that are merged in one place.
-FAN_IN = 64
+FAN_IN = 32
 
 _BLOCKS = StructType([StructField("values", BinaryType()), StructField("ids", BinaryType())])
 _PARTIALS = StructType([StructField("part", LongType()), StructField("summary", BinaryType())])

@@ -8,8 +8,8 @@ from kindred.sources.centroids import CENTROID_SCHEMA
 from kindred.sources.tables import small_table
 
 MAX_CLUSTERS = 1 << 16
-# 64 MB of coordinates.
-MAX_MODEL_VALUES = 1 << 23
+# 16 MB of coordinates.
+MAX_MODEL_VALUES = 1 << 21
 
 Centroids = DataFrame | np.ndarray
 

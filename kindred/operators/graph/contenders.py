@@ -9,17 +9,17 @@ from kindred.operators.graph.hubs import HubIndex, add_hub_scores
 from kindred.operators.graph.links import as_pairs, both_ways, hot_users
 from kindred.operators.graph.paths import TwoHopGraph
 from kindred.operators.graph.tiles import pairs_in, sightings_in
-from kindred.plans.layout import task_count
-from kindred.plans.scratch import materialize
+from kindred.plans.layout import by_key
 from kindred.plans.skew import HotKeys
 
 # What one two-hop path through a list of ``list_size`` entries adds to each score.
 MUTUAL_FRIENDS = {"mutual_friends": "1L"}
 ADAMIC_ADAR = {"weight": "1 / ln(list_size)"}
 
-# The most two-hop paths of one user that are gathered into an array, and what a link counts as.
+# The most two-hop paths and links of one user that are gathered into an array: 4 MB.
 MAX_GATHERED_LOAD = 500_000
-LINK_LOAD = 50
+# This many of a user's friends are ruled out by scanning for them, and any others by grouping.
+SCANNED_FRIENDS = 128
 
 # Keeps the rows of some users, by their ``user_id``.
 UserFilter = Callable[[DataFrame], DataFrame]
@@ -57,7 +57,7 @@ def hot_contenders(graph: TwoHopGraph, pairs: DataFrame) -> HotKeys:
 def busy_users(graph: TwoHopGraph) -> DataFrame:
     """``(user_id, load)`` for those whose paths cannot be gathered: too many, or through a hub."""
     loads = sightings_in(graph.tiles).selectExpr("user_id", "size(seen) AS load")
-    loads = loads.unionByName(_acquaintances(graph).selectExpr("user_id", f"{LINK_LOAD} AS load"))
+    loads = loads.unionByName(_acquaintances(graph).selectExpr("user_id", "1 AS load"))
     if graph.hubs is not None:
         loads = loads.unionByName(graph.hubs.selectExpr("user_id", "NULL AS load"))
     totals = loads.groupBy("user_id").agg(F.expr("sum(load) AS load"), F.expr("any(load IS NULL) AS in_hub"))
@@ -68,31 +68,36 @@ def gathered_contenders(graph: TwoHopGraph, n: int, only: UserFilter) -> DataFra
     """``(user_id, candidate_id, mutual_friends)`` with the best ``n`` of users who are not busy.
 
     No pair is shuffled: each user receives the blocks they appear with and sorts them into one
-    array. Most ids in it occur once, and only the ``n`` lowest of those can be ranked. So the rows
-    that go on are the repeated ids, followed by the first ``n`` strangers.
+    array. Most ids in it occur once, and only the ``n`` lowest of those can be ranked. So just the
+    repeated ids and the first ``n`` strangers go on as rows.
     """
     received = only(sightings_in(graph.tiles).unionByName(_acquaintances(graph), allowMissingColumns=True))
     gathered = (
-        received.repartition(task_count(received.sparkSession), "user_id")
+        by_key(received, "user_id")
         .groupBy("user_id")
         .agg(
             F.expr("sort_array(flatten(collect_list(seen))) AS seen"),
-            F.expr("array_append(collect_set(acquaintance), user_id) AS known"),
-        )
-        .selectExpr(
-            "user_id",
-            "known",
-            "size(seen) AS n_paths",
-            f"concat(seen, slice(array_except(seen, known), 1, {n})) AS ids",
+            F.expr("array_prepend(collect_set(acquaintance), user_id) AS known"),
         )
     )
-    repeated = "candidate_id = get(ids, at - 1) OR (at + 1 < n_paths AND candidate_id = ids[at + 1])"
+    # One array in three parts: the paths, the known users too many to scan for, and the strangers.
+    unscanned = f"slice(known, {SCANNED_FRIENDS + 1}, size(known))"
+    parts = gathered.selectExpr(
+        "user_id",
+        f"slice(known, 1, {SCANNED_FRIENDS}) AS scanned",
+        "size(seen) AS paths_end",
+        f"size(seen) + size({unscanned}) AS known_end",
+        f"concat(seen, {unscanned}, slice(array_except(seen, known), 1, {n})) AS ids",
+    )
+    repeated = "candidate_id = get(ids, at - 1) OR (at + 1 < paths_end AND candidate_id = ids[at + 1])"
     # A plain explode would have Catalyst build every array a second time to test it for emptiness.
     return (
-        gathered.selectExpr("*", "posexplode_outer(ids) AS (at, candidate_id)")
-        .where(f"at >= n_paths OR (({repeated}) AND NOT array_contains(known, candidate_id))")
+        parts.selectExpr("*", "posexplode_outer(ids) AS (at, candidate_id)")
+        .where(f"at >= paths_end OR (({repeated}) AND NOT array_contains(scanned, candidate_id))")
         .groupBy("user_id", "candidate_id")
-        .agg(F.expr("greatest(count_if(at < n_paths), 1L) AS mutual_friends"))
+        .agg(F.expr("count_if(at < paths_end) AS paths"), F.expr("any(at >= paths_end AND at < known_end) AS known"))
+        .where("NOT known")
+        .selectExpr("user_id", "candidate_id", "greatest(paths, 1L) AS mutual_friends")
     )
 
 

@@ -27,7 +27,7 @@ def embed_users(lists: DataFrame, dims: int = EMBEDDING_DIMS, hops: int = 4, see
     for _ in range(hops):
         offered = vectors.selectExpr("user_id AS friend_id", "features", "1 / sqrt(degree + 1) AS weight")
         vectors = (
-            salted_join(links, offered, ["friend_id"], hot)
+            salted_join(links, offered, ["friend_id"], hot, "left")
             .groupBy("user_id")
             .agg(F.expr("count(*) - 1 AS degree"), F.expr(f"{sums} AS sums"))
             .selectExpr("*", "explode(array(sqrt(aggregate(sums, 0D, (total, x) -> total + x * x)))) AS norm")

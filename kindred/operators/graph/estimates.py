@@ -12,7 +12,7 @@ from kindred.operators.graph.links import as_pairs, both_ways, lister_counts, li
 from kindred.operators.graph.paths import HubPolicy, TwoHopGraph
 from kindred.operators.graph.ranking import LIST_LENGTH, rank_by_mutual_friends, top_candidates
 from kindred.plans.layout import spread
-from kindred.plans.scratch import materialize
+from kindred.plans.scratch import measured
 from kindred.plans.skew import HotKeys, salted_join, top_n
 
 # Sketches have 2^12 registers, for a standard error of 1.6%.
@@ -38,7 +38,7 @@ def rank_approximately(lists: DataFrame, n: int = LIST_LENGTH, policy: HubPolicy
     nearby = rank_by_mutual_friends(replace(graph, hubs=None), OVERSUPPLY * n).drop("rank")
 
     counted = top_n(graph.hubs, ["user_id"], "times DESC, list_size DESC, hub", SIGNATURE_LENGTH)
-    signatures = materialize(signatures_of(counted, MUTUAL_FRIENDS))
+    signatures = measured(signatures_of(counted, MUTUAL_FRIENDS))
     seats = signatures.selectExpr(
         "user_id",
         "size(signature) AS n_hubs",

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.operators.graph.intersections import in_common
-from kindred.operators.graph.links import friend_sets
+from kindred.operators.graph.links import as_pairs, friend_sets
 from kindred.plans.scratch import materialize
-from kindred.plans.skew import HotKeys
+from kindred.plans.skew import HotKeys, SlicedOrder, with_preceding
 
 LINK = ["user_id", "friend_id"]
+PAIR = ["user_a", "user_b"]
 
 
 def link_periods(lists: DataFrame, events: DataFrame) -> DataFrame:
@@ -22,42 +23,40 @@ def link_periods(lists: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy(*LINK, F.expr("event_ts AS since"))
         .agg(F.expr("max_by(action = 'add', event_id) AS linked"))
     )
-    initial = friend_sets(lists).selectExpr("*", "true AS linked")
-    timeline = changes.unionByName(initial, allowMissingColumns=True)
-    return _with_next_change(timeline, HotKeys.find(events, LINK)).where("linked").select(*LINK, "since", "until")
+    timeline = changes.unionByName(friend_sets(lists).selectExpr("*", "true AS linked"), allowMissingColumns=True)
+    backwards = SlicedOrder("since DESC NULLS LAST", f"-{_hour('since')}")
+    ended = with_preceding(timeline, LINK, backwards, "min", "since", HotKeys.find(events, LINK))
+    return ended.where("linked").selectExpr(*LINK, "since", "preceding AS until")
 
 
 def mutual_friends_when_added(lists: DataFrame, events: DataFrame) -> DataFrame:
-    """Per ``add`` event, the state just before it: ``mutual_friends`` and ``already_listed``."""
-    periods = materialize(link_periods(lists, events))
-    adds = materialize(
-        events.where("action = 'add' AND user_id != friend_id")
-        .selectExpr("event_id", "user_id AS user_a", "friend_id AS user_b", "event_ts")
-        .distinct()
-    )
-    holdings = periods.selectExpr("friend_id AS user_id", "user_id AS item", "since", "until")
-    covers = "({0}since IS NULL OR {0}since < event_ts) AND ({0}until IS NULL OR event_ts <= {0}until)".format
-    shared = in_common(adds, holdings).where(f"{covers('')} AND {covers('other_')}")
+    """Per ``add`` event, the state just before it: ``mutual_friends`` and ``already_listed``.
 
+    The mutual friends of a pair are traced once, as a count that steps up and down over time,
+    however many adds the pair has.
+    """
+    periods = materialize(link_periods(lists, events))
     # An add ends the period before it, so the link was present exactly if a period ends then.
-    ended = periods.selectExpr("user_id AS user_a", "friend_id AS user_b", "until AS event_ts", "true AS listed")
-    checked = adds.join(ended, ["user_a", "user_b", "event_ts"], "left").select("event_id", "listed")
-    return (
-        checked.unionByName(shared.select("event_id", "item"), allowMissingColumns=True)
-        .groupBy("event_id")
-        .agg(F.expr("count(item) AS mutual_friends"), F.expr("count(listed) > 0 AS already_listed"))
+    endings = periods.selectExpr(*LINK, "until AS event_ts", "true AS listed")
+    adds = events.where("action = 'add' AND user_id != friend_id").select("event_id", *LINK, "event_ts").distinct()
+    adds = materialize(as_pairs(adds.join(endings, [*LINK, "event_ts"], "left")))
+
+    holdings = periods.selectExpr("friend_id AS user_id", "user_id AS item", "since", "until")
+    steps = (
+        in_common(adds.select(*PAIR).distinct(), holdings)
+        .selectExpr(*PAIR, "greatest(since, other_since) AS since", "least(until, other_until) AS until")
+        .where("coalesce(since < until, true)")
+        .selectExpr(*PAIR, "stack(2, since, 1, until, IF(until IS NULL, 0, -1)) AS (event_ts, step)")
+        .unionByName(adds.selectExpr(*PAIR, "event_ts", "0 AS step"))
+    )
+    moments = materialize(steps.groupBy(*PAIR, "event_ts").agg(F.expr("sum(step) AS step")))
+    forwards = SlicedOrder("event_ts NULLS FIRST", _hour("event_ts"))
+    counts = with_preceding(moments, PAIR, forwards, "sum", "step", HotKeys.find(moments, PAIR))
+    return adds.join(counts, [*PAIR, "event_ts"], "left").selectExpr(
+        "event_id", "coalesce(preceding, 0L) AS mutual_friends", "listed IS NOT NULL AS already_listed"
     )
 
 
-def _with_next_change(timeline: DataFrame, hot: HotKeys) -> DataFrame:
-    """Add ``until``, the next ``since`` of the link. A hot link is sorted hour by hour."""
-    link = ", ".join(LINK)
-    if not hot:
-        return timeline.selectExpr("*", f"lead(since) OVER (PARTITION BY {link} ORDER BY since) AS until")
-    hour = "timestampdiff(HOUR, TIMESTAMP_NTZ '0001-01-01', since)"
-    sliced = timeline.selectExpr("*", f"coalesce(IF({hot.holds(LINK)}, {hour}, NULL), -1) AS hour")
-    openings = sliced.where(hot.holds(LINK)).groupBy(*LINK, "hour").agg(F.expr("min(since) AS first"))
-    following = openings.selectExpr(*LINK, "hour", f"lead(first) OVER (PARTITION BY {link} ORDER BY hour) AS next")
-    return sliced.join(following, [*LINK, "hour"], "left").selectExpr(
-        "*", f"coalesce(lead(since) OVER (PARTITION BY {link}, hour ORDER BY since), next) AS until"
-    )
+def _hour(time: str) -> str:
+    """SQL for the number of a timestamp's hour. Null comes before all of them."""
+    return f"coalesce(timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01', {time}), -{1 << 40}L)"

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from kindred.operators.graph import shortlists
 from kindred.operators.graph.links import hot_users, with_both_users
 from kindred.operators.graph.paths import TwoHopGraph
-from kindred.plans.scratch import materialize
+from kindred.plans.layout import by_key
+from kindred.plans.scratch import materialize, measured
 from kindred.plans.skew import HotKeys, grid_join, salted_join, top_n
 
 
@@ -28,7 +29,7 @@ def signatures_of(hubs: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     """``(user_id, signature)`` from hub entries, of which a user must have a bounded number."""
     weights = ", ".join(f"times * {weight} AS {name}" for name, weight in measures.items())
     signature = f"sort_array(collect_list(struct(list_size, hub, times, {weights})), false) AS signature"
-    return hubs.groupBy("user_id").agg(F.expr(signature))
+    return by_key(hubs, "user_id").groupBy("user_id").agg(F.expr(signature))
 
 
 def add_hub_scores(pairs: DataFrame, signatures: DataFrame, measures: Mapping[str, str]) -> DataFrame:
@@ -59,12 +60,14 @@ class HubIndex:
 
         signatures = signatures_of(graph.hubs, measures)
         if preference is None:
-            self.signatures = materialize(signatures.selectExpr("*", "0 AS preference"))
+            self.signatures = measured(signatures.selectExpr("*", "0 AS preference"))
         else:
-            self.signatures = materialize(signatures.join(preference, "user_id", "left"))
-        self.seats = self.signatures.selectExpr(
-            "user_id", "preference", "explode(transform(signature, (_, at) -> slice(signature, 1, at + 1))) AS cohort"
-        )
+            self.signatures = measured(signatures.join(preference, "user_id", "left"))
+
+        # A seat is a user in one hub. Its cohort is named by a digest of the signature up to there.
+        prefixes = "explode(transform(signature, (_, at) -> slice(signature, 1, at + 1))) AS prefix"
+        seats = self.signatures.selectExpr("user_id", "preference", prefixes)
+        self.seats = materialize(seats.selectExpr("*", "unhex(md5(to_json(prefix))) AS cohort"))
         self.hot_cohorts = HotKeys.find(self.seats, ["cohort"])
         self.cohort_scores = self._score_cohorts()
 
@@ -84,7 +87,7 @@ class HubIndex:
     def pool_askers(self) -> DataFrame:
         """``(user_id, *pool)`` for every pool in which a user has candidates."""
         pools = self.cohort_scores.select(*self.pool).distinct()
-        return salted_join(self.seats.select("user_id", "cohort"), pools, ["cohort"], self.hot_cohorts)
+        return salted_join(self.seats.select("user_id", "cohort"), pools, ["cohort"], self.hot_cohorts, "left")
 
     def pool_members(self) -> DataFrame:
         """``(candidate_id, *pool)`` for every member of every pool."""
@@ -94,17 +97,17 @@ class HubIndex:
         """``(cohort, other, leaders, *measures)`` for each two cohorts of a hub."""
         leading = top_n(self.seats, ["cohort"], "preference, user_id", self.n + shortlists.SPARE_PLACES)
         cohorts = materialize(
-            leading.groupBy("cohort")
+            leading.groupBy("cohort", "prefix")
             .agg(F.expr("collect_list(struct(user_id AS candidate_id, preference)) AS leaders"))
-            .selectExpr("*", "element_at(cohort, -1).hub AS hub")
+            .selectExpr("*", "element_at(prefix, -1).hub AS hub")
         )
-        met = grid_join(cohorts.drop("leaders"), cohorts.withColumnRenamed("cohort", "other"), ["hub"])
-        scores = (f"{_overlap('cohort', 'other', name)} AS {name}" for name in self.measures)
-        return met.selectExpr("cohort", "other", "leaders", *scores)
+        others = cohorts.withColumnsRenamed({"cohort": "other", "prefix": "other_prefix"})
+        scores = (f"{_overlap('prefix', 'other_prefix', name)} AS {name}" for name in self.measures)
+        return grid_join(cohorts.drop("leaders"), others, ["hub"]).selectExpr("cohort", "other", "leaders", *scores)
 
     def _with_members(self, rows: DataFrame) -> DataFrame:
         members = self.seats.selectExpr("user_id AS candidate_id", "cohort AS other")
-        return salted_join(members, rows, ["other"], self.hot_cohorts)
+        return grid_join(members, rows, ["other"])
 
 
 def _overlap(left: str, right: str, measure: str) -> str:

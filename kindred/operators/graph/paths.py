@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kindred.operators.graph.links import listings
 from kindred.operators.graph.tiles import tiles_of_arrays, tiles_of_links
-from kindred.plans.scratch import materialize
+from kindred.plans.scratch import materialize, measured
 from kindred.plans.skew import HotKeys, salted_join
 
 # The longest friend set that is gathered into one array.
@@ -85,7 +85,7 @@ class TwoHopGraph:
         if longest <= gathered:
             return cls(_tiles_of_small_sets(links), None, links)
 
-        large = materialize(sizes.where(f"list_size > {gathered}"))
+        large = measured(sizes.where(f"list_size > {gathered}"))
         hot = HotKeys.from_counts(large, ["user_id"], "list_size")
         tiles = _tiles_of_small_sets(salted_join(links, large, ["user_id"], hot, "left_anti"))
         large_links = salted_join(links, large, ["user_id"], hot)

@@ -13,7 +13,7 @@ from kindred.operators.graph.contenders import (
 )
 from kindred.operators.graph.links import both_ways, graph_users, lister_counts, with_both_users
 from kindred.operators.graph.paths import TwoHopGraph
-from kindred.plans.scratch import materialize
+from kindred.plans.scratch import measured
 from kindred.plans.skew import HotKeys, salted_join, top_n
 
 LIST_LENGTH = 10
@@ -31,7 +31,7 @@ def rank_by_mutual_friends(graph: TwoHopGraph, n: int = LIST_LENGTH, users: Data
     def wanted(rows: DataFrame) -> DataFrame:
         return rows if users is None else rows.join(users, "user_id", "left_semi")
 
-    busy = materialize(busy_users(graph))
+    busy = measured(busy_users(graph))
     if busy.isEmpty():
         return top_candidates(gathered_contenders(graph, n, wanted), n)
 
@@ -55,7 +55,7 @@ def rank_by_adamic_adar(graph: TwoHopGraph, n: int = LIST_LENGTH) -> DataFrame:
 
 def rank_by_jaccard(graph: TwoHopGraph, n: int = LIST_LENGTH) -> DataFrame:
     """Rank a graph made from links by ``similarity``: sets holding both over sets holding either."""
-    listers = materialize(lister_counts(graph.links, "listers"))
+    listers = measured(lister_counts(graph.links, "listers"))
     pairs = contending_pairs(graph, n, preference=listers.withColumnRenamed("listers", "preference"))
     similar = with_both_users(pairs, listers, hot_contenders(graph, pairs)).selectExpr(
         "user_a", "user_b", "mutual_friends / (listers_a + listers_b - mutual_friends) AS similarity"

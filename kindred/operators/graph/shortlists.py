@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.operators.graph.links import as_pairs, both_ways
+from kindred.plans.layout import by_key
 from kindred.plans.scratch import materialize
 from kindred.plans.skew import HotKeys, salted_join, top_n
 
@@ -35,15 +36,15 @@ def first_strangers(
     """
     depth = n + SPARE_PLACES
     shortlists = top_n(members, pool, order, depth).select(*pool, "candidate_id", "rank")
-    offers = salted_join(askers, shortlists, [key for key in pool if key in askers.columns], hot)
-    known = both_ways(as_pairs(links)).selectExpr("*", "true AS known")
+    offers = salted_join(askers, shortlists, [key for key in pool if key in askers.columns], hot, "left")
+    known = both_ways(as_pairs(links).distinct()).selectExpr("*", "true AS known")
     stranger = "IF(known IS NULL AND user_id != candidate_id, struct(rank, candidate_id), NULL)"
     outcome = materialize(
-        offers.join(known, ["user_id", "candidate_id"], "left")
+        by_key(offers.join(known, ["user_id", "candidate_id"], "left"), "user_id", *pool)
         .groupBy("user_id", *pool)
         .agg(
             F.expr(f"slice(sort_array(collect_list({stranger})).candidate_id, 1, {n}) AS picks"),
-            F.expr("max(rank) AS offered"),
+            F.expr("count(rank) AS offered"),
         )
         .selectExpr("*", f"size(picks) = {n} OR offered < {depth} AS served")
     )

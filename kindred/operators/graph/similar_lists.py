@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from kindred.operators.graph.intersections import in_common
 from kindred.operators.graph.links import as_pairs, hot_users
 from kindred.plans.scratch import materialize
-from kindred.plans.skew import HotKeys, grid_join, salted_join
+from kindred.plans.skew import HotKeys, SlicedOrder, grid_join, salted_join, with_preceding
 
 # Equally rare friends are dealt into this many slices, so that a huge set is numbered in pieces.
 SLICES = 256
 
 
 def similar_sets(links: DataFrame, threshold: float = 0.8, min_size: int = 5) -> DataFrame:
-    """All pairs of owners of ``min_size`` or more distinct links with a Jaccard ``similarity`` of ``threshold``.
+    """The pairs of owners of ``min_size`` distinct links or more whose Jaccard ``similarity`` reaches ``threshold``.
 
     With every set ordered from its rarest member on, two similar sets must meet among their first
     few members (Xiao, Wang, Lin and Yu, 2008). Only such meetings are checked in full, so popular
@@ -48,28 +48,8 @@ def similar_sets(links: DataFrame, threshold: float = 0.8, min_size: int = 5) ->
 
 def _from_rarest(links: DataFrame, hot: HotKeys) -> DataFrame:
     """Add ``set_size``, and how many members are ``remaining`` from each one on in order of rarity."""
-    rarity = f"floor(4 * log2(count(*))) * {SLICES} + pmod(xxhash64(friend_id), {SLICES}) AS rarity"
-    rated = salted_join(links, links.groupBy("friend_id").agg(F.expr(rarity)), ["friend_id"], hot)
-    backwards = "ORDER BY rarity DESC, friend_id DESC"
-    placed = rated.where(f"NOT {hot.holds(['user_id'])}").selectExpr(
-        "user_id",
-        "friend_id",
-        "count(*) OVER (PARTITION BY user_id) AS set_size",
-        f"bigint(row_number() OVER (PARTITION BY user_id {backwards})) AS remaining",
-    )
-    if not hot:
-        return placed
-    huge = rated.where(hot.holds(["user_id"]))
-    slices = (
-        huge.groupBy("user_id", "rarity")
-        .agg(F.expr("count(*) AS members"))
-        .selectExpr(
-            "user_id",
-            "rarity",
-            "sum(members) OVER (PARTITION BY user_id) AS set_size",
-            "sum(members) OVER (PARTITION BY user_id ORDER BY rarity DESC) - members AS later",
-        )
-    )
-    within = f"row_number() OVER (PARTITION BY user_id, rarity {backwards})"
-    pieced = huge.join(slices, ["user_id", "rarity"])
-    return placed.unionByName(pieced.selectExpr("user_id", "friend_id", "set_size", f"later + {within} AS remaining"))
+    band = f"floor(4 * log2(count(*))) * {SLICES} + pmod(xxhash64(friend_id), {SLICES}) AS commonness"
+    rated = salted_join(links, links.groupBy("friend_id").agg(F.expr(band)), ["friend_id"], hot, "left")
+    sized = salted_join(rated, links.groupBy("user_id").agg(F.expr("count(*) AS set_size")), ["user_id"], hot, "left")
+    placed = with_preceding(sized, ["user_id"], SlicedOrder("commonness, friend_id", "commonness"), "sum", "1", hot)
+    return placed.selectExpr("user_id", "friend_id", "set_size", "set_size - coalesce(preceding, 0) AS remaining")

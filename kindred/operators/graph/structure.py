@@ -13,7 +13,7 @@ from kindred.operators.graph.links import (
     with_both_users,
 )
 from kindred.plans.layout import task_count
-from kindred.plans.scratch import materialize
+from kindred.plans.scratch import materialize, measured
 from kindred.plans.skew import HotKeys, salted_join
 
 # Sweeps of label spreading after which the labels are saved, which bounds the work lost to a failure.
@@ -51,23 +51,23 @@ def count_triangles(lists: DataFrame) -> DataFrame:
 def find_components(lists: DataFrame) -> DataFrame:
     """Per user: ``component_id``, the lowest id they are connected to, and ``component_size``.
 
-    Each step merges every node into the member of its neighbourhood with the lowest hash, which
-    shrinks the graph by a constant factor whatever its diameter (Boegeholz, Brand and Todor, 2020).
+    Each step merges every node into one member of its neighbourhood, drawn by lot, which shrinks
+    the graph by a constant factor whatever its diameter (Boegeholz, Brand and Todor, 2020). The lot
+    is drawn among the best connected, so that a star collapses at once.
     """
-    edges = materialize(neighbour_pairs(lists))
+    edges = measured(neighbour_pairs(lists))
     merges = []
     while not edges.isEmpty():
-        lot = f"xxhash64({len(merges)}, {{}})".format
-        leaders = materialize(
-            both_ways(edges, "friend_id")
-            .groupBy("user_id")
-            .agg(F.expr(f"min_by(friend_id, {lot('friend_id')}) AS best"), F.expr("count(*) AS degree"))
-            .selectExpr("user_id", f"IF({lot('best')} <= {lot('user_id')}, best, user_id) AS label", "degree")
-        )
-        hot = HotKeys.from_counts(leaders, ["user_id"], "degree")
-        merges.append((leaders.drop("degree"), hot))
-        relabelled = with_both_users(edges, leaders.drop("degree"), hot).where("label_a != label_b")
-        edges = materialize(as_pairs(relabelled.selectExpr("label_a AS user_id", "label_b AS friend_id")).distinct())
+        degrees = both_ways(edges).groupBy("user_id").agg(F.expr("count(*) AS degree"))
+        hot = HotKeys.from_counts(degrees, ["user_id"], "degree")
+        # The order of magnitude of the degree, followed by random bits.
+        lot = f"shiftleft(floor(log2(degree)), 56) + shiftrightunsigned(xxhash64({len(merges)}, user_id), 8) AS lot"
+        around = both_ways(edges).unionByName(degrees.selectExpr("user_id", "user_id AS candidate_id"))
+        drawn = salted_join(around, degrees.selectExpr("user_id AS candidate_id", lot), ["candidate_id"], hot, "left")
+        leaders = measured(drawn.groupBy("user_id").agg(F.expr("max_by(candidate_id, lot) AS label")))
+        merges.append((leaders, hot))
+        relabelled = with_both_users(edges, leaders, hot).where("label_a != label_b")
+        edges = measured(as_pairs(relabelled.selectExpr("label_a AS user_id", "label_b AS friend_id")).distinct())
 
     # Working back from the last step keeps every join as small as the graph was at its step.
     labels = edges.selectExpr("user_a AS user_id", "user_b AS label")
@@ -98,7 +98,7 @@ def spread_labels(lists: DataFrame, sweeps: int = 10) -> DataFrame:
             votes = ballots.withColumnRenamed("voter", "label")
         else:
             current = materialize(labels) if sweep % SWEEPS_PER_CHECKPOINT == 0 else labels
-            votes = salted_join(ballots, current.withColumnRenamed("user_id", "voter"), ["voter"], hot)
+            votes = salted_join(ballots, current.withColumnRenamed("user_id", "voter"), ["voter"], hot, "left")
         if not hot:
             # One shuffle then serves both aggregations and the next sweep's join.
             votes = votes.repartition(task_count(lists.sparkSession), "user_id")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from kindred.operators.graph.links import both_ways, with_both_users
 from kindred.operators.graph.ranking import LIST_LENGTH, top_candidates
-from kindred.plans.layout import task_count
-from kindred.plans.scratch import materialize
+from kindred.plans.layout import by_key
+from kindred.plans.scratch import materialize, measured
 from kindred.plans.skew import HotKeys, salted_join, top_n
 
 # Edges followed per user and move: this many times the squared mean degree, within these limits.
@@ -28,7 +28,7 @@ DEGREE_WEIGHT = 1.5
 def rank_by_walks(edges: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """``(user_id, rank, candidate_id)``: about the ``n`` closest non-neighbours, given distinct edges."""
     edges = materialize(edges)
-    degrees = materialize(both_ways(edges).groupBy("user_id").agg(F.expr("count(*) AS degree")))
+    degrees = measured(both_ways(edges).groupBy("user_id").agg(F.expr("count(*) AS degree")))
     all_ends, mean_degree = degrees.selectExpr("coalesce(sum(degree), 1)", "coalesce(avg(degree), 0)").first()
     budget = min(MAX_BUDGET, max(MIN_BUDGET, round(EFFORT * mean_degree**2)))
     hot = HotKeys.from_counts(degrees, ["user_id"], "degree")
@@ -51,6 +51,7 @@ def rank_by_walks(edges: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
         moving = positions.where(f"{share} >= least(degree, {least_partial})")
         return salted_join(moving, exits, ["node"], hot, "left").selectExpr(
             "user_id",
+            "crowded",
             f"slice(nodes, 1, {width}) AS nodes",
             f"slice(degrees, 1, {width}) AS degrees",
             "chance / degree AS chance",
@@ -59,24 +60,30 @@ def rank_by_walks(edges: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     def arrive(moves: DataFrame) -> DataFrame:
         """Add up the chances per user and node. The budget bounds what one user brings along."""
         return (
-            moves.repartition(task_count(moves.sparkSession), "user_id")
+            by_key(moves, "user_id")
             .selectExpr("*", "posexplode_outer(nodes) AS (at, node)")
-            .groupBy("user_id", "node", F.expr("degrees[at] AS degree"))
+            .groupBy("user_id", "crowded", "node", F.expr("degrees[at] AS degree"))
             .agg(F.expr("sum(chance) AS chance"))
         )
 
-    first = followed.selectExpr("origin AS user_id", "node", "degree", "1 / origin_degree AS chance")
+    first = followed.selectExpr(
+        "origin AS user_id", f"origin_degree >= {budget} AS crowded", "node", "degree", "1 / origin_degree AS chance"
+    )
     second = move(first, least_partial=0)
     third = move(arrive(second), LEAST_PARTIAL).withColumn("chance", F.expr(f"chance * {THIRD_MOVE_WEIGHT}D"))
-    # A chance of minus infinity rules out the user and their neighbours without a join.
+    # A chance of minus infinity rules out a user's neighbours without a join. Only crowded users
+    # have further ones, so only they take more than n candidates into the join that follows.
     ruled_out = exits.selectExpr(
-        "node AS user_id", "nodes", "degrees", "double('-Infinity') AS chance"
+        "node AS user_id", f"size(nodes) = {budget} AS crowded", "nodes", "degrees", "double('-Infinity') AS chance"
     )
-    closeness = (
+    closest = (
         arrive(second.unionByName(third).unionByName(ruled_out))
         .where("chance > 0 AND node != user_id")
-        .selectExpr("user_id", "node AS candidate_id", f"chance + {DEGREE_WEIGHT}D * degree / {all_ends} AS closeness")
+        .selectExpr("*", f"chance + {DEGREE_WEIGHT}D * degree / {all_ends} AS closeness")
+        .selectExpr("*", "row_number() OVER (PARTITION BY user_id ORDER BY closeness DESC, node) AS place")
+        .where(f"crowded OR place <= {n}")
+        .selectExpr("user_id", "node AS candidate_id", "closeness")
     )
-    unfollowed = links.where(f"origin_degree > {budget}").selectExpr("origin AS user_id", "node AS candidate_id")
-    strangers = closeness.join(unfollowed, ["user_id", "candidate_id"], "left_anti")
+    further = links.where(f"origin_degree > {budget}").selectExpr("origin AS user_id", "node AS candidate_id")
+    strangers = closest.join(further, ["user_id", "candidate_id"], "left_anti")
     return top_candidates(strangers, n, "closeness").drop("closeness")

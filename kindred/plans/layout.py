@@ -2,18 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Above this much input per core, files have enough row groups and splits of their own.
+SPREAD_BYTES_PER_CORE = 64 << 20
+
 
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage whose cost lies in what it produces rather than in what it reads."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def by_key(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition on ``keys``, whose groups must be of bounded size, over all tasks.
+
+    Left to itself, Spark merges partitions that are small before the work that they cause.
+    """
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer files than cores. Other plans stay as is."""
-    spark = rows.sparkSession
-    if 0 < len(rows.inputFiles()) < spark.sparkContext.defaultParallelism:
-        return rows.repartition(task_count(spark))
-    return rows
+    """Give every core a share of a small scan of few files. Larger inputs are never shuffled for it."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if not 0 < len(rows.inputFiles()) < cores:
+        return rows
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows.repartition(cores) if size < cores * SPREAD_BYTES_PER_CORE else rows
 
 
 def computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:

@@ -36,6 +36,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but through a table, so that the planner knows its true size.
+
+    A checkpoint only keeps the estimate of its plan. Use this for a lookup table, which Spark then
+    broadcasts exactly if it is small, and in loops of joins, where estimates multiply until planning
+    spends all its time on their digits.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a block of actions. Lost partitions are recomputed from lineage."""

@@ -3,14 +3,17 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from kindred.plans.layout import task_count
+from kindred.plans.layout import by_key, task_count
 
 # A key is split once it has this many rows, or would produce them in a join.
 HOT_ROWS = 50_000
+# How many of those rows it takes to recognise it.
+PROBED_ROWS = 500
 # Keys beyond the largest thousand each hold under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 # Several cells of a grid per task even out the luck of hashing them.
@@ -29,8 +32,10 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Count the rows of each key, with partial aggregation, and keep the largest keys."""
-        return cls.from_counts(rows.groupBy(*keys).count(), keys, "count")
+        """Estimate the size of each key from a probe of the rows, and keep the largest keys."""
+        share = min(1.0, PROBED_ROWS / HOT_ROWS)
+        counts = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+        return cls.from_counts(counts, keys, f"count / {share}D")
 
     @classmethod
     def from_counts(cls, counts: DataFrame, keys: Sequence[str], count: str) -> "HotKeys":
@@ -50,12 +55,20 @@ class HotKeys:
         return f"{_digest(keys)} IN ({', '.join(f'{value}L' for value in self.hashes)})"
 
 
+class SlicedOrder(NamedTuple):
+    """SQL that orders ``rows``, and a non-null ``slice`` number that never falls along that order."""
+
+    rows: str
+    slice: str
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: HotKeys, how: str = "inner"
 ) -> DataFrame:
     """Join with the ``facts`` of each hot key dealt over all tasks and its lookup rows repeated.
 
-    ``how`` is any join type that does not preserve unmatched lookup rows.
+    ``how`` is any join type that does not preserve unmatched lookup rows. Prefer "left" to "inner"
+    where every fact has a match, since it keeps Spark from broadcasting the facts.
     """
     if not hot:
         return facts.join(lookup, list(keys), how)
@@ -70,8 +83,7 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     The matches of a hot key are cut into a grid, shaped by its counts on the two sides, and each
     cell is a join key of its own. Both sides are read twice, so they should be cheap to read.
     """
-    spark = left.sparkSession
-    tasks = task_count(spark)
+    tasks = task_count(left.sparkSession)
     sides = left.selectExpr(*keys, "true AS on_left").unionByName(right.selectExpr(*keys, "false AS on_left"))
     counts = sides.groupBy(*keys).agg(F.expr("count_if(on_left) AS m"), F.expr("count_if(NOT on_left) AS n"))
     hot = _largest(counts, "double(m) * n", _digest(keys), "m", "n")
@@ -83,9 +95,7 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
         left = _repeat(_deal(left, "_row", rows), "_column", columns)
         right = _repeat(_deal(right, "_column", columns), "_row", rows)
         cell += ["_row", "_column"]
-    # An explicit task count keeps Spark from merging partitions that are small only before the join.
-    joined = left.repartition(tasks, *cell).join(right.repartition(tasks, *cell).hint("merge"), cell)
-    return joined.drop("_row", "_column")
+    return by_key(left, *cell).join(by_key(right, *cell).hint("merge"), cell).drop("_row", "_column")
 
 
 def top_n(rows: DataFrame, keys: Sequence[str], order: str, n: int) -> DataFrame:
@@ -101,6 +111,32 @@ def top_n(rows: DataFrame, keys: Sequence[str], order: str, n: int) -> DataFrame
     return _first_rows(rows, keys, order, n)
 
 
+def with_preceding(
+    rows: DataFrame, keys: Sequence[str], order: SlicedOrder, function: str, value: str, hot: HotKeys
+) -> DataFrame:
+    """Add ``preceding``: the "sum" or "min" of ``value`` over the key's earlier rows, null if none.
+
+    A hot key is sorted slice by slice, and each slice starts from the totals of those before it.
+    """
+
+    def running(column: str, within: Sequence[str], along: str) -> str:
+        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"{function}({column}) OVER (PARTITION BY {', '.join(within)} ORDER BY {along} {frame})"
+
+    if not hot:
+        return rows.selectExpr("*", f"{running(value, keys, order.rows)} AS preceding")
+    sliced = rows.selectExpr("*", f"IF({hot.holds(keys)}, {order.slice}, 0) AS _slice")
+    totals = sliced.where(hot.holds(keys)).groupBy(*keys, "_slice").agg(F.expr(f"{function}({value}) AS total"))
+    carried = totals.selectExpr(*keys, "_slice", f"{running('total', keys, '_slice')} AS _carried")
+    own = running(value, [*keys, "_slice"], order.rows)
+    combined = {"sum": "coalesce(_carried + _own, _carried, _own)", "min": "least(_carried, _own)"}[function]
+    return (
+        sliced.join(carried, [*keys, "_slice"], "left")
+        .selectExpr("*", f"{own} AS _own")
+        .selectExpr(*rows.columns, f"{combined} AS preceding")
+    )
+
+
 def joined_ids(rows: DataFrame, keys: Sequence[str], column: str, text: str, count: str) -> DataFrame:
     """Per key, the ids of ``column`` as ascending comma-separated ``text``, and their ``count``.
 

@@ -128,8 +128,10 @@ KMEANS_CHOOSE_K_SQL = f"""
         SELECT s.* REPLACE (k AS run) FROM {sql.start_sets("'large'")} s, unnest({list(CLUSTER_COUNTS)}) counts(k)
         WHERE cluster_id < k),
     {sql.lloyd("seeds")},
-    clusters AS (SELECT run, count(*) AS n, sum(distance) AS cost FROM {sql.nearest("fitted")} GROUP BY run, cluster_id)
-    SELECT run::INT AS k, sum(cost) AS cost, (run - count(*))::INT AS n_empty, max(n) AS largest
+    clusters AS (
+        SELECT run, count(point_id) AS n, coalesce(sum(distance), 0) AS cost
+        FROM seeds LEFT JOIN {sql.nearest("fitted")} USING (run, cluster_id) GROUP BY run, cluster_id)
+    SELECT run::INT AS k, sum(cost) AS cost, count_if(n = 0)::INT AS n_empty, max(n) AS largest
     FROM clusters GROUP BY run"""
 
 

@@ -13,6 +13,7 @@ from kindred.functions.vectors import divided, squared_distance, vector_sum
 from kindred.operators.clustering.assignment import assign_clusters
 from kindred.operators.clustering.blocks import PointBlocks
 from kindred.operators.clustering.model import Centroids, as_matrix, centroid_table
+from kindred.sources import files
 from kindred.sources.centroids import CENTROID_SCHEMA
 from kindred.sources.events import check_upserts
 from kindred.sources.quarantine import BadInputError, Checked
@@ -40,6 +41,8 @@ class AssignmentStream(_PointStream):
 
     def result(self) -> DataFrame:
         schema = "event_id BIGINT, point_id BIGINT, cluster_id INT, distance DOUBLE"
+        if not files.exists(self.spark, f"{self.folder}/labels"):
+            return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(f"{self.folder}/labels")
 
     def _writers(self) -> dict[str, DataStreamWriter]:

@@ -25,7 +25,8 @@ def tight_limits(monkeypatch):
     monkeypatch.setattr(skew, "ID_RANGE_BITS", 2)
     monkeypatch.setattr(tiles, "BLOCK", 3)
     monkeypatch.setattr(paths, "MAX_GATHERED", 4)
-    monkeypatch.setattr(contenders, "MAX_GATHERED_LOAD", 600)
+    monkeypatch.setattr(contenders, "MAX_GATHERED_LOAD", 90)
+    monkeypatch.setattr(contenders, "SCANNED_FRIENDS", 3)
     monkeypatch.setattr(shortlists, "SPARE_PLACES", 2)
     monkeypatch.setattr(similar_lists, "SLICES", 3)
     monkeypatch.setattr(blocks, "FAN_IN", 2)

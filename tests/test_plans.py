@@ -7,7 +7,7 @@ import pytest
 
 from kindred.plans import skew
 from kindred.plans.scratch import shared_folder
-from kindred.plans.skew import HotKeys, grid_join, joined_ids, salted_join, top_n
+from kindred.plans.skew import HotKeys, SlicedOrder, grid_join, joined_ids, salted_join, top_n, with_preceding
 from kindred.queries import clusters, graph, recommendations
 from kindred.sources.points import parse_points
 from kindred.sources.tables import read_table, small_table
@@ -50,6 +50,14 @@ def test_top_n_is_the_same_beyond_what_spark_trims_itself(lopsided, monkeypatch)
     assert rows(top_n(lopsided, ["key"], "id DESC", 5)) == expected
 
 
+@pytest.mark.parametrize("function", ["sum", "min"])
+def test_running_totals_carry_over_the_slices_of_a_hot_key(lopsided, tight_limits, function):
+    def totals(hot):
+        return rows(with_preceding(lopsided, ["key"], SlicedOrder("id", "id DIV 40"), function, "(id + 50) % 97", hot))
+
+    assert totals(HotKeys.find(lopsided, ["key"])) == totals(HotKeys())
+
+
 def test_ids_are_joined_in_numeric_order_across_ranges(spark):
     ids = [2**40, 10, None, -(2**63), 9, 65536, -1, 65535]
     table = small_table(spark, [*((1, value) for value in ids), (2, None)], "key INT, id BIGINT")
