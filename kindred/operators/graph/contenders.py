@@ -19,7 +19,7 @@ ADAMIC_ADAR = {"weight": "1 / ln(list_size)"}
 # The most two-hop paths and links of one user that are gathered into an array: 4 MB.
 MAX_GATHERED_LOAD = 500_000
 # This many of a user's friends are ruled out by scanning for them, and any others by grouping.
-SCANNED_FRIENDS = 128
+SCANNED_FRIENDS = 48
 
 # Keeps the rows of some users, by their ``user_id``.
 UserFilter = Callable[[DataFrame], DataFrame]
@@ -80,6 +80,8 @@ def gathered_contenders(graph: TwoHopGraph, n: int, only: UserFilter) -> DataFra
             F.expr("array_prepend(collect_set(acquaintance), user_id) AS known"),
         )
     )
+    early, anywhere = (f"slice(array_except({ids}, known), 1, {n})" for ids in (f"slice(seen, 1, {8 * n})", "seen"))
+    strangers = f"IF(size({early}) = {n}, {early}, {anywhere})"
     # One array in three parts: the paths, the known users too many to scan for, and the strangers.
     unscanned = f"slice(known, {SCANNED_FRIENDS + 1}, size(known))"
     parts = gathered.selectExpr(
@@ -87,7 +89,7 @@ def gathered_contenders(graph: TwoHopGraph, n: int, only: UserFilter) -> DataFra
         f"slice(known, 1, {SCANNED_FRIENDS}) AS scanned",
         "size(seen) AS paths_end",
         f"size(seen) + size({unscanned}) AS known_end",
-        f"concat(seen, {unscanned}, slice(array_except(seen, known), 1, {n})) AS ids",
+        f"concat(seen, {unscanned}, {strangers}) AS ids",
     )
     repeated = "candidate_id = get(ids, at - 1) OR (at + 1 < paths_end AND candidate_id = ids[at + 1])"
     # A plain explode would have Catalyst build every array a second time to test it for emptiness.

@@ -17,9 +17,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.operators.graph import shortlists
 from kindred.operators.graph.links import hot_users, with_both_users
 from kindred.operators.graph.paths import TwoHopGraph
+from kindred.operators.graph.shortlists import Pools, first_depth
 from kindred.plans.layout import by_key
 from kindred.plans.scratch import materialize, measured
 from kindred.plans.skew import HotKeys, grid_join, salted_join, top_n
@@ -68,34 +68,30 @@ class HubIndex:
         prefixes = "explode(transform(signature, (_, at) -> slice(signature, 1, at + 1))) AS prefix"
         seats = self.signatures.selectExpr("user_id", "preference", prefixes)
         self.seats = materialize(seats.selectExpr("*", "unhex(md5(to_json(prefix))) AS cohort"))
-        self.hot_cohorts = HotKeys.find(self.seats, ["cohort"])
         self.cohort_scores = self._score_cohorts()
 
     def leading_strangers(self) -> DataFrame:
-        """``(user_id, candidate_id)``: at least the first ``n`` strangers of each of a user's pools."""
+        """``(user_id, candidate_id)``: the first ``n`` strangers of each of a user's pools."""
         leaders = self.cohort_scores.selectExpr(*self.pool, "inline(leaders)")
-        askers = self.seats.select("user_id", "cohort")
-        picks, unserved = shortlists.first_strangers(
-            askers, leaders, self.pool, "preference, candidate_id", self.links, self.n, self.hot_cohorts
-        )
-        if unserved.isEmpty():
-            return picks
-        wanted = grid_join(unserved, self.cohort_scores.drop("leaders"), self.pool)
-        everyone = self._with_members(wanted).where("user_id != candidate_id")
-        return picks.unionByName(everyone.select("user_id", "candidate_id"))
+        pools = Pools(self.pool, "preference, candidate_id", leaders, self.pool_members)
+        return pools.first_strangers(self.seats.select("user_id", "cohort"), self.links, self.n)
 
     def pool_askers(self) -> DataFrame:
         """``(user_id, *pool)`` for every pool in which a user has candidates."""
-        pools = self.cohort_scores.select(*self.pool).distinct()
-        return salted_join(self.seats.select("user_id", "cohort"), pools, ["cohort"], self.hot_cohorts, "left")
+        seats, pools = self.seats.select("user_id", "cohort"), self.cohort_scores.select(*self.pool).distinct()
+        return salted_join(seats, pools, ["cohort"], HotKeys.find(seats, ["cohort"]), "left")
 
-    def pool_members(self) -> DataFrame:
-        """``(candidate_id, *pool)`` for every member of every pool."""
-        return self._with_members(self.cohort_scores.drop("leaders")).select("candidate_id", *self.pool)
+    def pool_members(self, pools: DataFrame | None = None) -> DataFrame:
+        """``(candidate_id, preference, *pool)`` for the members of all pools, or of the given ones."""
+        scores = self.cohort_scores.drop("leaders")
+        if pools is not None:
+            scores = scores.join(pools, self.pool, "left_semi")
+        members = self.seats.selectExpr("user_id AS candidate_id", "preference", "cohort AS other")
+        return grid_join(members, scores, ["other"]).drop("other")
 
     def _score_cohorts(self) -> DataFrame:
         """``(cohort, other, leaders, *measures)`` for each two cohorts of a hub."""
-        leading = top_n(self.seats, ["cohort"], "preference, user_id", self.n + shortlists.SPARE_PLACES)
+        leading = top_n(self.seats, ["cohort"], "preference, user_id", first_depth(self.n))
         cohorts = materialize(
             leading.groupBy("cohort", "prefix")
             .agg(F.expr("collect_list(struct(user_id AS candidate_id, preference)) AS leaders"))
@@ -105,10 +101,6 @@ class HubIndex:
         scores = (f"{_overlap('prefix', 'other_prefix', name)} AS {name}" for name in self.measures)
         return grid_join(cohorts.drop("leaders"), others, ["hub"]).selectExpr("cohort", "other", "leaders", *scores)
 
-    def _with_members(self, rows: DataFrame) -> DataFrame:
-        members = self.seats.selectExpr("user_id AS candidate_id", "cohort AS other")
-        return grid_join(members, rows, ["other"])
-
 
 def _overlap(left: str, right: str, measure: str) -> str:
     """SQL for what the hubs in both of two signatures add to a measure."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kindred.operators.graph.links import as_pairs, both_ways, friend_sets, hot_users, with_both_users
 from kindred.plans.layout import spread
-from kindred.plans.scratch import materialize
+from kindred.plans.scratch import materialize, measured
 from kindred.plans.skew import grid_join, joined_ids, top_n
 
 
@@ -18,7 +18,7 @@ def in_common(pairs: DataFrame, holdings: DataFrame) -> DataFrame:
     several times and should be cheap to read.
     """
     details = [column for column in holdings.columns if column not in ("user_id", "item")]
-    counts = materialize(holdings.groupBy("user_id").agg(F.expr("count(*) AS held")))
+    counts = measured(holdings.groupBy("user_id").agg(F.expr("count(*) AS held")))
     oriented = materialize(
         with_both_users(pairs, counts, hot_users(pairs, "user_a", "user_b"))
         .where("held_a IS NOT NULL AND held_b IS NOT NULL")

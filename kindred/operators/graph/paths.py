@@ -105,5 +105,6 @@ def _length_histogram(sizes: DataFrame) -> list[Row]:
 
 
 def _tiles_of_small_sets(links: DataFrame) -> DataFrame:
-    sets = links.groupBy("user_id").agg(F.expr("collect_list(friend_id) AS friends"))
+    # Sorted, so that a retried task cuts the same tiles.
+    sets = links.groupBy("user_id").agg(F.expr("sort_array(collect_list(friend_id)) AS friends"))
     return tiles_of_arrays(sets.selectExpr("size(friends) AS list_size", "friends"))

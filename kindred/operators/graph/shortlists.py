@@ -1,7 +1,7 @@
 """Offer users the first strangers of a large pool without pairing them with all of it."""
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,46 +9,73 @@ from pyspark.sql import functions as F
 from kindred.operators.graph.links import as_pairs, both_ways
 from kindred.plans.layout import by_key
 from kindred.plans.scratch import materialize
-from kindred.plans.skew import HotKeys, salted_join, top_n
+from kindred.plans.skew import GROUP_LIMIT_PUSHDOWN, HotKeys, grid_join, salted_join, top_n
 
 # Places on a shortlist beyond those asked for, to make up for the asker and their friends.
 SPARE_PLACES = 20
+# How much longer a shortlist gets for those who know too many of it.
+GROWTH = 5
 
 
-class Shortlisted(NamedTuple):
-    """``picks`` is ``(user_id, candidate_id)``; ``unserved`` is ``(user_id, *pool)``.
+def first_depth(n: int) -> int:
+    """The length of the shortlist from which most users get their ``n`` strangers."""
+    return n + SPARE_PLACES
 
-    An unserved user knows too many of a shortlist, and has to be paired with the whole pool.
+
+@dataclass(frozen=True)
+class Pools:
+    """Ordered pools of candidates, as rows of the ``key`` columns, ``candidate_id`` and what ``order`` reads.
+
+    ``leaders`` holds at least the first :func:`first_depth` members of every pool. ``members_of``
+    takes distinct keys and gives all members of at least those pools.
     """
 
-    picks: DataFrame
-    unserved: DataFrame
+    key: Sequence[str]
+    order: str
+    leaders: DataFrame
+    members_of: Callable[[DataFrame], DataFrame]
 
+    def first_strangers(self, askers: DataFrame, links: DataFrame, n: int) -> DataFrame:
+        """``(user_id, candidate_id)``: per asker and pool, the first ``n`` members not linked to them.
 
-def first_strangers(
-    askers: DataFrame, members: DataFrame, pool: Sequence[str], order: str, links: DataFrame, n: int, hot: HotKeys
-) -> Shortlisted:
-    """For each asker and pool, the first ``n`` members in ``order`` to whom they are not linked.
+        ``askers`` has ``user_id`` and some or all of the key columns. All askers of a pool draw on
+        one shortlist, so the work is linear in their number. Those who know too many of it get a
+        longer one, and the last few search their whole pool.
+        """
+        known = both_ways(as_pairs(links).distinct())
+        depth = first_depth(n)
+        found, unserved = self._draw(askers, self.leaders, known, n, depth)
+        while remaining := unserved.count():
+            members = materialize(self.members_of(unserved.select(*self.key).distinct()))
+            if remaining <= depth or depth * GROWTH > GROUP_LIMIT_PUSHDOWN:
+                return found.unionByName(self._search(unserved, members, known, n))
+            depth *= GROWTH
+            picks, unserved = self._draw(unserved, members, known, n, depth)
+            found = found.unionByName(picks)
+        return found
 
-    ``members`` has the ``pool`` columns and ``candidate_id``. ``askers`` has ``user_id`` and some
-    or all of the pool columns, whose ``hot`` values are split. All askers of a pool draw on one
-    shortlist, so the work is linear in the number of users.
-    """
-    depth = n + SPARE_PLACES
-    shortlists = top_n(members, pool, order, depth).select(*pool, "candidate_id", "rank")
-    offers = salted_join(askers, shortlists, [key for key in pool if key in askers.columns], hot, "left")
-    known = both_ways(as_pairs(links).distinct()).selectExpr("*", "true AS known")
-    stranger = "IF(known IS NULL AND user_id != candidate_id, struct(rank, candidate_id), NULL)"
-    outcome = materialize(
-        by_key(offers.join(known, ["user_id", "candidate_id"], "left"), "user_id", *pool)
-        .groupBy("user_id", *pool)
-        .agg(
-            F.expr(f"slice(sort_array(collect_list({stranger})).candidate_id, 1, {n}) AS picks"),
-            F.expr("count(rank) AS offered"),
+    def _draw(
+        self, askers: DataFrame, members: DataFrame, known: DataFrame, n: int, depth: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The picks from shortlists of ``depth``, and the askers and pools for which that is too few."""
+        shared = [name for name in self.key if name in askers.columns]
+        shortlists = top_n(members, self.key, self.order, depth).select(*self.key, "candidate_id", "rank")
+        offers = salted_join(askers, shortlists, shared, HotKeys.find(askers, shared), "left")
+        offers = offers.join(known.selectExpr("*", "true AS known"), ["user_id", "candidate_id"], "left")
+        stranger = "IF(known IS NULL AND user_id != candidate_id, struct(rank, candidate_id), NULL)"
+        outcome = materialize(
+            by_key(offers, "user_id", *self.key)
+            .groupBy("user_id", *self.key)
+            .agg(
+                F.expr(f"slice(sort_array(collect_list({stranger})).candidate_id, 1, {n}) AS picks"),
+                F.expr("count(rank) AS offered"),
+            )
+            .selectExpr("*", f"size(picks) = {n} OR offered < {depth} AS served")
         )
-        .selectExpr("*", f"size(picks) = {n} OR offered < {depth} AS served")
-    )
-    return Shortlisted(
-        picks=outcome.where("served").selectExpr("user_id", "explode(picks) AS candidate_id"),
-        unserved=outcome.where("NOT served").select("user_id", *pool),
-    )
+        picks = outcome.where("served").selectExpr("user_id", "explode(picks) AS candidate_id")
+        return picks, outcome.where("NOT served").select("user_id", *self.key)
+
+    def _search(self, askers: DataFrame, members: DataFrame, known: DataFrame, n: int) -> DataFrame:
+        others = grid_join(askers, members, self.key).where("user_id != candidate_id")
+        strangers = others.join(known, ["user_id", "candidate_id"], "left_anti")
+        return top_n(strangers, ["user_id", *self.key], self.order, n).select("user_id", "candidate_id")

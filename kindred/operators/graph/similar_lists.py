@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kindred.operators.graph.intersections import in_common
 from kindred.operators.graph.links import as_pairs, hot_users
-from kindred.plans.scratch import materialize
+from kindred.plans.scratch import materialize, measured
 from kindred.plans.skew import HotKeys, SlicedOrder, grid_join, salted_join, with_preceding
 
 # Equally rare friends are dealt into this many slices, so that a huge set is numbered in pieces.
@@ -15,20 +15,47 @@ SLICES = 256
 
 
 def similar_sets(links: DataFrame, threshold: float = 0.8, min_size: int = 5) -> DataFrame:
-    """The pairs of owners of ``min_size`` distinct links or more whose Jaccard ``similarity`` reaches ``threshold``.
+    """All pairs of owners whose sets of distinct ``links`` reach a Jaccard ``similarity`` of ``threshold``.
 
-    With every set ordered from its rarest member on, two similar sets must meet among their first
-    few members (Xiao, Wang, Lin and Yu, 2008). Only such meetings are checked in full, so popular
-    users pair nobody up, and still no match is missed.
+    Sets below ``min_size`` are left out. Equal sets are compared through one original, and their
+    copies are only paired up for the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
-    p, q = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
     links = materialize(links.select("user_id", "friend_id"))
+    hot = hot_users(links, "user_id", "friend_id")
+    owners = _with_originals(links, min_size)
+    originals = owners.where("user_id = original").select("user_id", "set_size")
+    distinct_sets = materialize(salted_join(links, originals, ["user_id"], hot))
+
+    copied = owners.where("user_id != original").selectExpr("original AS user_a", "original AS user_b").distinct()
+    matches = _matches(distinct_sets, Fraction(threshold).limit_denominator(10**6), hot)
+    matches = materialize(matches.unionByName(copied.selectExpr("*", "1D AS similarity")))
+    halves = materialize(grid_join(matches, owners.selectExpr("original AS user_a", "user_id"), ["user_a"]))
+    pairs = grid_join(halves, owners.selectExpr("original AS user_b", "user_id AS other_id"), ["user_b"])
+    return as_pairs(pairs.where("user_a != user_b OR user_id < other_id").drop("user_a", "user_b"), "other_id")
+
+
+def _with_originals(links: DataFrame, min_size: int) -> DataFrame:
+    """``(user_id, set_size, original)``, the original being the lowest owner of an equal set."""
+    key = ["set_size", "digest_1", "digest_2"]
+    digests = (F.expr(f"bit_xor(xxhash64({seed}, friend_id)) AS digest_{seed}") for seed in (1, 2))
+    sets = links.groupBy("user_id").agg(F.expr("count(*) AS set_size"), *digests).where(f"set_size >= {min_size}")
+    originals = sets.groupBy(*key).agg(F.expr("min(user_id) AS original"))
+    owners = salted_join(sets, originals, key, HotKeys.find(sets, key), "left")
+    return measured(owners.select("user_id", "set_size", "original"))
 
-    # If two sets first meet at a member, at most its `remaining` members can be shared.
-    placed = _from_rarest(links, hot_users(links, "user_id", "friend_id"))
-    openings = materialize(placed.where(f"set_size >= {min_size} AND remaining * {q} >= set_size * {p}"))
+
+def _matches(sets: DataFrame, threshold: Fraction, hot: HotKeys) -> DataFrame:
+    """The similar pairs among ``(user_id, friend_id, set_size)``, in exact integer arithmetic.
+
+    With every set ordered from its rarest member on, two similar sets must meet among their first
+    few members (Xiao, Wang, Lin and Yu, 2008). Only such meetings are checked in full, so popular
+    users pair nobody up, and still no match is missed.
+    """
+    p, q = threshold.as_integer_ratio()
+    # If two sets first meet at a member, they share at most the members that remain from it on.
+    openings = materialize(_from_rarest(sets, hot).where(f"remaining * {q} >= set_size * {p}"))
     smaller = openings.where(f"remaining * {p + q} >= set_size * {2 * p}").selectExpr(
         "friend_id", "user_id AS other_id", "set_size AS other_size", "remaining AS other_remaining"
     )
@@ -38,7 +65,7 @@ def similar_sets(links: DataFrame, threshold: float = 0.8, min_size: int = 5) ->
     )
     pairs = as_pairs(met.selectExpr("user_id", "other_id", "set_size + other_size AS sizes"), "other_id")
     return (
-        in_common(materialize(pairs.distinct()), links.withColumnRenamed("friend_id", "item"))
+        in_common(materialize(pairs.distinct()), sets.selectExpr("user_id", "friend_id AS item"))
         .groupBy("user_a", "user_b", "sizes")
         .agg(F.expr("count(*) AS shared"))
         .where(f"shared * {q} >= (sizes - shared) * {p}")
@@ -46,10 +73,9 @@ def similar_sets(links: DataFrame, threshold: float = 0.8, min_size: int = 5) ->
     )
 
 
-def _from_rarest(links: DataFrame, hot: HotKeys) -> DataFrame:
-    """Add ``set_size``, and how many members are ``remaining`` from each one on in order of rarity."""
+def _from_rarest(sets: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add how many members of its set are ``remaining`` from each one on, in order of rarity."""
     band = f"floor(4 * log2(count(*))) * {SLICES} + pmod(xxhash64(friend_id), {SLICES}) AS commonness"
-    rated = salted_join(links, links.groupBy("friend_id").agg(F.expr(band)), ["friend_id"], hot, "left")
-    sized = salted_join(rated, links.groupBy("user_id").agg(F.expr("count(*) AS set_size")), ["user_id"], hot, "left")
-    placed = with_preceding(sized, ["user_id"], SlicedOrder("commonness, friend_id", "commonness"), "sum", "1", hot)
+    rated = salted_join(sets, sets.groupBy("friend_id").agg(F.expr(band)), ["friend_id"], hot, "left")
+    placed = with_preceding(rated, ["user_id"], SlicedOrder("commonness, friend_id", "commonness"), "sum", "1", hot)
     return placed.selectExpr("user_id", "friend_id", "set_size", "set_size - coalesce(preceding, 0) AS remaining")

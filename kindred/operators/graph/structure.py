@@ -28,7 +28,7 @@ def count_triangles(lists: DataFrame) -> DataFrame:
     """
     edges = materialize(neighbour_pairs(lists))
     ends = both_ways(edges, "friend_id").unionByName(lists.select("user_id"), allowMissingColumns=True)
-    degrees = materialize(ends.groupBy("user_id").agg(F.expr("count(friend_id) AS degree")))
+    degrees = measured(ends.groupBy("user_id").agg(F.expr("count(friend_id) AS degree")))
     hot = HotKeys.from_counts(degrees, ["user_id"], "degree")
 
     upward = with_both_users(edges, degrees, hot).selectExpr(

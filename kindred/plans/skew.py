@@ -181,8 +181,13 @@ def _per_key(keys: Sequence[str], shares: dict[int, int]) -> str:
 
 
 def _deal(rows: DataFrame, name: str, shares: str) -> DataFrame:
-    """Put each row in one of its shares, chosen by its content so that retried tasks agree."""
-    return rows.selectExpr("*", f"pmod(hash(*), {shares}) AS {name}")
+    """Put each row in one of its shares, in a way that a retried task repeats.
+
+    The share follows from the row's content and, to part equal rows, from its partition. Floating
+    point columns are left out, since a sum can differ in its last bit when it is computed again.
+    """
+    exact = ", ".join(column for column, kind in rows.dtypes if "double" not in kind and "float" not in kind)
+    return rows.selectExpr("*", f"pmod(hash(spark_partition_id(), {exact}), {shares}) AS {name}")
 
 
 def _repeat(rows: DataFrame, name: str, shares: str) -> DataFrame:

@@ -129,7 +129,7 @@ CLUSTER_EXTREMES_SQL = f"""
 
 
 def cluster_silhouette(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every point's exact silhouette, to judge how well the clusters are separated."""
+    """Every point's exact silhouette, which tells how well the clusters are separated."""
     return reports.silhouettes(labelled_points(spark, sf_dir)).select("point_id", "cluster_id", "silhouette")
 
 

@@ -82,7 +82,7 @@ KMEANS_COMPARE_STARTS_SQL = f"""
 
 
 def kmeans_centroid_movement(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How far centroids move and how many points switch, to judge whether twenty iterations do."""
+    """How far centroids move and how many points switch, to see whether twenty iterations are enough."""
     return fit_kmeans(points(spark, sf_dir), start_set(spark, sf_dir, "spread"), track_arrivals=True).movement
 
 

@@ -76,9 +76,9 @@ def test_labels_spread_only_along_two_way_links(spark):
 
 def test_existing_friends_are_ranked_by_lists_of_third_parties(lists):
     scores = {
-        (user, friend): sum(ids.count(user) * ids.count(friend) for by, ids in LISTS if ids and by not in (user, friend))
+        (user, other): sum(ids.count(user) * ids.count(other) for by, ids in LISTS if ids and by not in (user, other))
         for user, friends in brute_force.sets_of(LISTS).items()
-        for friend in friends
+        for other in friends
     }
     assert rows(intersections.rank_existing_friends(lists, 4)) == brute_force.ranked(scores, 4)
 
@@ -91,8 +91,8 @@ def test_reasons_name_each_owner_once(spark, lists):
 
 
 def test_hit_rates_have_every_cutoff_even_without_offers(spark):
-    nothing = evaluation.hit_rates(small_table(spark, [], RANKED), small_table(spark, [], "user_a LONG, user_b LONG"), 2)
-    assert rows(nothing) == [(1, 0, 0, None, None), (2, 0, 0, None, None)]
+    offers, friendships = small_table(spark, [], RANKED), small_table(spark, [], "user_a BIGINT, user_b BIGINT")
+    assert rows(evaluation.hit_rates(offers, friendships, 2)) == [(1, 0, 0, None, None), (2, 0, 0, None, None)]
 
 
 @pytest.mark.parametrize("threshold", [0.8, 0.5])

@@ -146,6 +146,12 @@ def test_a_list_of_a_billion_pairs_is_ranked_without_forming_them(spark):
     assert dict(found.collect()) == {-1: [], 0: [2, 3, 4], 1: [3, 4, 5], 9: [0, 1, 2], 40_000: [49_999, 0, 1]}
 
 
+def test_many_users_who_know_the_first_members_of_a_hub_get_longer_shortlists(spark):
+    fans = [(user, list(range(40))) for user in range(100, 20_000)]
+    found = ranking.recommend_friends(samples.friend_lists(spark, [(-1, list(range(20_000))), *fans]), 2)
+    assert dict(found.where("user_id IN (0, 41, 100)").collect()) == {0: [1, 2], 41: [0, 1], 100: [40, 41]}
+
+
 def test_only_costly_lists_that_stand_out_become_hubs():
     def threshold(*bands):
         return HubPolicy().threshold([Row(above=size, lists=n, pairs=n * size**2) for size, n in bands])
