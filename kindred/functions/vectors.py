@@ -42,9 +42,10 @@ def divided(vector: str, divisor: str) -> str:
     return f"transform({vector}, x -> x / {divisor})"
 
 
-def squared_distance(left: str, right: str) -> str:
-    """Squared Euclidean distance, summed in dimension order."""
-    return f"aggregate(zip_with({left}, {right}, (x, y) -> (x - y) * (x - y)), 0D, (s, x) -> s + x)"
+def squared_distance(left: str, right: str, dims: int) -> str:
+    """Squared Euclidean distance between two array columns, summed in dimension order."""
+    gaps = (f"({left}[{dim}] - {right}[{dim}])" for dim in range(dims))
+    return f"({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
 
 
 def vector_text(vector: str) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kindred.operators.graph.pairs import friend_candidates, pair_scores, scored_users
 from kindred.operators.graph.ranking import LIST_LENGTH, recommend_friends, recommendation_lists, top_candidates
+from kindred.plans.scratch import materialize
 from kindred.sources import files
 from kindred.sources.adjacency import parse_adjacency, read_pair_scores, write_pair_scores, write_recommendations
 from kindred.sources.tables import save_table
@@ -61,6 +62,17 @@ def resume_recommend_text(
     return folders
 
 
+def recommend_text_directly(
+    spark: SparkSession, source: str, output: str, n: int = LIST_LENGTH, strict: bool = False
+) -> RecommendationFolders:
+    """The same recommendations without the pair scores, whose size is quadratic in the longest list."""
+    files.refuse_existing(spark, output)
+    folders = RecommendationFolders.under(output)
+    lists = parse_adjacency(read_lines(spark, source)).accept(folders.quarantine, strict)
+    write_recommendations(recommend_friends(materialize(lists.drop("file_name")), n), folders.recommendations)
+    return folders
+
+
 def recommend_table(lists: DataFrame, output: str, n: int = LIST_LENGTH) -> DataFrame:
     """From typed friend lists to a new table ``(user_id, recommendations)``, returned as saved."""
     files.refuse_existing(lists.sparkSession, output)

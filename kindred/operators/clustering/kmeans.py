@@ -55,10 +55,14 @@ class Step:
     @property
     def cost_truncated(self) -> int:
         """The same with each distance rounded down, as the cost log reports it."""
-        total = int(self.floor_costs.sum())
-        if total >= 1 << 63:
+        if self.overflows:
             raise OverflowError("the truncated cost does not fit in 64 bits")
-        return total
+        return int(self.floor_costs.sum())
+
+    @property
+    def overflows(self) -> bool:
+        """Whether the truncated cost is too large to report."""
+        return self.floor_costs.sum() >= 1 << 63
 
     @property
     def shifts(self) -> np.ndarray:
@@ -93,8 +97,8 @@ class KMeansResult:
 
     @property
     def cost_history(self) -> DataFrame:
-        """``(iteration, cost, cost_truncated)`` before each iteration's move."""
-        rows = [(at, step.cost, step.cost_truncated) for at, step in enumerate(self.steps)]
+        """``(iteration, cost, cost_truncated)`` before each move; the last is null if it overflows."""
+        rows = [(at, step.cost, None if step.overflows else step.cost_truncated) for at, step in enumerate(self.steps)]
         return small_table(self.spark, rows, "iteration INT, cost DOUBLE, cost_truncated BIGINT")
 
     @property

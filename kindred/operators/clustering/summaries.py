@@ -19,6 +19,8 @@ from kindred.sources.centroids import CENTROID_SCHEMA
 from kindred.sources.tables import small_table
 
 MEANS_PER_CLUSTER = 25
+# Attempts to improve a start by moving one centroid.
+MOVES = 40
 
 
 @dataclass(frozen=True)
@@ -36,23 +38,40 @@ class Summary:
         used = step.sizes > 0
         return cls(step.sums[used] / step.sizes[used, None], step.sizes[used].astype(float))
 
-    def refine(self, centroids: np.ndarray) -> np.ndarray:
-        """Run weighted k-means iterations on the means."""
-        for _ in range(ITERATIONS):
-            labels = kernels.nearest(self.means.T, centroids)[0]
-            mass = np.bincount(labels, self.weights, len(centroids))[:, None]
-            sums = kernels.sums_by_label(self.means.T * self.weights, labels, len(centroids))
-            centroids = np.where(mass > 0, sums / np.maximum(mass, 1), centroids)
+    def refine(self, centroids: np.ndarray, generator: np.random.Generator) -> np.ndarray:
+        """Run weighted k-means on the means, and try moving single centroids to badly served ones.
+
+        Few means get stuck in local minima sooner than many points do, which the moves make up for
+        (Lattanzi and Sohler, 2019).
+        """
+        centroids, costs = self._settle(centroids)
+        for attempt in range(MOVES if costs.any() else 0):
+            moved = centroids.copy()
+            moved[attempt % len(moved)] = self.means[_draw(costs, generator)]
+            moved, moved_costs = self._settle(moved)
+            if moved_costs.sum() < costs.sum():
+                centroids, costs = moved, moved_costs
         return centroids
 
     def spread_start(self, k: int, generator: np.random.Generator) -> np.ndarray:
         """``k`` of the means by k-means++: each drawn by its weighted distance from the earlier ones."""
         chosen, chances = [], self.weights
         while len(chosen) < k:
-            chosen.append(generator.choice(len(chances), p=chances / chances.sum()) if chances.any() else 0)
+            chosen.append(_draw(chances, generator))
             chances = self.weights * kernels.nearest(self.means.T, self.means[chosen])[1]
         return self.means[chosen]
 
+    def _settle(self, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The centroids after weighted iterations, and what each mean then costs."""
+        for _ in range(ITERATIONS):
+            labels = kernels.rough_distances(self.means.T, centroids).argmin(axis=1)
+            shares = (labels == np.arange(len(centroids))[:, None]) * self.weights
+            mass = shares.sum(axis=1, keepdims=True)
+            before, centroids = centroids, np.where(mass > 0, shares @ self.means / np.maximum(mass, 1), centroids)
+            if np.array_equal(before, centroids):
+                break
+        return centroids, self.weights * kernels.nearest(self.means.T, centroids)[1]
+
 
 @dataclass(frozen=True)
 class ScoredModel:
@@ -78,13 +97,13 @@ def fit_quickly(points: DataFrame, seeds: Centroids, seed: int = 0) -> ScoredMod
     seeds = as_matrix(seeds)
     with PointBlocks(points, seeds.shape[1]) as blocks:
         summary = Summary.around(blocks, seeds, MEANS_PER_CLUSTER * len(seeds), seed)
-        [run] = run_lloyd(blocks, [Start(summary.refine(seeds))], iterations=2)
+        [run] = run_lloyd(blocks, [Start(summary.refine(seeds, np.random.default_rng(seed)))], iterations=2)
     scored = run.steps[-1]
     return ScoredModel(scored.before, scored.sizes, scored.cost)
 
 
 def fit_self_started(
-    points: DataFrame, k: int = CLUSTERS, dims: int = DIMS, n_starts: int = 6, iterations: int = 6, seed: int = 0
+    points: DataFrame, k: int = CLUSTERS, dims: int = DIMS, n_starts: int = 5, iterations: int = 6, seed: int = 0
 ) -> ScoredModel:
     """Choose ``n_starts`` starts from the data, fit them in shared passes and keep the cheapest.
 
@@ -96,12 +115,17 @@ def fit_self_started(
             return ScoredModel(np.zeros((k, dims)), np.zeros(k, dtype=np.int64), 0.0)
         summary = Summary.around(blocks, anchors, MEANS_PER_CLUSTER * k, seed + 1)
         generator = np.random.default_rng(seed)
-        starts = [Start(summary.refine(summary.spread_start(k, generator))) for _ in range(n_starts)]
+        starts = [Start(summary.refine(summary.spread_start(k, generator), generator)) for _ in range(n_starts)]
         trials = [run.steps[-1] for run in run_lloyd(blocks, starts, iterations)]
         best = _fill_empty_clusters(blocks, min(trials, key=lambda step: step.cost), seed)
     return ScoredModel(best.before, best.sizes, best.cost, tuple(step.cost for step in trials))
 
 
+def _draw(chances: np.ndarray, generator: np.random.Generator) -> int:
+    """A position, with a probability in proportion to its entry."""
+    return int((chances / generator.exponential(size=len(chances))).argmax())
+
+
 def _fill_empty_clusters(blocks: PointBlocks, scored: Step, seed: int) -> Step:
     """Move idle centroids onto points that no centroid sits on, for as long as there are both."""
     while len(empty := np.flatnonzero(scored.sizes == 0)):

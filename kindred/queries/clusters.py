@@ -6,10 +6,9 @@ from kindred.operators.clustering import assignment, reports
 from kindred.operators.clustering.kmeans import Start, fit_several
 from kindred.operators.clustering.model import coordinates
 from kindred.queries import sql
-from kindred.queries.inputs import labelled_points, points, start_set
+from kindred.queries.inputs import METRICS, labelled_points, points, start_set
 from kindred.sources.tables import small_table
 
-METRICS = ("l2", "l1")
 START_SETS = ("random", "spread", "large")
 
 

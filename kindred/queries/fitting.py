@@ -13,11 +13,10 @@ from kindred.operators.clustering.starts import first_points
 from kindred.operators.clustering.summaries import fit_quickly
 from kindred.plans.scratch import scratch_path
 from kindred.queries import sql
-from kindred.queries.inputs import points, start_set
+from kindred.queries.inputs import METRICS, points, start_set
 from kindred.sources.points import check_vectors
 from kindred.sources.tables import read_table, small_table
 
-METRICS = ("l2", "l1")
 CLUSTER_COUNTS = (2, 5, 10, 20, 40)
 EMBEDDING_DIMS = 64
 # A run has settled once no centroid moves this squared distance; it gets this many iterations.

@@ -25,13 +25,17 @@ class Checked:
         a new Parquet table at ``quarantine``, if given.
         """
         if strict:
-            example = self.bad.first()
-            if example is not None:
-                raise BadInputError(f"unusable input ({example.reason}): {example.asDict()!r:.300}")
+            self.refuse_bad()
         elif quarantine is not None:
             self.save_bad(quarantine)
         return self.good
 
+    def refuse_bad(self) -> None:
+        """Raise if any row is rejected, naming one."""
+        example = self.bad.first()
+        if example is not None:
+            raise BadInputError(f"unusable input ({example.reason}): {example.asDict()!r:.300}")
+
     def save_bad(self, path: str) -> DataFrame:
         """Write the rejected rows to a new Parquet table and return it as read back."""
         spark = self.bad.sparkSession

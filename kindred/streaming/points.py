@@ -1,6 +1,6 @@
 """Streams of point events. Each uses the upserts with a valid vector, once per event id."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 import numpy as np
@@ -69,8 +69,9 @@ class DriftStream(_PointStream):
         self.days = self._table("days", schema, "event_day", "cluster_id")
 
     def result(self) -> DataFrame:
-        drift = squared_distance(divided("sums", "n_points"), "centroid")
-        days = self.days.read().join(centroid_table(self.spark, self.centroids), "cluster_id")
+        drift = squared_distance("mean", "centroid", self.dims)
+        means = self.days.read().selectExpr("*", f"{divided('sums', 'n_points')} AS mean")
+        days = means.join(centroid_table(self.spark, self.centroids), "cluster_id")
         return days.selectExpr("event_day", "cluster_id", "n_points", "mean_distance", f"{drift} AS drift")
 
     def _writers(self) -> dict[str, DataStreamWriter]:
@@ -87,13 +88,43 @@ class DriftStream(_PointStream):
         return {"days": days.writeStream.outputMode("update").foreachBatch(self.days.upsert_batch)}
 
 
+@dataclass(frozen=True)
+class FadingModel:
+    """Centroids as weighted means, part-way through a ``day`` that began with the centroids ``guides``."""
+
+    centroids: np.ndarray
+    weights: np.ndarray
+    guides: np.ndarray
+    day: date | None
+
+    def advance_to(self, day: date, decay: float) -> "FadingModel":
+        """The model ready for points of ``day``. Beginning a new day lets all weights fade."""
+        if self.day and day < self.day:
+            raise BadInputError(f"events received on {day} arrived after those of {self.day}")
+        return self if day == self.day else FadingModel(self.centroids, self.weights * decay, self.centroids, day)
+
+    def absorb(self, blocks: PointBlocks) -> "FadingModel":
+        """Take in the current day's points from ``blocks``, whose ids are day numbers, in one pass."""
+        guides, today = self.guides, (self.day - _EPOCH).days
+
+        def totals(block: np.ndarray, days: np.ndarray) -> list[np.ndarray]:
+            points = block[:, days == today]
+            labels = kernels.nearest(points, guides)[0]
+            return [np.bincount(labels, minlength=len(guides)), kernels.sums_by_label(points, labels, len(guides))]
+
+        sizes, sums = blocks.fold(totals, with_ids=True)
+        weights = self.weights + sizes
+        means = (self.weights[:, None] * self.centroids + sums) / np.maximum(weights, 1)[:, None]
+        return replace(self, centroids=np.where(sizes[:, None] > 0, means, self.centroids), weights=weights)
+
+
 @dataclass
 class KMeansStream(_PointStream):
     """Lets ``centroids`` follow the points, day by day of ``received_ts``, while older days fade.
 
-    A new day multiplies all weights by ``decay``. All its points are assigned to the centroids that
-    the day began with, which are saved as ``guide`` because a day may span several batches. Days
-    must arrive in order; a new event for a day that is over stops the stream rather than being lost.
+    All points of a day are assigned to the centroids that it began with, however many batches it
+    spans. Days must arrive in order: a new event for a day that is over stops the stream rather
+    than being lost.
     """
 
     decay: float = 0.9
@@ -101,17 +132,11 @@ class KMeansStream(_PointStream):
     def __post_init__(self) -> None:
         super().__post_init__()
         schema = f"{CENTROID_SCHEMA}, weight DOUBLE, guide ARRAY<DOUBLE>, day DATE"
-        self.model = self._table("model", schema, "cluster_id")
+        self.saved = self._table("model", schema, "cluster_id")
 
     def result(self) -> DataFrame:
         """``(cluster_id, centroid, weight)``, the current day included."""
-        return self._state().select("cluster_id", "centroid", "weight")
-
-    def _state(self) -> DataFrame:
-        if self.model.version() >= 0:
-            return self.model.read()
-        rows = [(at, centroid, 0.0, centroid, None) for at, centroid in enumerate(self.centroids)]
-        return small_table(self.spark, rows, self.model.schema)
+        return self._rows(self._restore()).select("cluster_id", "centroid", "weight")
 
     def _writers(self) -> dict[str, DataStreamWriter]:
         events = self._upserts().good.dropDuplicates(["event_id"])
@@ -120,32 +145,20 @@ class KMeansStream(_PointStream):
 
     def _learn(self, points: DataFrame, batch_id: int) -> None:
         with PointBlocks(points, self.dims, "day") as blocks:
+            # Even a replayed batch is read, so that its event ids reach the state store.
             days = blocks.fold(lambda _, days: set(np.unique(days).tolist()), set.union, with_ids=True)
-            if not days or batch_id <= self.model.version():
-                return
-            _, centroids, weights, guides, (today, *_) = map(np.array, zip(*sorted(self._state().collect())))
-            for number in sorted(days):
-                day = _EPOCH + timedelta(number)
-                if today and day < today:
-                    raise BadInputError(f"events received on {day} arrived after those of {today}")
-                if day != today:
-                    today, guides, weights = day, centroids, weights * self.decay
-                sizes, sums = _totals_of_day(blocks, number, guides)
-                mass = (weights + sizes)[:, None]
-                centroids = np.divide(
-                    weights[:, None] * centroids + sums, mass, centroids.copy(), where=sizes[:, None] > 0
-                )
-                weights = weights + sizes
-        rows = [(at, *state, today) for at, state in enumerate(zip(centroids, weights, guides))]
-        self.model.upsert(small_table(self.spark, rows, self.model.schema).coalesce(1), version=batch_id)
-
-
-def _totals_of_day(blocks: PointBlocks, day: int, centroids: np.ndarray) -> list[np.ndarray]:
-    """The number and the sum of the day's points that are nearest to each centroid."""
-
-    def totals(block: np.ndarray, days: np.ndarray) -> list[np.ndarray]:
-        points = block[:, days == day]
-        labels = kernels.nearest(points, centroids)[0]
-        return [np.bincount(labels, minlength=len(centroids)), kernels.sums_by_label(points, labels, len(centroids))]
-
-    return blocks.fold(totals, with_ids=True)
+            if days and batch_id > self.saved.version():
+                model = self._restore()
+                for day in sorted(days):
+                    model = model.advance_to(_EPOCH + timedelta(day), self.decay).absorb(blocks)
+                self.saved.upsert(self._rows(model).coalesce(1), version=batch_id)
+
+    def _restore(self) -> FadingModel:
+        if self.saved.version() < 0:
+            return FadingModel(self.centroids, np.zeros(len(self.centroids)), self.centroids, None)
+        _, centroids, weights, guides, days = zip(*sorted(self.saved.read().collect()))
+        return FadingModel(np.array(centroids), np.array(weights), np.array(guides), days[0])
+
+    def _rows(self, model: FadingModel) -> DataFrame:
+        clusters = enumerate(zip(model.centroids, model.weights, model.guides))
+        return small_table(self.spark, [(at, *state, model.day) for at, state in clusters], self.saved.schema)

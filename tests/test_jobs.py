@@ -58,6 +58,12 @@ def test_recommendations_from_text_to_text(spark, adjacency, tmp_path):
         recommend.recommend_text(spark, adjacency, f"{tmp_path}/out")
 
 
+def test_the_direct_job_gives_the_same_text_without_pair_scores(spark, adjacency, tmp_path):
+    folders = recommend.recommend_text_directly(spark, adjacency, f"{tmp_path}/out")
+    assert saved_text(folders.recommendations) == RECOMMENDATIONS
+    assert not Path(folders.pair_scores).exists()
+
+
 def test_a_strict_run_writes_nothing_if_a_line_is_bad(spark, adjacency, clustering, tmp_path):
     with pytest.raises(BadInputError):
         recommend.recommend_text(spark, adjacency, f"{tmp_path}/out", strict=True)
