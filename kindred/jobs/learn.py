@@ -1,5 +1,6 @@
 """Jobs that train a model, save it with a report on held-out data, and apply it."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -35,7 +36,8 @@ def learn_friend_ranking(
     graph = TwoHopGraph.from_lists(lists, policy)
     listers = measured(lister_counts(graph.links, "listers"))
     earlier = measured(added_pairs(events, f"event_ts < {moment(cutoff)}"))
-    model = LinkModel.fit(describe_pairs(graph, listers, n), earlier)
+    # Hubs yield only their best pairs, which would bias the training set.
+    model = LinkModel.fit(describe_pairs(replace(graph, hubs=None), listers, n), earlier)
 
     remaining = without_pairs(graph, earlier)
     ranking = save_table(model.rank(describe_pairs(remaining, listers, n), n), f"{output}/ranking")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kindred.operators.graph.intersections import in_common
 from kindred.operators.graph.links import as_pairs, friend_sets
 from kindred.plans.scratch import materialize
-from kindred.plans.skew import HotKeys, SlicedOrder, with_preceding
+from kindred.plans.skew import HotKeys, SlicedOrder, grid_join, with_preceding
 
 LINK = ["user_id", "friend_id"]
 PAIR = ["user_a", "user_b"]
@@ -33,7 +33,8 @@ def mutual_friends_when_added(lists: DataFrame, events: DataFrame) -> DataFrame:
     """Per ``add`` event, the state just before it: ``mutual_friends`` and ``already_listed``.
 
     The mutual friends of a pair are traced once, as a count that steps up and down over time,
-    however many adds the pair has.
+    however many adds the pair has. A restless link would add all its steps to every pair around it,
+    so it is looked up at the moments of their adds instead.
     """
     periods = materialize(link_periods(lists, events))
     # An add ends the period before it, so the link was present exactly if a period ends then.
@@ -41,22 +42,54 @@ def mutual_friends_when_added(lists: DataFrame, events: DataFrame) -> DataFrame:
     adds = events.where("action = 'add' AND user_id != friend_id").select("event_id", *LINK, "event_ts").distinct()
     adds = materialize(as_pairs(adds.join(endings, [*LINK, "event_ts"], "left")))
 
-    holdings = periods.selectExpr("friend_id AS user_id", "user_id AS item", "since", "until")
-    steps = (
-        in_common(adds.select(*PAIR).distinct(), holdings)
+    restless = HotKeys.from_counts(periods.groupBy(*LINK).count(), LINK, "double(count) * count")
+    calm = periods.where(f"NOT {restless.holds(LINK)}").selectExpr("*", "true AS calm")
+    stand_ins = periods.where(restless.holds(LINK)).selectExpr(*LINK, "false AS calm").distinct()
+    holdings = calm.unionByName(stand_ins, allowMissingColumns=True).selectExpr(
+        "friend_id AS user_id", "user_id AS item", "since", "until", "calm"
+    )
+    shared = in_common(adds.select(*PAIR).distinct(), holdings)
+    overlaps = (
+        shared.where("calm AND other_calm")
         .selectExpr(*PAIR, "greatest(since, other_since) AS since", "least(until, other_until) AS until")
         .where("coalesce(since < until, true)")
-        .selectExpr(*PAIR, "stack(2, since, 1, until, IF(until IS NULL, 0, -1)) AS (event_ts, step)")
-        .unionByName(adds.selectExpr(*PAIR, "event_ts", "0 AS step"))
     )
-    moments = materialize(steps.groupBy(*PAIR, "event_ts").agg(F.expr("sum(step) AS step")))
-    forwards = SlicedOrder("event_ts NULLS FIRST", _hour("event_ts"))
-    counts = with_preceding(moments, PAIR, forwards, "sum", "step", HotKeys.find(moments, PAIR))
-    return adds.join(counts, [*PAIR, "event_ts"], "left").selectExpr(
-        "event_id", "coalesce(preceding, 0L) AS mutual_friends", "listed IS NOT NULL AS already_listed"
+    sightings = adds.selectExpr(*PAIR, "event_ts", "0 AS seen")
+    if restless:
+        owners = materialize(shared.where("NOT (calm AND other_calm)").select(*PAIR, "item").distinct())
+        sightings = sightings.unionByName(_listing_both(owners, adds, periods).selectExpr("*", "1 AS seen"))
+
+    moments = materialize(
+        _steps(overlaps, PAIR)
+        .unionByName(sightings, allowMissingColumns=True)
+        .groupBy(*PAIR, "event_ts")
+        .agg(F.expr("sum(step) AS step"), F.expr("sum(seen) AS seen"))
+    )
+    return adds.join(_with_level(moments, PAIR), [*PAIR, "event_ts"], "left").selectExpr(
+        "event_id", "coalesce(preceding, 0) + seen AS mutual_friends", "listed IS NOT NULL AS already_listed"
     )
 
 
+def _listing_both(owners: DataFrame, adds: DataFrame, periods: DataFrame) -> DataFrame:
+    """``(user_a, user_b, event_ts)`` once for each of a pair's ``owners`` who lists both at an add."""
+    asked = grid_join(owners, adds.select(*PAIR, "event_ts").distinct(), PAIR)
+    lookups = asked.selectExpr(*PAIR, "event_ts", "item AS user_id", "explode(array(user_a, user_b)) AS friend_id")
+    states = _with_level(lookups.unionByName(_steps(periods, LINK), allowMissingColumns=True), LINK)
+    present = states.where("step IS NULL AND preceding = 1").groupBy(*PAIR, "event_ts", "user_id").count()
+    return present.where("count = 2").select(*PAIR, "event_ts")
+
+
+def _steps(periods: DataFrame, key: list[str]) -> DataFrame:
+    """Each period as a ``step`` up at the ``event_ts`` when it begins, and down when it ends."""
+    return periods.selectExpr(*key, "stack(2, since, 1, until, IF(until IS NULL, 0, -1)) AS (event_ts, step)")
+
+
+def _with_level(steps: DataFrame, key: list[str]) -> DataFrame:
+    """Add ``preceding``, the sum of the key's earlier steps. Rows without a step come first in their instant."""
+    forwards = SlicedOrder("event_ts NULLS FIRST, step NULLS FIRST", _hour("event_ts"))
+    return with_preceding(steps, key, forwards, "sum", "step", HotKeys.find(steps, key))
+
+
 def _hour(time: str) -> str:
     """SQL for the number of a timestamp's hour. Null comes before all of them."""
     return f"coalesce(timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01', {time}), -{1 << 40}L)"

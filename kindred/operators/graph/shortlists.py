@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kindred.operators.graph.links import as_pairs, both_ways
 from kindred.plans.layout import by_key
-from kindred.plans.scratch import materialize
+from kindred.plans.scratch import materialize, measured
 from kindred.plans.skew import GROUP_LIMIT_PUSHDOWN, HotKeys, grid_join, salted_join, top_n
 
 # Places on a shortlist beyond those asked for, to make up for the asker and their friends.
@@ -59,7 +59,7 @@ class Pools:
     ) -> tuple[DataFrame, DataFrame]:
         """The picks from shortlists of ``depth``, and the askers and pools for which that is too few."""
         shared = [name for name in self.key if name in askers.columns]
-        shortlists = top_n(members, self.key, self.order, depth).select(*self.key, "candidate_id", "rank")
+        shortlists = measured(top_n(members, self.key, self.order, depth).select(*self.key, "candidate_id", "rank"))
         offers = salted_join(askers, shortlists, shared, HotKeys.find(askers, shared), "left")
         offers = offers.join(known.selectExpr("*", "true AS known"), ["user_id", "candidate_id"], "left")
         stranger = "IF(known IS NULL AND user_id != candidate_id, struct(rank, candidate_id), NULL)"

@@ -45,9 +45,6 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    def __or__(self, other: "HotKeys") -> "HotKeys":
-        return HotKeys(tuple(sorted({*self.hashes, *other.hashes})))
-
     def holds(self, keys: Sequence[str]) -> str:
         """SQL that tells whether a row's ``keys`` are hot."""
         if not self:

@@ -104,8 +104,9 @@ def test_no_similar_set_is_missed(spark, threshold):
     assert rows(found) == [match for match in similarities if match[2] >= threshold]
 
 
-def test_an_add_sees_only_strictly_earlier_events(spark, lists):
-    events = samples.flawed_friend_events(0, list(range(1, 10)), 300)
+@pytest.mark.parametrize("n_users", [5, 30], ids=["mostly restless links", "one restless link"])
+def test_an_add_sees_only_strictly_earlier_events(spark, lists, n_users):
+    events = samples.flawed_friend_events(0, list(range(1, n_users + 1)), 400)
     expected = []
     for event_id, user, friend, action, time, _ in brute_force.usable(events):
         if action == "add" and user != friend:
