@@ -8,8 +8,9 @@ from kindred.plans.layout import computed_once
 from kindred.sources.quarantine import Checked
 from kindred.sources.text import read_lines
 
-# An ASCII decimal. A cast alone would also take NaN, Infinity, hexadecimal and suffixes like "1f".
-_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+# Of these characters, a cast accepts just the decimals. With others it would also take NaN,
+# Infinity, hexadecimal, blanks and suffixes like "1f".
+_FOREIGN_CHARACTER = "[^0-9eE.+ -]"
 
 
 def parse_point_lines(lines: DataFrame, dims: int = DIMS) -> DataFrame:
@@ -18,15 +19,18 @@ def parse_point_lines(lines: DataFrame, dims: int = DIMS) -> DataFrame:
     The reason is ``short`` for fewer than ``dims`` fields, or ``bad_value`` with the position of
     the first field that is no finite number. Later fields are ignored, whatever they hold.
     """
-    fields = f"split(substring_index(line, ' ', {dims}), ' ')"
-    well_formed = rf"line RLIKE r'^{_NUMBER}(?: {_NUMBER}){{{dims - 1}}}+(?: |\z)'"
-    numbers = rf"transform({fields}, f -> IF(f RLIKE r'^{_NUMBER}\z', try_cast(f AS DOUBLE), NULL))"
-    parsed = computed_once(lines, "features", f"IF({well_formed}, CAST({fields} AS ARRAY<DOUBLE>), NULL)")
-    return parsed.selectExpr(
-        "*",
-        f"""CASE WHEN {all_finite("features")} THEN NULL
-                 WHEN size({fields}) >= {dims} THEN 'bad_value' ELSE 'short' END AS reason""",
-    ).selectExpr("*", f"IF(reason = 'bad_value', {first_non_finite(numbers)}, NULL) AS bad_dim")
+    head = f"substring_index(line, ' ', {dims})"
+    fields = f"split({head}, ' ')"
+    features = f"IF({head} RLIKE '{_FOREIGN_CHARACTER}', NULL, try_cast({fields} AS ARRAY<DOUBLE>))"
+    # Only rejected lines are gone through field by field.
+    numbers = f"transform({fields}, f -> IF(f RLIKE '{_FOREIGN_CHARACTER}', NULL, try_cast(f AS DOUBLE)))"
+    reason = f"""CASE WHEN size(features) = {dims} AND {all_finite("features")} THEN NULL
+                      WHEN size({fields}) >= {dims} THEN 'bad_value' ELSE 'short' END"""
+    return (
+        computed_once(lines, "features", features)
+        .selectExpr("*", f"{reason} AS reason")
+        .selectExpr("*", f"IF(reason = 'bad_value', {first_non_finite(numbers)}, NULL) AS bad_dim")
+    )
 
 
 def parse_points(lines: DataFrame, dims: int = DIMS) -> Checked:

@@ -1,5 +1,7 @@
 """Readers are fed literal text and writers are checked on the bytes that they leave."""
 
+import re
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -80,6 +82,13 @@ def test_point_lines(spark, cast_mode):
     assert dict(checked.good.collect()) | bad == POINT_LINES
 
 
+def test_every_short_token_is_a_number_exactly_if_it_is_a_plain_decimal(spark):
+    tokens = ["".join(letters) for size in range(6) for letters in product("1eE.+-", repeat=size)]
+    decimal = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+    found = dict(points.parse_points(as_lines(spark, tokens), dims=1).good.collect())
+    assert found == {token: [float(token)] for token in tokens if decimal.fullmatch(token)}
+
+
 def test_very_long_lines_are_parsed_whole(spark):
     numbers = list(map(str, range(100_000)))
     assert len(adjacency.parse_adjacency(as_lines(spark, ["1\t" + ",".join(numbers)])).good.first().friends) == 100_000
