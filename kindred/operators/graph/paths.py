@@ -20,7 +20,8 @@ class HubPolicy:
 
     Hubs are the few lists that stand out: longer than ``min_size``, and longer than ``stand_out``
     times their own number, which is at most ``max_hubs``. Treating them apart takes extra stages,
-    so it is done only if that saves ``min_pairs`` pairs and ``min_share`` of all pairs.
+    so unless that saves ``min_pairs`` pairs and ``min_share`` of all pairs, it is done only for
+    lists longer than ``always_above``.
     """
 
     min_size: int = 128
@@ -28,17 +29,20 @@ class HubPolicy:
     max_hubs: int = 1024
     min_pairs: int = 30_000_000
     min_share: float = 0.6
+    always_above: int = 1 << 15
 
     def threshold(self, histogram: list[Row]) -> int | None:
         """The length above which a list is a hub, or None if there should be no hubs."""
-        threshold, hubs, saved = None, 0, 0.0
+        threshold, at_least, hubs, saved = None, None, 0, 0.0
         for band in sorted(histogram, key=lambda band: -band.above):
             hubs += band.lists
             if hubs > self.max_hubs or band.above < max(self.min_size, self.stand_out * hubs):
                 break
             threshold, saved = band.above, saved + band.pairs
+            if threshold >= self.always_above:
+                at_least = threshold
         total = sum(band.pairs for band in histogram)
-        return threshold if saved >= max(self.min_pairs, self.min_share * total) else None
+        return threshold if saved >= max(self.min_pairs, self.min_share * total) else at_least
 
 
 @dataclass(frozen=True)

@@ -4,29 +4,34 @@ A tile is ``(lower, upper)``, two blocks of one list that stand for all pairs be
 ``upper`` stands for the pairs within ``lower``. Most lists are a single tile.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.plans.layout import computed_once, task_count
 from kindred.plans.scratch import materialize
 from kindred.plans.skew import grid_join
 
-# Entries in a block.
-BLOCK = 128
+# Entries in a block. Each block is copied into a whole row of tiles, so the blocks of a very long
+# list grow, up to a limit, until it makes no more tiles than it takes to occupy all tasks evenly.
+BLOCK, MAX_BLOCK = 128, 1 << 16
+TILES_PER_TASK = 16
 
 
 def tiles_of_arrays(lists: DataFrame) -> DataFrame:
     """Replace the array ``friends`` by its tiles. Null entries go; other columns pass through."""
     entries = computed_once(lists.where("size(friends) > 1"), "entries", "array_compact(friends)")
-    last = f"int((size(entries) - 1) DIV {BLOCK})"
+    last = "int((size(entries) - 1) DIV block)"
     tiles = (
         entries.where("size(entries) > 1")
+        .selectExpr("*", f"{_block_size(lists.sparkSession, 'size(entries)')} AS block")
         .selectExpr("*", f"explode(sequence(0, {last})) AS i")
         .selectExpr("*", f"explode(sequence(i, {last})) AS j")
         .selectExpr(
-            "* EXCEPT (friends, entries, i, j)",
-            f"slice(entries, i * {BLOCK} + 1, {BLOCK}) AS lower",
-            f"IF(j > i, slice(entries, j * {BLOCK} + 1, {BLOCK}), NULL) AS upper",
+            "* EXCEPT (friends, entries, block, i, j)",
+            "slice(entries, i * block + 1, block) AS lower",
+            "IF(j > i, slice(entries, j * block + 1, block), NULL) AS upper",
         )
     )
     return tiles.repartition(task_count(lists.sparkSession))
@@ -34,8 +39,9 @@ def tiles_of_arrays(lists: DataFrame) -> DataFrame:
 
 def tiles_of_links(links: DataFrame) -> DataFrame:
     """``(list_size, lower, upper)`` for sets too large to gather, given ``list_size`` on each link."""
-    block = F.expr(f"pmod(xxhash64(friend_id), ceil(list_size / {BLOCK})) AS i")
-    blocks = materialize(links.groupBy("user_id", "list_size", block).agg(F.expr("collect_list(friend_id) AS lower")))
+    block = f"pmod(xxhash64(friend_id), ceil(list_size / {_block_size(links.sparkSession, 'list_size')})) AS i"
+    groups = links.groupBy("user_id", "list_size", F.expr(block))
+    blocks = materialize(groups.agg(F.expr("collect_list(friend_id) AS lower")))
     partners = blocks.selectExpr("user_id", "i AS j", "lower AS upper")
     met = grid_join(blocks, partners, ["user_id"]).where("i <= j")
     tiles = met.selectExpr("list_size", "lower", "IF(j > i, upper, NULL) AS upper")
@@ -56,3 +62,8 @@ def sightings_in(tiles: DataFrame) -> DataFrame:
     """``(user_id, list_size, seen)``: each entry with the blocks of its list, itself among them."""
     sides = tiles.selectExpr("list_size", "stack(2, lower, coalesce(upper, lower), upper, lower) AS (users, seen)")
     return sides.selectExpr("explode(users) AS user_id", "list_size", "seen")
+
+
+def _block_size(spark: SparkSession, list_size: str) -> str:
+    most_blocks = math.isqrt(2 * TILES_PER_TASK * task_count(spark))
+    return f"int(least({MAX_BLOCK}, greatest({BLOCK}, ceil({list_size} / {most_blocks}))))"

@@ -82,7 +82,10 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     """
     tasks = task_count(left.sparkSession)
     sides = left.selectExpr(*keys, "true AS on_left").unionByName(right.selectExpr(*keys, "false AS on_left"))
-    counts = sides.groupBy(*keys).agg(F.expr("count_if(on_left) AS m"), F.expr("count_if(NOT on_left) AS n"))
+    # A key without matches still has to be shuffled, so each side counts as at least one row.
+    counts = sides.groupBy(*keys).agg(
+        F.expr("greatest(count_if(on_left), 1) AS m"), F.expr("greatest(count_if(NOT on_left), 1) AS n")
+    )
     hot = _largest(counts, "double(m) * n", _digest(keys), "m", "n")
     cell = list(keys)
     if hot:

@@ -156,3 +156,12 @@ def test_the_command_line_reports_success_and_failure(adjacency, clustering, tmp
     assert "instead of 10" in capsys.readouterr().err
     assert cli.main([*kmeans, "-k", "3", "--iterations", "2"]) == 0
     assert saved_text(f"{clustering.output_prefix}costs") == "0,1.9E7\n1,5000000.0\n"
+
+
+def test_the_command_line_lists_and_saves_analyses(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["analyse", "--help"])
+    assert "friendship_edges\n    The distinct undirected edges." in capsys.readouterr().out
+    samples.friend_lists(spark, [(2, [1, 1])]).write.parquet(f"{tmp_path}/friend_lists.parquet")
+    assert cli.main(["analyse", "friendship_edges", str(tmp_path), f"{tmp_path}/out"]) == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/out")) == [(1, 2)]

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 
 from kindred.operators.clustering import assignment, reports
 from kindred.operators.clustering.blocks import PointBlocks
-from kindred.operators.clustering.kmeans import Start, fit_kmeans, fit_several
+from kindred.operators.clustering.kmeans import Start, fit_kmeans, fit_several, iterate
 from kindred.operators.clustering.medians import cluster_medians, fit_kmedians
 from kindred.operators.clustering.model import MAX_CLUSTERS, as_matrix
 from kindred.operators.clustering.scaling import Scaler
@@ -56,6 +56,16 @@ def test_runs_that_share_passes_equal_brute_force(spark, any_limits):
         assert all(step.sizes.sum() == 200 and 0 <= step.cost - step.cost_truncated < 200 for step in fit.steps)
 
 
+def test_a_fit_survives_the_loss_of_its_cached_points(spark):
+    vectors = samples.blobs(5, 150, spread=6)
+    with PointBlocks(samples.points(spark, vectors), 4) as blocks:
+        steps = iterate(blocks, [Start(vectors[:3])])
+        next(steps)
+        spark.catalog.clearCache()
+        [second] = next(steps)
+    np.testing.assert_array_equal(second.after, brute_force.lloyd(vectors, vectors[:3], iterations=2))
+
+
 def test_the_table_operators_compose_to_one_iteration(spark):
     vectors = samples.blobs(1, 100)
     points = samples.points(spark, vectors)

@@ -2,12 +2,12 @@
 
 import pytest
 
-from kindred.queries import changes, clusters, discovery, fitting, graph, loading, recommendations, users
+from kindred.queries.catalog import MODULES
 from tests.support import assert_same_table, data_folder, run_sql
 
 CASES = [
     pytest.param(getattr(module, name.removesuffix("_SQL").lower()), statement, id=name.removesuffix("_SQL").lower())
-    for module in (loading, graph, recommendations, clusters, fitting, discovery, users, changes)
+    for module in MODULES
     for name, statement in vars(module).items()
     if name.endswith("_SQL")
 ]

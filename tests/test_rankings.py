@@ -159,5 +159,6 @@ def test_only_costly_lists_that_stand_out_become_hubs():
     assert threshold((8, 10**6), (1024, 3)) is None
     assert threshold((8, 10**6), (1024, 3), (2**20, 1)) == 1024
     assert threshold((1024, 10**6), (2**24, 1)) == 2**24
+    assert threshold((8, 10**12), (1024, 3), (2**20, 1)) == 2**20
     assert threshold((1024, 10**6)) is None
     assert threshold() is None
