@@ -80,6 +80,7 @@ def gathered_contenders(graph: TwoHopGraph, n: int, only: UserFilter) -> DataFra
             F.expr("array_prepend(collect_set(acquaintance), user_id) AS known"),
         )
     )
+    # The first strangers are nearly always among the lowest few ids; if not, all are searched.
     early, anywhere = (f"slice(array_except({ids}, known), 1, {n})" for ids in (f"slice(seen, 1, {8 * n})", "seen"))
     strangers = f"IF(size({early}) = {n}, {early}, {anywhere})"
     # One array in three parts: the paths, the known users too many to scan for, and the strangers.

@@ -51,9 +51,7 @@ class HubIndex:
     lowest first, ahead of their id.
     """
 
-    def __init__(
-        self, graph: TwoHopGraph, measures: Mapping[str, str], n: int, preference: DataFrame | None = None
-    ):
+    def __init__(self, graph: TwoHopGraph, measures: Mapping[str, str], n: int, preference: DataFrame | None = None):
         self.links, self.measures, self.n = graph.links, measures, n
         # A pool is the members of a hub who score alike against one cohort.
         self.pool = ["cohort", *measures]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.operators.graph.links import as_pairs, both_ways, friend_sets, hot_users, with_both_users
+from kindred.operators.graph.links import both_ways, edges_with_listers, hot_users, listings, with_both_users
 from kindred.plans.layout import spread
 from kindred.plans.scratch import materialize, measured
 from kindred.plans.skew import grid_join, joined_ids, top_n
@@ -44,8 +44,7 @@ def explain_offers(lists: DataFrame, ranked: DataFrame) -> DataFrame:
 
 def rank_existing_friends(lists: DataFrame, n: int) -> DataFrame:
     """Each owner's ``n`` listed users with whom they share the most lists of third parties."""
-    listed = as_pairs(friend_sets(lists).selectExpr("*", "user_id AS lister"))
-    edges = materialize(listed.groupBy("user_a", "user_b").agg(F.expr("array(min(lister), max(lister)) AS listers")))
+    edges = materialize(edges_with_listers(listings(lists).where("user_id != friend_id")))
     entries = _entries(lists).where("user_id != owner").drop("owner")
     shared = in_common(edges.drop("listers"), entries)
     scores = shared.groupBy("user_a", "user_b").agg(F.expr("sum(times * other_times) AS mutual_friends"))

@@ -31,6 +31,12 @@ def neighbour_links(lists: DataFrame) -> DataFrame:
     return both_ways(neighbour_pairs(lists), "friend_id")
 
 
+def edges_with_listers(links: DataFrame) -> DataFrame:
+    """Distinct edges with ``listers``, the one or two of their users who list the other."""
+    edges = as_pairs(links.selectExpr("*", "user_id AS lister")).groupBy("user_a", "user_b")
+    return edges.agg(F.expr("array_distinct(array(min(lister), max(lister))) AS listers"))
+
+
 def graph_users(lists: DataFrame) -> DataFrame:
     """``(user_id, owns_list)`` for every id that owns a row or is listed in one."""
     owners = lists.selectExpr("user_id", "true AS owns_list")
@@ -52,7 +58,7 @@ def as_pairs(rows: DataFrame, other: str = "friend_id") -> DataFrame:
 
 def both_ways(pairs: DataFrame, other: str = "candidate_id") -> DataFrame:
     """Each pair as two rows ``(user_id, <other>, ...)``, one from the side of each user."""
-    sides = pairs.selectExpr("stack(2, user_a, user_b, user_b, user_a) AS (user_id, " + other + ")", "*")
+    sides = pairs.selectExpr(f"stack(2, user_a, user_b, user_b, user_a) AS (user_id, {other})", "*")
     return sides.drop("user_a", "user_b")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.operators.graph.links import as_pairs, hot_users, listings, neighbour_links
+from kindred.operators.graph.links import both_ways, edges_with_listers, hot_users, listings, neighbour_links
 from kindred.plans.skew import joined_ids, salted_join
 
 
@@ -14,28 +14,30 @@ def audit_lists(lists: DataFrame) -> DataFrame:
     entries. Of the listed users, ``n_one_way`` own a row but do not list back and ``n_unknown``
     own no row.
     """
-    edges = as_pairs(listings(lists).selectExpr("*", "user_id AS lister")).groupBy("user_a", "user_b")
-    edges = edges.agg(F.expr("min(lister) AS first"), F.expr("max(lister) AS last"))
-    links = edges.selectExpr(
-        "explode(IF(first = last, array(first), array(first, last))) AS user_id",
-        "user_a = user_b AS loop",
-        "IF(first = last AND user_a != user_b, IF(first = user_a, user_b, user_a), NULL) AS unanswered",
+    # One row per distinct link, with the listed user as `unanswered` if they do not list back.
+    links = (
+        both_ways(edges_with_listers(listings(lists)), "friend_id")
+        .where("user_id != friend_id AND array_contains(listers, user_id)")
+        .selectExpr("user_id", "friend_id", "IF(size(listers) = 1, friend_id, NULL) AS unanswered")
     )
     unanswered = links.where("unanswered IS NOT NULL")
     owners = lists.selectExpr("user_id AS unanswered").distinct()
     unknown = salted_join(unanswered, owners, ["unanswered"], hot_users(listings(lists), "friend_id"), "left_anti")
 
-    tallies = (
-        lists.selectExpr("user_id", "coalesce(friends, array()) AS friends")
-        .selectExpr("user_id", "size(friends) AS places", "size(array_compact(friends)) AS entries")
-        .unionByName(links, allowMissingColumns=True)
-        .unionByName(unknown.selectExpr("user_id", "true AS unknown"), allowMissingColumns=True)
+    rows = lists.selectExpr("user_id", "coalesce(friends, array()) AS friends").selectExpr(
+        "user_id",
+        "size(friends) AS places",
+        "size(array_compact(friends)) AS entries",
+        "array_contains(friends, user_id) IS TRUE AS loop",
+    )
+    tallies = rows.unionByName(links, allowMissingColumns=True).unionByName(
+        unknown.selectExpr("user_id", "true AS unknown"), allowMissingColumns=True
     )
     report = tallies.groupBy("user_id").agg(
         F.expr("count(places) AS n_rows"),
         F.expr("sum(places - entries) AS n_null"),
-        F.expr("sum(entries) - count(loop) AS n_repeated"),
-        F.expr("count_if(loop) > 0 AS lists_self"),
+        F.expr("sum(entries) - count(friend_id) - int(any(loop)) AS n_repeated"),
+        F.expr("any(loop) AS lists_self"),
         F.expr("count(unanswered) - count(unknown) AS n_one_way"),
         F.expr("count(unknown) AS n_unknown"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kindred.operators.graph.links import (
     as_pairs,
     both_ways,
+    edges_with_listers,
     graph_users,
     hot_users,
     listings,
@@ -86,8 +87,7 @@ def spread_labels(lists: DataFrame, sweeps: int = 10) -> DataFrame:
     In each sweep all users at once take the commonest label among their partners and themselves,
     the lowest on a tie.
     """
-    listed = as_pairs(listings(lists).selectExpr("*", "user_id AS lister")).groupBy("user_a", "user_b")
-    partners = listed.agg(F.expr("min(lister) < max(lister) AS mutual")).where("mutual").drop("mutual")
+    partners = edges_with_listers(listings(lists)).where("size(listers) = 2").drop("listers")
     selves = graph_users(lists).selectExpr("user_id", "user_id AS voter")
     ballots = materialize(both_ways(partners, "voter").unionByName(selves))
     hot = hot_users(ballots, "voter")
