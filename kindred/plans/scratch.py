@@ -5,9 +5,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Makes Spark drop the shuffle files of a statement when it ends, rather than at some later garbage collection.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_open_scope: ContextVar["ScratchScope | None"] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -41,12 +47,36 @@ def measured(rows: DataFrame) -> DataFrame:
 
     A checkpoint only keeps the estimate of its plan. Use this for a lookup table, which Spark then
     broadcasts exactly if it is small, and in loops of joins, where estimates multiply until planning
-    spends all its time on their digits.
+    spends all its time on their digits. The table lasts as long as the :class:`ScratchScope` around
+    the call, if there is one.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _save_step(rows, _open_scope.get())
+
+
+class ScratchScope:
+    """A block whose :func:`measured` tables are removed when it ends.
+
+    The scope makes one new folder inside the shared folder, and that folder is all it ever removes.
+    A result that is read after the block has to leave it through :meth:`keep`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = scratch_path(spark, "scope")
+
+    def __enter__(self) -> "ScratchScope":
+        self._outer = _open_scope.get()
+        _open_scope.set(self)
+        return self
+
+    def __exit__(self, *_error) -> None:
+        _open_scope.set(self._outer)
+        folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Save ``rows`` as a table that outlives this block."""
+        return _save_step(rows, self._outer)
 
 
 @contextmanager
@@ -57,3 +87,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _save_step(rows: DataFrame, scope: ScratchScope | None) -> DataFrame:
+    """Write a table and read it back. The shuffles that led to it are of no more use, and go at once."""
+    spark = rows.sparkSession
+    path = f"{scope._folder}/step-{uuid.uuid4().hex}" if scope else scratch_path(spark, "step")
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(path)

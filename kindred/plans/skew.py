@@ -1,6 +1,8 @@
 """Joins and rankings that stay balanced when one key holds a large share of the rows."""
 
 import math
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -14,8 +16,9 @@ from kindred.plans.layout import by_key, task_count
 HOT_ROWS = 50_000
 # How many of those rows it takes to recognise it.
 PROBED_ROWS = 500
-# Keys beyond the largest thousand each hold under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
+# At least this many of the largest keys are split, and at least as many as there are tasks.
+# Any further key then holds less than one task's even share of the rows.
+MIN_SPLIT_KEYS = 1_000
 # Several cells of a grid per task even out the luck of hashing them.
 CELLS_PER_TASK = 4
 # Up to this rank Spark trims every group within each task, before the shuffle.
@@ -26,9 +29,10 @@ ID_RANGE_BITS = 16
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys that are too large for one task. They shape plans, never results."""
+    """Hashes and sizes of the keys that are too large for one task. They shape plans, never results."""
 
     hashes: tuple[int, ...] = ()
+    sizes: tuple[float, ...] = ()
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
@@ -40,7 +44,7 @@ class HotKeys:
     @classmethod
     def from_counts(cls, counts: DataFrame, keys: Sequence[str], count: str) -> "HotKeys":
         """Pick the largest keys from a table that already has one count per key."""
-        return cls(tuple(row[0] for row in _largest(counts, count, _digest(keys))))
+        return cls(*zip(*_largest(counts, count, _digest(keys), f"double({count})")))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -51,6 +55,11 @@ class HotKeys:
             return "false"
         return f"{_digest(keys)} IN ({', '.join(f'{value}L' for value in self.hashes)})"
 
+    def salts(self, keys: Sequence[str], tasks: int) -> str:
+        """SQL for the number of parts of a row's key: enough that none is hot, and 1 for ordinary keys."""
+        doublings = (math.floor(math.log2(max(1.0, size / HOT_ROWS))) + 1 for size in self.sizes)
+        return _per_key(keys, {digest: min(tasks, 2**n) for digest, n in zip(self.hashes, doublings)})
+
 
 class SlicedOrder(NamedTuple):
     """SQL that orders ``rows``, and a non-null ``slice`` number that never falls along that order."""
@@ -62,14 +71,14 @@ class SlicedOrder(NamedTuple):
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: HotKeys, how: str = "inner"
 ) -> DataFrame:
-    """Join with the ``facts`` of each hot key dealt over all tasks and its lookup rows repeated.
+    """Join with the ``facts`` of each hot key dealt into parts by their number, and its lookup rows repeated.
 
     ``how`` is any join type that does not preserve unmatched lookup rows. Prefer "left" to "inner"
     where every fact has a match, since it keeps Spark from broadcasting the facts.
     """
     if not hot:
         return facts.join(lookup, list(keys), how)
-    salts = f"IF({hot.holds(keys)}, {task_count(facts.sparkSession)}, 1)"
+    salts = hot.salts(keys, task_count(facts.sparkSession))
     joined = _deal(facts, "_salt", salts).join(_repeat(lookup, "_salt", salts), [*keys, "_salt"], how)
     return joined.drop("_salt")
 
@@ -164,7 +173,7 @@ def _digest(keys: Sequence[str]) -> str:
 
 def _largest(counts: DataFrame, size: str, *columns: str) -> list[Row]:
     hot = counts.where(f"{size} >= {HOT_ROWS}").orderBy(F.expr(size).desc())
-    return hot.limit(MAX_HOT_KEYS).selectExpr(*columns).collect()
+    return hot.limit(max(MIN_SPLIT_KEYS, task_count(counts.sparkSession))).selectExpr(*columns).collect()
 
 
 def _grid_shape(left_rows: int, right_rows: int, max_cells: int) -> tuple[int, int]:
@@ -176,8 +185,11 @@ def _grid_shape(left_rows: int, right_rows: int, max_cells: int) -> tuple[int, i
 
 def _per_key(keys: Sequence[str], shares: dict[int, int]) -> str:
     """SQL for the number of shares of a row's key: as given by digest, or else 1."""
-    entries = ", ".join(f"{digest}L, {count}" for digest, count in shares.items())
-    return f"IF({HotKeys(tuple(shares)).holds(keys)}, map({entries})[{_digest(keys)}], 1)"
+    alike = defaultdict(list)
+    for digest, count in shares.items():
+        alike[count].append(digest)
+    cases = " ".join(f"WHEN {HotKeys(tuple(digests)).holds(keys)} THEN {count}" for count, digests in alike.items())
+    return f"IF({HotKeys(tuple(shares)).holds(keys)}, CASE {cases} END, 1)" if shares else "1"
 
 
 def _deal(rows: DataFrame, name: str, shares: str) -> DataFrame:
@@ -185,9 +197,10 @@ def _deal(rows: DataFrame, name: str, shares: str) -> DataFrame:
 
     The share follows from the row's content and, to part equal rows, from its partition. Floating
     point columns are left out, since a sum can differ in its last bit when it is computed again.
+    So are records and maps, which only travel along.
     """
-    exact = ", ".join(column for column, kind in rows.dtypes if "double" not in kind and "float" not in kind)
-    return rows.selectExpr("*", f"pmod(hash(spark_partition_id(), {exact}), {shares}) AS {name}")
+    exact = [column for column, kind in rows.dtypes if not re.search("double|float|struct|map", kind)]
+    return rows.selectExpr("*", f"pmod(hash({', '.join(['spark_partition_id()', *exact])}), {shares}) AS {name}")
 
 
 def _repeat(rows: DataFrame, name: str, shares: str) -> DataFrame:
