@@ -26,7 +26,11 @@ COMPRESSION_LEVEL = 3
 CALIBRATE_EVERY = 3
 # Length of the snippets that a dictionary is made of, and of the matches by which they are chosen.
 SNIPPET_BYTES, MATCH_BYTES = 64, 6
-NEWTON_STEPS = 50
+# The margin of a short text is mostly chance. It is pooled with this many bytes of a typical text.
+PRIOR_BYTES = 256
+# The calibration's penalty on squared coefficients, which keeps them finite on separable examples.
+RIDGE = 0.01
+NEWTON_STEPS = 100
 
 
 @dataclass(frozen=True)
@@ -35,6 +39,7 @@ class CompressionClassifier:
 
     good: bytes
     bad: bytes
+    typical_margin: float = 0.0
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -49,9 +54,21 @@ class CompressionClassifier:
         saved = _compressed_sizes(windows, self.bad) - _compressed_sizes(windows, self.good)
         return np.bincount(text_of, saved, len(texts)) / np.maximum(sizes, 1)
 
+    def evidence(self, margins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """How far the margins of texts of these sizes can be trusted to lie above the typical one."""
+        return (margins - self.typical_margin) * sizes / (sizes + PRIOR_BYTES)
+
+    def calibrated(self, margins: np.ndarray, sizes: np.ndarray, good: np.ndarray) -> "CompressionClassifier":
+        """The same dictionaries with the curve that fits these examples."""
+        if not len(margins):
+            return self
+        centred = replace(self, typical_margin=float(np.median(margins)))
+        slope, intercept = _fit_logistic_curve(centred.evidence(margins, sizes), good)
+        return replace(centred, slope=slope, intercept=intercept)
+
     def __call__(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        margins = self.margins(texts)
-        return {"margin": margins, "score": sigmoid(self.slope * margins + self.intercept)}
+        margins, sizes = self.margins(texts), np.diff(to_bytes(texts)[1])
+        return {"margin": margins, "score": sigmoid(self.slope * self.evidence(margins, sizes) + self.intercept)}
 
 
 def fit_compression_classifier(
@@ -67,15 +84,15 @@ def fit_compression_classifier(
     """Build dictionaries from texts labelled 1 and 0, and calibrate on examples that went into neither.
 
     At most ``max_examples`` documents are used, and 2 KB of each are collected; see
-    :func:`labelled_examples` for odd labels. Without examples of both kinds, every text gets the
-    smoothed share of good examples as its score, which is 0.5 without any.
+    :func:`labelled_examples` for odd labels. Without examples of both kinds, every text gets about
+    the share of good examples as its score, and 0.5 without any.
     """
     with ScratchScope(docs.sparkSession):
         examples = measured(labelled_examples(docs, labels, label_col, max_examples, id_col, text_col))
         calibrating = F.pmod("lot", F.lit(CALIBRATE_EVERY)) == 0
 
-        def collected(rows: DataFrame, column: str) -> pa.Table:
-            return rows.select("lot", "label", column).orderBy("lot").limit(max_examples).toArrow()
+        def collected(rows: DataFrame, *columns: str) -> pa.Table:
+            return rows.selectExpr("lot", "label", *columns).orderBy("lot").limit(max_examples).toArrow()
 
         cut = with_computed(examples.where(~calibrating), _spread_windows, [F.col("text")], "windows ARRAY<BINARY>")
         table = collected(cut, "windows")
@@ -86,15 +103,15 @@ def fit_compression_classifier(
         # Equal sizes keep the commoner kind of text from winning through a larger dictionary.
         size = min(dictionary_bytes, sum(map(len, good)), sum(map(len, bad)))
         model = CompressionClassifier(build_dictionary(good, size), build_dictionary(bad, size))
-        table = collected(score_quality(examples.where(calibrating), model), "margin")
-    slope, intercept = fit_logistic_curve(table["margin"].to_numpy(), table["label"].to_numpy().astype(bool))
-    return replace(model, slope=slope, intercept=intercept)
+        table = collected(score_quality(examples.where(calibrating), model), "margin", "octet_length(text) AS size")
+    return model.calibrated(*(table[name].to_numpy() for name in ("margin", "size", "label")))
 
 
 def score_quality(docs: DataFrame, model: CompressionClassifier, text_col: str = "text") -> DataFrame:
     """Add the ``margin`` of each whole text, and as ``score`` the probability that it is good.
 
-    Every row is scored by its text alone and without a shuffle. A null or empty text has margin 0.
+    Every row is scored by its text alone and without a shuffle. A null or empty text has margin 0 and,
+    for want of evidence, the score of a typical example.
     """
     return with_computed(docs, model, [F.col(text_col)], "margin DOUBLE, score DOUBLE")
 
@@ -110,20 +127,17 @@ def build_dictionary(windows: list[bytes], size: int) -> bytes:
     return trained.as_bytes()
 
 
-def fit_logistic_curve(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Platt's method, whose softened targets keep them finite on separable examples."""
-    if not len(margins):
-        return 0.0, 0.0
-    targets = np.where(good, (good.sum() + 1) / (good.sum() + 2), 1 / ((~good).sum() + 2))
-    mean, spread = margins.mean(), margins.std() or 1.0
-    inputs = np.column_stack([(margins - mean) / spread, np.ones(len(margins))])
+def _fit_logistic_curve(values: np.ndarray, good: np.ndarray) -> tuple[float, float]:
+    """Slope and intercept, by Newton steps of bounded length."""
+    spread = values.std() or 1.0
+    inputs = np.column_stack([values / spread, np.ones(len(values))])
     weights = np.zeros(2)
     for _ in range(NEWTON_STEPS):
         scores = sigmoid(inputs @ weights)
-        curvature = inputs.T * (scores * (1 - scores)) @ inputs + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (targets - scores))
+        curvature = inputs.T * (scores * (1 - scores)) @ inputs + RIDGE * np.eye(2)
+        step = np.linalg.solve(curvature, inputs.T @ (good - scores) - RIDGE * weights)
         weights += step / max(1.0, np.abs(step).max())
-    return float(weights[0] / spread), float(weights[1] - weights[0] * mean / spread)
+    return float(weights[0] / spread), float(weights[1])
 
 
 def _spread_windows(texts: pa.Array) -> dict[str, list]:

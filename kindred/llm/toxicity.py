@@ -21,7 +21,7 @@ from kindred.llm.words import split_letter_runs
 from kindred.plans.layout import by_key
 from kindred.plans.scratch import ScratchScope, measured
 
-STEM_LETTERS = 5
+STEM_LETTERS = 4
 # The model goes to every task and comes back from every shard, so its size is bounded.
 MAX_PARAMETERS = 1 << 17
 # Examples that one task trains on. The shards' models are averaged after each round.
@@ -32,7 +32,7 @@ LEARNING_RATE = 0.05
 # Adam's memory of the gradient and of its square.
 MOMENTUM, SMOOTHING = 0.9, 0.99
 # Penalties on the squares of weights and of factors, relative to the summed loss of all examples.
-WEIGHT_PENALTY, FACTOR_PENALTY = 0.1, 0.5
+WEIGHT_PENALTY, FACTOR_PENALTY = 0.1, 1.0
 INITIAL_FACTOR_SPREAD = 0.02
 
 
