@@ -21,7 +21,10 @@ from kindred.llm.words import split_letter_runs
 from kindred.plans.layout import by_key
 from kindred.plans.scratch import ScratchScope, measured
 
-STEM_LETTERS = 4
+STEM_LETTERS = (4, 6)
+# Among m unrelated terms the highest likelihood ratio is about m. A term is chosen above this power of m,
+# which admits rare insults along with a few unrelated terms that training then leaves without weight.
+SELECTIVITY = 0.6
 # The model goes to every task and comes back from every shard, so its size is bounded.
 MAX_PARAMETERS = 1 << 17
 # Examples that one task trains on. The shards' models are averaged after each round.
@@ -32,7 +35,7 @@ LEARNING_RATE = 0.05
 # Adam's memory of the gradient and of its square.
 MOMENTUM, SMOOTHING = 0.9, 0.99
 # Penalties on the squares of weights and of factors, relative to the summed loss of all examples.
-WEIGHT_PENALTY, FACTOR_PENALTY = 0.1, 1.0
+WEIGHT_PENALTY, FACTOR_PENALTY = 0.03, 2.0
 INITIAL_FACTOR_SPREAD = 0.02
 
 
@@ -131,11 +134,13 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each word and each stem, its text and its 31-bit hash."""
     runs = split_letter_runs(texts)
     text_of = owners(runs.offsets)
-    longer = runs.ends - runs.starts > STEM_LETTERS
-    starts = np.concatenate([runs.starts, runs.starts[longer]])
     # A word is hashed with the space after it, which tells it from a stem of the same letters.
-    ends = np.concatenate([runs.ends + 1, runs.starts[longer] + STEM_LETTERS])
-    return np.concatenate([text_of, text_of[longer]]), (runs.hashes.of(starts, ends) >> 33).astype(np.int32)
+    holders, hashes = [text_of], [runs.hashes.of(runs.starts, runs.ends + 1)]
+    for letters in STEM_LETTERS:
+        words = np.flatnonzero(runs.ends - runs.starts >= letters)
+        holders.append(text_of[words])
+        hashes.append(runs.hashes.of(runs.starts[words], runs.starts[words] + letters))
+    return np.concatenate(holders), (np.concatenate(hashes) >> 33).astype(np.int32)
 
 
 def _term_sets(texts: pa.Array) -> dict[str, pa.Array]:
@@ -164,8 +169,7 @@ def _choose_terms(
         .where("total > 1")
         .selectExpr("term", "total", evidence)
     )
-    # Among m unrelated terms, the highest ratio is seldom above m.
-    by_chance = math.log(counts.count() + 1)
+    by_chance = SELECTIVITY * math.log(counts.count() + 1)
 
     def first(rows: DataFrame, measure: str, limit: int) -> list[int]:
         return [row.term for row in rows.orderBy(F.desc(measure), "term").limit(limit).collect()]
