@@ -118,8 +118,7 @@ def cover(measures: Mapping[str, np.ndarray], bad: np.ndarray, min_precision: fl
         if not grown:
             break
         covered = left & np.logical_and.accumulate([condition.holds(measures) for condition in grown])
-        # The shortest of the beginnings that do best on examples which played no part in growing them.
-        last = int(np.argmax([_precision(bad[rows & pruning]) for rows in covered]))
+        last = _last_useful([bad[rows & pruning] for rows in covered])
         rejected = covered[last]
         if _precision(bad[rejected & pruning]) <= 0.5 or _precision(bad[rejected]) < min_precision:
             break
@@ -133,6 +132,17 @@ def _precision(bad: np.ndarray) -> float:
     return (bad.sum() + 1) / (len(bad) + 2)
 
 
+def _last_useful(rejected: list[np.ndarray]) -> int:
+    """Where to end a rule, given the pruning examples that each of its beginnings rejects.
+
+    That is the shortest beginning whose precision is within a standard error of the best.
+    """
+    precisions = np.array([_precision(bad) for bad in rejected])
+    best = precisions.argmax()
+    error = np.sqrt(precisions[best] * (1 - precisions[best]) / (len(rejected[best]) + 2))
+    return int(np.argmax(precisions >= precisions[best] - error))
+
+
 def _grow(measures: Mapping[str, np.ndarray], bad: np.ndarray, covered: np.ndarray) -> Rule:
     """Add the most informative condition until no good example is covered, or none helps."""
     rule = []
