@@ -82,7 +82,7 @@ def recommend_table(lists: DataFrame, output: str, n: int = LIST_LENGTH) -> Data
 def _score(spark: SparkSession, source: str, folders: RecommendationFolders, strict: bool) -> None:
     quarantine = None if files.exists(spark, folders.quarantine) else folders.quarantine
     lists = parse_adjacency(read_lines(spark, source)).accept(quarantine, strict)
-    write_pair_scores(pair_scores(lists), folders.pair_scores)
+    write_pair_scores(pair_scores(materialize(lists.drop("file_name"))), folders.pair_scores)
 
 
 def _rank(spark: SparkSession, folders: RecommendationFolders, n: int) -> None:

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from kindred.plans.skew import HotKeys, salted_join
 
+# SQL for the owner of a list followed by its entries.
+OWNER_AND_FRIENDS = "array_prepend(coalesce(friends, array()), user_id)"
+
 
 def listings(lists: DataFrame) -> DataFrame:
     """One link per non-null entry, repeats and self-listings included."""
@@ -39,9 +42,8 @@ def edges_with_listers(links: DataFrame) -> DataFrame:
 
 def graph_users(lists: DataFrame) -> DataFrame:
     """``(user_id, owns_list)`` for every id that owns a row or is listed in one."""
-    owners = lists.selectExpr("user_id", "true AS owns_list")
-    listed = listings(lists).selectExpr("friend_id AS user_id", "false AS owns_list")
-    return owners.unionByName(listed).groupBy("user_id").agg(F.expr("bool_or(owns_list) AS owns_list"))
+    ids = lists.selectExpr(f"posexplode({OWNER_AND_FRIENDS}) AS (place, id)").where("place = 0 OR id IS NOT NULL")
+    return ids.groupBy(F.expr("id AS user_id")).agg(F.expr("min(place) = 0 AS owns_list"))
 
 
 def lister_counts(links: DataFrame, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ the cluster. Rankings need only the best pairs and do not go through these table
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.operators.graph.links import as_pairs, both_ways, listings
+from kindred.operators.graph.links import OWNER_AND_FRIENDS, as_pairs, both_ways, listings
 from kindred.operators.graph.tiles import pairs_in, tiles_of_arrays
 
 
@@ -27,8 +27,7 @@ def pair_scores(lists: DataFrame) -> DataFrame:
     Every edge scores 0, and so does every owner paired with themselves. Edges and paths meet in
     one aggregation, which saves a join on the largest table.
     """
-    selves = lists.selectExpr("user_id AS user_a", "user_id AS user_b")
-    known = as_pairs(listings(lists)).unionByName(selves).selectExpr("*", "true AS known")
+    known = as_pairs(listings(lists.withColumn("friends", F.expr(OWNER_AND_FRIENDS)))).selectExpr("*", "true AS known")
     paths = shared_friend_pairs(lists).selectExpr("user_a", "user_b", "false AS known")
     score = "IF(bool_or(known), 0L, count(*)) AS mutual_friends"
     return paths.unionByName(known).groupBy("user_a", "user_b").agg(F.expr(score))

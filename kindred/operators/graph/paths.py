@@ -1,6 +1,7 @@
 """Divide a graph into lists that are expanded into pairs and hubs that are too long for it."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -22,6 +23,10 @@ class HubPolicy:
     times their own number, which is at most ``max_hubs``. Treating them apart takes extra stages,
     so unless that saves ``min_pairs`` pairs and ``min_share`` of all pairs, it is done only for
     lists longer than ``always_above``.
+
+    A hub costs the square of its cohorts instead of the square of its length, and a pair of cohorts
+    costs as much as ``cohort_cost`` pairs of entries. Cohorts multiply where long lists overlap at
+    random, so from the point at which that stops paying, the remaining lists are expanded after all.
     """
 
     min_size: int = 128
@@ -30,9 +35,10 @@ class HubPolicy:
     min_pairs: int = 30_000_000
     min_share: float = 0.6
     always_above: int = 1 << 15
+    cohort_cost: int = 200
 
     def threshold(self, histogram: list[Row]) -> int | None:
-        """The length above which a list is a hub, or None if there should be no hubs."""
+        """The length above which a list may be a hub, or None if there should be no hubs."""
         threshold, at_least, hubs, saved = None, None, 0, 0.0
         for band in sorted(histogram, key=lambda band: -band.above):
             hubs += band.lists
@@ -41,8 +47,27 @@ class HubPolicy:
             threshold, saved = band.above, saved + band.pairs
             if threshold >= self.always_above:
                 at_least = threshold
-        total = sum(band.pairs for band in histogram)
-        return threshold if saved >= max(self.min_pairs, self.min_share * total) else at_least
+        return threshold if self._worthwhile(saved, histogram) else at_least
+
+    def condition(self, long_lists: list[Row], histogram: list[Row]) -> str | None:
+        """SQL for those of the ``long_lists`` that are hubs, or None if none is.
+
+        A list's cohorts depend on the longer hubs, so the hubs are the first few in order of length.
+        """
+        ordered = sorted(long_lists, key=lambda row: (row.list_size, row.hub), reverse=True)
+        savings = accumulate((row.list_size**2 - self.cohort_cost * row.cohorts**2) / 2 for row in ordered)
+        choices = [
+            (saved, row)
+            for saved, row in zip(savings, ordered)
+            if saved > 0 and (row.list_size > self.always_above or self._worthwhile(saved, histogram))
+        ]
+        if not choices:
+            return None
+        _, last = max(choices)
+        return f"(list_size > {last.list_size} OR list_size = {last.list_size} AND hub >= {last.hub})"
+
+    def _worthwhile(self, saved: float, histogram: list[Row]) -> bool:
+        return saved >= max(self.min_pairs, self.min_share * sum(band.pairs for band in histogram))
 
 
 @dataclass(frozen=True)
@@ -62,20 +87,14 @@ class TwoHopGraph:
     def from_lists(cls, lists: DataFrame, policy: HubPolicy = HubPolicy()) -> "TwoHopGraph":
         """Take each row as it is: repeated entries multiply a score, and repeated rows add up."""
         sized = lists.where("size(friends) > 1").selectExpr("size(friends) AS list_size", "friends")
-        threshold = policy.threshold(_length_histogram(sized))
-        if threshold is None:
-            return cls(tiles_of_arrays(sized), None, listings(lists))
-        # The numbering is saved, since a retried task might otherwise number the rows differently.
-        numbered = materialize(
-            sized.where(f"list_size > {threshold}").selectExpr("*", "monotonically_increasing_id() AS hub")
-        )
-        hubs = (
-            numbered.selectExpr("hub", "list_size", "explode(friends) AS user_id")
-            .where("user_id IS NOT NULL")
-            .groupBy("hub", "list_size", "user_id")
-            .agg(F.expr("count(*) AS times"))
-        )
-        return cls(tiles_of_arrays(sized.where(f"list_size <= {threshold}")), hubs, listings(lists))
+        histogram = _length_histogram(sized)
+        threshold, longest = policy.threshold(histogram), _longest(histogram)
+        if threshold is not None:
+            long_lists = numbered(sized.where(f"list_size > {threshold}"))
+            if is_hub := policy.condition(_cohort_counts(entries_of(long_lists)), histogram):
+                ordinary = sized.where(f"list_size <= {threshold}").union(long_lists.where(f"NOT {is_hub}").drop("hub"))
+                return cls(tiles_of_arrays(ordinary, longest), entries_of(long_lists.where(is_hub)), listings(lists))
+        return cls(tiles_of_arrays(sized, longest), None, listings(lists))
 
     @classmethod
     def from_links(cls, links: DataFrame, policy: HubPolicy = HubPolicy()) -> "TwoHopGraph":
@@ -83,7 +102,7 @@ class TwoHopGraph:
         links = materialize(links.select("user_id", "friend_id"))
         sizes = links.groupBy("user_id").agg(F.expr("count(*) AS list_size")).where("list_size > 1")
         histogram = _length_histogram(sizes)
-        longest = max((2 * band.above for band in histogram), default=0)
+        longest = _longest(histogram)
         threshold = policy.threshold(histogram) or longest
         gathered = min(threshold, MAX_GATHERED)
         if longest <= gathered:
@@ -92,13 +111,43 @@ class TwoHopGraph:
         large = measured(sizes.where(f"list_size > {gathered}"))
         hot = HotKeys.from_counts(large, ["user_id"], "list_size")
         tiles = _tiles_of_small_sets(salted_join(links, large, ["user_id"], hot, "left_anti"))
-        large_links = salted_join(links, large, ["user_id"], hot)
-        if threshold > gathered:
-            tiles = tiles.unionByName(tiles_of_links(large_links.where(f"list_size <= {threshold}")))
-        hubs = large_links.where(f"list_size > {threshold}").selectExpr(
+        entries = salted_join(links, large, ["user_id"], hot).selectExpr(
             "user_id AS hub", "list_size", "friend_id AS user_id", "1L AS times"
         )
-        return cls(tiles, hubs if threshold < longest else None, links)
+        is_hub = policy.condition(_cohort_counts(entries.where(f"list_size > {threshold}")), histogram)
+        ordinary = entries.where(f"NOT {is_hub}") if is_hub else entries
+        ordinary_links = ordinary.selectExpr("hub AS user_id", "user_id AS friend_id", "list_size")
+        return cls(tiles.unionByName(tiles_of_links(ordinary_links)), entries.where(is_hub) if is_hub else None, links)
+
+    def without(self, pairs: DataFrame) -> "TwoHopGraph":
+        """The same lists, but with ``pairs`` ruled out as if they were linked."""
+        return replace(self, links=self.links.unionByName(pairs.toDF("user_id", "friend_id")))
+
+
+def numbered(lists: DataFrame) -> DataFrame:
+    """Name each row by a ``hub`` number. It is saved, since a retried task might number the rows differently."""
+    return materialize(lists.selectExpr("*", "monotonically_increasing_id() AS hub"))
+
+
+def entries_of(lists: DataFrame) -> DataFrame:
+    """``(hub, list_size, user_id, times)`` for the members of :func:`numbered` lists."""
+    return (
+        lists.selectExpr("hub", "list_size", "explode(friends) AS user_id")
+        .where("user_id IS NOT NULL")
+        .groupBy("hub", "list_size", "user_id")
+        .agg(F.expr("count(*) AS times"))
+    )
+
+
+def _cohort_counts(entries: DataFrame) -> list[Row]:
+    """For each of a bounded number of lists, about how many ways its members are held by it and the longer ones."""
+    longer = "PARTITION BY user_id ORDER BY list_size DESC, hub DESC ROWS UNBOUNDED PRECEDING"
+    seats = entries.selectExpr("hub", "list_size", f"bit_xor(xxhash64(hub, times)) OVER ({longer}) AS cohort")
+    return seats.groupBy("hub", "list_size").agg(F.expr("approx_count_distinct(cohort, 0.1) AS cohorts")).collect()
+
+
+def _longest(histogram: list[Row]) -> int:
+    return max((2 * band.above for band in histogram), default=0)
 
 
 def _length_histogram(sizes: DataFrame) -> list[Row]:
@@ -111,4 +160,4 @@ def _length_histogram(sizes: DataFrame) -> list[Row]:
 def _tiles_of_small_sets(links: DataFrame) -> DataFrame:
     # Sorted, so that a retried task cuts the same tiles.
     sets = links.groupBy("user_id").agg(F.expr("sort_array(collect_list(friend_id)) AS friends"))
-    return tiles_of_arrays(sets.selectExpr("size(friends) AS list_size", "friends"))
+    return tiles_of_arrays(sets.selectExpr("size(friends) AS list_size", "friends"), MAX_GATHERED)

@@ -17,24 +17,24 @@ from kindred.plans.skew import grid_join
 # list grow, up to a limit, until it makes no more tiles than it takes to occupy all tasks evenly.
 BLOCK, MAX_BLOCK = 128, 1 << 16
 TILES_PER_TASK = 16
+# Blocks along each side of a coarse tile.
+COARSE_BLOCKS = 32
 
 
-def tiles_of_arrays(lists: DataFrame) -> DataFrame:
-    """Replace the array ``friends`` by its tiles. Null entries go; other columns pass through."""
-    entries = computed_once(lists.where("size(friends) > 1"), "entries", "array_compact(friends)")
-    last = "int((size(entries) - 1) DIV block)"
-    tiles = (
-        entries.where("size(entries) > 1")
-        .selectExpr("*", f"{_block_size(lists.sparkSession, 'size(entries)')} AS block")
-        .selectExpr("*", f"explode(sequence(0, {last})) AS i")
-        .selectExpr("*", f"explode(sequence(i, {last})) AS j")
-        .selectExpr(
-            "* EXCEPT (friends, entries, block, i, j)",
-            "slice(entries, i * block + 1, block) AS lower",
-            "IF(j > i, slice(entries, j * block + 1, block), NULL) AS upper",
-        )
+def tiles_of_arrays(lists: DataFrame, longest: int | None = None) -> DataFrame:
+    """Replace the array ``friends`` by its tiles. Null entries go; other columns pass through.
+
+    Unless the ``longest`` list is known to be short, long lists are first cut into coarse tiles and
+    dealt out, so that no task has to write all the tiles of one.
+    """
+    spark = lists.sparkSession
+    entries = computed_once(lists.where("size(friends) > 1"), "lower", "array_compact(friends)").drop("friends")
+    tiles = entries.where("size(lower) > 1").selectExpr(
+        "*", "IF(false, lower, NULL) AS upper", f"{_block_size(spark, 'size(lower)')} AS block"
     )
-    return tiles.repartition(task_count(lists.sparkSession))
+    if longest is None or longest > BLOCK * COARSE_BLOCKS:
+        tiles = _cut(tiles, f"(block * {COARSE_BLOCKS})")
+    return _cut(tiles, "block").drop("block")
 
 
 def tiles_of_links(links: DataFrame) -> DataFrame:
@@ -64,6 +64,21 @@ def sightings_in(tiles: DataFrame) -> DataFrame:
     return sides.selectExpr("explode(users) AS user_id", "list_size", "seen")
 
 
+def _cut(tiles: DataFrame, side: str) -> DataFrame:
+    """Cut tiles into ones with at most the SQL ``side`` entries each way, and deal those over all tasks."""
+    smaller = (
+        tiles.selectExpr("*", f"explode(sequence(0, int((size(lower) - 1) DIV {side}))) AS i")
+        .selectExpr("*", "coalesce(upper, lower) AS across")
+        .selectExpr("*", f"explode(sequence(IF(upper IS NULL, i, 0), int((size(across) - 1) DIV {side}))) AS j")
+        .selectExpr(
+            "* EXCEPT (lower, upper, across, i, j)",
+            f"slice(lower, i * {side} + 1, {side}) AS lower",
+            f"IF(j > i OR upper IS NOT NULL, slice(across, j * {side} + 1, {side}), NULL) AS upper",
+        )
+    )
+    return smaller.repartition(task_count(tiles.sparkSession))
+
+
 def _block_size(spark: SparkSession, list_size: str) -> str:
     most_blocks = math.isqrt(2 * TILES_PER_TASK * task_count(spark))
     return f"int(least({MAX_BLOCK}, greatest({BLOCK}, ceil({list_size} / {most_blocks}))))"

@@ -24,6 +24,7 @@ def tight_limits(monkeypatch):
     monkeypatch.setattr(skew, "HOT_ROWS", 12)
     monkeypatch.setattr(skew, "ID_RANGE_BITS", 2)
     monkeypatch.setattr(tiles, "BLOCK", 3)
+    monkeypatch.setattr(tiles, "COARSE_BLOCKS", 4)
     monkeypatch.setattr(paths, "MAX_GATHERED", 4)
     monkeypatch.setattr(contenders, "MAX_GATHERED_LOAD", 90)
     monkeypatch.setattr(contenders, "SCANNED_FRIENDS", 3)

@@ -42,6 +42,12 @@ def flawed_lists(seed, n_users=70, long_lists=(50, 35, 24, 18)):
     return [*lists, (906, [None, None]), (5, [5, 6, 8])]
 
 
+def overlapping_lists(count, length, n_users):
+    """Lists of one length, drawn at random from the same users, whose owners are in no list."""
+    rng = random.Random(0)
+    return [(-owner, rng.sample(range(n_users), length)) for owner in range(1, count + 1)]
+
+
 def flawed_friend_events(seed, users, count):
     """Events with ties in time, redeliveries, missing fields, unknown actions and one restless link."""
     rng = random.Random(seed)

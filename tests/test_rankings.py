@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from kindred.sources.tables import small_table
 from tests import brute_force, samples
 from tests.support import rows
 
-EAGER_HUBS = HubPolicy(min_size=8, stand_out=0, min_pairs=0, min_share=0)
+EAGER_HUBS = HubPolicy(min_size=8, stand_out=0, min_pairs=0, min_share=0, cohort_cost=0)
 POLICIES = pytest.mark.parametrize("policy", [HubPolicy(), EAGER_HUBS], ids=["no hubs", "hubs"])
 SIX_FRIENDS = [(1, [2, 3, 4]), (2, [1, 3, 6]), (3, [1, 2, 6]), (4, [1, 5]), (5, [4]), (6, [2, 3])]
 
@@ -152,6 +153,27 @@ def test_many_users_who_know_the_first_members_of_a_hub_get_longer_shortlists(sp
     assert dict(found.where("user_id IN (0, 41, 100)").collect()) == {0: [1, 2], 41: [0, 1], 100: [40, 41]}
 
 
+def test_long_lists_that_overlap_at_random_are_expanded_but_a_huge_one_is_not(spark):
+    lists = samples.overlapping_lists(52, 1100, 6000)
+    assert TwoHopGraph.from_lists(samples.friend_lists(spark, lists)).hubs is None
+    hubs = TwoHopGraph.from_lists(samples.friend_lists(spark, [*lists, (-99, list(range(50_000)))])).hubs
+    sizes = [size for size, _ in rows(hubs.select("list_size", "hub").distinct())]
+    assert sizes[-1] == 50_000
+    assert len(sizes) < 15
+
+
+@pytest.mark.parametrize("source", ["lists", "links"])
+def test_ranking_when_only_some_lists_of_one_length_are_hubs(spark, source):
+    lists, policy = samples.overlapping_lists(10, 30, 70), replace(EAGER_HUBS, cohort_cost=10)
+    table = samples.friend_lists(spark, lists)
+    if source == "lists":
+        graph = TwoHopGraph.from_lists(table, policy)
+    else:
+        graph = TwoHopGraph.from_links(links.friend_sets(table), policy)
+    assert 1 < graph.hubs.select("hub").distinct().count() < len(lists)
+    assert rows(ranking.rank_by_mutual_friends(graph, 4)) == brute_force.ranked(brute_force.candidate_scores(lists), 4)
+
+
 def test_only_costly_lists_that_stand_out_become_hubs():
     def threshold(*bands):
         return HubPolicy().threshold([Row(above=size, lists=n, pairs=n * size**2) for size, n in bands])
