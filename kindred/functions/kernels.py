@@ -124,6 +124,28 @@ def closest(
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
+def largest_products(keys: pa.Array, weights: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``(row, other row, product)`` for each sparse vector's ``wanted`` largest positive dot products.
+
+    Row i has the integer ``weights[i]`` at its distinct ``keys[i]``.
+    """
+    rows, values = keys.value_parent_indices().to_numpy(), weights.flatten().to_numpy()
+    _, columns, holders = np.unique(keys.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    # Keys with a single holder add to no product, and get the column -1.
+    columns = np.where(holders > 1, np.cumsum(holders > 1) - 1, -1)[columns]
+    products = np.zeros((len(keys), len(keys)))
+    for run in column_slices(columns.max(initial=-1) + 1, len(keys)):
+        inside = (columns >= run.start) & (columns < run.stop)
+        dense = np.zeros((len(keys), columns[inside].max() + 1 - run.start))
+        dense[rows[inside], columns[inside] - run.start] = values[inside]
+        products += dense @ dense.T
+    np.fill_diagonal(products, 0)
+    best = np.argsort(-products, axis=1)[:, : wanted.max()]
+    found = np.take_along_axis(products, best, axis=1)
+    kept = (found > 0) & (np.arange(best.shape[1]) < wanted[:, None])
+    return np.nonzero(kept)[0], best[kept], found[kept].astype(np.int64)
+
+
 def descend(block: np.ndarray, pivots: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """The points in each leaf of a binary tree, given the two pivots of each inner node's path."""
     leaves = {"": np.arange(block.shape[1])}

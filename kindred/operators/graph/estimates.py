@@ -1,75 +1,128 @@
 """Cheaper answers for graphs whose longest lists make exact ones costly."""
 
-import sys
-from dataclasses import replace
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kindred.functions import kernels
 from kindred.operators.graph.contenders import MUTUAL_FRIENDS
 from kindred.operators.graph.hubs import add_hub_scores, signatures_of
 from kindred.operators.graph.links import as_pairs, both_ways, lister_counts, listings
-from kindred.operators.graph.paths import HubPolicy, TwoHopGraph
+from kindred.operators.graph.paths import TwoHopGraph, entries_of, numbered
 from kindred.operators.graph.ranking import LIST_LENGTH, rank_by_mutual_friends, top_candidates
-from kindred.plans.layout import spread
+from kindred.operators.graph.tiles import tiles_of_arrays
+from kindred.plans.layout import by_key, spread
 from kindred.plans.scratch import measured
-from kindred.plans.skew import HotKeys, salted_join, top_n
+from kindred.plans.skew import HotKeys, grid_join, salted_join, top_n
 
 # Sketches have 2^12 registers, for a standard error of 1.6%.
 SKETCH_BITS = 12
-# Once long lists are costly, all of them are set aside, however many there are.
-ALL_LONG_LISTS = HubPolicy(min_size=256, stand_out=0, max_hubs=sys.maxsize, min_share=0.5)
-# A user's long lists that count towards estimated scores.
-SIGNATURE_LENGTH = 64
-# Candidates kept from each source, as a multiple of those asked for.
+# The most long lists of one user that travel together as a signature. Users in more are counted row by row.
+MAX_SIGNATURE = 1024
+# Candidates kept from the short lists, and leaders of a long one, as a multiple of those asked for.
 OVERSUPPLY = 3
+# Lists are put in order by this many of their members' lowest hashes.
+SORTED_HASHES = 12
 
 
-def rank_approximately(lists: DataFrame, n: int = LIST_LENGTH, policy: HubPolicy = ALL_LONG_LISTS) -> DataFrame:
+def rank_approximately(
+    lists: DataFrame, n: int = LIST_LENGTH, long_list: int = 256, block_members: int = 1024
+) -> DataFrame:
     """``(user_id, rank, candidate_id)``: true candidates that score nearly as high as the best.
 
-    The work is linear in the entries. A user meets their best candidates from short lists, the
-    leading members of each of their long lists, and some users with just the same long lists. These
-    are ranked with the long lists counted in. While long lists are cheap, the ranking is exact.
+    Lists of up to ``long_list`` entries nominate each user's best candidates among them. A longer list
+    is sorted by the MinHashes of its members' long lists, which brings together those who share many,
+    and is cut into blocks of ``block_members``. Each block nominates its members' best partners by a
+    matrix product over all their long lists. So every list counts and the work is linear in the
+    entries; a candidate is missed only by being in another block of every shared list.
     """
-    graph = TwoHopGraph.from_lists(lists, policy)
-    if graph.hubs is None:
-        return rank_by_mutual_friends(graph, n).drop("mutual_friends")
-    nearby = rank_by_mutual_friends(replace(graph, hubs=None), OVERSUPPLY * n).drop("rank")
-
-    counted = top_n(graph.hubs, ["user_id"], "times DESC, list_size DESC, hub", SIGNATURE_LENGTH)
-    signatures = measured(signatures_of(counted, MUTUAL_FRIENDS))
-    seats = signatures.selectExpr(
-        "user_id",
-        "size(signature) AS n_hubs",
-        "posexplode(array_append(signature.hub, xxhash64(signature.hub))) AS (at, pool)",
-        "signature.times",
-    ).withColumn("times", F.expr("get(times, at)"))
-    leaders = top_n(seats, ["pool"], "times DESC, n_hubs DESC, user_id", OVERSUPPLY * n)
-    leaders = leaders.selectExpr("pool", "user_id AS candidate_id")
-    met = salted_join(seats, leaders, ["pool"], HotKeys.find(seats, ["pool"])).select("user_id", "candidate_id")
-    met = met.where("user_id != candidate_id").join(both_ways(as_pairs(graph.links)), met.columns, "left_anti")
-
-    pairs = (
-        nearby.unionByName(met, allowMissingColumns=True)
-        .groupBy(F.expr("user_id AS user_a"), F.expr("candidate_id AS user_b"))
+    sized, links = lists.selectExpr("size(friends) AS list_size", "friends"), listings(lists)
+    known = both_ways(as_pairs(links).distinct())
+    entries, offers = _without_ubiquitous(measured(entries_of(numbered(sized.where(f"list_size > {long_list}")))))
+    n_known = known.groupBy("user_id").agg(F.expr("count(*) AS n_known"))
+    signatures = measured(signatures_of(entries, MUTUAL_FRIENDS).join(n_known, "user_id", "left"))
+
+    short_lists = TwoHopGraph(tiles_of_arrays(sized.where(f"list_size <= {long_list}"), long_list), None, links)
+    nearby = rank_by_mutual_friends(short_lists, OVERSUPPLY * n).drop("rank").toDF("user_a", "user_b", "mutual_friends")
+    offers.append(add_hub_scores(nearby, signatures, MUTUAL_FRIENDS))
+    scored = (
+        reduce(DataFrame.union, offers, _best_in_blocks(signatures, n, block_members))
+        .groupBy("user_id", "candidate_id")
         .agg(F.expr("max(mutual_friends) AS mutual_friends"))
+        .join(known, ["user_id", "candidate_id"], "left_anti")
     )
-    scored = add_hub_scores(pairs, signatures, MUTUAL_FRIENDS).toDF("user_id", "candidate_id", "mutual_friends")
     return top_candidates(scored, n).drop("mutual_friends")
 
 
+def _without_ubiquitous(entries: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The entries of users whose lists fit a signature, and the scores of all pairs with any other user."""
+    ubiquitous = entries.groupBy("user_id").count().where(f"count > {MAX_SIGNATURE}")
+    if ubiquitous.isEmpty():
+        return entries, []
+    ubiquitous = measured(ubiquitous)
+    hot = HotKeys.from_counts(ubiquitous, ["user_id"], "count")
+    theirs = salted_join(entries, ubiquitous, ["user_id"], hot, "left_semi")
+    partners = entries.selectExpr("hub", "user_id AS user_b", "times AS times_b")
+    scores = (
+        grid_join(theirs.selectExpr("hub", "user_id AS user_a", "times"), partners, ["hub"])
+        .where("user_a != user_b")
+        .groupBy("user_a", "user_b")
+        .agg(F.expr("sum(times * times_b) AS mutual_friends"))
+    )
+    return salted_join(entries, ubiquitous, ["user_id"], hot, "left_anti"), [both_ways(scores)]
+
+
+def _best_in_blocks(signatures: DataFrame, n: int, block_members: int) -> DataFrame:
+    """Each member's best partners in each of their blocks, enough of them to leave ``n`` strangers."""
+    is_cut = f"list_size > {block_members}"
+    hashes = f"slice(sort_array(transform(hubs, other -> xxhash64(hub, other))), 1, {SORTED_HASHES})"
+    seats = measured(
+        signatures.selectExpr(
+            "user_id",
+            f"{n} + coalesce(n_known, 0) AS wanted",
+            "signature.hub AS hubs",
+            "signature.times AS weights",
+            "inline(signature)",
+        )
+        .withColumn("place", F.expr(f"IF({is_cut}, struct({hashes}, user_id), NULL)"))
+        .repartitionByRange("hub", "place")
+        .sortWithinPartitions("hub", "place")
+        .withColumn("block", F.expr(f"monotonically_increasing_id() DIV {block_members} * int({is_cut})"))
+        .drop("place")
+    )
+    # Those who are listed most often are good partners for everyone, so they join every block of the list.
+    leaders = top_n(seats.where(is_cut), ["hub"], "times DESC, size(hubs) DESC, user_id", OVERSUPPLY * n)
+    blocks = seats.where(is_cut).select("hub", "block").distinct()
+    guests = grid_join(blocks, leaders.drop("block", "rank"), ["hub"]).withColumn("wanted", F.lit(0))
+
+    def nominate(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("wanted", "descending")])
+        users, first_rows = np.unique(block["user_id"].to_numpy(), return_index=True)
+        hubs, weights, wanted = (block[name].take(first_rows).combine_chunks() for name in ("hubs", "weights", "wanted"))
+        askers, partners, scores = kernels.largest_products(hubs, weights, wanted.to_numpy())
+        return pa.table({"user_id": users[askers], "candidate_id": users[partners], "mutual_friends": scores})
+
+    members = seats.unionByName(guests).select("hub", "block", "user_id", "hubs", "weights", "wanted")
+    schema = "user_id BIGINT, candidate_id BIGINT, mutual_friends BIGINT"
+    return by_key(members, "hub", "block").groupBy("hub", "block").applyInArrow(nominate, schema)
+
+
 def two_hop_reach(lists: DataFrame) -> DataFrame:
     """Per listed user: the exact ``n_listers``, and about how many others share a list with them.
 
     Each distinct list is sketched once and a user's sketches are merged, so the work is linear.
     """
-    distinct = spread(lists).selectExpr("xxhash64(friends) AS list_id", "friends").distinct()
-    entries = distinct.selectExpr("list_id", "explode(friends) AS user_id").where("user_id IS NOT NULL")
-    sketches = entries.groupBy("list_id").agg(F.expr(f"hll_sketch_agg(user_id, {SKETCH_BITS}) AS sketch"))
-    sizes = lists.selectExpr("xxhash64(friends) AS list_id", "size(friends) AS entries")
+    # Two independent 64-bit hashes, so that no two of even 10^12 lists are likely to share both.
+    key, digest = ["digest_a", "digest_b"], ["xxhash64(friends) AS digest_a", "xxhash64(1, friends) AS digest_b"]
+    distinct = spread(lists).selectExpr(*digest, "friends").distinct()
+    entries = distinct.selectExpr(*key, "explode(friends) AS user_id").where("user_id IS NOT NULL")
+    sketches = entries.groupBy(*key).agg(F.expr(f"hll_sketch_agg(user_id, {SKETCH_BITS}) AS sketch"))
+    sizes = lists.selectExpr(*digest, "size(friends) AS entries")
     reach = (
-        salted_join(entries, sketches, ["list_id"], HotKeys.from_counts(sizes, ["list_id"], "entries"), "left")
+        salted_join(entries, sketches, key, HotKeys.from_counts(sizes, key, "entries"), "left")
         .groupBy("user_id")
         .agg(F.expr("greatest(hll_sketch_estimate(hll_union_agg(sketch)) - 1, 0L) AS reach_estimate"))
     )
