@@ -1,89 +1,101 @@
 """Recommend by where a random walk from each user tends to end.
 
-The walk stops before each move with probability 0.15. Its first three moves are followed
-explicitly, within a fixed budget per user; later moves are summed up by two correction terms.
+The walk stops before each move with probability 0.15. Its probability mass is pushed along all edges,
+move by move, until less than a stated tolerance is still walking. Mass too thin to be worth splitting
+over a node's edges is not pushed on (Andersen, Chung and Lang, 2006). Whatever has not been followed
+to its end is taken to end in proportion to degree, as all long walks do.
 """
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.operators.graph.links import both_ways, with_both_users
 from kindred.operators.graph.ranking import LIST_LENGTH, top_candidates
-from kindred.plans.layout import by_key
-from kindred.plans.scratch import materialize, measured
+from kindred.plans.scratch import ScratchScope, measured
 from kindred.plans.skew import HotKeys, salted_join, top_n
 
-# Edges followed per user and move: this many times the squared mean degree, within these limits.
-EFFORT = 4
-MIN_BUDGET, MAX_BUDGET = 500, 100_000
-# Where a node's share of the budget does not cover its edges, only those to its best-connected
-# neighbours are followed: at most the first number, and on the third move at least the second.
-MOST_PARTIAL, LEAST_PARTIAL = 20, 4
-# Weights relative to the second move. Longer walks first linger where the third move led, and
-# then forget their start and end in proportion to degree.
-THIRD_MOVE_WEIGHT = 1.5
-DEGREE_WEIGHT = 1.5
-
-
-def rank_by_walks(edges: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-    """``(user_id, rank, candidate_id)``: about the ``n`` closest non-neighbours, given distinct edges."""
-    edges = materialize(edges)
-    degrees = measured(both_ways(edges).groupBy("user_id").agg(F.expr("count(*) AS degree")))
-    all_ends, mean_degree = degrees.selectExpr("coalesce(sum(degree), 1)", "coalesce(avg(degree), 0)").first()
-    budget = min(MAX_BUDGET, max(MIN_BUDGET, round(EFFORT * mean_degree**2)))
-    hot = HotKeys.from_counts(degrees, ["user_id"], "degree")
-
-    links = with_both_users(edges, degrees, hot).selectExpr(
-        """stack(2, user_a, degree_a, user_b, degree_b, user_b, degree_b, user_a, degree_a)
-           AS (origin, origin_degree, node, degree)"""
-    )
-    followed = materialize(top_n(links, ["origin"], "degree DESC, node", budget))
-    exits = materialize(
-        followed.groupBy("origin")
-        .agg(F.expr("sort_array(collect_list(struct(rank, node, degree))) AS ways"))
-        .selectExpr("origin AS node", "ways.node AS nodes", "ways.degree AS degrees")
-    )
+STOP = 0.15
+# Mass is pushed while each edge gets at least one grain. A user's unit of mass has this many grains,
+# or this many for each of their two-move paths if that is more, so that dense circles are resolved too.
+MIN_GRAINS, GRAINS_PER_PATH = 2000, 8
+# A node's edges are stored in arrays of about this many.
+EXITS_PER_ROW = 1024
 
-    def move(positions: DataFrame, least_partial: int) -> DataFrame:
-        """From ``(user_id, node, degree, chance)`` to arrays of next nodes with the chance of each."""
-        share = f"chance * {budget}"
-        width = f"int(IF({share} >= degree, degree, least(ceil({share}), {MOST_PARTIAL})))"
-        moving = positions.where(f"{share} >= least(degree, {least_partial})")
-        return salted_join(moving, exits, ["node"], hot, "left").selectExpr(
-            "user_id",
-            "crowded",
-            f"slice(nodes, 1, {width}) AS nodes",
-            f"slice(degrees, 1, {width}) AS degrees",
-            "chance / degree AS chance",
-        )
 
-    def arrive(moves: DataFrame) -> DataFrame:
-        """Add up the chances per user and node. The budget bounds what one user brings along."""
-        return (
-            by_key(moves, "user_id")
-            .selectExpr("*", "posexplode_outer(nodes) AS (at, node)")
-            .groupBy("user_id", "crowded", "node", F.expr("degrees[at] AS degree"))
-            .agg(F.expr("sum(chance) AS chance"))
+def rank_by_walks(edges: DataFrame, n: int = LIST_LENGTH, tolerance: float = 0.2) -> DataFrame:
+    """``(user_id, rank, candidate_id)``: about the ``n`` closest non-neighbours, given distinct edges.
+
+    Pushing ends when at most the share ``tolerance`` of walks gets as far as the next move.
+    """
+    if not 0 < tolerance < 1:
+        raise ValueError(f"tolerance must lie between 0 and 1, got {tolerance}")
+    with ScratchScope(edges.sparkSession) as scope:
+        edges = measured(edges)
+        degrees = measured(both_ways(edges).groupBy("user_id").agg(F.expr("count(*) AS degree")))
+        hot = HotKeys.from_counts(degrees, ["user_id"], f"{GRAINS_PER_PATH} * degree")
+        links = measured(
+            with_both_users(edges, degrees, hot).selectExpr(
+                """stack(2, user_a, degree_a, user_b, degree_b, user_b, degree_b, user_a, degree_a)
+                   AS (origin, origin_degree, node, degree)"""
+            )
         )
 
-    first = followed.selectExpr(
-        "origin AS user_id", f"origin_degree >= {budget} AS crowded", "node", "degree", "1 / origin_degree AS chance"
+        exits = _exits(links)
+        visits = [measured(_first_moves(links, hot))]
+        while len(visits) + 1 < math.log(tolerance, 1 - STOP):
+            moving = visits[-1].where("chance * grains >= degree")
+            if moving.isEmpty():
+                break
+            visits.append(measured(_move(moving, exits, hot)))
+
+        # A node with too many edges to push along gives the same to all its neighbours. Of those reached
+        # in no other way, only the best connected can be among the closest.
+        stalled = reduce(DataFrame.unionByName, visits).where("chance * grains < degree")
+        best_exits = _exits(top_n(links.where(f"origin_degree > {2 * n}"), ["origin"], "degree DESC, node", 2 * n))
+        visits.append(measured(_move(stalled.where(f"chance * grains >= {2 * n}"), best_exits, hot)))
+
+        return scope.keep(top_candidates(_closeness(visits, links.count(), hot), n, "closeness").drop("closeness"))
+
+
+def _first_moves(links: DataFrame, hot: HotKeys) -> DataFrame:
+    """``(user_id, grains, node, degree, chance)``: the chance of being at each neighbour after one move."""
+    # Paths through better connected neighbours count only in part, or a hub would set all its friends' work.
+    grains = f"greatest({MIN_GRAINS}, {GRAINS_PER_PATH} * sum(least(origin_degree, degree))) AS grains"
+    return salted_join(links, links.groupBy("origin").agg(F.expr(grains)), ["origin"], hot, "left").selectExpr(
+        "origin AS user_id", "grains", "node", "degree", f"{1 - STOP}D / origin_degree AS chance"
+    )
+
+
+def _exits(links: DataFrame) -> DataFrame:
+    part = F.expr(f"pmod(xxhash64(node), ceil(origin_degree / {EXITS_PER_ROW}))")
+    exits = links.groupBy("origin", part).agg(F.expr("collect_list(struct(node, degree)) AS exits"))
+    return measured(exits.selectExpr("origin AS node", "exits"))
+
+
+def _move(positions: DataFrame, exits: DataFrame, hot: HotKeys) -> DataFrame:
+    return (
+        salted_join(positions, exits, ["node"], hot, "left")
+        .selectExpr("user_id", "grains", f"{1 - STOP}D * chance / degree AS chance", "exits")
+        .selectExpr("user_id", "grains", "chance", "inline(exits)")
+        .groupBy("user_id", "grains", "node", "degree")
+        .agg(F.expr("sum(chance) AS chance"))
     )
-    second = move(first, least_partial=0)
-    third = move(arrive(second), LEAST_PARTIAL).withColumn("chance", F.expr(f"chance * {THIRD_MOVE_WEIGHT}D"))
-    # A chance of minus infinity rules out a user's neighbours without a join. Only crowded users
-    # have further ones, so only they take more than n candidates into the join that follows.
-    ruled_out = exits.selectExpr(
-        "node AS user_id", f"size(nodes) = {budget} AS crowded", "nodes", "degrees", "double('-Infinity') AS chance"
+
+
+def _closeness(visits: list[DataFrame], all_degrees: int, hot: HotKeys) -> DataFrame:
+    """The chance of ending at each visited stranger. The first of the ``visits`` are the neighbours."""
+    marked = (rows.withColumn("neighbour", F.lit(move == 0)) for move, rows in enumerate(visits))
+    every_visit = reduce(DataFrame.unionByName, marked)
+    unfollowed = every_visit.groupBy("user_id").agg(F.expr(f"1 - {STOP}D * (1 + sum(chance)) AS unfollowed"))
+    strangers = (
+        every_visit.where("node != user_id")
+        .groupBy("user_id", "node", "degree")
+        .agg(F.expr(f"{STOP}D * sum(chance) AS ended"), F.expr("any(neighbour) AS neighbour"))
+        .where("NOT neighbour")
     )
-    closest = (
-        arrive(second.unionByName(third).unionByName(ruled_out))
-        .where("chance > 0 AND node != user_id")
-        .selectExpr("*", f"chance + {DEGREE_WEIGHT}D * degree / {all_ends} AS closeness")
-        .selectExpr("*", "row_number() OVER (PARTITION BY user_id ORDER BY closeness DESC, node) AS place")
-        .where(f"crowded OR place <= {n}")
-        .selectExpr("user_id", "node AS candidate_id", "closeness")
+    return salted_join(strangers, measured(unfollowed), ["user_id"], hot, "left").selectExpr(
+        "user_id", "node AS candidate_id", f"ended + unfollowed * degree / {max(all_degrees, 1)} AS closeness"
     )
-    further = links.where(f"origin_degree > {budget}").selectExpr("origin AS user_id", "node AS candidate_id")
-    strangers = closest.join(further, ["user_id", "candidate_id"], "left_anti")
-    return top_candidates(strangers, n, "closeness").drop("closeness")
