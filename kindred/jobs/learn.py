@@ -1,6 +1,5 @@
 """Jobs that train a model, save it with a report on held-out data, and apply it."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,11 +7,11 @@ from pyspark.sql import functions as F
 
 from kindred.functions.vectors import DIMS
 from kindred.operators.clustering.topics import ROLE, TopicModel
-from kindred.operators.graph.learning import LinkModel, added_pairs, describe_pairs, without_pairs
-from kindred.operators.graph.links import as_pairs, lister_counts
+from kindred.operators.graph.learning import LinkModel, added_pairs, describe_pairs
+from kindred.operators.graph.links import as_pairs, both_ways
 from kindred.operators.graph.paths import HubPolicy, TwoHopGraph
-from kindred.operators.graph.ranking import LIST_LENGTH, rank_by_mutual_friends
-from kindred.plans.scratch import measured
+from kindred.operators.graph.ranking import LIST_LENGTH, top_candidates
+from kindred.plans.scratch import ScratchScope, measured
 from kindred.sources import files
 from kindred.sources.events import moment
 from kindred.sources.tables import save_model, save_table
@@ -25,30 +24,30 @@ def learn_friend_ranking(
     output: str,
     n: int = LIST_LENGTH,
     policy: HubPolicy = HubPolicy(),
+    examples_per_user: int = 50,
 ) -> DataFrame:
     """Train on the adds before ``cutoff`` and rank the candidates that remain by ``probability``.
 
+    The model learns from each user's ``examples_per_user`` candidates with the most mutual friends.
     The new folder ``output`` gets ``model``, ``ranking``, and a ``report`` of how many offers of
     the model and of the plain mutual-friend ranking were added from the cutoff on.
     """
     spark = lists.sparkSession
     files.refuse_existing(spark, output)
-    graph = TwoHopGraph.from_lists(lists, policy)
-    listers = measured(lister_counts(graph.links, "listers"))
-    earlier = measured(added_pairs(events, f"event_ts < {moment(cutoff)}"))
-    # Hubs yield only their best pairs, which would bias the training set.
-    model = LinkModel.fit(describe_pairs(replace(graph, hubs=None), listers, n), earlier)
+    with ScratchScope(spark):
+        earlier = measured(added_pairs(events, f"event_ts < {moment(cutoff)}"))
+        pairs = measured(describe_pairs(TwoHopGraph.from_lists(lists, policy), earlier, max(n, examples_per_user)))
+        model = LinkModel.fit(pairs, examples_per_user)
+        remaining = pairs.where("NOT added")
+        ranking = save_table(model.rank(remaining, n), f"{output}/ranking")
 
-    remaining = without_pairs(graph, earlier)
-    ranking = save_table(model.rank(describe_pairs(remaining, listers, n), n), f"{output}/ranking")
-
-    offers = ranking.selectExpr("user_id", "candidate_id", "'model' AS ranking").unionByName(
-        rank_by_mutual_friends(remaining, n).selectExpr("user_id", "candidate_id", "'mutual_friends' AS ranking")
-    )
-    later = added_pairs(events, f"event_ts >= {moment(cutoff)}").selectExpr("*", "true AS hit")
-    judged = as_pairs(offers, "candidate_id").join(later, ["user_a", "user_b"], "left")
-    report = judged.groupBy("ranking").agg(F.expr("count(*) AS n_offers"), F.expr("count(hit) AS n_hits"))
-    save_model(output, model=model.table(spark), report=report)
+        offers = ranking.selectExpr("user_id", "candidate_id", "'model' AS ranking").unionByName(
+            top_candidates(both_ways(remaining), n).selectExpr("user_id", "candidate_id", "'mutual_friends' AS ranking")
+        )
+        later = added_pairs(events, f"event_ts >= {moment(cutoff)}").selectExpr("*", "true AS hit")
+        judged = as_pairs(offers, "candidate_id").join(later, ["user_a", "user_b"], "left")
+        report = judged.groupBy("ranking").agg(F.expr("count(*) AS n_offers"), F.expr("count(hit) AS n_hits"))
+        save_model(output, model=model.table(spark), report=report)
     return ranking
 
 

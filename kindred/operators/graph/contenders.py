@@ -31,22 +31,26 @@ def contending_pairs(
     measures: Mapping[str, str] = MUTUAL_FRIENDS,
     preference: DataFrame | None = None,
     also_nominate: Callable[[HubIndex], DataFrame] | None = None,
+    besides: DataFrame | None = None,
 ) -> DataFrame:
     """Unlinked pairs with their exact ``measures``, among them every user's ``n`` best candidates.
 
     That holds for any ranking that rises with the measures and otherwise goes by the candidate's
     ``preference`` and id. A ranking that breaks ties in another way names the hub members it could
-    prefer through ``also_nominate``.
+    prefer through ``also_nominate``. Candidates among the pairs ``besides`` are always included, and
+    do not count towards anyone's ``n``.
     """
     paths, known = pairs_in(graph.tiles), as_pairs(graph.links)
     if graph.hubs is None:
         return _sum_paths(paths, known, measures)
-    hubs = HubIndex(graph, measures, n, preference)
+    hubs = HubIndex(graph if besides is None else graph.without(besides), measures, n, preference)
     nominees = hubs.leading_strangers()
+    if besides is not None:
+        nominees = nominees.union(besides.where("user_a != user_b"))
     if also_nominate:
         nominees = nominees.unionByName(also_nominate(hubs).where("user_id != candidate_id"))
     pairs = _sum_paths(paths, known, measures, as_pairs(nominees, "candidate_id"))
-    return add_hub_scores(pairs, hubs.signatures, measures)
+    return add_hub_scores(pairs, hubs.signatures, measures).where(" OR ".join(f"{name} > 0" for name in measures))
 
 
 def hot_contenders(graph: TwoHopGraph, pairs: DataFrame) -> HotKeys:

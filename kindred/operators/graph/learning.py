@@ -1,7 +1,7 @@
 """Learn from past adds which candidates become friends."""
 
 import math
-from dataclasses import astuple, dataclass, replace
+from dataclasses import astuple, dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -10,15 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.operators.graph.contenders import MUTUAL_FRIENDS, contending_pairs, hot_contenders
-from kindred.operators.graph.links import as_pairs, both_ways, with_both_users
+from kindred.operators.graph.hubs import HubIndex
+from kindred.operators.graph.links import as_pairs, both_ways, lister_counts, with_both_users
 from kindred.operators.graph.paths import TwoHopGraph
-from kindred.operators.graph.ranking import LIST_LENGTH, top_candidates
-from kindred.plans.scratch import materialize
+from kindred.operators.graph.ranking import LIST_LENGTH
+from kindred.plans.scratch import materialize, measured
+from kindred.plans.skew import top_n
 from kindred.sources.tables import small_table
 
-# Besides counting shared lists, "closeness" counts each by the inverse of its length.
-MEASURES = MUTUAL_FRIENDS | {"closeness": "1 / list_size"}
-FEATURES = ["ln(mutual_friends)", "ln(closeness)", "ln(double(listers_a) * listers_b)"]
+# Besides counting shared lists, "closeness" counts each by the inverse of its length. It does so in
+# whole units, so that the sum is the same in any order.
+CLOSENESS_UNITS = 1 << 32
+MEASURES = MUTUAL_FRIENDS | {"closeness": f"({CLOSENESS_UNITS} DIV list_size)"}
+FEATURES = ["ln(mutual_friends)", f"ln(closeness / {CLOSENESS_UNITS})", "ln(double(listers_a) * listers_b)"]
 # Training pairs are pooled on a grid of this step, so the optimizer iterates over a small table.
 FEATURE_STEP = 0.125
 
@@ -29,15 +33,29 @@ def added_pairs(events: DataFrame, period: str) -> DataFrame:
     return as_pairs(adds.select("user_id", "friend_id")).distinct()
 
 
-def without_pairs(graph: TwoHopGraph, pairs: DataFrame) -> TwoHopGraph:
-    """The same lists, but with ``pairs`` ruled out as if they were linked."""
-    return replace(graph, links=graph.links.unionByName(pairs.toDF("user_id", "friend_id")))
+def describe_pairs(graph: TwoHopGraph, added: DataFrame, n: int) -> DataFrame:
+    """Candidate pairs with all that the model looks at, and whether they are among the ``added`` ones.
+
+    They include all added candidates, and of the others each user's best ``n`` under any model and
+    under the plain ranking. Whichever lists are hubs, a pair has the same figures.
+    """
+    listers = measured(lister_counts(graph.links, "listers"))
+    pairs = contending_pairs(
+        graph,
+        n,
+        MEASURES,
+        preference=listers.selectExpr("user_id", "-listers AS preference"),
+        also_nominate=lambda _: HubIndex(graph.without(added), MUTUAL_FRIENDS, n).leading_strangers(),
+        besides=added,
+    )
+    labelled = pairs.join(added.selectExpr("*", "true AS added"), ["user_a", "user_b"], "left").fillna({"added": False})
+    return with_both_users(labelled, listers, hot_contenders(graph, pairs))
 
 
-def describe_pairs(graph: TwoHopGraph, listers: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-    """The contending pairs with all that the model looks at, given ``(user_id, listers)``."""
-    pairs = contending_pairs(graph, n, MEASURES, listers.selectExpr("user_id", "-listers AS preference"))
-    return with_both_users(pairs, listers, hot_contenders(graph, pairs))
+def _best_offers(pairs: DataFrame, n: int, *first_by: str) -> DataFrame:
+    """Each user's first ``n`` pairs. Ties go by the measures and then as on the shortlists of hubs."""
+    order = [*first_by, *MEASURES, "listers_a + listers_b"]
+    return top_n(both_ways(pairs), ["user_id"], f"{', '.join(f'{sql} DESC' for sql in order)}, candidate_id", n)
 
 
 @dataclass(frozen=True)
@@ -53,12 +71,15 @@ class LinkModel:
     popularity: float = 0.0
 
     @classmethod
-    def fit(cls, pairs: DataFrame, added: DataFrame) -> "LinkModel":
-        """Learn which of the described ``pairs`` are among the ``added`` ones. Every pair counts."""
-        labelled = pairs.join(added.selectExpr("*", "1D AS label"), ["user_a", "user_b"], "left")
+    def fit(cls, pairs: DataFrame, examples_per_user: int) -> "LinkModel":
+        """Learn which described ``pairs`` were added, from each user's candidates with the most mutual friends.
+
+        The choice of examples looks at no label, so it leaves the estimated probabilities unbiased.
+        """
         grid = [f"rint({sql} / {FEATURE_STEP}D) * {FEATURE_STEP}D AS x{at}" for at, sql in enumerate(FEATURES)]
-        cells = labelled.selectExpr("coalesce(label, 0D) AS label", *grid)
-        cells = materialize(cells.groupBy(*cells.columns).agg(F.expr("double(count(*)) AS weight")))
+        examples = _best_offers(pairs, examples_per_user).selectExpr("double(added) AS label", *grid)
+        cells = examples.groupBy(*examples.columns).agg(F.expr("double(count(*)) AS weight"))
+        cells = materialize(cells.repartition(1).sortWithinPartitions(*examples.columns))
         hits, total = cells.selectExpr("coalesce(sum(label * weight), 0)", "coalesce(sum(weight), 0)").first()
         if hits in (0, total):
             # With nothing to tell apart, rank by mutual friends around the observed rate.
@@ -72,8 +93,8 @@ class LinkModel:
         """``(user_id, rank, candidate_id, probability)`` for each user's likeliest of ``pairs``."""
         intercept, *coefficients = astuple(self)
         odds = " + ".join([f"{intercept!r}D", *(f"{value!r}D * {sql}" for value, sql in zip(coefficients, FEATURES))])
-        scored = pairs.selectExpr("user_a", "user_b", f"1 / (1 + exp(-({odds}))) AS probability")
-        return top_candidates(both_ways(scored), n, "probability")
+        scored = pairs.selectExpr("*", f"1 / (1 + exp(-({odds}))) AS probability")
+        return _best_offers(scored, n, "probability").select("user_id", "rank", "candidate_id", "probability")
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The coefficients as one row, to be saved."""

@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter, defaultdict
-from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -91,14 +90,53 @@ def test_approximate_ranking_of_the_network(spark, folder, network):
 @pytest.mark.parametrize("flawed", [False, True])
 def test_approximate_ranking_with_many_lists_set_aside(spark, network, flawed):
     lists = samples.flawed_lists(21) if flawed else network
-    policy = replace(estimates.ALL_LONG_LISTS, min_size=16 if flawed else 32, min_pairs=0, min_share=0)
-    assert_near_best(rows(estimates.rank_approximately(samples.friend_lists(spark, lists), policy=policy)), lists)
+    sizes = {"long_list": 16, "block_members": 24} if flawed else {"long_list": 32, "block_members": 128}
+    assert_near_best(rows(estimates.rank_approximately(samples.friend_lists(spark, lists), **sizes)), lists)
+
+
+@pytest.mark.parametrize(
+    ("shape", "block_members", "max_signature"),
+    [
+        pytest.param((250, 500, 12_000), 1024, 1024, id="slight overlaps"),
+        pytest.param((60, 1500, 9000), 256, 1024, id="lists of many blocks"),
+        pytest.param((200, 300, 700), 1024, 1024, id="users in many lists"),
+        pytest.param((200, 300, 700), 1024, 97, id="users in more lists than a signature holds"),
+    ],
+)
+def test_approximate_ranking_of_overlapping_long_lists(spark, monkeypatch, shape, block_members, max_signature):
+    monkeypatch.setattr(estimates, "MAX_SIGNATURE", max_signature)
+    lists = samples.overlapping_lists(*shape)
+    member = np.zeros((shape[2], len(lists)), np.float32)
+    for column, (_, friends) in enumerate(lists):
+        member[friends, column] = 1
+    # A user's highest product is the one with themselves.
+    best = sum(np.sort(some @ member.T)[:, -11:-1].sum() for some in np.array_split(member, 10))
+    offers = rows(estimates.rank_approximately(samples.friend_lists(spark, lists), block_members=block_members))
+    assert_well_ranked(offers)
+    askers, _, candidates = np.array(offers).T
+    assert set(askers) == brute_force.users_of(lists) - dict(lists).keys()
+    assert (askers != candidates).all()
+    assert (member[askers] * member[candidates]).sum() >= 0.95 * best
 
 
 def test_walks_on_the_network(spark, folder, network):
     assert_walks_are_close(rows(recommendations.recommend_random_walk(spark, folder)), network)
 
 
+SHAPES = {
+    "ring": [(user, [(user + 1) % 300]) for user in range(300)],
+    "tree": [(user, [random.Random(user).randrange(user)]) for user in range(1, 1000)],
+    "grid": [(30 * x + y, [30 * x + y + 1, 30 * x + y + 30]) for x in range(24) for y in range(24)],
+    "wheel": [(0, list(range(1, 2500))), *((user, [user + 1]) for user in range(1, 2499))],
+}
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+def test_walks_on_simple_shapes(spark, shape):
+    edges = links.neighbour_pairs(samples.friend_lists(spark, SHAPES[shape]))
+    assert_walks_are_close(rows(walks.rank_by_walks(edges)), SHAPES[shape])
+
+
 def test_walks_stay_on_their_island_and_avoid_the_friends_of_a_hub(spark, tight_limits):
     star = [(5000, list(range(5001, 5700))), *((user, [user + 350]) for user in range(5001, 5400))]
     lists = samples.flawed_lists(22) + star + [(3000, [3001]), (3001, [3002]), (3002, [3003])]
@@ -136,8 +174,20 @@ def test_learned_ranking_ignores_what_happens_after_the_cutoff(spark, tmp_path):
     assert blind == [(*offer, pytest.approx(chance)) for *offer, chance in everything]
 
 
+def test_the_learned_model_and_ranking_do_not_depend_on_which_lists_are_hubs(spark, tmp_path):
+    lists = samples.friend_lists(spark, samples.flawed_lists(25))
+    events = samples.friend_events(spark, samples.flawed_friend_events(1, list(range(1, 60)), 800))
+
+    def learned(name, policy):
+        ranking = learn_friend_ranking(lists, events, samples.at_hour(5), f"{tmp_path}/{name}", 3, policy, 8)
+        return [rows(ranking), *(rows(spark.read.parquet(f"{tmp_path}/{name}/{part}")) for part in ("model", "report"))]
+
+    all_hubs = HubPolicy(min_size=8, stand_out=0, min_pairs=0, min_share=0, cohort_cost=0)
+    assert learned("on", all_hubs) == learned("off", HubPolicy())
+
+
 def test_without_any_add_the_learned_ranking_is_the_plain_one(spark, tmp_path):
-    lists, hubs = samples.flawed_lists(24), HubPolicy(min_size=8, stand_out=0, min_pairs=0, min_share=0)
+    lists, hubs = samples.flawed_lists(24), HubPolicy(min_size=8, stand_out=0, min_pairs=0, min_share=0, cohort_cost=0)
     table, events = samples.friend_lists(spark, lists), samples.friend_events(spark, [])
     offers = learn_friend_ranking(table, events, samples.START, f"{tmp_path}/out", policy=hubs)
     scores = brute_force.candidate_scores(lists)
