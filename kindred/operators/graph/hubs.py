@@ -74,9 +74,9 @@ class HubIndex:
         pools = Pools(self.pool, "preference, candidate_id", leaders, self.pool_members)
         return pools.first_strangers(self.seats.select("user_id", "cohort"), self.links, self.n)
 
-    def pool_askers(self) -> DataFrame:
-        """``(user_id, *pool)`` for every pool in which a user has candidates."""
-        seats, pools = self.seats.select("user_id", "cohort"), self.cohort_scores.select(*self.pool).distinct()
+    def pool_askers(self, pools: DataFrame) -> DataFrame:
+        """The given ``pools``, once for each ``user_id`` who has candidates in them."""
+        seats = self.seats.select("user_id", "cohort")
         return salted_join(seats, pools, ["cohort"], HotKeys.find(seats, ["cohort"]), "left")
 
     def pool_members(self, pools: DataFrame | None = None) -> DataFrame:
