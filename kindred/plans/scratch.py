@@ -9,6 +9,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kindred.sources import files
+
 # Makes Spark drop the shuffle files of a statement when it ends, rather than at some later garbage collection.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -71,8 +73,7 @@ class ScratchScope:
 
     def __exit__(self, *_error) -> None:
         _open_scope.set(self._outer)
-        folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        files.remove_own(self._spark, self._folder)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Save ``rows`` as a table that outlives this block."""

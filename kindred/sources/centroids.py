@@ -1,5 +1,8 @@
 """Centroid files: one centroid per line in the point format, the line number being its id."""
 
+import posixpath
+from urllib.parse import unquote
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +25,13 @@ def read_centroid_files(spark: SparkSession, path: str, k: int = CLUSTERS, dims:
     are rejected as ``(file_name, reason)``.
     """
     loaded = _one_row_per_file(spark, path, k, dims)
+    # A scan passes over files without a byte, so those are known only from the listing.
+    names = {(unquote(posixpath.basename(uri)),) for uri in spark.read.text(path).inputFiles()}
+    empty = small_table(spark, sorted(names), "file_name STRING").join(loaded, "file_name", "left_anti")
+    unusable = loaded.where("reason IS NOT NULL").select("file_name", "reason")
     return Checked(
         good=loaded.where("reason IS NULL").selectExpr("file_name", "inline(centroids)"),
-        bad=loaded.where("reason IS NOT NULL").select("file_name", "reason"),
+        bad=unusable.unionByName(empty.withColumn("reason", F.lit(f"0 lines instead of {k}"))),
     )
 
 

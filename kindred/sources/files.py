@@ -1,6 +1,6 @@
 """Markers, small files and folder hand-over, on any file system that Spark can reach.
 
-Nothing here deletes: a stopped run leaves its unfinished folders behind, and they are ignored.
+A stopped run leaves its unfinished folders behind, and they are ignored.
 """
 
 import posixpath
@@ -69,6 +69,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself created, under a fresh name, in this run."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 @contextmanager
 def published(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden path to write to, and give it the name ``path`` once the block succeeds."""

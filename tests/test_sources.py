@@ -179,4 +179,29 @@ def test_a_keyed_table_skips_replays_and_unfinished_writes_and_compacts(spark, t
         expected |= changes
         assert (table.version(), rows(table.read())) == (version, sorted(expected.items()))
     assert rows(table.changed_since(1)) == [(1, "e"), (3, "c")]
-    assert table.stored_rows() == 4
+    assert [spark.read.parquet(str(full)).count() for full in Path(table.path).glob("*-full-*")] == [3]
+
+
+def test_a_keyed_table_removes_only_the_superseded_folders_that_it_wrote_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_AFTER", 2)
+    earlier_run, table = (KeyedTable(spark, str(tmp_path), "id INT, value INT", ["id"]) for _ in range(2))
+    for version in range(7):
+        (table if version else earlier_run).upsert(small_table(spark, [(version, 0)], table.schema))
+    folders = [(int(folder.name[:10]), folder.name.split("-")[1]) for folder in sorted(tmp_path.iterdir())]
+    assert folders == [(0, "changes"), (4, "full"), (5, "changes"), (6, "changes"), (6, "full")]
+    assert rows(table.changed_since(4)) == [(5, 0), (6, 0)]
+    assert rows(table.changed_since(3)) == rows(table.read()) == [(version, 0) for version in range(7)]
+
+
+def test_a_centroid_file_without_a_byte_is_reported(spark, tmp_path):
+    (tmp_path / "empty +%.txt").touch()
+    (tmp_path / "whole +%.txt").write_text("1 2\n")
+    loaded = centroids.read_centroid_files(spark, str(tmp_path), k=1, dims=2)
+    assert rows(loaded.good) == [("whole +%.txt", 0, [1, 2])]
+    assert rows(loaded.bad) == [("empty +%.txt", "0 lines instead of 1")]
+
+
+def test_the_true_cost_can_be_logged_instead_of_the_truncated_one(spark, tmp_path):
+    history = small_table(spark, [(0, 123456789.25), (1, 488.5), (2, 3.0)], "iteration INT, cost DOUBLE")
+    cost_log.append_cost_history(history, str(tmp_path), column="cost")
+    assert saved_text(tmp_path) == "0,1.2345678925E8\n1,488.5\n2,3.0\n"

@@ -1,7 +1,6 @@
 """Stored tables follow events, whatever their order and however often they are merged."""
 
 import numpy as np
-import pytest
 
 from kindred.jobs import friend_store
 from kindred.jobs.friend_store import FriendStore
@@ -35,9 +34,7 @@ def test_lists_follow_events_in_any_order_and_merging_again_changes_nothing(spar
     assert store.quarantine.read().count() == len(set(events)) - len(brute_force.usable(events))
 
 
-@pytest.mark.parametrize("share", [0, 1], ids=["everyone", "affected users"])
-def test_a_refresh_equals_a_full_recomputation(spark, tmp_path, monkeypatch, share):
-    monkeypatch.setattr(friend_store, "MAX_INCREMENTAL_SHARE", share)
+def test_a_refresh_equals_a_full_recomputation(spark, tmp_path, any_limits):
     lists = [*LISTS, (700, [701, 702])]
     changes = [(700, 702, "remove"), (3, 40, "add"), (8000, 1, "add"), (8000, 2, "add"), (6, 8, "add")]
     events = [(at, *change, at_hour(1), at_hour(1)) for at, change in enumerate(changes)]
@@ -53,6 +50,23 @@ def test_a_refresh_equals_a_full_recomputation(spark, tmp_path, monkeypatch, sha
     assert rows(store.refresh(samples.friend_events(spark, events))) == []
 
 
+def test_a_change_on_one_island_ranks_nobody_on_another(spark, tmp_path, monkeypatch):
+    store = FriendStore(spark, str(tmp_path))
+    store.load(samples.friend_lists(spark, [(1, [2, 3]), (5, [3, 6]), (11, [12, 13]), (12, [11, 14])]))
+    store.update_recommendations()
+
+    rank, seen = friend_store.rank_by_mutual_friends, []
+
+    def watched(graph, n, users):
+        seen.append((rows(users), rows(graph.links)))
+        return rank(graph, n, users)
+
+    monkeypatch.setattr(friend_store, "rank_by_mutual_friends", watched)
+    changed = store.refresh(samples.friend_events(spark, [(0, 1, 4, "add", at_hour(1), at_hour(1))]))
+    assert rows(changed) == [(2, [3, 4], [3]), (3, [2, 4, 6], [2, 6]), (4, [2, 3], [])]
+    assert seen == [([(1,), (2,), (3,), (4,)], [(1, 2), (1, 3), (1, 4), (5, 3), (5, 6)])]
+
+
 def test_points_follow_their_latest_usable_event(spark, tmp_path):
     def events(*changes):
         return samples.point_events(spark, [(*change, at_hour(hour), at_hour(9)) for *change, hour in changes])
