@@ -13,10 +13,11 @@ from kindred.functions.vectors import divided, squared_distance, vector_sum
 from kindred.operators.clustering.assignment import assign_clusters
 from kindred.operators.clustering.blocks import PointBlocks
 from kindred.operators.clustering.model import Centroids, as_matrix, centroid_table
+from kindred.plans.scratch import cached
 from kindred.sources import files
 from kindred.sources.centroids import CENTROID_SCHEMA
 from kindred.sources.events import check_upserts
-from kindred.sources.quarantine import BadInputError, Checked
+from kindred.sources.quarantine import Checked
 from kindred.sources.tables import small_table
 from kindred.streaming.job import StreamJob
 
@@ -99,8 +100,6 @@ class FadingModel:
 
     def advance_to(self, day: date, decay: float) -> "FadingModel":
         """The model ready for points of ``day``. Beginning a new day lets all weights fade."""
-        if self.day and day < self.day:
-            raise BadInputError(f"events received on {day} arrived after those of {self.day}")
         return self if day == self.day else FadingModel(self.centroids, self.weights * decay, self.centroids, day)
 
     def absorb(self, blocks: PointBlocks) -> "FadingModel":
@@ -123,8 +122,8 @@ class KMeansStream(_PointStream):
     """Lets ``centroids`` follow the points, day by day of ``received_ts``, while older days fade.
 
     All points of a day are assigned to the centroids that it began with, however many batches it
-    spans. Days must arrive in order: a new event for a day that is over stops the stream rather
-    than being lost.
+    spans. Days must arrive in order: a new event for a day that is over goes to the table
+    ``quarantine``, and the stream carries on.
     """
 
     decay: float = 0.9
@@ -133,6 +132,8 @@ class KMeansStream(_PointStream):
         super().__post_init__()
         schema = f"{CENTROID_SCHEMA}, weight DOUBLE, guide ARRAY<DOUBLE>, day DATE"
         self.saved = self._table("model", schema, "cluster_id")
+        late = "event_id BIGINT, point_id BIGINT, received_ts TIMESTAMP_NTZ, features ARRAY<DOUBLE>, reason STRING"
+        self.quarantine = self._table("quarantine", late, "event_id")
 
     def result(self) -> DataFrame:
         """``(cluster_id, centroid, weight)``, the current day included."""
@@ -140,18 +141,25 @@ class KMeansStream(_PointStream):
 
     def _writers(self) -> dict[str, DataStreamWriter]:
         events = self._upserts().good.dropDuplicates(["event_id"])
-        points = events.selectExpr("unix_date(date(received_ts)) AS day", "features")
+        points = events.selectExpr(
+            "event_id", "point_id", "received_ts", "features", "unix_date(date(received_ts)) AS day"
+        )
         return {"model": points.writeStream.foreachBatch(self._learn)}
 
     def _learn(self, points: DataFrame, batch_id: int) -> None:
-        with PointBlocks(points, self.dims, "day") as blocks:
+        with cached(points), PointBlocks(points, self.dims, "day") as blocks:
             # Even a replayed batch is read, so that its event ids reach the state store.
             days = blocks.fold(lambda _, days: set(np.unique(days).tolist()), set.union, with_ids=True)
-            if days and batch_id > self.saved.version():
-                model = self._restore()
-                for day in sorted(days):
-                    model = model.advance_to(_EPOCH + timedelta(day), self.decay).absorb(blocks)
-                self.saved.upsert(self._rows(model).coalesce(1), version=batch_id)
+            if not days or batch_id <= self.saved.version():
+                return
+            model = self._restore()
+            today = (model.day - _EPOCH).days if model.day else min(days)
+            if min(days) < today:
+                late = points.where(f"day < {today}").drop("day").withColumn("reason", F.lit("day_is_over"))
+                self.quarantine.upsert(late, version=batch_id)
+            for day in sorted(day for day in days if day >= today):
+                model = model.advance_to(_EPOCH + timedelta(day), self.decay).absorb(blocks)
+            self.saved.upsert(self._rows(model).coalesce(1), version=batch_id)
 
     def _restore(self) -> FadingModel:
         if self.saved.version() < 0:
