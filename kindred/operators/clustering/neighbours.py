@@ -1,25 +1,26 @@
-"""Each point's most similar points, found through a partition of the space into cells."""
+"""Each point's most similar points, found through cells whose size does not grow with the data.
 
-import math
+One point in ``CELL_POINTS`` is drawn as a pivot, and a cell is what lies nearest to a pivot. Finding a
+point's nearest pivots is the same problem on fewer points, so it is solved in the same way, until the
+pivots are few enough to compare with all of them. Every level of this index is a table.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.functions import kernels
 from kindred.functions.vectors import DIMS
-from kindred.operators.clustering.blocks import PointBlocks
-from kindred.operators.clustering.kmeans import Start, run_lloyd
-from kindred.operators.clustering.model import MAX_CLUSTERS, MAX_MODEL_VALUES
 from kindred.operators.clustering.pools import nearest_in_pools
-from kindred.operators.clustering.starts import sample_vectors
-from kindred.plans.layout import spread
-from kindred.plans.scratch import materialize
-from kindred.plans.skew import top_n
+from kindred.plans.scratch import ScratchScope, measured
+from kindred.plans.skew import HotKeys, salted_join, top_n
 
-# Points whose exact neighbours are looked up to decide how many cells each point must join.
-CALIBRATION_POINTS = 400
+# The mean number of points in a cell.
+CELL_POINTS = 256
+# Up to this many points are searched without cells.
+FLAT_POINTS = 2048
+# Points whose exact neighbours are looked up to measure the recall of the cells.
+MEASURED_POINTS = 500
+# The nearest cells looked up for each point at first. If they do not give the recall, twice as many are.
+FIRST_WIDTH = 8
 
 
 def nearest_points(points: DataFrame, n: int = 10, dims: int = DIMS, recall: float = 0.96) -> DataFrame:
@@ -28,52 +29,58 @@ def nearest_points(points: DataFrame, n: int = 10, dims: int = DIMS, recall: flo
     A point searches its own cell only, and offers itself in as many of its nearest cells as it takes
     to find the share ``recall`` of a sample's true neighbours. Distances are exact.
     """
-    points = spread(points.select("point_id", "features"))
-    # Of equal points, only the first n + 1 can be anyone's neighbour.
-    copies = top_n(points.selectExpr("*", "xxhash64(features) AS digest"), ["digest", "features"], "point_id", n + 1)
-    members = materialize(copies.select("point_id", "features"))
-    n_cells = min(math.isqrt(members.count()) // 4, MAX_CLUSTERS, MAX_MODEL_VALUES // dims)
-    if n_cells < 2:
-        cells, reach = np.zeros((1, dims)), 1
-    else:
-        with PointBlocks(members, dims) as blocks:
-            cells = run_lloyd(blocks, [Start(sample_vectors(blocks, n_cells, seed=0))], iterations=3)[0].final
-            reach = _cells_needed(blocks, cells, n, recall)
-
-    # A few points join every cell, so that even a lone point in a remote cell gets a full answer.
-    everywhere = F.col("point_id").isin([row[0] for row in members.select("point_id").orderBy("point_id").take(n + 1)])
-    joined = F.when(everywhere, F.sequence(F.lit(0), F.lit(len(cells) - 1))).otherwise(_nearest_cells(cells, reach))
-    offered = members.withColumn("cell", F.explode_outer(joined))
-    askers = points.withColumns({"cell": _nearest_cells(cells, 1)[0], "wanted": F.lit(n + 1)})
-    found = nearest_in_pools(askers, offered, ["cell"], dims).where("point_id != neighbour_id")
-    ranked = top_n(found, ["point_id"], "distance, neighbour_id", n)
-    return ranked.select("point_id", "rank", "neighbour_id", "distance")
-
-
-def _nearest_cells(cells: np.ndarray, count: int) -> Column:
-    @F.arrow_udf("ARRAY<INT>")
-    def nearest_cells(features: pa.Array) -> pa.Array:
-        block = kernels.to_block(features, cells.shape[1])
-        found = kernels.closest(block, cells.T, np.full(len(features), count))[1]
-        return kernels.to_lists(found.astype(np.int32).reshape(-1, count))
-
-    return nearest_cells("features")
-
-
-def _cells_needed(blocks: PointBlocks, cells: np.ndarray, n: int, recall: float) -> int:
-    """In how many cells a point has to be offered for ``recall`` of true neighbours to be found."""
-    probes = sample_vectors(blocks, CALIBRATION_POINTS, seed=1).T
-    wanted = np.full(probes.shape[1], n + 1)
-
-    def near_probes(block: np.ndarray) -> np.ndarray:
-        return block[:, np.unique(kernels.closest(probes, block, wanted)[1])]
-
-    nearby = blocks.fold(near_probes, lambda a, b: near_probes(np.concatenate([a, b], axis=1)))
-    asker, neighbour, distance = kernels.closest(probes, nearby, wanted)
-    asker, neighbour = asker[distance > 0], neighbour[distance > 0]
-    home = kernels.nearest(probes, cells)[0][asker]
-    places = [np.ones(1, dtype=int)]
-    for run in kernels.column_slices(len(neighbour), len(cells)):
-        rough = kernels.rough_distances(nearby[:, neighbour[run]], cells)
-        places.append((rough <= np.take_along_axis(rough, home[run, None], axis=1)).sum(axis=1))
-    return int(np.quantile(np.concatenate(places), recall, method="higher"))
+    with ScratchScope(points.sparkSession) as scope:
+        points = measured(points.select("point_id", "features"))
+        # Of equal points, only the first n + 1 can be anyone's neighbour.
+        digested = points.selectExpr("*", "xxhash64(features) AS digest")
+        members = top_n(digested, ["digest", "features"], "point_id", n + 1).select("point_id", "features")
+        found = _search(points, measured(members), n + 1, dims, recall).where("point_id != neighbour_id")
+        return scope.keep(_nearest(found, n).select("point_id", "rank", "neighbour_id", "distance"))
+
+
+def _search(points: DataFrame, members: DataFrame, wanted: int, dims: int, recall: float) -> DataFrame:
+    """At least ``wanted`` near ones of ``members``, which are some of the points, for each of the ``points``."""
+    size = members.count()
+    if size <= FLAT_POINTS:
+        return _compare_with_all(points, members, wanted, dims)
+    # A few members are in every cell, so that even a lone point in a remote one gets a full answer.
+    everywhere = [row.point_id for row in members.select("point_id").orderBy("point_id").take(wanted)]
+    drawn = f"pmod(xxhash64({size}L, point_id), {CELL_POINTS}) = 0 OR point_id = {everywhere[0]}"
+    pivots = measured(members.where(drawn))
+
+    sample = measured(members.orderBy(F.xxhash64("point_id")).limit(MEASURED_POINTS))
+    truth = measured(_nearest(_compare_with_all(sample, members, wanted, dims), wanted).where("distance > 0"))
+    width, reach = FIRST_WIDTH, None
+    while reach is None:
+        routes = _nearest(_search(points, pivots, width, dims, recall), width)
+        routes = measured(routes.selectExpr("point_id", "neighbour_id AS cell", "rank"))
+        width, reach = 2 * width, _cells_needed(truth, routes, recall)
+
+    seats = routes.where(f"rank <= {reach}").where(~F.col("point_id").isin(everywhere)).drop("rank")
+    seats = seats.union(pivots.select(F.explode(F.lit(everywhere)).alias("guest"), "point_id"))
+    offered = salted_join(seats, members, ["point_id"], HotKeys.find(seats, ["point_id"]))
+    askers = points.join(routes.where("rank = 1").drop("rank"), "point_id").withColumn("wanted", F.lit(wanted))
+    return nearest_in_pools(askers, offered, ["cell"], dims)
+
+
+def _compare_with_all(points: DataFrame, members: DataFrame, wanted: int, dims: int) -> DataFrame:
+    """The exact search, for when either the points or the members are bounded in number."""
+    askers = points.withColumns({"cell": F.lit(0), "wanted": F.lit(wanted)})
+    return nearest_in_pools(askers, members.withColumn("cell", F.lit(0)), ["cell"], dims)
+
+
+def _nearest(found: DataFrame, n: int) -> DataFrame:
+    return top_n(found, ["point_id"], "distance, neighbour_id", n)
+
+
+def _cells_needed(truth: DataFrame, routes: DataFrame, recall: float) -> int | None:
+    """In how many cells a point must be offered for ``recall`` of the true pairs to meet, if ``routes`` has as many."""
+    homes = truth.select("point_id", "neighbour_id").join(routes.where("rank = 1").drop("rank"), "point_id")
+    met = homes.join(routes.withColumnRenamed("point_id", "neighbour_id"), ["neighbour_id", "cell"], "left")
+    counts = dict(met.groupBy("rank").count().collect())
+    missing = recall * sum(counts.values())
+    for reach in range(1, max(filter(None, counts), default=1) + 1):
+        missing -= counts.get(reach, 0)
+        if missing <= 0:
+            return reach
+    return None
