@@ -64,13 +64,17 @@ def update_centroids(
     return totals.selectExpr(by, f"{mean} AS centroid", "n_points")
 
 
-def clustering_cost(assignments: DataFrame) -> DataFrame:
-    """One row: ``n_points``, the true ``cost``, and ``cost_truncated`` with each distance rounded down."""
-    return assignments.selectExpr(
-        "count(*) AS n_points",
-        "coalesce(sum(distance), 0D) AS cost",
-        """IF(sum(distance) >= pow(2, 63), raise_error('the truncated cost does not fit in 64 bits'),
-              coalesce(sum(floor(distance)), 0L)) AS cost_truncated""",
+def clustering_cost(assignments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``n_points``, the true ``cost``, and ``cost_truncated`` with each distance rounded down.
+
+    There is one row, or one for each group of the columns ``by``. A null distance is no point.
+    """
+    truncated = """IF(sum(distance) >= pow(2, 63), raise_error('the truncated cost does not fit in 64 bits'),
+        coalesce(sum(floor(distance)), 0L))"""
+    return assignments.groupBy(*by).agg(
+        F.expr("count(distance) AS n_points"),
+        F.expr("coalesce(sum(distance), 0D) AS cost"),
+        F.expr(f"{truncated} AS cost_truncated"),
     )
 
 

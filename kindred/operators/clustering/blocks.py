@@ -26,10 +26,11 @@ class PointBlocks:
     """A context in which ``points`` are cached as one binary matrix per Arrow batch.
 
     Rows are converted once, so a later pass moves whole blocks into NumPy without touching a row,
-    and shuffles no point. A lost block is rebuilt from the lineage of ``points``.
+    and shuffles no point. A lost block is rebuilt from the lineage of ``points``. Those who make
+    a single pass turn the ``cache`` off.
     """
 
-    def __init__(self, points: DataFrame, dims: int, id_column: str | None = None):
+    def __init__(self, points: DataFrame, dims: int, id_column: str | None = None, cache: bool = True):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
                 values = kernels.to_block(batch["features"], dims).tobytes()
@@ -37,11 +38,13 @@ class PointBlocks:
                 yield pa.record_batch({"values": [values], "ids": [ids]})
 
         columns = ["features", f"bigint({id_column}) AS id"] if id_column else ["features"]
-        self.spark, self.dims = points.sparkSession, dims
-        self._blocks = spread(points.selectExpr(*columns)).mapInArrow(pack, _BLOCKS)
+        self.spark, self.dims, self._cache = points.sparkSession, dims, cache
+        rows = points.selectExpr(*columns)
+        self._blocks = (spread(rows) if cache else rows).mapInArrow(pack, _BLOCKS)
 
     def __enter__(self) -> Self:
-        self._blocks.persist()
+        if self._cache:
+            self._blocks.persist()
         self._partitions = self._blocks.rdd.getNumPartitions()
         return self
 

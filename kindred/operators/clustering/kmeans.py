@@ -191,7 +191,7 @@ def run_lloyd(
 def fit_several(points: DataFrame, starts: Sequence[Start], iterations: int = ITERATIONS) -> list[KMeansResult]:
     """Fit one model per start. They share their passes, so the points are read no more often."""
     starts = [Start(as_matrix(centroids), metric) for centroids, metric in starts]
-    with PointBlocks(points, starts[0].centroids.shape[1]) as blocks:
+    with PointBlocks(points, starts[0].centroids.shape[1], cache=iterations > 1) as blocks:
         return run_lloyd(blocks, starts, iterations)
 
 
@@ -206,7 +206,7 @@ def fit_kmeans(
     """Fit from ``seeds``, which set the number of clusters and of dimensions."""
     check_metric(metric)
     seeds = as_matrix(seeds)
-    with PointBlocks(points, seeds.shape[1]) as blocks:
+    with PointBlocks(points, seeds.shape[1], cache=iterations > 1) as blocks:
         return run_lloyd(blocks, [Start(seeds, metric)], iterations, tolerance, track_arrivals)[0]
 
 

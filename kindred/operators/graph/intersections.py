@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kindred.operators.graph.links import both_ways, edges_with_listers, hot_users, listings, with_both_users
 from kindred.plans.layout import spread
 from kindred.plans.scratch import materialize, measured
-from kindred.plans.skew import grid_join, joined_ids, top_n
+from kindred.plans.skew import HotKeys, grid_join, joined_ids, salted_join, top_n
 
 
 def in_common(pairs: DataFrame, holdings: DataFrame) -> DataFrame:
@@ -19,8 +19,9 @@ def in_common(pairs: DataFrame, holdings: DataFrame) -> DataFrame:
     """
     details = [column for column in holdings.columns if column not in ("user_id", "item")]
     counts = measured(holdings.groupBy("user_id").agg(F.expr("count(*) AS held")))
+    popular = hot_users(pairs, "user_a", "user_b")
     oriented = materialize(
-        with_both_users(pairs, counts, hot_users(pairs, "user_a", "user_b"))
+        with_both_users(pairs, counts, popular)
         .where("held_a IS NOT NULL AND held_b IS NOT NULL")
         .selectExpr(
             *pairs.columns,
@@ -30,7 +31,10 @@ def in_common(pairs: DataFrame, holdings: DataFrame) -> DataFrame:
     )
     probes = holdings.selectExpr("user_id AS other_id", "item", *(f"{name} AS other_{name}" for name in details))
     walked = grid_join(oriented, holdings, ["user_id"])
-    return walked.join(probes, ["other_id", "item"]).drop("user_id", "other_id")
+    # An item is probed once per pair at most, so only the probes for a user in many pairs can be hot.
+    probe = ["other_id", "item"]
+    hot = HotKeys.find(walked.where(popular.holds(["other_id"])), probe) if popular else HotKeys()
+    return salted_join(walked, probes, probe, hot).drop("user_id", "other_id")
 
 
 def explain_offers(lists: DataFrame, ranked: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Points against supplied centroids: distances, labels, cost and descriptions of the clusters."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kindred.operators.clustering import assignment, reports
-from kindred.operators.clustering.kmeans import Start, fit_several
 from kindred.operators.clustering.model import coordinates
 from kindred.queries import sql
 from kindred.queries.inputs import METRICS, labelled_points, points, start_set
@@ -64,11 +64,15 @@ def clustering_cost(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The true and the truncated cost of each supplied set under each metric, from one scan."""
     sets = {name: start_set(spark, sf_dir, name) for name in START_SETS}
     models = [(name, metric) for name in START_SETS for metric in METRICS]
-    runs = fit_several(points(spark, sf_dir), [Start(sets[name], metric) for name, metric in models], iterations=1)
-    scores = [run.steps[0] for run in runs]
-    rows = [(*model, step.sizes.sum(), step.cost, step.cost_truncated) for model, step in zip(models, scores)]
-    schema = "start_set STRING, metric STRING, n_points BIGINT, cost DOUBLE, cost_truncated BIGINT"
-    return small_table(spark, rows, schema)
+    distances = (assignment.nearest_centroid(sets[name], metric)["distance"] for name, metric in models)
+    scored = points(spark, sf_dir).select(F.posexplode(F.array(*distances)).alias("model", "distance"))
+    names = [(at, *model) for at, model in enumerate(models)]
+    return (
+        small_table(spark, names, "model INT, start_set STRING, metric STRING")
+        .join(assignment.clustering_cost(scored, by=["model"]), "model", "left")
+        .drop("model")
+        .fillna(0)
+    )
 
 
 CLUSTERING_COST_SQL = f"""

@@ -1,14 +1,16 @@
 """Hot keys are split without changing results, and the main plans have the intended shape."""
 
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from kindred.operators.graph.intersections import in_common
 from kindred.plans import skew
-from kindred.plans.scratch import shared_folder
+from kindred.plans.scratch import ScratchScope, measured, shared_folder
 from kindred.plans.skew import HotKeys, SlicedOrder, grid_join, joined_ids, salted_join, top_n, with_preceding
-from kindred.queries import clusters, graph, recommendations
+from kindred.queries import clusters, fitting, graph, recommendations, users
 from kindred.sources.points import parse_points
 from kindred.sources.tables import read_table, small_table
 from tests.support import data_folder, rows
@@ -37,6 +39,46 @@ def test_a_salted_join_equals_a_plain_one(spark, lopsided, tight_limits, how):
     assert rows(salted_join(lopsided, lookup, ["key"], hot, how)) == rows(lopsided.join(lookup, "key", how))
 
 
+def test_salts_follow_the_size_of_a_key(spark):
+    counts = small_table(spark, list(enumerate([49_999, 50_000, 1_000_000, 10**12])), "key INT, n BIGINT")
+    salts = HotKeys.from_counts(counts, ["key"], "n").salts(["key"], tasks=40_000)
+    assert rows(counts.selectExpr("key", salts)) == list(enumerate([1, 2, 32, 40_000]))
+
+
+@pytest.fixture
+def plain_shuffles(spark):
+    """Joins as on large tables, which are neither broadcast nor merged into one partition."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_the_probes_for_a_popular_user_in_a_long_list_are_spread(spark, tight_limits, plain_shuffles):
+    pairs = spark.range(1, 400).selectExpr("id AS user_a", "0L AS user_b")
+    shared = in_common(pairs, spark.range(400).selectExpr("id AS user_id", "7L AS item"))
+    tasks = Counter(row[-1] for row in shared.selectExpr("*", "spark_partition_id()").collect())
+    assert tasks.total() == 399
+    assert max(tasks.values()) < 200
+
+
+def test_a_scope_removes_its_own_tables_and_nothing_else(spark):
+    def exists(table):
+        return Path(table.inputFiles()[0].removeprefix("file:")).exists()
+
+    before = measured(spark.range(1))
+    with pytest.raises(ZeroDivisionError), ScratchScope(spark) as outer:
+        with ScratchScope(spark) as inner:
+            step = measured(spark.range(2))
+            handed_on = inner.keep(step)
+        assert (exists(step), exists(handed_on)) == (False, True)
+        result = outer.keep(handed_on)
+        raise ZeroDivisionError
+    assert (exists(before), exists(handed_on), rows(result)) == (True, False, [(0,), (1,)])
+
+
 def test_a_grid_join_spreads_a_hot_key_over_the_tasks(lopsided, tight_limits):
     partners = lopsided.withColumnRenamed("id", "partner")
     joined = rows(grid_join(lopsided, partners, ["key"]).selectExpr("*", "spark_partition_id()"))
@@ -95,6 +137,19 @@ def test_assignment_is_one_pruned_scan_without_a_shuffle(spark, plan_of, query):
     assert "ReadSchema: struct<point_id:bigint,features:array<double>>" in plan
 
 
+def test_candidates_are_trimmed_by_score_before_profiles_are_joined(spark, plan_of):
+    plan = plan_of(users.recommend_by_interest(spark, data_folder("sf0.001"))).splitlines()
+    by_score = [at for at, line in enumerate(plan) if "WindowGroupLimit" in line and "rank(" in line]
+    assert max(at for at, line in enumerate(plan) if "Join" in line) < min(by_score)
+
+
+@pytest.mark.parametrize("query", [fitting.kmeans_step, clusters.clustering_cost])
+def test_a_single_pass_caches_nothing(spark, monkeypatch, query):
+    for method in ("persist", "cache"):
+        monkeypatch.setattr(type(spark.range(0)), method, lambda *_: pytest.fail("the points were cached"))
+    assert query(spark, data_folder("sf0.001")).collect()
+
+
 def test_a_point_line_is_parsed_once(spark, plan_of):
     lines = read_table(spark, data_folder("sf0.001"), "point_lines")
     assert plan_of(parse_points(lines).good).count("as array<double>") == 1
