@@ -13,6 +13,8 @@ from kindred.sources.tables import SCHEMAS
 
 def data_folder(name: str) -> str:
     """One of the generated data folders, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
