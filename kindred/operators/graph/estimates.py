@@ -99,9 +99,10 @@ def _best_in_blocks(signatures: DataFrame, n: int, block_members: int) -> DataFr
     guests = grid_join(blocks, leaders.drop("block", "rank"), ["hub"]).withColumn("wanted", F.lit(0))
 
     def nominate(block: pa.Table) -> pa.Table:
+        # A leader is in their own block twice, and the row that asks has to win.
         block = block.sort_by([("wanted", "descending")])
-        users, first_rows = np.unique(block["user_id"].to_numpy(), return_index=True)
-        hubs, weights, wanted = (block[name].take(first_rows).combine_chunks() for name in ("hubs", "weights", "wanted"))
+        users, rows = np.unique(block["user_id"].to_numpy(), return_index=True)
+        hubs, weights, wanted = (block[name].take(rows).combine_chunks() for name in ("hubs", "weights", "wanted"))
         askers, partners, scores = kernels.largest_products(hubs, weights, wanted.to_numpy())
         return pa.table({"user_id": users[askers], "candidate_id": users[partners], "mutual_friends": scores})
 

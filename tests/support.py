@@ -8,8 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kindred.sources.tables import SCHEMAS
-
 
 def data_folder(name: str) -> str:
     """One of the generated data folders, such as ``sf0.01``."""
@@ -31,8 +29,8 @@ def saved_text(folder: str | Path) -> str:
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run ``statement`` in DuckDB over the tables of ``folder``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return pa.table(connection.sql(statement))
 
 
