@@ -92,7 +92,7 @@ def fit_compression_classifier(
         calibrating = F.pmod("lot", F.lit(CALIBRATE_EVERY)) == 0
 
         def collected(rows: DataFrame, *columns: str) -> pa.Table:
-            return rows.selectExpr("lot", "label", *columns).orderBy("lot").limit(max_examples).toArrow()
+            return rows.selectExpr("lot", "label", *columns).toArrow().sort_by("lot")
 
         cut = with_computed(examples.where(~calibrating), _spread_windows, [F.col("text")], "windows ARRAY<BINARY>")
         table = collected(cut, "windows")

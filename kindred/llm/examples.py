@@ -20,8 +20,8 @@ def labelled_examples(
     """The ``text`` and boolean ``label`` of up to ``max_examples`` labelled ids, drawn by their hash.
 
     Only the chosen ids are broadcast, so the corpus is scanned but not shuffled. Ids that are null,
-    have no label of 0 or 1, or have both, are not examples. A null text is empty, and copies of a text
-    count once. ``lot``, a hash of the text, gives the examples a fixed random order.
+    have no label of 0 or 1, or have both, are not examples. A null text is empty, a repeated id gives
+    one of its texts, and copies of a text count once. ``lot``, a hash of the text, is a fixed random order.
     """
     if not 1 <= max_examples <= MAX_EXAMPLES:
         raise ValueError(f"max_examples must be between 1 and {MAX_EXAMPLES}, got {max_examples}")
@@ -36,4 +36,5 @@ def labelled_examples(
     )
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     examples = texts.join(F.broadcast(chosen), "id").withColumn("lot", F.xxhash64("text"))
-    return top_n(examples, ["lot"], "id", 1).select("lot", "text", "label")
+    one_per_id = top_n(examples, ["id"], "lot", 1).drop("rank")
+    return top_n(one_per_id, ["lot"], "id", 1).select("lot", "text", "label")

@@ -87,9 +87,8 @@ def fit_quality_rules(
     table = (
         examples.where(f"NOT ({base.sql()})")
         .selectExpr("lot", "label", *(f"{sql} AS {name}" for name, sql in MEASURES.items()))
-        .orderBy("lot")
-        .limit(max_examples)
         .toArrow()
+        .sort_by("lot")
     )
     measures = {name: table[name].to_numpy() for name in MEASURES}
     return DecisionList(cover(measures, ~table["label"].to_numpy().astype(bool), min_precision), base)

@@ -74,8 +74,8 @@ def keyed(docs: DataFrame, id_col: str, text_col: str, **columns: Column) -> Dat
 
 def one_row_each(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One row of ``docs`` for each ``ROW_KEY`` in ``chosen``, the same one on every run."""
-    others = F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name != text_col))
-    rows = packed(docs, **row_key(id_col, text_col), tie_break=F.xxhash64(others.cast("string")))
+    others = F.col("row").dropFields(f"`{text_col}`").cast("string")
+    rows = packed(docs, **row_key(id_col, text_col)).withColumn("tie_break", F.xxhash64(others))
     return top_n(rows, ROW_KEY, "tie_break", 1).join(chosen.select(*ROW_KEY), ROW_KEY, "left_semi").select("row.*")
 
 

@@ -1,9 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from kindred.llm.tables import SCHEMAS
-from kindred.sources.tables import small_table
-from tests.llm.corpus import ODD_ROWS
+from tests.llm.corpus import ODD_ROWS, write_folder
 from tests.support import data_folder
 
 
@@ -20,12 +18,6 @@ def corpus(folder):
     return {row["doc_id"]: row | known.get(row["doc_id"], {}) for row in docs}
 
 
-def write_folder(spark, path, **tables):
-    for name, schema in SCHEMAS.items():
-        pq.write_table(small_table(spark, tables.get(name, []), schema).toArrow(), path / f"{name}.parquet")
-    return str(path)
-
-
 @pytest.fixture(scope="session")
 def empty_folder(spark, tmp_path_factory):
     return write_folder(spark, tmp_path_factory.mktemp("empty"))
@@ -35,7 +27,7 @@ def empty_folder(spark, tmp_path_factory):
 def odd_folder(spark, tmp_path_factory):
     tags = [("en", "a"), (None, None), ("de", "b")]
     docs = [(*row, *tags[at % 3], None) for at, row in enumerate(ODD_ROWS)]
-    labels = [(1, 0, 1), (2, None, None), (6, 1, 0), (6, 1, 0), (7, 0, 1), (7, 1, 0), (8, 1, 1), (None, 1, 1), (5, 9, 9)]
+    labels = [(1, 0, 1), (2, None, None), *[(6, 1, 0)] * 2, (7, 0, 1), (7, 1, 0), (8, 1, 1), (None, 1, 1), (5, 9, 9)]
     urls = [None, "", "example.com/en/", "HTTP://WWW.Example.COM/en/x?y", "a://net", "x://b.net/es/#/fr/", "://com/"]
     pages = [(at // 2 or None, url, None) for at, url in enumerate(urls)] * 2
     return write_folder(spark, tmp_path_factory.mktemp("odd"), documents=docs, labels=labels, pages=pages)

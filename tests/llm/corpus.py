@@ -1,11 +1,10 @@
-"""Small corpora, all made up for the tests, and access to the generated ones."""
+"""Small corpora, all made up for the tests."""
 
 import random
 import re
 from collections import Counter
 
-import duckdb
-import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from kindred.llm.tables import SCHEMAS
@@ -78,12 +77,11 @@ def bag(table):
     return Counter(map(tuple, table if isinstance(table, list) else table.collect()))
 
 
-def run_sql(statement, folder):
-    """Run ``statement`` in DuckDB over the corpus tables of ``folder``."""
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-        return pa.table(connection.sql(statement))
+def write_folder(spark, path, **tables):
+    """Make ``path`` a data folder with the given rows, and with the other tables empty."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(small_table(spark, tables.get(name, []), schema).toArrow(), path / f"{name}.parquet")
+    return str(path)
 
 
 def plan_of(table):

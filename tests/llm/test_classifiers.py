@@ -13,8 +13,7 @@ from kindred.llm import queries, toxicity
 from kindred.llm.compression_classifier import fit_compression_classifier, score_quality
 from kindred.llm.examples import labelled_examples
 from kindred.llm.toxicity import FactorizationMachine, fit_toxicity_model, score_toxicity
-from tests.llm.conftest import write_folder
-from tests.llm.corpus import ODD_ROWS, bag, cluttered, documents, labels, numbered, prose
+from tests.llm.corpus import ODD_ROWS, bag, cluttered, documents, labels, numbered, prose, write_folder
 from tests.support import data_folder
 
 CLASSIFIERS = pytest.mark.parametrize(
@@ -50,7 +49,8 @@ def test_scores_depend_on_neither_held_out_labels_nor_tags_nor_row_order(
         (doc_id, *[doc[label] ^ in_fold(doc_id, folds, fold)] * 2) for doc_id, doc in corpus.items() if label in doc
     ]
     docs = [(doc_id, doc["text"], None, None, None) for doc_id, doc in reversed(corpus.items())]
-    assert bag(report(spark, write_folder(spark, tmp_path, documents=docs, labels=flipped))) == bag(report(spark, folder))
+    altered = write_folder(spark, tmp_path, documents=docs, labels=flipped)
+    assert bag(report(spark, altered)) == bag(report(spark, folder))
 
 
 @CLASSIFIERS
@@ -70,10 +70,15 @@ def test_without_labels_every_score_is_a_half(spark, fit, score):
 
 
 def test_examples_leave_out_unusable_labels_and_count_copies_once(spark):
-    docs = numbered(spark, ["a", "a", "b", "c", "d", None, "e"])
-    marks = labels(spark, [(0, 1), (0, 1), (1, 0), (2, 0), (2, 1), (3, None), (4, 7), (5, 0), (None, 1), (9, 1)], "mark")
-    assert bag(labelled_examples(docs, marks, "mark", 9, "doc_id", "text").drop("lot")) == bag([("a", True), ("", False)])
-    assert labelled_examples(docs, marks, "mark", 1, "doc_id", "text").count() <= 1
+    docs = documents(spark, [*enumerate(["a", "a", "b", "c", "d", None, "e"]), (7, "f"), (7, "g")])
+    marks = [(0, 1), (0, 1), (1, 0), (2, 0), (2, 1), (3, None), (4, 7), (5, 0), (None, 1), (7, 1), (9, 1)]
+
+    def examples(limit):
+        found = labelled_examples(docs, labels(spark, marks, "mark"), "mark", limit, "doc_id", "text")
+        return sorted(map(tuple, found.drop("lot").collect()))
+
+    assert examples(9) in ([("", False), ("a", True), (text, True)] for text in "fg")
+    assert len(examples(1)) <= 1
 
 
 def test_the_compression_score_follows_the_whole_text(spark):
