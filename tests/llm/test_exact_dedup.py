@@ -48,7 +48,8 @@ def test_odd_rows_clashing_columns_and_a_hot_text(spark, tmp_path, tight_limits)
     table = cluttered(documents(spark, docs))
 
     found = DigestIndex(spark, f"{tmp_path}/a").add(table, "all")
-    expected = [(doc_id, keepers[text or ""], hashlib.sha256((text or "").encode()).hexdigest()) for doc_id, text in docs]
+    digests = {text: hashlib.sha256(text.encode()).hexdigest() for text in keepers}
+    expected = [(doc_id, keepers[text or ""], digests[text or ""]) for doc_id, text in docs]
     assert bag(found.select("doc_id", "keep_id", "text_sha256")) == bag(expected)
     assert bag(found.where("kept").select("doc_id")) == bag([(doc_id,) for doc_id in keepers.values()])
 

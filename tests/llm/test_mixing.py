@@ -34,9 +34,8 @@ def weights(spark):
 def test_the_excess_of_capped_sources_is_shared_out_until_none_is_above(docs, weights):
     # The first shares are 500 and three of 167. Only the second, 235, is more than "small" can give.
     totals = plan_mix(docs, weights).groupBy("source", "source_size", "target").sum("taken")
-    assert bag(totals) == bag(
-        [("big", 900, 730, 730), ("small", 70, 210, 210), (None, 20, 60, 60), ("unwanted", 10, 0, 0), ("blank", 0, 0, 0)]
-    )
+    given = [("big", 900, 730, 730), ("small", 70, 210, 210), (None, 20, 60, 60)]
+    assert bag(totals) == bag([*given, ("unwanted", 10, 0, 0), ("blank", 0, 0, 0)])
 
 
 def test_a_budget_beyond_all_epochs_takes_them_all(docs, weights):
@@ -45,8 +44,9 @@ def test_a_budget_beyond_all_epochs_takes_them_all(docs, weights):
 
 
 def test_the_cut_is_that_of_one_sort_by_hash_however_the_ranges_fall(docs, weights, monkeypatch):
-    order = [row.doc_id for row in docs.where("source = 'big'").orderBy(F.xxhash64(F.lit(7), "doc_id", "text")).collect()]
-    expected = [(doc_id, 10 + min(10, max(0, 337 - 10 * place))) for place, doc_id in enumerate(order)]
+    # Of 1507 words the capped sources give 270, which leaves one epoch and 337 words.
+    order = docs.where("source = 'big'").orderBy(F.xxhash64(F.lit(7), "doc_id", "text")).collect()
+    expected = [(row.doc_id, 10 + min(10, max(0, 337 - 10 * place))) for place, row in enumerate(order)]
     for ranges, partitions in ((1, 1), (50, 5)):
         monkeypatch.setattr(mixing, "RANGES_PER_TASK", ranges)
         plan = plan_mix(docs.repartition(partitions), weights, share=1.507, seed=7)

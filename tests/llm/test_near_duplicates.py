@@ -98,7 +98,7 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
 
 def test_one_row_of_each_group_stays_as_it_is(spark):
     text = prose(0, 200)
-    rows = [(5, text), (3, edited(text, 1, 2)), (3, edited(text, 1, 2)), (None, text), (3, prose(1, 50)), (7, None), (8, "")]
+    rows = [(5, text), *[(3, edited(text, 1, 2))] * 2, (None, text), (3, prose(1, 50)), (7, None), (8, "")]
     table = cluttered(documents(spark, rows))
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns

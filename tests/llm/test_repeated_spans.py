@@ -28,7 +28,8 @@ def brute_force(texts, window):
 
 
 def assert_equals_brute_force(table, rows, window):
-    found = remove_repeated_spans(table, window).selectExpr("doc_id", "n_bytes", "n_removed", "size(spans)", "kept_bytes")
+    cleaned = remove_repeated_spans(table, window)
+    found = cleaned.selectExpr("doc_id", "n_bytes", "n_removed", "size(spans)", "kept_bytes")
     ids, texts = zip(*rows)
     assert bag(found) == bag([(doc_id, *result) for doc_id, result in zip(ids, brute_force(texts, window))])
 
@@ -42,7 +43,8 @@ def entangled_texts(window):
         return source[start : start + rng.randrange(window // 2, 2 * window)] + prose(rng.random(), 2)
 
     texts = ["".join(passage() for _ in range(rng.randrange(4))) for _ in range(12)]
-    texts += [prose(at, 3) + unit * rng.randrange(3 * window) for at, unit in enumerate(["a", "ab", "abc ", "ab", "é"])]
+    units = ["a", "ab", "abc ", "ab", "é"]
+    texts += [prose(at, 3) + unit * rng.randrange(3 * window) for at, unit in enumerate(units)]
     texts += [prose(at, 9) + prose("common", window // 4) + prose(-at, 9) for at in range(1, 15)]
     return [*texts, *[prose("copied", window)] * 15, prose("alone", window)]
 

@@ -3,8 +3,9 @@
 import pytest
 
 from kindred.llm import queries
-from tests.llm.corpus import ODD_ROWS, bag, run_sql
-from tests.support import assert_same_table
+from kindred.llm.__main__ import main
+from tests.llm.corpus import ODD_ROWS, bag
+from tests.support import assert_same_table, run_sql
 
 WITH_SQL = {
     queries.quality_verdicts: queries.BASE_STATISTICS_SQL,
@@ -40,3 +41,11 @@ def test_every_odd_row_gets_a_complete_result(spark, odd_folder, report):
 @pytest.mark.parametrize("report", [*WITH_SQL, *WITHOUT_SQL])
 def test_empty_tables_give_empty_reports(spark, empty_folder, report):
     assert report(spark, empty_folder).collect() == []
+
+
+def test_the_command_line_saves_a_report_and_refuses_to_overwrite_it(spark, odd_folder, tmp_path):
+    arguments = ["url_verdicts", odd_folder, f"{tmp_path}/out"]
+    main(arguments)
+    assert spark.read.parquet(f"{tmp_path}/out").where("verdict = 'block'").count() == 2
+    with pytest.raises(FileExistsError):
+        main(arguments)

@@ -20,7 +20,11 @@ def judged(spark, urls, rules, **options):
 
 def by_trying_all_rules(url, rules):
     host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
-    fitting = [(len(h + p), len(h), v, h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+    fitting = [
+        (len(domain + start), len(domain), verdict, domain + start)
+        for domain, start, verdict in rules
+        if f".{host}".endswith(f".{domain}") and path.startswith(start)
+    ]
     *_, verdict, rule = max(fitting, default=("block", None))
     return url, host, path, rule, verdict
 
