@@ -1,8 +1,11 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes the documents that the one before it kept. All but the last return documents again.
+Run it as ``spark-submit corpus_pipeline.py <tables> <output>``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from kindred.llm.tables import read_corpus_table
 from kindred.llm.tokenizer import PieceTokenizer, encode_and_decode
 from kindred.plans.layout import spread
 from kindred.plans.scratch import ScratchScope, scratch_path
+from kindred.session import build_session
+from kindred.sources import files
 
 
 def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +66,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with ScratchScope(spark) as scope:
             docs = scope.keep(stage(spark, spread(docs), sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for the result, which must not exist")
+    args = parser.parse_args()
+    spark = build_session()
+    files.refuse_existing(spark, args.output)
+    with ScratchScope(spark):
+        run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
