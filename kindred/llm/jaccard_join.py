@@ -22,6 +22,9 @@ from kindred.plans.skew import HotKeys, grid_join, salted_join
 # The most tokens by which a prefix is lengthened.
 MAX_EXTRA_TOKENS = 32
 
+_POSTING = ["token", "node", "n", "room"]
+_B_IS_SMALLER = "(n_b < n_a OR n_b = n_a AND node_b < node_a)"
+
 
 def least_overlap(threshold: Fraction, n: str = "n") -> str:
     """SQL for the tokens that a set of size ``n`` shares with any set similar to it."""
@@ -84,7 +87,7 @@ class PrefixIndex:
 
     def similar_pairs(self) -> DataFrame:
         """Every similar pair once, as ``node_a``, ``node_b`` and ``similarity``."""
-        postings = _postings(self.prefixes)
+        postings = self._postings().select(*_POSTING)
         met = grid_join(_side(postings, "a", "token"), _side(self._as_smaller(postings), "b", "token"), ["token"])
         return self._verified(met.where(_B_IS_SMALLER))
 
@@ -95,9 +98,12 @@ class PrefixIndex:
         leader for each token of its prefix, which links most of such a group. The full join then needs
         only the pairs that are still in different components, and no link between those is missed.
         """
-        first = _components_of(self._verified(self._with_leaders(_postings(self.prefixes))))
-        placed = self.prefixes.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        links = self._verified(self._across_components(_postings(placed)), "component_a", "component_b")
+        postings = self._postings()
+        with_leaders = postings.selectExpr("node AS node_a", "n AS n_a", "room AS room_a", "leader.*")
+        first = _components_of(self._verified(with_leaders.where("node_a != node_b")))
+
+        placed = postings.join(first, "node", "left").selectExpr(*_POSTING, "coalesce(component, node) AS component")
+        links = self._verified(self._across_components(placed), "component_a", "component_b")
         merged = _components_of(links.selectExpr("component_a AS node_a", "component_b AS node_b"))
 
         later = merged.selectExpr("node AS component", "component AS final")
@@ -108,15 +114,23 @@ class PrefixIndex:
         """The postings through which a set can meet one that is no smaller."""
         return postings.where(f"room >= {pair_overlap(self.threshold, 'n', 'n')}")
 
-    def _with_leaders(self, postings: DataFrame) -> DataFrame:
-        """Pair each posting with the set in which its token comes earliest, which has the least of its own."""
-        leaders = (
-            postings.groupBy("token")
-            .agg(F.expr("min(struct(n - room AS before, node, n, room)) AS leader"), F.expr("count(*) AS holders"))
-            .where("holders > 1")
-            .selectExpr("token", "leader.node AS node_b", "leader.n AS n_b", "leader.room AS room_b")
-        )
-        return salted_join(_side(postings, "a", "token"), leaders, ["token"], self.hot_tokens).where("node_a != node_b")
+    def _postings(self) -> DataFrame:
+        """The tokens of the shortest prefixes, with the ``room`` for shared tokens from each of them on.
+
+        A posting is left out if that is too little even for the smallest set with the same token. The
+        ``leader`` of a token is the set in which it comes earliest, and which so has the least of its own.
+        """
+        postings = self.prefixes.selectExpr(
+            "node",
+            "n",
+            "tail + size(prefix) AS n_shared",
+            "posexplode(slice(prefix, 1, size(prefix) - extra)) AS (place, token)",
+        ).selectExpr("token", "node", "n", "n_shared - place AS room")
+        leader = F.expr("min(struct(n - room AS before, node AS node_b, n AS n_b, room AS room_b)) AS leader")
+        tokens = postings.groupBy("token").agg(leader, F.expr("min(n) AS smallest"), F.expr("count(*) AS holders"))
+        shared = salted_join(postings, measured(tokens.where("holders > 1")), ["token"], self.hot_tokens)
+        has_room = f"room >= {pair_overlap(self.threshold, 'n', 'smallest')}"
+        return measured(shared.where(has_room).select(*_POSTING, "leader"))
 
     def _across_components(self, postings: DataFrame) -> DataFrame:
         """Pair the postings of different components. Those of a token's largest component never meet each other."""
@@ -127,7 +141,7 @@ class PrefixIndex:
             .agg(F.expr("max(struct(count, component)).component AS largest"), F.expr("count(*) AS components"))
             .where("components > 1")
         )
-        sided = salted_join(postings, contested, ["token"], self.hot_tokens)
+        sided = salted_join(postings, measured(contested), ["token"], self.hot_tokens)
         sided = measured(sided.selectExpr(*postings.columns, "component = largest AS in_largest"))
         wanted_by = F.expr("explode(IF(in_largest, array(false), array(false, true)))")
         smaller = self._as_smaller(sided).withColumn("in_largest", wanted_by)
@@ -158,19 +172,6 @@ class PrefixIndex:
         )
 
 
-_B_IS_SMALLER = "(n_b < n_a OR n_b = n_a AND node_b < node_a)"
-
-
-def _postings(prefixes: DataFrame) -> DataFrame:
-    """The tokens of the shortest prefixes, with the ``room`` for shared tokens from each of them on."""
-    return (
-        prefixes.selectExpr("*", "tail + size(prefix) AS room")
-        .selectExpr("*", "posexplode(slice(prefix, 1, size(prefix) - extra)) AS (place, token)")
-        .withColumn("room", F.expr("room - place"))
-        .drop("prefix", "extra", "tail", "place")
-    )
-
-
 def _side(rows: DataFrame, side: str, *keys: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{name}_{side}" for name in rows.columns if name not in keys})
 
