@@ -127,7 +127,7 @@ def closest(
 def largest_products(keys: pa.Array, weights: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
     """``(row, other row, product)`` for each sparse vector's ``wanted`` largest positive dot products.
 
-    Row i has the integer ``weights[i]`` at its distinct ``keys[i]``.
+    Row i has the integer ``weights[i]`` at its distinct ``keys[i]``. The earlier row wins a tie.
     """
     rows, values = keys.value_parent_indices().to_numpy(), weights.flatten().to_numpy()
     _, columns, holders = np.unique(keys.flatten().to_numpy(), return_inverse=True, return_counts=True)
@@ -140,10 +140,10 @@ def largest_products(keys: pa.Array, weights: pa.Array, wanted: np.ndarray) -> t
         dense[rows[inside], columns[inside] - run.start] = values[inside]
         products += dense @ dense.T
     np.fill_diagonal(products, 0)
-    best = np.argsort(-products, axis=1)[:, : wanted.max()]
-    found = np.take_along_axis(products, best, axis=1)
-    kept = (found > 0) & (np.arange(best.shape[1]) < wanted[:, None])
-    return np.nonzero(kept)[0], best[kept], found[kept].astype(np.int64)
+    ranked = np.sort(np.arange(len(keys)) - len(keys) * products.astype(np.int64), axis=1)
+    negated, best = np.divmod(ranked[:, : wanted.max()], len(keys))
+    kept = (negated < 0) & (np.arange(best.shape[1]) < wanted[:, None])
+    return np.nonzero(kept)[0], best[kept], -negated[kept]
 
 
 def descend(block: np.ndarray, pivots: dict[str, np.ndarray]) -> dict[str, np.ndarray]:

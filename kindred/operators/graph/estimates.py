@@ -41,15 +41,18 @@ def rank_approximately(
     """
     sized, links = lists.selectExpr("size(friends) AS list_size", "friends"), listings(lists)
     known = both_ways(as_pairs(links).distinct())
-    entries, offers = _without_ubiquitous(measured(entries_of(numbered(sized.where(f"list_size > {long_list}")))))
+    entries, offers = _without_ubiquitous(numbered(sized.where(f"list_size > {long_list}")))
     n_known = known.groupBy("user_id").agg(F.expr("count(*) AS n_known"))
     signatures = measured(signatures_of(entries, MUTUAL_FRIENDS).join(n_known, "user_id", "left"))
 
-    short_lists = TwoHopGraph(tiles_of_arrays(sized.where(f"list_size <= {long_list}"), long_list), None, links)
-    nearby = rank_by_mutual_friends(short_lists, OVERSUPPLY * n).drop("rank").toDF("user_a", "user_b", "mutual_friends")
-    offers.append(add_hub_scores(nearby, signatures, MUTUAL_FRIENDS))
+    short_lists = sized.where(f"list_size BETWEEN 2 AND {long_list}")
+    if not short_lists.isEmpty():
+        graph = TwoHopGraph(tiles_of_arrays(short_lists, long_list), None, links)
+        nearby = rank_by_mutual_friends(graph, OVERSUPPLY * n)
+        pairs = nearby.selectExpr("user_id AS user_a", "candidate_id AS user_b", "mutual_friends")
+        offers.append(add_hub_scores(pairs, signatures, MUTUAL_FRIENDS))
     scored = (
-        reduce(DataFrame.union, offers, _best_in_blocks(signatures, n, block_members))
+        reduce(DataFrame.union, offers, _best_partners(_blocks(signatures, n, block_members)))
         .groupBy("user_id", "candidate_id")
         .agg(F.expr("max(mutual_friends) AS mutual_friends"))
         .join(known, ["user_id", "candidate_id"], "left_anti")
@@ -57,12 +60,13 @@ def rank_approximately(
     return top_candidates(scored, n).drop("mutual_friends")
 
 
-def _without_ubiquitous(entries: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+def _without_ubiquitous(long_lists: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """The entries of users whose lists fit a signature, and the scores of all pairs with any other user."""
-    ubiquitous = entries.groupBy("user_id").count().where(f"count > {MAX_SIGNATURE}")
-    if ubiquitous.isEmpty():
+    entries = entries_of(long_lists)
+    if long_lists.count() <= MAX_SIGNATURE:
         return entries, []
-    ubiquitous = measured(ubiquitous)
+    entries = measured(entries)
+    ubiquitous = measured(entries.groupBy("user_id").count().where(f"count > {MAX_SIGNATURE}"))
     hot = HotKeys.from_counts(ubiquitous, ["user_id"], "count")
     theirs = salted_join(entries, ubiquitous, ["user_id"], hot, "left_semi")
     partners = entries.selectExpr("hub", "user_id AS user_b", "times AS times_b")
@@ -75,28 +79,33 @@ def _without_ubiquitous(entries: DataFrame) -> tuple[DataFrame, list[DataFrame]]
     return salted_join(entries, ubiquitous, ["user_id"], hot, "left_anti"), [both_ways(scores)]
 
 
-def _best_in_blocks(signatures: DataFrame, n: int, block_members: int) -> DataFrame:
-    """Each member's best partners in each of their blocks, enough of them to leave ``n`` strangers."""
-    is_cut = f"list_size > {block_members}"
-    hashes = f"slice(sort_array(transform(hubs, other -> xxhash64(hub, other))), 1, {SORTED_HASHES})"
-    seats = measured(
-        signatures.selectExpr(
-            "user_id",
-            f"{n} + coalesce(n_known, 0) AS wanted",
-            "signature.hub AS hubs",
-            "signature.times AS weights",
-            "inline(signature)",
-        )
-        .withColumn("place", F.expr(f"IF({is_cut}, struct({hashes}, user_id), NULL)"))
-        .repartitionByRange("hub", "place")
-        .sortWithinPartitions("hub", "place")
-        .withColumn("block", F.expr(f"monotonically_increasing_id() DIV {block_members} * int({is_cut})"))
-        .drop("place")
+def _blocks(signatures: DataFrame, n: int, block_members: int) -> DataFrame:
+    """Each user in a ``block`` of each of their long lists, with the partners ``wanted`` to leave ``n`` strangers."""
+    seats = signatures.selectExpr(
+        "user_id",
+        f"{n} + coalesce(n_known, 0) AS wanted",
+        "signature.hub AS hubs",
+        "signature.times AS weights",
+        "inline(signature)",
     )
+    whole = seats.where(f"list_size <= {block_members}").withColumn("block", F.lit(0))
+    to_cut = seats.where(f"list_size > {block_members}")
+    if to_cut.isEmpty():
+        return whole
+    hashes = F.expr(f"slice(sort_array(transform(hubs, other -> xxhash64(hub, other))), 1, {SORTED_HASHES})")
+    order = ["hub", "hashes", "user_id"]
+    ordered = to_cut.withColumn("hashes", hashes).repartitionByRange(*order).sortWithinPartitions(*order)
+    block = F.expr(f"monotonically_increasing_id() DIV {block_members}")
+    cut = measured(ordered.withColumn("block", block).drop("hashes"))
+
     # Those who are listed most often are good partners for everyone, so they join every block of the list.
-    leaders = top_n(seats.where(is_cut), ["hub"], "times DESC, size(hubs) DESC, user_id", OVERSUPPLY * n)
-    blocks = seats.where(is_cut).select("hub", "block").distinct()
-    guests = grid_join(blocks, leaders.drop("block", "rank"), ["hub"]).withColumn("wanted", F.lit(0))
+    leaders = top_n(cut, ["hub"], "times DESC, size(hubs) DESC, user_id", OVERSUPPLY * n).drop("block", "rank")
+    guests = grid_join(cut.select("hub", "block").distinct(), leaders, ["hub"]).withColumn("wanted", F.lit(0))
+    return whole.unionByName(cut).unionByName(guests)
+
+
+def _best_partners(blocks: DataFrame) -> DataFrame:
+    """The nominations of every block, scored over all long lists."""
 
     def nominate(block: pa.Table) -> pa.Table:
         # A leader is in their own block twice, and the row that asks has to win.
@@ -106,7 +115,7 @@ def _best_in_blocks(signatures: DataFrame, n: int, block_members: int) -> DataFr
         askers, partners, scores = kernels.largest_products(hubs, weights, wanted.to_numpy())
         return pa.table({"user_id": users[askers], "candidate_id": users[partners], "mutual_friends": scores})
 
-    members = seats.unionByName(guests).select("hub", "block", "user_id", "hubs", "weights", "wanted")
+    members = blocks.select("hub", "block", "user_id", "hubs", "weights", "wanted")
     schema = "user_id BIGINT, candidate_id BIGINT, mutual_friends BIGINT"
     return by_key(members, "hub", "block").groupBy("hub", "block").applyInArrow(nominate, schema)
 
