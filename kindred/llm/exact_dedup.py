@@ -77,8 +77,10 @@ class DigestIndex:
             fresh = self.unseen(texts).select("digest", "winner.id", F.lit(batch).alias("batch"))
             self._by_bucket(fresh).write.insertInto(self.table)
 
-            indexed = self._by_bucket(texts).join(self.entries().hint("merge"), "digest")
-            judged = salted_join(rows, indexed, ["digest"], HotKeys.from_counts(texts, ["digest"], "group_size"), "left")
+            # Saved first, since Spark cannot split a skewed join whose other side has to stay in its buckets.
+            indexed = measured(self._by_bucket(texts).join(self.entries().hint("merge"), "digest"))
+            hot = HotKeys.from_counts(texts, ["digest"], "group_size")
+            judged = salted_join(rows, indexed, ["digest"], hot, "left")
             kept = (F.col("batch") == batch) & F.expr("serial = winner.serial AND id <=> keep_id")
             return scope.keep(judged.withColumn("kept", kept).drop("winner", "serial", "batch"))
 
