@@ -14,6 +14,7 @@ from kindred.operators.clustering.kmeans import KMeansResult, fit_kmeans, kmeans
 from kindred.operators.graph.links import friendship_edges, graph_users
 from kindred.operators.graph.pairs import friend_candidates, mutual_friend_counts, pair_scores, shared_friend_pairs
 from kindred.operators.graph.ranking import recommend_friends, recommendation_lists, top_candidates
+from kindred.plans.scratch import ScratchScope
 from kindred.session import build_session
 from kindred.sources.adjacency import read_adjacency, read_pair_scores, write_pair_scores, write_recommendations
 from kindred.sources.centroids import read_centroids, write_centroids
@@ -24,6 +25,7 @@ from kindred.sources.quarantine import BadInputError
 __all__ = [
     "BadInputError",
     "KMeansResult",
+    "ScratchScope",
     "append_cost_history",
     "assign_clusters",
     "build_session",

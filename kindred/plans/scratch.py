@@ -34,8 +34,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. It lasts as long as the :class:`ScratchScope` around the call, if any."""
+    return _new_path(spark, name, _open_scope.get())
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def measured(rows: DataFrame) -> DataFrame:
 
 
 class ScratchScope:
-    """A block whose :func:`measured` tables are removed when it ends.
+    """A block whose :func:`measured` tables and scratch paths are removed when it ends.
 
     The scope makes one new folder inside the shared folder, and that folder is all it ever removes.
     A result that is read after the block has to leave it through :meth:`keep`.
@@ -64,7 +64,7 @@ class ScratchScope:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = scratch_path(spark, "scope")
+        self._folder: str | None = None
 
     def __enter__(self) -> "ScratchScope":
         self._outer = _open_scope.get()
@@ -73,7 +73,13 @@ class ScratchScope:
 
     def __exit__(self, *_error) -> None:
         _open_scope.set(self._outer)
-        files.remove_own(self._spark, self._folder)
+        if self._folder:
+            files.remove_own(self._spark, self._folder)
+
+    def folder(self) -> str:
+        """The scope's own folder, which is named when it is first needed."""
+        self._folder = self._folder or _new_path(self._spark, "scope", None)
+        return self._folder
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Save ``rows`` as a table that outlives this block."""
@@ -90,10 +96,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _new_path(spark: SparkSession, name: str, scope: ScratchScope | None) -> str:
+    return f"{scope.folder() if scope else shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def _save_step(rows: DataFrame, scope: ScratchScope | None) -> DataFrame:
     """Write a table and read it back. The shuffles that led to it are of no more use, and go at once."""
     spark = rows.sparkSession
-    path = f"{scope._folder}/step-{uuid.uuid4().hex}" if scope else scratch_path(spark, "step")
+    path = _new_path(spark, "step", scope)
     before = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:

@@ -8,11 +8,11 @@ import pytest
 
 from kindred.operators.graph.intersections import in_common
 from kindred.plans import skew
-from kindred.plans.scratch import ScratchScope, measured, shared_folder
+from kindred.plans.scratch import ScratchScope, measured, scratch_path, shared_folder
 from kindred.plans.skew import HotKeys, SlicedOrder, grid_join, joined_ids, salted_join, top_n, with_preceding
 from kindred.queries import clusters, fitting, graph, recommendations, users
 from kindred.sources.points import parse_points
-from kindred.sources.tables import read_table, small_table
+from kindred.sources.tables import read_table, save_table, small_table
 from tests.support import data_folder, rows
 
 
@@ -75,8 +75,10 @@ def test_a_scope_removes_its_own_tables_and_nothing_else(spark):
             handed_on = inner.keep(step)
         assert (exists(step), exists(handed_on)) == (False, True)
         result = outer.keep(handed_on)
+        saved = save_table(result, scratch_path(spark, "model"))
         raise ZeroDivisionError
     assert (exists(before), exists(handed_on), rows(result)) == (True, False, [(0,), (1,)])
+    assert not exists(saved)
 
 
 def test_a_grid_join_spreads_a_hot_key_over_the_tasks(lopsided, tight_limits):
