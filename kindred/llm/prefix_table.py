@@ -7,7 +7,6 @@ from the end gives the encoding of the whole.
 """
 
 from collections.abc import Mapping
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -18,9 +17,9 @@ from kindred.llm.arrays import offsets_of
 # The token of a character outside the vocabulary. As an index it picks the spare last entry of each table.
 UNKNOWN = -1
 CODE_POINT_BITS = 21
-# Strings advance side by side while at least this many are left. The longest few go one at a time.
-MIN_SIDE_BY_SIDE = 16
-REMEMBERED_STEPS = 1 << 18
+# Strings advance side by side, except for those so long that walking them alone is cheaper. In characters
+# walked alone, these are the costs of one more step side by side, and of starting on a string of its own.
+STEP_COST, START_COST = 150, 1000
 
 
 class Automaton:
@@ -48,6 +47,17 @@ class Automaton:
             after[stuck] = self.advance(self._fallback[states[stuck]], codes[stuck])
         return after
 
+    def matches_along(self, codes: np.ndarray) -> list[np.ndarray]:
+        """For one string, the longest token that ends at each character, then the second longest, and so on."""
+        # A state depends only on the last few characters, so all places advance at once until none changes.
+        states = np.zeros(len(codes) + 1, np.int64)
+        while ((after := self.advance(states[:-1], codes)) != states[1:]).any():
+            states[1:] = after
+        matches = [self.longest[states[1:]]]
+        while ((shorter := self.next_shorter[matches[-1]]) != UNKNOWN).any():
+            matches.append(shorter)
+        return matches
+
 
 class Compatibility:
     """Tells whether two tokens stay apart, by replaying the merges that build them."""
@@ -107,10 +117,12 @@ class PrefixTableEncoder:
         """The tokens of non-empty strings of code points, and the place of each token's last character."""
         starts, sizes = offsets[:-1], np.diff(offsets)
         longest_first = np.argsort(-sizes)
-        alone, together = longest_first[: MIN_SIDE_BY_SIDE - 1], longest_first[MIN_SIDE_BY_SIDE - 1 :]
+        costs = offsets_of(sizes[longest_first] + START_COST) + STEP_COST * np.append(sizes[longest_first], 0)
+        alone, together = np.split(longest_first, [costs.argmin()])
         table = np.empty(len(codes), np.int32)
         self._fill_side_by_side(table, codes, starts[together], sizes[together])
-        self._fill_one_by_one(table, codes, starts[alone], sizes[alone])
+        for start, end in zip(offsets[alone], offsets[alone + 1]):
+            table[start:end] = self._table_of(codes[start:end])
 
         token_ends = np.zeros(len(codes), bool)
         places = offsets[1:] - 1
@@ -135,20 +147,24 @@ class PrefixTableEncoder:
                 failed = ~self._compatibility.holds(table[places - lengths[tested]], tokens)
                 places, tokens = places[failed], self._automaton.next_shorter[tokens[failed]]
 
-    def _fill_one_by_one(self, table: np.ndarray, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
-        def for_single_values(function):
-            return lru_cache(REMEMBERED_STEPS)(lambda a, b: function(np.array([a]), np.array([b])).item())
-
-        advance, compatible = for_single_values(self._automaton.advance), for_single_values(self._compatibility.holds)
-        for start, size in zip(starts, sizes):
-            state, last = 0, []
-            for at, code in enumerate(codes[start : start + size].tolist()):
-                state = advance(state, code)
-                token = self._automaton.longest.item(state)
-                while 1 < (length := self._lengths.item(token)) <= at and not compatible(last[-length], token):
-                    token = self._automaton.next_shorter.item(token)
-                last.append(token)
-            table[start : start + size] = last
+    def _table_of(self, codes: np.ndarray) -> list[int]:
+        """The table of one long string. All matches that touch are tested at once, before it is walked."""
+        matches, clashes = self._automaton.matches_along(codes), set()
+        for tokens in matches:
+            lengths = self._lengths[tokens]
+            ends = np.flatnonzero((lengths > 1) & (lengths <= np.arange(len(codes))))
+            borders, rights = ends - lengths[ends], tokens[ends]
+            touching = [pd.unique(before[borders].astype(np.int64) << 32 | rights) for before in matches]
+            left, right = np.divmod(np.concatenate(touching), 1 << 32)
+            failed = ~self._compatibility.holds(left, right)
+            clashes.update(zip(left[failed].tolist(), right[failed].tolist()))
+
+        table = []
+        for at, token in enumerate(matches[0].tolist()):
+            while (length := self._lengths.item(token)) <= at and (table[-length], token) in clashes:
+                token = self._automaton.next_shorter.item(token)
+            table.append(token)
+        return table
 
 
 def _merge_history(piece: str, score_of: Mapping[str, float]) -> list[tuple[float, str, str]]:

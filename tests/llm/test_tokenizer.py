@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 from itertools import pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kindred.llm import queries
+from kindred.llm import prefix_table, queries
 from kindred.llm.arrays import code_points, offsets_of
 from kindred.llm.prefix_table import PrefixTableEncoder
 from kindred.llm.tokenizer import PieceTokenizer, decode, encode
@@ -49,8 +50,10 @@ def test_the_table_equals_merging_even_with_tied_and_disorderly_scores(longer_pi
     score_of = {"a": 0, "b": 0} | longer_pieces
     pieces = list(score_of)
     encoder = PrefixTableEncoder({piece: at for at, piece in enumerate(pieces)}, np.float32(list(score_of.values())))
-    tokens, _ = encoder.encode(code_points("".join(texts)), offsets_of(np.array(list(map(len, texts)))))
-    assert [pieces[token] for token in tokens] == [piece for text in texts for piece in merged(text, score_of)]
+    for step_cost in (0, 10**9):
+        with patch.object(prefix_table, "STEP_COST", step_cost):
+            tokens, _ = encoder.encode(code_points("".join(texts)), offsets_of(np.array(list(map(len, texts)))))
+        assert [pieces[token] for token in tokens] == [piece for text in texts for piece in merged(text, score_of)]
 
 
 @EXAMPLES
@@ -64,6 +67,7 @@ def test_every_piece_and_long_runs_are_encoded_as_by_the_library(tokenizer, libr
     random.Random(0).shuffle(pieces)
     texts = ["".join(pieces[at : at + 8]) for at in range(0, len(pieces), 8)]
     texts += [unit * count + end for unit in (" ", "=", "ab") for count in [*range(70), 5001] for end in ("", "the")]
+    texts.append("".join(random.Random(0).choices("etaoinshr", k=200_000)))
     assert tokenizer.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
