@@ -4,7 +4,7 @@
    Neighbours share their anchor and travel as one segment.
 2. The buckets are counted. A segment alone in its bucket cannot repeat, and is never cut out.
 3. A bucket that is too large for a task is split: equal segments are settled by counting, and one of
-   each is dealt again by a longer q-gram.
+   each goes back to step 1 with a longer q-gram.
 4. Tasks sort the suffixes of the remaining buckets by bucket-pointer refinement.
 
 Hashes only decide which suffixes meet. Whether they are equal is decided on their bytes.
@@ -34,8 +34,10 @@ SPLIT_FACTOR = 12
 SORTED_BYTES = 1 << 17
 MAX_WINDOW_BYTES = 1 << 12
 
+# A piece is a whole text, or a segment that is cut again. Its ``bytes`` lie at ``origin`` of its text.
+_PIECE = [*ROW_KEY, "origin"]
 _KEY_SCHEMA = ", ".join(f"{name} BIGINT" for name in ROW_KEY)
-_ANCHOR_SCHEMA = f"{_KEY_SCHEMA}, start BIGINT, size BIGINT, extent BIGINT, bucket BIGINT"
+_ANCHOR_SCHEMA = f"{_KEY_SCHEMA}, origin BIGINT, start BIGINT, size BIGINT, extent BIGINT, bucket BIGINT"
 
 
 def remove_repeated_spans(
@@ -51,7 +53,7 @@ def remove_repeated_spans(
     """
     if not 2 <= min_bytes <= MAX_WINDOW_BYTES:
         raise ValueError(f"min_bytes must be between 2 and {MAX_WINDOW_BYTES}, got {min_bytes}")
-    texts = keyed(docs, id_col, text_col, start=F.lit(0), bytes=F.col(text_col))
+    texts = keyed(docs, id_col, text_col, origin=F.lit(0).cast("long"), bytes=F.col(text_col))
     with ScratchScope(docs.sparkSession) as scope:
         stretches = _repeated_stretches(texts.where(F.octet_length("bytes") >= min_bytes), min_bytes)
         found = scope.keep(stretches.groupBy(*ROW_KEY).agg(F.expr("collect_set(array(start, end)) AS stretches")))
@@ -62,65 +64,60 @@ def remove_repeated_spans(
     return unpacked(cleaned, "n_bytes", "n_removed", "spans", "kept_bytes")
 
 
-def _repeated_stretches(texts: DataFrame, window: int) -> DataFrame:
+def _repeated_stretches(pieces: DataFrame, window: int) -> DataFrame:
     """Rows of ``start`` and ``end`` that together cover the repeated windows of each text. They may overlap."""
-    gram = -(-window // 3)
-    anchors = measured(_cut(texts, window, gram, with_bytes=False))
-    sizes = measured(anchors.groupBy("bucket").count().where("count > 1"))
-    shared = salted_join(anchors, sizes, ["bucket"], HotKeys.from_counts(sizes, ["bucket"], "count"), "left_semi")
-    wanted = measured(shared.groupBy(*ROW_KEY).agg(F.expr("collect_set(start) AS wanted")))
-    segments = measured(_cut(texts.join(wanted, ROW_KEY), window, gram))
-
-    settled, sortable = [_periodic(anchors)], []
-    while not (large := sizes.where(f"count > {MAX_BUCKET_SEGMENTS}")).isEmpty():
+    gram, settled, sortable = -(-window // 3), [], []
+    while True:
+        anchors = measured(_cut(pieces, window, gram))
+        settled.append(anchors.where("extent > size").selectExpr(*ROW_KEY, "start", "start + extent AS end"))
+        sizes = measured(anchors.groupBy("bucket").count().where("count > 1"))
+        hot = HotKeys.from_counts(sizes, ["bucket"], "count")
+        shared = salted_join(anchors, sizes, ["bucket"], hot, "left_semi")
+        wanted = measured(shared.groupBy(*_PIECE).agg(F.expr("collect_set(start - origin) AS wanted")))
+        segments = measured(_cut(pieces.join(wanted, _PIECE), window, gram).drop("origin", "size", "extent"))
+
+        large = sizes.where(f"count > {MAX_BUCKET_SEGMENTS}")
+        if large.isEmpty():
+            sortable.append(segments)
+            break
         large = measured(large)
-        hot = HotKeys.from_counts(large, ["bucket"], "count")
         sortable.append(salted_join(segments, large, ["bucket"], hot, "left_anti"))
-        copies, variants = _settle_copies(salted_join(segments, large, ["bucket"], hot, "left_semi"))
+        copies, pieces = _settle_copies(salted_join(segments, large, ["bucket"], hot, "left_semi"))
         settled.append(copies)
         if gram == window:
             break
         gram = window - (window - gram) // SPLIT_FACTOR
-        segments = measured(_cut(by_key(variants, "bytes"), window, gram))
-        sizes = measured(segments.groupBy("bucket").count().where(f"count > {MAX_BUCKET_SEGMENTS}"))
-        settled.append(_periodic(segments))
-    else:
-        sortable.append(segments)
 
-    in_buckets = by_key(reduce(DataFrame.unionByName, sortable).drop("size", "extent"), "bucket")
+    in_buckets = by_key(reduce(DataFrame.unionByName, sortable), "bucket")
     refined = in_buckets.sortWithinPartitions("bucket").mapInArrow(
         partial(_refine, window=window), f"{_KEY_SCHEMA}, start BIGINT, end BIGINT"
     )
     return reduce(DataFrame.unionByName, settled, refined)
 
 
-def _periodic(segments: DataFrame) -> DataFrame:
-    """The stretches that repeat within themselves."""
-    return segments.where("extent > size").selectExpr(*ROW_KEY, "start", "start + extent AS end")
-
-
 def _settle_copies(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stretches of the segments that have a copy, and one instance of every distinct segment."""
-    instance = F.min(F.struct(*ROW_KEY, "start")).alias("instance")
+    """The stretches of the segments that have a copy, and one instance of every distinct segment as a piece."""
+    instance = F.min(F.struct(*ROW_KEY, F.col("start").alias("origin"))).alias("instance")
     variants = measured(segments.groupBy("bytes").agg(F.expr("count(*) AS copies"), instance))
     hot = HotKeys.from_counts(variants, ["bytes"], "copies")
     copies = salted_join(segments, variants.where("copies > 1").select("bytes"), ["bytes"], hot, "left_semi")
-    return copies.selectExpr(*ROW_KEY, "start", "start + size AS end"), variants.select("instance.*", "bytes")
+    return copies.selectExpr(*ROW_KEY, "start", "start + length(bytes) AS end"), variants.select("instance.*", "bytes")
 
 
-def _cut(pieces: DataFrame, window: int, gram: int, with_bytes: bool = True) -> DataFrame:
-    """Cut ``bytes`` that lie at ``start`` of their text into segments, or into those at the ``wanted`` starts."""
+def _cut(pieces: DataFrame, window: int, gram: int) -> DataFrame:
+    """Where all segments of the pieces lie or, if the pieces say which are ``wanted``, those with their bytes."""
+    with_bytes = "wanted" in pieces.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = to_bytes(batch["bytes"])
-            wanted = _wanted_places(batch, offsets)
-            keys, origins = {name: batch[name].to_numpy() for name in ROW_KEY}, batch["start"].to_numpy()
+            wanted = _marked(batch["wanted"], offsets) if with_bytes else None
+            keys = {name: batch[name].to_numpy() for name in _PIECE}
             for found in cut_segments(data, offsets, window, gram):
-                chosen = wanted[offsets[found.row] + found.start]
+                chosen = wanted[offsets[found.row] + found.start] if with_bytes else slice(None)
                 row, start, size, extent, bucket = (column[chosen] for column in found)
                 columns = {name: values[row] for name, values in keys.items()}
-                columns |= {"start": origins[row] + start, "size": size, "extent": extent, "bucket": bucket}
+                columns |= {"start": columns["origin"] + start, "size": size, "extent": extent, "bucket": bucket}
                 if with_bytes:
                     cut_out = data[ranges(offsets[row] + start, size)]
                     columns["bytes"] = from_bytes(cut_out, offsets_of(size)).cast(pa.binary())
@@ -129,12 +126,10 @@ def _cut(pieces: DataFrame, window: int, gram: int, with_bytes: bool = True) ->
     return pieces.mapInArrow(cut, f"{_ANCHOR_SCHEMA}, bytes BINARY" if with_bytes else _ANCHOR_SCHEMA)
 
 
-def _wanted_places(batch: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:
-    if "wanted" not in batch.column_names:
-        return np.broadcast_to(True, offsets[-1])
-    places = np.zeros(offsets[-1], bool)
-    places[offsets[batch["wanted"].value_parent_indices().to_numpy()] + batch["wanted"].flatten().to_numpy()] = True
-    return places
+def _marked(places: pa.Array, offsets: np.ndarray) -> np.ndarray:
+    marks = np.zeros(offsets[-1], bool)
+    marks[offsets[places.value_parent_indices().to_numpy()] + places.flatten().to_numpy()] = True
+    return marks
 
 
 def _refine(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
