@@ -7,6 +7,7 @@ The terms of a text are its lower-cased words and their first letters, which sta
 
 import math
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -27,9 +28,9 @@ STEM_LETTERS = (4, 6)
 SELECTIVITY = 0.6
 # The model goes to every task and comes back from every shard, so its size is bounded.
 MAX_PARAMETERS = 1 << 17
-# Examples that one task trains on. The shards' models are averaged after each round.
+# Examples that one task trains on. The shards' models are averaged after each sweep.
 SHARD_EXAMPLES = 4096
-STEPS_PER_ROUND = 150
+STEPS_PER_SWEEP = 150
 BATCH_EXAMPLES = 128
 LEARNING_RATE = 0.05
 # Adam's memory of the gradient and of its square.
@@ -93,13 +94,13 @@ def fit_toxicity_model(
     factors: int = 8,
     max_telling_terms: int = 4096,
     max_common_terms: int = 512,
-    rounds: int = 4,
+    sweeps: int = 4,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> FactorizationMachine:
     """Train on the documents of at most ``max_examples`` labelled ids; see :func:`labelled_examples`.
 
-    The examples stay on the cluster. In each round, shards of them improve the model side by side and
+    The examples stay on the cluster. In each sweep, shards of them improve the model side by side and
     their results are averaged. ``factors=0`` gives an additive model. Without examples every text
     scores 0.5.
     """
@@ -115,9 +116,11 @@ def fit_toxicity_model(
         parameters = np.random.default_rng(0).normal(0, INITIAL_FACTOR_SPREAD, (len(terms), 1 + factors))
         model = FactorizationMachine(terms, len(telling), parameters, math.log((n_toxic + 1) / (n - n_toxic + 1)))
         if n:
-            shards = by_key(examples.withColumn("shard", F.pmod("lot", F.lit(-(-n // SHARD_EXAMPLES)))), "shard")
-            for done in range(rounds):
-                model = _train_round(shards, model, n, LEARNING_RATE * (1 - done / rounds), seed=done)
+            slotted = with_computed(examples, partial(_slots_in, terms), [F.col("terms")], "slots ARRAY<INT>")
+            shard = F.pmod("lot", F.lit(-(-n // SHARD_EXAMPLES)))
+            shards = by_key(measured(slotted.drop("terms")).withColumn("shard", shard), "shard")
+            for done in range(sweeps):
+                model = _sweep(shards, model, n, LEARNING_RATE * (1 - done / sweeps), seed=done)
     return model
 
 
@@ -150,6 +153,13 @@ def _term_sets(texts: pa.Array) -> dict[str, pa.Array]:
     return {"terms": to_lists(keys.astype(np.int32), offsets_of(np.bincount(keys >> 32, minlength=len(texts))))}
 
 
+def _slots_in(chosen: pd.Index, terms: pa.Array) -> dict[str, pa.Array]:
+    """Each text's terms as their places among the ``chosen`` ones, without the others."""
+    slots = chosen.get_indexer(terms.flatten().to_numpy())
+    known_before = offsets_of(slots >= 0)
+    return {"slots": to_lists(slots[slots >= 0], known_before[offsets_of(terms.value_lengths().to_numpy())])}
+
+
 def _choose_terms(
     examples: DataFrame, n: int, n_toxic: int, max_telling: int, max_common: int
 ) -> tuple[list[int], list[int]]:
@@ -181,7 +191,7 @@ def _choose_terms(
     )
 
 
-def _train_round(
+def _sweep(
     shards: DataFrame, model: FactorizationMachine, n: int, learning_rate: float, seed: int
 ) -> FactorizationMachine:
     def train(shard: pa.Table) -> pa.Table:
@@ -195,16 +205,15 @@ def _train_round(
 
 def _descend(model: FactorizationMachine, shard: pa.Table, n: int, learning_rate: float, seed: int) -> np.ndarray:
     """Run Adam on random batches of one shard of ``n`` examples in all. Returns the parameters, then the bias."""
-    terms = shard["terms"].combine_chunks()
-    slots = model.terms.get_indexer(terms.flatten().to_numpy())
-    sizes = np.bincount(terms.value_parent_indices().to_numpy()[slots >= 0], minlength=len(shard))
-    slots, offsets, toxic = slots[slots >= 0], offsets_of(sizes), shard["label"].to_numpy()
+    held = shard["slots"].combine_chunks()
+    slots, sizes = held.flatten().to_numpy(), held.value_lengths().to_numpy()
+    offsets, toxic = offsets_of(sizes), shard["label"].to_numpy()
 
     penalties = np.array([WEIGHT_PENALTY, *[FACTOR_PENALTY] * (model.parameters.shape[1] - 1)]) / n
     values = np.append(model.parameters, model.bias)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     random = np.random.default_rng(seed)
-    for step in range(1, STEPS_PER_ROUND + 1):
+    for step in range(1, STEPS_PER_SWEEP + 1):
         batch = random.integers(len(shard), size=BATCH_EXAMPLES)
         inputs = model.inputs(owners(offsets_of(sizes[batch])), slots[ranges(offsets[batch], sizes[batch])], len(batch))
         by_parameters, by_bias = model.gradient(inputs, toxic[batch])
