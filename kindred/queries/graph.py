@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kindred.operators.graph import estimates, intersections, links, pairs, quality, similar_lists, structure
+from kindred.operators.graph.influence import score_influence
 from kindred.operators.graph.ranking import LIST_LENGTH
 from kindred.plans.scratch import scratch_path
 from kindred.queries import sql
@@ -192,3 +193,8 @@ APPROX_SIMILAR_LISTS_SQL = f"""
     SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) / (a.n + b.n - count(*)) AS similarity
     FROM sized a JOIN sized b ON a.friend_id = b.friend_id AND a.user_id < b.user_id
     GROUP BY a.user_id, b.user_id, a.n, b.n HAVING 5 * count(*) >= 4 * (a.n + b.n - count(*))"""
+
+
+def user_influence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every user's influence, within 1%, where being listed by influential users counts for more."""
+    return score_influence(friend_lists(spark, sf_dir))
