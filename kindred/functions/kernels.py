@@ -201,3 +201,20 @@ def add(left, right):
     if isinstance(left, (list, tuple)):
         return [add(a, b) for a, b in zip(left, right)]
     return left + right
+
+
+def moments(block: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of points, their mean, and their scatter matrix, which is exactly 0 if they are all equal."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        offsets = block - block[:, :1]
+        shift = offsets.mean(axis=1)
+        offsets -= shift[:, None]
+        return block.shape[1], block[:, 0] + shift, offsets @ offsets.T
+
+
+def merge_moments(left: tuple, right: tuple) -> tuple[int, np.ndarray, np.ndarray]:
+    """The :func:`moments` of two sets of points together (Chan, Golub and LeVeque, 1979)."""
+    (m, left_mean, left_scatter), (n, right_mean, right_scatter) = left, right
+    with np.errstate(over="ignore", invalid="ignore"):
+        gap, weight = right_mean - left_mean, n / (m + n)
+        return m + n, left_mean + weight * gap, left_scatter + right_scatter + m * weight * np.outer(gap, gap)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kindred.operators.clustering import assignment, reports
 from kindred.operators.clustering.model import coordinates
+from kindred.operators.clustering.projection import map_clusters
 from kindred.queries import sql
 from kindred.queries.inputs import METRICS, labelled_points, points, start_set
 from kindred.sources.tables import small_table
@@ -151,3 +152,9 @@ CLUSTER_SILHOUETTE_SQL = f"""
 def approx_distance_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each cluster's median, 90th and 99th percentile of distance, as thresholds for outliers."""
     return reports.distance_percentiles(labelled_points(spark, sf_dir), (50, 90, 99))
+
+
+def cluster_map(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every point on the plane that keeps the most variance, with its cluster of the set ``random``."""
+    placed = map_clusters(points(spark, sf_dir), start_set(spark, sf_dir, "random"))
+    return placed.select("point_id", "cluster_id", "x", "y", "variance_share")
