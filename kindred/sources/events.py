@@ -48,13 +48,18 @@ def check_upserts(events: DataFrame, dims: int = DIMS) -> Checked:
     return check_vectors(events.where("action = 'upsert'"), dims)
 
 
+def latest_events(events: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key the event with the latest ``event_ts``, and of those the one with the highest ``event_id``."""
+    return top_n(events, key, "event_ts DESC, event_id DESC", 1).drop("rank")
+
+
 def deciding_events(events: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per key the latest event, if it is later than the one that decided the ``stored`` row.
 
     Events are ordered by ``event_ts`` and then ``event_id``. Stored rows carry the same two
     columns, null if no event has touched them. Late and repeated events thus change nothing.
     """
-    latest = top_n(events, key, "event_ts DESC, event_id DESC", 1).drop("rank")
+    latest = latest_events(events, key)
     decided = stored.where("event_id IS NOT NULL").selectExpr(*key, "struct(event_ts, event_id) AS decided")
     return (
         latest.join(decided, list(key), "left")
