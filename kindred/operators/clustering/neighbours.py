@@ -77,6 +77,11 @@ def _cells_needed(truth: DataFrame, routes: DataFrame, recall: float) -> int | N
     """In how many cells a point must be offered for ``recall`` of the true pairs to meet, if ``routes`` has as many."""
     homes = truth.select("point_id", "neighbour_id").join(routes.where("rank = 1").drop("rank"), "point_id")
     met = homes.join(routes.withColumnRenamed("point_id", "neighbour_id"), ["neighbour_id", "cell"], "left")
+    return rank_reaching(met, recall)
+
+
+def rank_reaching(met: DataFrame, recall: float) -> int | None:
+    """The lowest ``rank`` up to which ``met`` has the share ``recall`` of its rows. None if too many have no rank."""
     counts = dict(met.groupBy("rank").count().collect())
     missing = recall * sum(counts.values())
     for reach in range(1, max(filter(None, counts), default=1) + 1):
