@@ -1,4 +1,4 @@
-"""The recommendation job, between text files or between tables.
+"""The recommendation job, between text files or between tables, and the jobs for introductions and feeds.
 
 A text run fills its output folder with ``quarantine``, ``pair_scores`` and ``recommendations``.
 Ranking reads nothing but the saved scores, so a stopped run can be finished without its input.
@@ -8,11 +8,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kindred.functions.vectors import DIMS
+from kindred.operators.feeds import friend_feeds
+from kindred.operators.graph.matching import match_candidates
 from kindred.operators.graph.pairs import friend_candidates, pair_scores, scored_users
 from kindred.operators.graph.ranking import LIST_LENGTH, recommend_friends, recommendation_lists, top_candidates
-from kindred.plans.scratch import materialize
+from kindred.plans.scratch import ScratchScope, materialize
 from kindred.sources import files
 from kindred.sources.adjacency import parse_adjacency, read_pair_scores, write_pair_scores, write_recommendations
+from kindred.sources.points import check_vectors
 from kindred.sources.tables import save_table
 from kindred.sources.text import read_lines
 
@@ -79,6 +83,20 @@ def recommend_table(lists: DataFrame, output: str, n: int = LIST_LENGTH) -> Data
     return save_table(recommend_friends(lists, n), output)
 
 
+def introduction_table(lists: DataFrame, output: str, n: int = LIST_LENGTH) -> DataFrame:
+    """From typed friend lists to a new table of pairs, with nobody in more than ``n``, returned as saved."""
+    files.refuse_existing(lists.sparkSession, output)
+    with ScratchScope(lists.sparkSession):
+        return save_table(match_candidates(lists, n), output)
+
+
+def feed_table(lists: DataFrame, vectors: DataFrame, output: str, n: int = LIST_LENGTH, dims: int = DIMS) -> DataFrame:
+    """From typed friend lists and the valid ones of ``vectors`` to a new table of feeds, returned as saved."""
+    files.refuse_existing(lists.sparkSession, output)
+    with ScratchScope(lists.sparkSession):
+        return save_table(friend_feeds(lists, check_vectors(vectors, dims).good, n, dims), output)
+
+
 def _score(spark: SparkSession, source: str, folders: RecommendationFolders, strict: bool) -> None:
     quarantine = None if files.exists(spark, folders.quarantine) else folders.quarantine
     lists = parse_adjacency(read_lines(spark, source)).accept(quarantine, strict)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from kindred.jobs.learn import learn_friend_ranking
-from kindred.jobs.recommend import recommend_table
+from kindred.jobs.recommend import introduction_table, recommend_table
 from kindred.operators.graph import estimates, evaluation, intersections, links, pairs, ranking, walks
 from kindred.operators.graph.paths import TwoHopGraph
 from kindred.plans.scratch import scratch_path
@@ -143,3 +143,8 @@ RECOMMENDATION_HIT_RATE_SQL = f"""
     FROM range(1, 11) cutoffs(cutoff) LEFT JOIN offers o ON rank <= cutoff
     LEFT JOIN made m ON m.user_id = o.user_id AND m.friend_id = o.candidate_id
     GROUP BY cutoffs.cutoff"""
+
+
+def match_introductions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Save the best pairs of non-friends to show to each other, with nobody shown to more than ten people."""
+    return introduction_table(friend_lists(spark, sf_dir), scratch_path(spark, "introductions"))
