@@ -24,15 +24,16 @@ COARSE_BLOCKS = 32
 def tiles_of_arrays(lists: DataFrame, longest: int | None = None) -> DataFrame:
     """Replace the array ``friends`` by its tiles. Null entries go; other columns pass through.
 
-    Unless the ``longest`` list is known to be short, long lists are first cut into coarse tiles and
-    dealt out, so that no task has to write all the tiles of one.
+    Long lists are first cut into coarse tiles and dealt out, so that no task has to write all the
+    tiles of one. That shuffle is saved if the ``longest`` list is known to be short, or if there are
+    so few tasks that writing a list's tiles is less work than one task's share of its pairs.
     """
     spark = lists.sparkSession
     entries = computed_once(lists.where("size(friends) > 1"), "lower", "array_compact(friends)").drop("friends")
     tiles = entries.where("size(lower) > 1").selectExpr(
         "*", "IF(false, lower, NULL) AS upper", f"{_block_size(spark, 'size(lower)')} AS block"
     )
-    if longest is None or longest > BLOCK * COARSE_BLOCKS:
+    if 2 * task_count(spark) > BLOCK and (longest is None or longest > BLOCK * COARSE_BLOCKS):
         tiles = _cut(tiles, f"(block * {COARSE_BLOCKS})")
     return _cut(tiles, "block").drop("block")
 

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from kindred.operators.graph import tiles
 from kindred.operators.graph.intersections import in_common
 from kindred.plans import skew
 from kindred.plans.scratch import ScratchScope, measured, scratch_path, shared_folder
@@ -132,6 +133,12 @@ def test_pair_scores_combine_before_the_shuffle_and_need_no_join(spark, plan_of)
     assert "Join" not in plan
 
 
+@pytest.mark.parametrize(("tasks", "dealings"), [(8, 1), (4000, 2)])
+def test_only_many_tasks_need_lists_dealt_out_twice(spark, plan_of, monkeypatch, tasks, dealings):
+    monkeypatch.setattr(tiles, "task_count", lambda _: tasks)
+    assert plan_of(graph.mutual_friend_counts(spark, data_folder("sf0.001"))).count("RoundRobin") == dealings
+
+
 @pytest.mark.parametrize("query", [clusters.assign_clusters, clusters.centroid_distances_l2])
 def test_assignment_is_one_pruned_scan_without_a_shuffle(spark, plan_of, query):
     plan = plan_of(query(spark, data_folder("sf0.001")))
