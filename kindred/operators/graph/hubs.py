@@ -66,11 +66,15 @@ class HubIndex:
         prefixes = "explode(transform(signature, (_, at) -> slice(signature, 1, at + 1))) AS prefix"
         seats = self.signatures.selectExpr("user_id", "preference", prefixes)
         self.seats = materialize(seats.selectExpr("*", "unhex(md5(to_json(prefix))) AS cohort"))
+        self.cohorts = self._describe_cohorts()
         self.cohort_scores = self._score_cohorts()
 
     def leading_strangers(self) -> DataFrame:
         """``(user_id, candidate_id)``: the first ``n`` strangers of each of a user's pools."""
-        leaders = self.cohort_scores.selectExpr(*self.pool, "inline(leaders)")
+        # Whoever leads a pool is in a cohort whose first member does too, so few cohorts need to be opened.
+        foremost = top_n(self.cohort_scores, self.pool, "first_member", first_depth(self.n))
+        opened = foremost.join(self.cohorts.selectExpr("cohort AS other", "leaders"), "other", "left")
+        leaders = opened.selectExpr(*self.pool, "inline(leaders)")
         pools = Pools(self.pool, "preference, candidate_id", leaders, self.pool_members)
         return pools.first_strangers(self.seats.select("user_id", "cohort"), self.links, self.n)
 
@@ -81,23 +85,29 @@ class HubIndex:
 
     def pool_members(self, pools: DataFrame | None = None) -> DataFrame:
         """``(candidate_id, preference, *pool)`` for the members of all pools, or of the given ones."""
-        scores = self.cohort_scores.drop("leaders")
+        scores = self.cohort_scores.drop("first_member")
         if pools is not None:
             scores = scores.join(pools, self.pool, "left_semi")
         members = self.seats.selectExpr("user_id AS candidate_id", "preference", "cohort AS other")
         return grid_join(members, scores, ["other"]).drop("other")
 
-    def _score_cohorts(self) -> DataFrame:
-        """``(cohort, other, leaders, *measures)`` for each two cohorts of a hub."""
+    def _describe_cohorts(self) -> DataFrame:
+        """``(cohort, prefix, leaders, hub)``, with the first members of each cohort in order."""
         leading = top_n(self.seats, ["cohort"], "preference, user_id", first_depth(self.n))
-        cohorts = materialize(
+        return materialize(
             leading.groupBy("cohort", "prefix")
-            .agg(F.expr("collect_list(struct(user_id AS candidate_id, preference)) AS leaders"))
+            .agg(F.expr("sort_array(collect_list(struct(preference, user_id AS candidate_id))) AS leaders"))
             .selectExpr("*", "element_at(prefix, -1).hub AS hub")
         )
-        others = cohorts.withColumnsRenamed({"cohort": "other", "prefix": "other_prefix"})
+
+    def _score_cohorts(self) -> DataFrame:
+        """``(cohort, other, first_member, *measures)`` for each two cohorts of a hub; the member is the other's."""
+        others = self.cohorts.selectExpr(
+            "hub", "cohort AS other", "prefix AS other_prefix", "leaders[0] AS first_member"
+        )
         scores = (f"{_overlap('prefix', 'other_prefix', name)} AS {name}" for name in self.measures)
-        return grid_join(cohorts.drop("leaders"), others, ["hub"]).selectExpr("cohort", "other", "leaders", *scores)
+        met = grid_join(self.cohorts.drop("leaders"), others, ["hub"])
+        return met.selectExpr("cohort", "other", "first_member", *scores)
 
 
 def _overlap(left: str, right: str, measure: str) -> str:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Row
 
 from kindred.operators import interests
-from kindred.operators.graph import links, pairs, ranking
+from kindred.operators.graph import links, pairs, ranking, shortlists
 from kindred.operators.graph.paths import HubPolicy, TwoHopGraph
 from kindred.sources.tables import small_table
 from tests import brute_force, samples
@@ -174,6 +174,13 @@ def test_ranking_when_only_some_lists_of_one_length_are_hubs(spark, source):
     assert rows(ranking.rank_by_mutual_friends(graph, 4)) == brute_force.ranked(brute_force.candidate_scores(lists), 4)
 
 
+def test_ranking_when_pools_have_more_cohorts_than_a_shortlist_has_places(spark, monkeypatch):
+    monkeypatch.setattr(shortlists, "SPARE_PLACES", 1)
+    lists = samples.overlapping_lists(7, 80, 160)
+    graph = TwoHopGraph.from_lists(samples.friend_lists(spark, lists), EAGER_HUBS)
+    assert rows(ranking.rank_by_mutual_friends(graph, 2)) == brute_force.ranked(brute_force.candidate_scores(lists), 2)
+
+
 def test_only_costly_lists_that_stand_out_become_hubs():
     def threshold(*bands):
         return HubPolicy().threshold([Row(above=size, lists=n, pairs=n * size**2) for size, n in bands])
