@@ -12,6 +12,8 @@ def spark():
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # The status tracker then sees each task as it ends, which the tests of recovery need.
+        "spark.ui.liveUpdate.period": "0",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
