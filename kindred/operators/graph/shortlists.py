@@ -42,6 +42,10 @@ class Pools:
         one shortlist, so the work is linear in their number. Those who know too many of it get a
         longer one, and the last few search their whole pool.
         """
+        return self.first_strangers_by_pool(askers, links, n).select("user_id", "candidate_id")
+
+    def first_strangers_by_pool(self, askers: DataFrame, links: DataFrame, n: int) -> DataFrame:
+        """Like :meth:`first_strangers`, with the key of the pool that each candidate comes from."""
         known = both_ways(as_pairs(links).distinct())
         depth = first_depth(n)
         found, unserved = self._draw(askers, self.leaders, known, n, depth)
@@ -72,10 +76,10 @@ class Pools:
             )
             .selectExpr("*", f"size(picks) = {n} OR offered < {depth} AS served")
         )
-        picks = outcome.where("served").selectExpr("user_id", "explode(picks) AS candidate_id")
+        picks = outcome.where("served").selectExpr("user_id", *self.key, "explode(picks) AS candidate_id")
         return picks, outcome.where("NOT served").select("user_id", *self.key)
 
     def _search(self, askers: DataFrame, members: DataFrame, known: DataFrame, n: int) -> DataFrame:
         others = grid_join(askers, members, self.key).where("user_id != candidate_id")
         strangers = others.join(known, ["user_id", "candidate_id"], "left_anti")
-        return top_n(strangers, ["user_id", *self.key], self.order, n).select("user_id", "candidate_id")
+        return top_n(strangers, ["user_id", *self.key], self.order, n).select("user_id", *self.key, "candidate_id")

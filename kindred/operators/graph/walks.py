@@ -4,6 +4,10 @@ The walk stops before each move with probability 0.15. Its probability mass is p
 move by move, until less than a stated tolerance is still walking. Mass too thin to be worth splitting
 over a node's edges is not pushed on (Andersen, Chung and Lang, 2006). Whatever has not been followed
 to its end is taken to end in proportion to degree, as all long walks do.
+
+Mass that stalls at a popular node goes to that node's best connected strangers to the user. Where
+this leaves a user's list short or in doubt, it goes along all edges after all, so that everyone gets
+as many candidates as were asked for, or all whom they can reach.
 """
 
 import math
@@ -14,8 +18,10 @@ from pyspark.sql import functions as F
 
 from kindred.operators.graph.links import both_ways, with_both_users
 from kindred.operators.graph.ranking import LIST_LENGTH, top_candidates
+from kindred.operators.graph.shortlists import Pools
+from kindred.plans.layout import by_key
 from kindred.plans.scratch import ScratchScope, measured
-from kindred.plans.skew import HotKeys, salted_join, top_n
+from kindred.plans.skew import HotKeys, salted_join
 
 STOP = 0.15
 # Mass is pushed while each edge gets at least one grain. A user's unit of mass has this many grains,
@@ -23,6 +29,10 @@ STOP = 0.15
 MIN_GRAINS, GRAINS_PER_PATH = 2000, 8
 # A node's edges are stored in arrays of about this many.
 EXITS_PER_ROW = 1024
+# A list stands if each candidate got this share of what a neighbour of all the user's stalled nodes would get.
+SETTLED_SHARE = 0.95
+
+_PER_EDGE = f"{1 - STOP}D * chance / degree"
 
 
 def rank_by_walks(edges: DataFrame, n: int = LIST_LENGTH, tolerance: float = 0.2) -> DataFrame:
@@ -43,21 +53,23 @@ def rank_by_walks(edges: DataFrame, n: int = LIST_LENGTH, tolerance: float = 0.2
             )
         )
 
-        exits = _exits(links)
-        visits = [measured(_first_moves(links, hot))]
-        while len(visits) + 1 < math.log(tolerance, 1 - STOP):
-            moving = visits[-1].where("chance * grains >= degree")
-            if moving.isEmpty():
-                break
-            visits.append(measured(_move(moving, exits, hot)))
+        exits, all_degrees = _exits(links), links.count()
+        visits = _walk(measured(_first_moves(links, hot)), exits, hot, tolerance)
+
+        def closest(reached: DataFrame) -> DataFrame:
+            return top_candidates(_closeness(reached, all_degrees, hot), n, "closeness")
 
-        # A node with too many edges to push along gives the same to all its neighbours. Of those reached
-        # in no other way, only the best connected can be among the closest.
-        stalled = reduce(DataFrame.unionByName, visits).where("chance * grains < degree")
-        best_exits = _exits(top_n(links.where(f"origin_degree > {2 * n}"), ["origin"], "degree DESC, node", 2 * n))
-        visits.append(measured(_move(stalled.where(f"chance * grains >= {2 * n}"), best_exits, hot)))
+        # A node with too many edges to push along gives the same to all its neighbours, so each user
+        # first tries the best connected of those whom they do not know.
+        stalled = measured(_summed(visits.where(f"chance * grains < degree AND chance * grains >= {2 * n}")))
+        ranked = measured(closest(_with_arrivals(visits, _move_to_strangers(stalled, links, degrees, hot, n))))
 
-        return scope.keep(top_candidates(_closeness(visits, links.count(), hot), n, "closeness").drop("closeness"))
+        unsettled = measured(_unsettled(degrees, ranked, stalled, n))
+        if not unsettled.isEmpty():
+            visits, stalled = (measured(rows.join(unsettled, "user_id", "left_semi")) for rows in (visits, stalled))
+            searched = closest(_search_on(visits, stalled, exits, hot, n))
+            ranked = ranked.join(unsettled, "user_id", "left_anti").unionByName(searched)
+        return scope.keep(ranked.select("user_id", "rank", "candidate_id"))
 
 
 def _first_moves(links: DataFrame, hot: HotKeys) -> DataFrame:
@@ -75,27 +87,93 @@ def _exits(links: DataFrame) -> DataFrame:
     return measured(exits.selectExpr("origin AS node", "exits"))
 
 
+def _summed(positions: DataFrame) -> DataFrame:
+    return positions.groupBy("user_id", "grains", "node", "degree").agg(F.expr("sum(chance) AS chance"))
+
+
 def _move(positions: DataFrame, exits: DataFrame, hot: HotKeys) -> DataFrame:
-    return (
+    return _summed(
         salted_join(positions, exits, ["node"], hot, "left")
-        .selectExpr("user_id", "grains", f"{1 - STOP}D * chance / degree AS chance", "exits")
+        .selectExpr("user_id", "grains", f"{_PER_EDGE} AS chance", "exits")
         .selectExpr("user_id", "grains", "chance", "inline(exits)")
-        .groupBy("user_id", "grains", "node", "degree")
-        .agg(F.expr("sum(chance) AS chance"))
     )
 
 
-def _closeness(visits: list[DataFrame], all_degrees: int, hot: HotKeys) -> DataFrame:
-    """The chance of ending at each visited stranger. The first of the ``visits`` are the neighbours."""
-    marked = (rows.withColumn("neighbour", F.lit(move == 0)) for move, rows in enumerate(visits))
-    every_visit = reduce(DataFrame.unionByName, marked)
-    unfollowed = every_visit.groupBy("user_id").agg(F.expr(f"1 - {STOP}D * (1 + sum(chance)) AS unfollowed"))
+def _walk(first_moves: DataFrame, exits: DataFrame, hot: HotKeys, tolerance: float) -> DataFrame:
+    """The positions after every move. Those of the first are a ``neighbour``, and some were ``pushed`` on."""
+    thick = F.expr("chance * grains >= degree")
+    moves = [first_moves]
+    while len(moves) + 1 < math.log(tolerance, 1 - STOP):
+        moving = moves[-1].where(thick)
+        if moving.isEmpty():
+            break
+        moves.append(measured(_move(moving, exits, hot)))
+    marked = (
+        rows.withColumns({"neighbour": F.lit(move == 1), "pushed": thick & F.lit(move < len(moves))})
+        for move, rows in enumerate(moves, 1)
+    )
+    return reduce(DataFrame.unionByName, marked)
+
+
+def _with_arrivals(visits: DataFrame, arrivals: DataFrame) -> DataFrame:
+    return visits.unionByName(measured(arrivals).selectExpr("*", "false AS neighbour", "false AS pushed"))
+
+
+def _move_to_strangers(stalled: DataFrame, links: DataFrame, degrees: DataFrame, hot: HotKeys, n: int) -> DataFrame:
+    """Move from each position to its ``n`` best connected neighbours who are strangers to the user."""
+    order = "degree DESC, candidate_id"
+    members = links.selectExpr("origin AS node", "node AS candidate_id", "degree")
+
+    def members_of(nodes: DataFrame) -> DataFrame:
+        return salted_join(members, nodes, ["node"], hot, "left_semi")
+
+    pools = Pools(["node"], order, members_of(stalled.select("node").distinct()), members_of)
+    friends = links.where("origin < node").selectExpr("origin AS user_id", "node AS friend_id")
+    picks = pools.first_strangers_by_pool(stalled.select("user_id", "node"), friends, n)
+    shares = picks.join(stalled, ["user_id", "node"]).selectExpr(
+        "user_id", "grains", "candidate_id AS node", f"{_PER_EDGE} AS chance"
+    )
+    # The same few strangers are picked by all friends of a hub, whatever their own degree.
+    shares = measured(shares)
+    picked_often = HotKeys.find(shares, ["node"])
+    return salted_join(shares, degrees.withColumnRenamed("user_id", "node"), ["node"], picked_often, "left")
+
+
+def _unsettled(users: DataFrame, ranked: DataFrame, stalled: DataFrame, n: int) -> DataFrame:
+    """Users with fewer than ``n`` candidates, or with one who got less than their stalled nodes could give another."""
+    found = ranked.groupBy("user_id").agg(F.expr("count(*) AS found"), F.expr("min(ended) AS weakest"))
+    withheld = stalled.groupBy("user_id").agg(F.expr(f"{STOP}D * sum({_PER_EDGE}) AS withheld"))
+    return (
+        users.join(found, "user_id", "left")
+        .join(withheld, "user_id", "left")
+        .where(f"coalesce(found, 0) < {n} OR weakest < {SETTLED_SHARE}D * withheld")
+        .select("user_id")
+    )
+
+
+def _search_on(visits: DataFrame, stalled: DataFrame, exits: DataFrame, hot: HotKeys, n: int) -> DataFrame:
+    """Push the ``stalled`` mass along all edges, then any mass until a user has ``n`` strangers or all there are."""
+    place = ["user_id", "node"]
+    strangers = F.expr("count(DISTINCT nullif(node, user_id)) - count_if(neighbour) AS strangers")
+    frontier, expanded = stalled, visits.where("pushed").select(*place)
+    while True:
+        visits = _with_arrivals(visits, _move(by_key(frontier, *place), exits, hot))
+        expanded = expanded.unionByName(frontier.select(*place))
+        short = visits.groupBy("user_id").agg(strangers).where(f"strangers < {n}")
+        frontier = measured(_summed(visits.join(short, "user_id", "left_semi").join(expanded, place, "left_anti")))
+        if frontier.isEmpty():
+            return visits
+
+
+def _closeness(visits: DataFrame, all_degrees: int, hot: HotKeys) -> DataFrame:
+    """The chance of ending at each visited stranger, and the part of it that was followed until it ``ended``."""
+    unfollowed = visits.groupBy("user_id").agg(F.expr(f"1 - {STOP}D * (1 + sum(chance)) AS unfollowed"))
     strangers = (
-        every_visit.where("node != user_id")
+        visits.where("node != user_id")
         .groupBy("user_id", "node", "degree")
         .agg(F.expr(f"{STOP}D * sum(chance) AS ended"), F.expr("any(neighbour) AS neighbour"))
         .where("NOT neighbour")
     )
     return salted_join(strangers, measured(unfollowed), ["user_id"], hot, "left").selectExpr(
-        "user_id", "node AS candidate_id", f"ended + unfollowed * degree / {max(all_degrees, 1)} AS closeness"
+        "user_id", "node AS candidate_id", "ended", f"ended + unfollowed * degree / {max(all_degrees, 1)} AS closeness"
     )

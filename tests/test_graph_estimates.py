@@ -137,6 +137,39 @@ def test_walks_on_simple_shapes(spark, shape):
     assert_walks_are_close(rows(walks.rank_by_walks(edges)), SHAPES[shape])
 
 
+def followed_accounts(n_accounts):
+    """Accounts that are linked to each other, and 300 users from id 1000 on who each list them all."""
+    accounts = list(range(n_accounts))
+    return [(user, accounts) for user in [*accounts, *range(1000, 1300)]]
+
+
+def walk_offers(spark, lists):
+    return rows(walks.rank_by_walks(links.neighbour_pairs(samples.friend_lists(spark, lists))))
+
+
+@pytest.mark.parametrize("n_accounts", [15, 25])
+def test_walks_get_past_popular_accounts_that_list_each_other(spark, n_accounts):
+    lists = followed_accounts(n_accounts)
+    offers = walk_offers(spark, lists)
+    assert_walks_are_close(offers, lists)
+    assert Counter(user for user, _, _ in offers) == dict.fromkeys(range(1000, 1300), 10)
+
+
+def test_walks_find_shared_followers_behind_better_connected_strangers(spark):
+    # Each of 12 accounts also has a circle of its own, whose members have more links than a follower.
+    circles = [list(range(2000 + 13 * account, 2013 + 13 * account)) for account in range(12)]
+    lists = followed_accounts(12) + [(user, [at, *circle]) for at, circle in enumerate(circles) for user in circle]
+    offers = walk_offers(spark, lists)
+    assert_walks_are_close(offers, lists)
+    assert sum(1000 <= user < 1300 and 1000 <= candidate < 1300 for user, _, candidate in offers) == 3000
+
+
+def test_walks_fill_the_list_of_a_hub_whose_only_way_out_is_thin(spark):
+    lists = [(0, list(range(1, 400))), (1, list(range(500, 508))), (507, [508]), (508, [509]), (509, [510])]
+    offers = walk_offers(spark, lists)
+    assert sorted(candidate for user, _, candidate in offers if user == 0) == list(range(500, 510))
+
+
 def test_walks_stay_on_their_island_and_avoid_the_friends_of_a_hub(spark, tight_limits):
     star = [(5000, list(range(5001, 5700))), *((user, [user + 350]) for user in range(5001, 5400))]
     lists = samples.flawed_lists(22) + star + [(3000, [3001]), (3001, [3002]), (3002, [3003])]
