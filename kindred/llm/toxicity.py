@@ -3,6 +3,7 @@
 Each term has a weight and a short vector of factors. Two terms in one text add the product of their
 vectors, so an insult and the name of a group can be toxic together while any number of either is not.
 The terms of a text are its lower-cased words and their first letters, which stand in for stems.
+Telling and common terms have parameters of their own, and all others are hashed into shared slots.
 """
 
 import math
@@ -28,6 +29,8 @@ STEM_LETTERS = (4, 6)
 SELECTIVITY = 0.6
 # The model goes to every task and comes back from every shard, so its size is bounded.
 MAX_PARAMETERS = 1 << 17
+# Slots for the terms without one of their own, as far as that bound leaves room.
+SHARED_SLOTS = 1 << 13
 # Examples that one task trains on. The shards' models are averaged after each sweep.
 SHARD_EXAMPLES = 4096
 STEPS_PER_SWEEP = 150
@@ -40,13 +43,35 @@ WEIGHT_PENALTY, FACTOR_PENALTY = 0.03, 2.0
 INITIAL_FACTOR_SPREAD = 0.02
 
 
+@dataclass(frozen=True)
+class SparseMatrix:
+    """A matrix that is 0 except for the ``values`` at the given ``rows`` and ``columns``."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    def transpose(self) -> "SparseMatrix":
+        return SparseMatrix(self.columns, self.rows, self.values, self.shape[::-1])
+
+    def __pow__(self, exponent: int) -> "SparseMatrix":
+        return replace(self, values=self.values**exponent)
+
+    def __matmul__(self, dense: np.ndarray) -> np.ndarray:
+        if dense.ndim > 1:
+            return np.column_stack([self @ column for column in np.ascontiguousarray(dense.T)])
+        return np.bincount(self.rows, self.values * dense[self.columns], self.shape[0]).astype(float)
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """``parameters`` has a row for each of the hashed ``terms``: its weight, then its factors.
+    """``parameters`` has a weight and then factors for each of the hashed ``terms``, and for each shared slot.
 
     The first ``n_telling`` terms go with the label by themselves, and count fully however long a text
     is. The others are common terms that can matter in pairs. They share one unit of length, so that
-    the many pairs of a long text do not drown the rest.
+    the many pairs of a long text do not drown the rest. The shared slots, which take all further
+    terms, have another such unit.
     """
 
     terms: pd.Index
@@ -54,34 +79,36 @@ class FactorizationMachine:
     parameters: np.ndarray
     bias: float
 
-    def inputs(self, texts: np.ndarray, slots: np.ndarray, n: int) -> np.ndarray:
-        """The input vectors of ``n`` texts, from the places in ``terms`` of what they hold."""
-        inputs = np.zeros((n, len(self.terms)))
-        inputs[texts, slots] = 1.0
-        common = inputs[:, self.n_telling :]
-        common /= np.sqrt(np.maximum(common.sum(axis=1, keepdims=True), 1.0))
-        return inputs
+    def slots(self, texts: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a text and the row of ``parameters`` for one of its terms."""
+        own = self.terms.get_indexer(terms)
+        shared = len(self.terms) + terms % (len(self.parameters) - len(self.terms))
+        return _distinct_pairs(texts, np.where(own >= 0, own, shared))
+
+    def inputs(self, texts: np.ndarray, slots: np.ndarray, n: int) -> SparseMatrix:
+        """The input vectors of ``n`` texts, from the distinct slots that each of them fills."""
+        unit = 3 * texts + (slots >= self.n_telling) + (slots >= len(self.terms))
+        values = np.where(slots < self.n_telling, 1.0, 1 / np.sqrt(np.bincount(unit)[unit]))
+        return SparseMatrix(texts, slots.astype(np.int64), values, (n, len(self.parameters)))
 
-    def logits(self, inputs: np.ndarray) -> np.ndarray:
+    def logits(self, inputs: SparseMatrix | np.ndarray) -> np.ndarray:
         """The weights of all terms plus the products of all pairs, in time linear in the terms."""
         sums = inputs @ self.parameters
-        with_itself = np.square(inputs) @ np.square(self.parameters[:, 1:]).sum(axis=1)
+        with_itself = inputs**2 @ np.square(self.parameters[:, 1:]).sum(axis=1)
         return self.bias + sums[:, 0] + (np.square(sums[:, 1:]).sum(axis=1) - with_itself) / 2
 
-    def gradient(self, inputs: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
+    def gradient(self, inputs: SparseMatrix | np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
         """The gradient of the mean logistic loss by the parameters and by the bias."""
         errors = (sigmoid(self.logits(inputs)) - toxic) / len(toxic)
         partners = inputs @ self.parameters
         partners[:, 0] = 1.0
-        gradient = inputs.T @ (errors[:, None] * partners)
-        gradient[:, 1:] -= (errors @ np.square(inputs))[:, None] * self.parameters[:, 1:]
+        gradient = inputs.transpose() @ (errors[:, None] * partners)
+        gradient[:, 1:] -= (inputs.transpose() ** 2 @ errors)[:, None] * self.parameters[:, 1:]
         return gradient, errors.sum()
 
     def __call__(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        text_of, terms = hashed_terms(texts)
-        slots = self.terms.get_indexer(terms)
-        inputs = self.inputs(text_of[slots >= 0], slots[slots >= 0], len(texts))
-        # Rounding hides the last bits, which depend on a text's place in the matrix product.
+        inputs = self.inputs(*self.slots(*hashed_terms(texts)), len(texts))
+        # Rounding hides the last bits, which can depend on a text's place in the batch.
         return {"score": sigmoid(self.logits(inputs)).round(9)}
 
 
@@ -104,7 +131,8 @@ def fit_toxicity_model(
     their results are averaged. ``factors=0`` gives an additive model. Without examples every text
     scores 0.5.
     """
-    if (max_telling_terms + max_common_terms) * (1 + factors) > MAX_PARAMETERS:
+    n_shared = min(SHARED_SLOTS, MAX_PARAMETERS // (1 + factors) - max_telling_terms - max_common_terms)
+    if n_shared < 1:
         raise ValueError(f"a model may have at most {MAX_PARAMETERS} parameters")
     with ScratchScope(docs.sparkSession):
         texts = labelled_examples(docs, labels, label_col, max_examples, id_col, text_col)
@@ -113,10 +141,11 @@ def fit_toxicity_model(
         telling, common = _choose_terms(examples, n, n_toxic, max_telling_terms, max_common_terms)
 
         terms = pd.Index([*telling, *common], dtype=np.int32)
-        parameters = np.random.default_rng(0).normal(0, INITIAL_FACTOR_SPREAD, (len(terms), 1 + factors))
+        shape = (len(terms) + n_shared, 1 + factors)
+        parameters = np.random.default_rng(0).normal(0, INITIAL_FACTOR_SPREAD, shape) if n else np.zeros(shape)
         model = FactorizationMachine(terms, len(telling), parameters, math.log((n_toxic + 1) / (n - n_toxic + 1)))
         if n:
-            slotted = with_computed(examples, partial(_slots_in, terms), [F.col("terms")], "slots ARRAY<INT>")
+            slotted = with_computed(examples, partial(_slots_in, model), [F.col("terms")], "slots ARRAY<INT>")
             shard = F.pmod("lot", F.lit(-(-n // SHARD_EXAMPLES)))
             shards = by_key(measured(slotted.drop("terms")).withColumn("shard", shard), "shard")
             for done in range(sweeps):
@@ -128,7 +157,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, text_col: str =
     """Add as ``score`` the probability that each whole text is toxic.
 
     Every row is scored by its text alone and without a shuffle. A null or empty text, like any other
-    without a known term, gets the score of the model's bias.
+    without a letter, gets the score of the model's bias.
     """
     return with_computed(docs, model, [F.col(text_col)], "score DOUBLE")
 
@@ -146,18 +175,21 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(holders), (np.concatenate(hashes) >> 33).astype(np.int32)
 
 
-def _term_sets(texts: pa.Array) -> dict[str, pa.Array]:
-    text_of, terms = hashed_terms(texts)
-    keys = np.sort(text_of << 32 | terms)
+def _distinct_pairs(texts: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys = np.sort(texts << 32 | values)
     keys = keys[run_bounds(keys)[:-1]]
-    return {"terms": to_lists(keys.astype(np.int32), offsets_of(np.bincount(keys >> 32, minlength=len(texts))))}
+    return keys >> 32, keys.astype(np.int32)
+
+
+def _term_sets(texts: pa.Array) -> dict[str, pa.Array]:
+    text_of, terms = _distinct_pairs(*hashed_terms(texts))
+    return {"terms": to_lists(terms, offsets_of(np.bincount(text_of, minlength=len(texts))))}
 
 
-def _slots_in(chosen: pd.Index, terms: pa.Array) -> dict[str, pa.Array]:
-    """Each text's terms as their places among the ``chosen`` ones, without the others."""
-    slots = chosen.get_indexer(terms.flatten().to_numpy())
-    known_before = offsets_of(slots >= 0)
-    return {"slots": to_lists(slots[slots >= 0], known_before[offsets_of(terms.value_lengths().to_numpy())])}
+def _slots_in(model: FactorizationMachine, terms: pa.Array) -> dict[str, pa.Array]:
+    """Each text's terms as the slots that they fill in the ``model``."""
+    text_of, slots = model.slots(owners(offsets_of(terms.value_lengths().to_numpy())), terms.flatten().to_numpy())
+    return {"slots": to_lists(slots, offsets_of(np.bincount(text_of, minlength=len(terms))))}
 
 
 def _choose_terms(

@@ -130,6 +130,16 @@ def test_an_insult_with_a_group_is_caught_where_additive_weights_fail(spark, mon
     assert accuracy(factors=0) < 0.9
 
 
+def test_terms_that_are_neither_telling_nor_common_count_in_pairs(spark):
+    # The insults and the groups are made up for the test. Each is toxic in exactly half of its texts.
+    pairs = ["blorp wuzzles", "snarf quibs", "blorp quibs", "snarf wuzzles"]
+    # More terms than count as common are in every text.
+    texts = [f"{prose('everywhere', 270)} {pairs[seed % 4]} {seed}" for seed in range(800)]
+    known = labels(spark, [(seed, int(seed % 4 < 2)) for seed in range(800)], "toxic")
+    scores = fit_toxicity_model(numbered(spark, texts), known)(pa.array(texts[:4]))["score"]
+    assert max(scores[2:]) < 0.3 < 0.7 < min(scores[:2])
+
+
 def test_one_insult_at_the_end_of_a_long_text_counts(spark):
     # "blorp" is an insult made up for the test.
     docs = numbered(spark, [prose(seed, 60, "aeinst") + " blorp" * (seed % 4 == 0) for seed in range(400)])
