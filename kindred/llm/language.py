@@ -2,9 +2,13 @@
 
 A word that any language knows is scored by its log frequency in each. Any other word is scored by
 the mean over its known n-grams, at the greatest length at which it has one.
+
+A small model goes to every task whole. Of a large one only the common words do, and Spark joins the rest.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,22 +18,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.llm.arrays import SpanHashes, code_points, offsets_of, owners, ranges, run_bounds
-from kindred.llm.rows import packed, with_computed
+from kindred.llm.arrays import SpanHashes, code_points, offsets_of, owners, ranges, run_bounds, to_lists, to_strings
+from kindred.llm.rows import packed, unpacked, with_computed
 from kindred.llm.words import LETTER_RUN, split_letter_runs
 from kindred.plans.layout import by_key
 from kindred.plans.scratch import ScratchScope, measured
+from kindred.plans.skew import HotKeys, salted_join
 from kindred.sources.tables import small_table
 
 UNDETERMINED = "und"
 # The n-gram length under which whole words are filed.
 WHOLE_WORD = 0
-# A language that lacks a feature is taken to use it this many times less than its rarest known one.
+# A language that lacks a feature is taken to use it this many times less than the rarest that is known.
 UNSEEN_PENALTY = 10
-# The model goes to every task, so its size is checked. Longer words are known by their n-grams only.
+# The size of what goes to every task is checked. Longer words are known by their n-grams only.
 MAX_LANGUAGES = 500
 MAX_MODEL_ENTRIES = 2_000_000
 MAX_WORD_LETTERS = 40
+# Beyond this many entries, tasks hold only the words that make up this share of some language.
+WHOLE_MODEL_ENTRIES, COMMON_FREQUENCY = 500_000, 1e-5
+
+_VERDICT = "lang_pred STRING, score DOUBLE"
 
 
 class FeatureTable(NamedTuple):
@@ -65,10 +74,15 @@ class FeatureTable(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``languages`` in code point order, and ``tables`` of their words and then of their 1- to n-grams."""
+    """The ``languages`` in code point order, and ``tables`` of their words and then of their 1- to n-grams.
+
+    A large model has a table of its common words only. All else is in ``rare``, as rows of ``n``,
+    ``feature`` and a gain per language.
+    """
 
     languages: tuple[str, ...]
     tables: tuple[FeatureTable, ...]
+    rare: DataFrame | None = None
 
     def word_scores(self, hashes: SpanHashes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A row per language and a column per word, which is all 0 where not even a letter is known."""
@@ -83,6 +97,8 @@ class LanguageModel:
         return scores
 
     def __call__(self, texts: pa.Array) -> dict[str, np.ndarray | list]:
+        if self.rare is not None:
+            raise ValueError("part of this model is on the cluster; apply it with identify_language")
         n = len(texts)
         if not self.languages:
             return {"lang_pred": [UNDETERMINED] * n, "score": np.zeros(n)}
@@ -94,55 +110,77 @@ class LanguageModel:
 
         text_of, n_words = owners(runs.offsets), np.diff(runs.offsets)
         totals = np.array([np.bincount(text_of, language[word_of], n) for language in scores])
-        familiar = np.bincount(text_of, scores.any(axis=0)[word_of], n) / np.maximum(n_words, 1)
-        # The words of a text are far from independent, so the evidence grows only with the root of their number.
-        rivals = np.exp((totals - totals.max(axis=0)) / np.sqrt(np.maximum(n_words, 1))).sum(axis=0)
-        best = np.where(n_words > 0, totals.argmax(axis=0), len(self.languages))
-        return {"lang_pred": pa.array([*self.languages, UNDETERMINED]).take(best), "score": familiar / rivals}
+        return _verdicts(self.languages, totals, np.bincount(text_of, scores.any(axis=0)[word_of], n), n_words)
 
 
 def fit_language_model(
-    docs: DataFrame, lang_col: str = "lang", *, max_gram: int = 4, min_frequency: float = 1e-5, text_col: str = "text"
+    docs: DataFrame, lang_col: str = "lang", *, max_gram: int = 4, min_frequency: float = 0.0, text_col: str = "text"
 ) -> LanguageModel:
     """Count words and n-grams over all of ``docs``, leaving out rows with a null language or text.
 
-    A language keeps the words, and the n-grams of each length, that make up at least ``min_frequency``
-    of its own, and so at most ``1 / min_frequency`` of each kind whatever the size of the corpus.
+    All of them are kept, however rare, unless ``min_frequency`` names the share of a language's words,
+    or of its n-grams of one length, that they must make up. A large model is partly a table in the shared
+    folder, which lasts as long as the :class:`ScratchScope` around the call, if there is one.
     """
     spark = docs.sparkSession
     words = docs.where(F.col(lang_col).isNotNull()).select(
         F.col(lang_col).cast("string").alias("lang"),
         F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(LETTER_RUN), 0)).alias("feature"),
     )
-    with ScratchScope(spark):
+    with ScratchScope(spark) as scope:
         vocabulary = measured(words.groupBy("lang", "feature").count())
         counts = vocabulary.withColumn("n", F.lit(WHOLE_WORD)).unionByName(measured(_gram_counts(vocabulary, max_gram)))
         totals = counts.groupBy("lang", "n").sum("count").take((MAX_LANGUAGES + 1) * (max_gram + 1))
         languages = sorted({row.lang for row in totals})
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"a model may have at most {MAX_LANGUAGES} languages")
+        rarest = {n: min_frequency or 1 / total for _, n, total in sorted(totals, key=lambda row: row[2])}
+        kinds = [(lang, n, languages.index(lang), total, UNSEEN_PENALTY / rarest[n]) for lang, n, total in totals]
+        kinds = small_table(spark, kinds, "lang STRING, n INT, language INT, total BIGINT, scale DOUBLE")
         entries = (
-            counts.join(F.broadcast(small_table(spark, totals, "lang STRING, n INT, total BIGINT")), ["lang", "n"])
+            counts.join(F.broadcast(kinds), ["lang", "n"])
             .where(f"count >= {min_frequency!r}D * total AND length(feature) <= {MAX_WORD_LETTERS}")
-            .selectExpr("n", "feature", "lang", f"ln(count / total * {UNSEEN_PENALTY / min_frequency!r}D) AS gain")
-            .limit(MAX_MODEL_ENTRIES + 1)
-            .toArrow()
+            .selectExpr("n", "feature", "language", "count / total AS frequency", "ln(count / total * scale) AS gain")
         )
+        rare = None
+        if entries.count() > min(WHOLE_MODEL_ENTRIES, MAX_MODEL_ENTRIES):
+            key = ["n", "feature"]
+            common = entries.where(f"n = {WHOLE_WORD} AND frequency >= {COMMON_FREQUENCY!r}D").select(*key)
+            common = measured(common.distinct())
+            gains = [f"sum(IF(language = {at}, gain, 0D)) AS {name}" for at, name in enumerate(_gains(languages))]
+            rare = scope.keep(entries.join(common, key, "left_anti").groupBy(*key).agg(*map(F.expr, gains)))
+            entries = entries.join(common, key, "left_semi")
+        entries = entries.drop("frequency").limit(MAX_MODEL_ENTRIES + 1).toArrow()
     if len(entries) > MAX_MODEL_ENTRIES:
-        raise ValueError(f"a model may have at most {MAX_MODEL_ENTRIES} entries; raise min_frequency")
-    entries = entries.append_column("language", pc.index_in(entries["lang"], pa.array(languages, pa.string())))
+        raise ValueError(f"a model may have at most {MAX_MODEL_ENTRIES} entries for common words; raise min_frequency")
     tables = (FeatureTable.of(entries.filter(pc.field("n") == n)) for n in range(max_gram + 1))
-    return LanguageModel(tuple(languages), tuple(tables))
+    return LanguageModel(tuple(languages), tuple(tables), rare)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` for each whole text, and a ``score`` from 0 to 1. There is no shuffle.
+    """Add ``lang_pred`` for each whole text, and a ``score`` from 0 to 1.
 
     The score is the winner's share of the probability, times the share of words of which anything is
     known. Ties go to the first language in code point order. A null text, a text without a letter and
     any text under a model without languages get ``und`` and 0.
+
+    A small model needs no shuffle. A large one reads ``docs`` more than once, and shuffles the rare
+    words and the rows.
     """
-    return with_computed(docs, model, [F.col(text_col)], "lang_pred STRING, score DOUBLE")
+    if model.rare is None:
+        return with_computed(docs, model, [F.col(text_col)], _VERDICT)
+    digest = F.unhex(F.sha2(F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")), 256))
+    with ScratchScope(docs.sparkSession) as scope:
+        texts = docs.select(digest.alias("digest"), F.col(text_col).alias("text"))
+        kernel = partial(_common_totals, model.tables[WHOLE_WORD], _gains(model.languages))
+        schema = "".join(f"{name} DOUBLE, " for name in _gains(model.languages)) + "n_words BIGINT, rest ARRAY<STRING>"
+        parts = with_computed(texts, kernel, [F.col("text")], schema).drop("text")
+        once = [F.first(name).alias(name) for name in parts.columns if name != "digest"]
+        parts = parts.groupBy("digest").agg(F.expr("count(*) AS copies"), *once)
+        parts = measured(parts.withColumn("serial", F.monotonically_increasing_id()))
+        hot = HotKeys.from_counts(parts, ["digest"], "copies")
+        verdicts = scope.keep(_joined_verdicts(parts, model))
+    return unpacked(salted_join(packed(docs, digest=digest), verdicts, ["digest"], hot, "left"), "lang_pred", "score")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_col: str = "text") -> DataFrame:
@@ -151,6 +189,74 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
 
 
+def _verdicts(languages: tuple[str, ...], totals: np.ndarray, n_familiar: np.ndarray, n_words: np.ndarray) -> dict:
+    """The results for ``totals`` with a row per language and a column per text."""
+    # The words of a text are far from independent, so the evidence grows only with the root of their number.
+    rivals = np.exp((totals - totals.max(axis=0)) / np.sqrt(np.maximum(n_words, 1))).sum(axis=0)
+    best = np.where(n_words > 0, totals.argmax(axis=0), len(languages))
+    familiar = n_familiar / np.maximum(n_words, 1)
+    return {"lang_pred": pa.array([*languages, UNDETERMINED]).take(best), "score": familiar / rivals}
+
+
+def _gains(languages: Sequence[str]) -> list[str]:
+    """The name of each language's column."""
+    return [f"gain_{at}" for at in range(len(languages))]
+
+
+def _common_totals(common: FeatureTable, gains: list[str], texts: pa.Array) -> dict:
+    """For each text, the summed ``gains`` of its ``common`` words, and the ``rest`` of its words spelled out."""
+    runs, n = split_letter_runs(texts), len(texts)
+    text_of = owners(runs.offsets)
+    word_of, distinct = pd.factorize(runs.hashes.of(runs.starts, runs.ends))
+    scores = np.zeros((len(gains), len(distinct)))
+    rest = ~common.add_means(scores, np.arange(len(distinct)), distinct)[word_of]
+    letters = f" {' '.join(text.lower() for text in to_strings(texts))} "
+    spellings = [letters[start:end] for start, end in zip(runs.starts[rest].tolist(), runs.ends[rest].tolist())]
+    return {name: np.bincount(text_of, language[word_of], n) for name, language in zip(gains, scores)} | {
+        "n_words": np.diff(runs.offsets),
+        "rest": to_lists(pa.array(spellings, pa.string()), offsets_of(np.bincount(text_of[rest], minlength=n))),
+    }
+
+
+def _joined_verdicts(parts: DataFrame, model: LanguageModel) -> DataFrame:
+    """``(digest, lang_pred, score)``, from :func:`_common_totals` and the gains of the rest of the words."""
+    languages, gains = model.languages, _gains(model.languages)
+    uses = parts.selectExpr("serial", "explode(rest) AS word")
+    rare = salted_join(uses, _rare_word_gains(uses, model), ["word"], HotKeys.find(uses, ["word"]))
+    sums = rare.groupBy("serial").agg(F.expr("count(*) AS n_rare"), *(F.sum(g).alias(f"rare_{g}") for g in gains))
+    # Rounding hides the last bits, which depend on the order in which Spark adds.
+    totals = F.array(*(F.expr(f"round({name} + coalesce(rare_{name}, 0D), 6)") for name in gains))
+    inputs = [totals, F.expr("n_common + coalesce(n_rare, 0)"), F.col("n_words")]
+
+    def judge(totals: pa.Array, n_familiar: pa.Array, n_words: pa.Array) -> dict:
+        by_language = totals.flatten().to_numpy().reshape(-1, len(languages)).T
+        return _verdicts(languages, by_language, n_familiar.to_numpy(), n_words.to_numpy())
+
+    texts = parts.selectExpr("* EXCEPT (rest)", "n_words - size(rest) AS n_common").join(sums, "serial", "left")
+    return with_computed(texts, judge, inputs, _VERDICT).select("digest", "lang_pred", "score")
+
+
+def _rare_word_gains(uses: DataFrame, model: LanguageModel) -> DataFrame:
+    """The gains of every rare ``word``, and of those unseen ones among the ``uses`` that have a known n-gram."""
+
+    def features(n: int) -> DataFrame:
+        return model.rare.where(f"n = {n}").drop("n")
+
+    gains = _gains(model.languages)
+    found = features(WHOLE_WORD).withColumnRenamed("feature", "word")
+    unseen = measured(uses.select("word").distinct().join(found, "word", "left_anti"))
+    for n in range(len(model.tables) - 1, 0, -1):
+        if unseen.isEmpty():
+            break
+        at_every_place = F.lit(rf"(?=([\p{{L}}\p{{M}} ]{{{n}}}))")
+        gram = F.explode_outer(F.regexp_extract_all(F.expr("concat(' ', word, ' ')"), at_every_place))
+        grams = unseen.select("word", gram.alias("feature"))
+        known = salted_join(grams, features(n), ["feature"], HotKeys.find(grams, ["feature"]), "left")
+        means = measured(known.groupBy("word").agg(*(F.avg(name).alias(name) for name in gains)))
+        found, unseen = found.unionByName(means.dropna()), means.where(f"{gains[0]} IS NULL")
+    return found
+
+
 def _gram_counts(vocabulary: DataFrame, max_gram: int) -> DataFrame:
     """Count n-grams from the distinct words, each with a space at either end. The space alone says nothing."""
     # A lookahead yields the longest n-gram at every position in one pass. The shorter ones are its beginnings.

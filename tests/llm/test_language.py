@@ -78,6 +78,30 @@ def test_the_size_of_a_model_is_checked(spark, monkeypatch):
         fit_language_model(tagged(spark, TRAINING))
 
 
+def test_a_word_seen_once_in_a_large_language_counts_for_it(spark):
+    # By its n-grams alone, "xyzw" would belong to the second language.
+    docs = tagged(spark, [("abc " * 150_000 + "xyzw", "aa"), ("xyzwx wxyzw", "bb")])
+    assert identify_language(numbered(spark, ["xyzw"]), fit_language_model(docs)).first().lang_pred == "aa"
+
+
+def test_a_model_too_large_for_a_task_gives_the_same_results(spark, monkeypatch):
+    uneven = [(f"{text} {text[:300]}" + " cd" * (1 + at), lang) for at, (text, lang) in enumerate(TRAINING)]
+    training = tagged(spark, uneven)
+    texts = [f"{prose(seed, 3, 'abcdeéfghijжz')}, CD {TRAINING[seed % 3][0].split()[5 * seed]}" for seed in range(30)]
+    docs = cluttered(documents(spark, [*ODD_ROWS, *enumerate([*texts, texts[0], "漢字", "zaz a", "İ cd"], 100)]))
+    whole = fit_language_model(training)
+    monkeypatch.setattr(language, "WHOLE_MODEL_ENTRIES", 100)
+    monkeypatch.setattr(language, "COMMON_FREQUENCY", 2e-3)
+    joined = fit_language_model(training)
+    assert whole.rare is None and joined.rare is not None
+
+    found = identify_language(docs, joined).collect()
+    expected = whole(pa.array([row.text for row in found]))
+    assert Counter((row.doc_id, row.text) for row in found) == Counter(map(tuple, docs["doc_id", "text"].collect()))
+    assert [row.lang_pred for row in found] == expected["lang_pred"].to_pylist()
+    assert [row.score for row in found] == pytest.approx(expected["score"], abs=1e-6)
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     found = identify_language(cluttered(documents(spark, ODD_ROWS)), model)
     expected = [(doc_id, "extra", not any(map(str.isalpha, text or "")), True) for doc_id, text in ODD_ROWS]
