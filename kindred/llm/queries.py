@@ -5,10 +5,20 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kindred.llm.alignment import (
+    ByteLevelVocabulary,
+    PieceVocabulary,
+    align_tokens,
+    count_links,
+    score_links,
+    spell_groups,
+)
 from kindred.llm.compression_classifier import fit_compression_classifier, score_quality
 from kindred.llm.exact_dedup import DigestIndex
 from kindred.llm.examples import in_fold
+from kindred.llm.inner_products import top_inner_products
 from kindred.llm.language import fit_language_model, identify_language
+from kindred.llm.manifest import Manifest
 from kindred.llm.mixing import cycled_weights, plan_mix
 from kindred.llm.near_duplicates import find_near_duplicates
 from kindred.llm.quality_rules import apply_quality_rules, fit_quality_rules
@@ -18,10 +28,11 @@ from kindred.llm.tokenizer import PieceTokenizer, encode_and_decode
 from kindred.llm.toxicity import fit_toxicity_model, score_toxicity
 from kindred.llm.url_filter import judge_urls
 from kindred.llm.words import WORD
-from kindred.plans.scratch import scratch_path
+from kindred.plans.scratch import measured, scratch_path
 from kindred.sources.tables import small_table
 
 TOKENIZER_MODEL = "piece_bpe_32k.model"
+BYTE_LEVEL_MODEL = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = (1, 2, 3)
 # Host, path and verdict of the rules for crawled pages.
 URL_RULES = [
@@ -173,3 +184,45 @@ SELECT page_id, u.host, u.path, r.host || r.path AS rule, coalesce(verdict, 'all
 FROM urls u LEFT JOIN rules r ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
 QUALIFY row_number() OVER (PARTITION BY serial ORDER BY length(rule) DESC) = 1
 """
+
+
+def best_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth embedding with all others, in whole 64ths."""
+    quantised = "transform(embedding, x -> IF(abs(x) < double('Infinity'), floor(64 * double(x)), NULL))"
+    vectors = read_corpus_table(spark, sf_dir, "embeddings").withColumn("embedding", F.expr(quantised))
+    return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+BEST_MATCHES_SQL = """
+WITH vectors AS MATERIALIZED (
+    SELECT DISTINCT vec_id, [try_cast(floor(64 * x::DOUBLE) AS BIGINT) FOR x IN embedding] AS vector
+    FROM embeddings WHERE vec_id IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id,
+        coalesce(list_sum([z[1] * z[2] FOR z IN list_zip(q.vector, c.vector)]), 0)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id != c.vec_id WHERE q.vec_id % 20 = 0)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 20
+"""
+
+
+def manifest_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's digest, and the proof that ties it to the root digest of the whole corpus."""
+    return Manifest.write(read_documents(spark, sf_dir), scratch_path(spark, "manifest")).entries()
+
+
+def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    docs = read_documents(spark, sf_dir).select("doc_id", "text")
+    vocabularies = ByteLevelVocabulary(BYTE_LEVEL_MODEL), PieceVocabulary(TOKENIZER_MODEL)
+    aligned = measured(align_tokens(docs, *vocabularies).drop("text"))
+    return spell_groups(score_links(aligned, count_links(aligned))).selectExpr(
+        "doc_id",
+        "bigint(size(ids_a)) AS n_a",
+        "bigint(size(ids_b)) AS n_b",
+        "bigint(size(group_sizes_a)) AS n_groups",
+        "n_links",
+        "n_best",
+        "count_sum",
+        "IF(groups = '', '', sha2(groups, 256)) AS groups_sha256",
+    )

@@ -29,6 +29,11 @@ PROBED_PIECES = 1000
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
 
+def model_path(model_file: str, folder: str | None) -> str:
+    """Where a tokenizer's file is. A relative name is looked for in ``folder``, or else in ``$TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ.get("TOKENIZER_DIR", ""), model_file)
+
+
 class PieceTokenizer:
     """The tables for one BPE model with byte fallback. They take some megabytes, and go to every task.
 
@@ -37,7 +42,7 @@ class PieceTokenizer:
     """
 
     def __init__(self, model_file: str, folder: str | None = None):
-        path = os.path.join(folder or os.environ.get("TOKENIZER_DIR", ""), model_file)
+        path = model_path(model_file, folder)
         library = self._library = sentencepiece.SentencePieceProcessor(model_file=path)
         every_id = list(range(library.vocab_size()))
         pieces = [piece.replace(SPACE_MARK, " ") for piece in library.id_to_piece(every_id)]

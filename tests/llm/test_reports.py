@@ -12,6 +12,7 @@ WITH_SQL = {
     queries.exact_duplicates: queries.EXACT_DUPLICATES_SQL,
     queries.near_duplicate_groups: queries.NEAR_DUPLICATE_GROUPS_SQL,
     queries.url_verdicts: queries.URL_VERDICTS_SQL,
+    queries.best_matches: queries.BEST_MATCHES_SQL,
 }
 WITHOUT_SQL = [
     queries.quality_scores,
@@ -20,6 +21,8 @@ WITHOUT_SQL = [
     queries.token_digests,
     queries.source_mix,
     queries.language_predictions,
+    queries.manifest_entries,
+    queries.token_alignments,
 ]
 
 
