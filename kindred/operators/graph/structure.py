@@ -21,26 +21,28 @@ from kindred.plans.skew import HotKeys, salted_join
 SWEEPS_PER_CHECKPOINT = 5
 
 
-def count_triangles(lists: DataFrame) -> DataFrame:
-    """Per user: ``degree``, ``triangles`` among their neighbours, and the clustering ``coefficient``.
+def list_triangles(edges: DataFrame, degrees: DataFrame, hot: HotKeys) -> DataFrame:
+    """``(low, middle, high)``: the corners of each triangle of the distinct ``edges``, by rising degree.
 
     Edges point from the lower degree to the higher. With m edges no user then has more than
     sqrt(2m) outgoing ones, however popular, and each triangle is found once.
     """
-    edges = materialize(neighbour_pairs(lists))
-    ends = both_ways(edges, "friend_id").unionByName(lists.select("user_id"), allowMissingColumns=True)
-    degrees = measured(ends.groupBy("user_id").agg(F.expr("count(friend_id) AS degree")))
-    hot = HotKeys.from_counts(degrees, ["user_id"], "degree")
-
     upward = with_both_users(edges, degrees, hot).selectExpr(
         "IF(degree_a <= degree_b, user_a, user_b) AS low", "IF(degree_a <= degree_b, user_b, user_a) AS high"
     )
     above = materialize(upward.groupBy("low").agg(F.expr("collect_list(high) AS above")))
     wedges = above.selectExpr("low", "above", "explode(above) AS middle")
     closed = salted_join(wedges, above.selectExpr("low AS middle", "above AS beyond"), ["middle"], hot, "left")
-    corners = closed.selectExpr("low", "middle", "explode(array_intersect(above, beyond)) AS high").selectExpr(
-        "stack(3, low, middle, high) AS user_id", "true AS corner"
-    )
+    return closed.selectExpr("low", "middle", "explode(array_intersect(above, beyond)) AS high")
+
+
+def count_triangles(lists: DataFrame) -> DataFrame:
+    """Per user: ``degree``, ``triangles`` among their neighbours, and the clustering ``coefficient``."""
+    edges = materialize(neighbour_pairs(lists))
+    ends = both_ways(edges, "friend_id").unionByName(lists.select("user_id"), allowMissingColumns=True)
+    degrees = measured(ends.groupBy("user_id").agg(F.expr("count(friend_id) AS degree")))
+    triangles = list_triangles(edges, degrees, HotKeys.from_counts(degrees, ["user_id"], "degree"))
+    corners = triangles.selectExpr("stack(3, low, middle, high) AS user_id", "true AS corner")
     return (
         corners.unionByName(degrees, allowMissingColumns=True)
         .groupBy("user_id")
