@@ -156,20 +156,6 @@ def descend(block: np.ndarray, pivots: dict[str, np.ndarray]) -> dict[str, np.nd
     return leaves
 
 
-def moments(block: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
-    """Number, mean and scatter matrix of some points. Equal points have a scatter of exactly 0."""
-    mean = block[:, 0] + (block - block[:, :1]).mean(axis=1)
-    centred = block - mean[:, None]
-    return block.shape[1], mean, centred @ centred.T
-
-
-def merge_moments(left: tuple, right: tuple) -> tuple[int, np.ndarray, np.ndarray]:
-    """The moments of two sets of points together, without the cancellation of raw sums."""
-    size, gap = left[0] + right[0], right[1] - left[1]
-    between = np.outer(gap, gap) * (left[0] * right[0] / size)
-    return size, left[1] + gap * (right[0] / size), left[2] + right[2] + between
-
-
 def sums_by_label(block: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
     """The ``k x dims`` sums of the points that carry each label."""
     return np.stack([np.bincount(labels, values, k) for values in block], axis=1)
