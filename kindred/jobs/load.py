@@ -6,6 +6,7 @@ from kindred.functions.vectors import DIMS
 from kindred.plans.layout import spread
 from kindred.sources import files
 from kindred.sources.adjacency import parse_adjacency
+from kindred.sources.json_events import once_per_event, parse_json_events
 from kindred.sources.points import parse_points
 from kindred.sources.quarantine import Checked
 from kindred.sources.tables import save_table
@@ -24,6 +25,12 @@ def load_points(
     return _save(parse_points(spread(_lines(spark, source)), dims), output, strict)
 
 
+def load_json_events(spark: SparkSession, source: str | DataFrame, output: str, strict: bool = False) -> DataFrame:
+    """Save each friend event of a folder of JSON lines once, with the fields that are not known yet as ``extra``."""
+    checked = parse_json_events(spread(_lines(spark, source)))
+    return _save(Checked(once_per_event(checked.good), checked.bad), output, strict)
+
+
 def _lines(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     return read_lines(spark, source) if isinstance(source, str) else source
 

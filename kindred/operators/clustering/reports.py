@@ -45,6 +45,25 @@ def summarize_clusters(assignments: DataFrame, k: int) -> DataFrame:
     return described.fillna(0, ["n_points", "n_authors"])
 
 
+def cost_cube(assignments: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Size and cost for every combination of the ``dimensions`` and for all their subtotals, in one scan.
+
+    ``level`` names the dimensions by which a row is grouped, or is "total", so a null value differs from a
+    subtotal. Points are summed into the finest cells first, and only those cells are repeated for the subtotals.
+    """
+    cells = assignments.groupBy(*dimensions).agg(
+        F.expr("count(*) AS n_points"), F.expr("sum(distance) AS cost"), F.expr("max(distance) AS max_distance")
+    )
+    grouped = ", ".join(f"IF(grouping({name}) = 0, '{name}', NULL)" for name in dimensions)
+    return cells.cube(*dimensions).agg(
+        F.expr(f"IF(grouping_id() = {2 ** len(dimensions) - 1}, 'total', concat_ws(',', {grouped})) AS level"),
+        F.expr("sum(n_points) AS n_points"),
+        F.expr("sum(cost) AS cost"),
+        F.expr("sum(cost) / sum(n_points) AS mean_distance"),
+        F.expr("max(max_distance) AS max_distance"),
+    )
+
+
 def distinctive_dimensions(assignments: DataFrame, n: int = 5) -> DataFrame:
     """Each cluster's ``n`` dimensions whose mean is most deviations away from that of all points."""
     # The overall figures follow from those of the clusters, so one pass is enough.

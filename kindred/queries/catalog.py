@@ -5,9 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kindred.queries import changes, clusters, discovery, fitting, graph, loading, recommendations, users
+from kindred.queries import changes, clusters, discovery, fitting, graph, loading, recommendations, timing, users
 
-MODULES = (loading, graph, recommendations, clusters, fitting, discovery, users, changes)
+MODULES = (loading, graph, recommendations, clusters, fitting, discovery, users, changes, timing)
 
 ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

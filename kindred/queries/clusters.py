@@ -102,6 +102,19 @@ CLUSTER_SUMMARY_SQL = f"""
     GROUP BY ALL"""
 
 
+def cluster_topic_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Size and cost by cluster and hand-given topic with all subtotals, to see where a model fits badly."""
+    return reports.cost_cube(labelled_points(spark, sf_dir), ["cluster_id", "topic"])
+
+
+CLUSTER_TOPIC_CUBE_SQL = f"""
+    WITH {sql.LABELLED}
+    SELECT cluster_id, topic,
+           ['cluster_id,topic', 'cluster_id', 'topic', 'total'][grouping(cluster_id, topic) + 1] AS level,
+           count(*) AS n_points, sum(distance) AS cost, avg(distance) AS mean_distance, max(distance) AS max_distance
+    FROM labelled GROUP BY CUBE (cluster_id, topic) HAVING n_points > 0"""
+
+
 def cluster_top_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five dimensions that set each cluster apart from the whole data."""
     return reports.distinctive_dimensions(labelled_points(spark, sf_dir), n=5)

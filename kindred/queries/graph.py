@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kindred.jobs.groups import personal_group_table
 from kindred.operators.graph import estimates, intersections, links, pairs, quality, similar_lists, structure
 from kindred.operators.graph.influence import score_influence
 from kindred.operators.graph.ranking import LIST_LENGTH
+from kindred.operators.graph.separation import estimate_separation
 from kindred.plans.scratch import scratch_path
 from kindred.queries import sql
 from kindred.queries.inputs import friend_lists
@@ -198,3 +200,27 @@ APPROX_SIMILAR_LISTS_SQL = f"""
 def user_influence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every user's influence, within 1%, where being listed by influential users counts for more."""
     return score_influence(friend_lists(spark, sf_dir))
+
+
+def personal_groups_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Split each user's own friends into the groups that know each other, and save them as suggested lists."""
+    return personal_group_table(friend_lists(spark, sf_dir), scratch_path(spark, "personal-groups"))
+
+
+PERSONAL_GROUPS_JOB_SQL = f"""
+    WITH RECURSIVE {sql.GRAPH},
+    ties AS MATERIALIZED (
+        SELECT a.user_id, a.friend_id, b.friend_id AS other_id
+        FROM neighbours a JOIN neighbours b USING (user_id)
+        SEMI JOIN neighbours c ON c.user_id = a.friend_id AND c.friend_id = b.friend_id),
+    reached(user_id, friend_id, member) AS (
+        SELECT user_id, friend_id, friend_id FROM neighbours
+        UNION SELECT user_id, other_id, member FROM reached JOIN ties USING (user_id, friend_id))
+    SELECT user_id, friend_id, min(member) AS group_id, count(*) AS group_size,
+           count(DISTINCT min(member)) OVER (PARTITION BY user_id) AS n_groups
+    FROM reached GROUP BY user_id, friend_id"""
+
+
+def approx_separation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimate each user's mean number of friendship hops to everyone they can reach."""
+    return estimate_separation(friend_lists(spark, sf_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kindred.jobs import load
+from kindred.operators.reconcile import differing_links
 from kindred.plans.layout import spread
 from kindred.plans.scratch import scratch_path
 from kindred.queries import sql
@@ -89,3 +90,17 @@ VALIDATE_POINT_VECTORS_SQL = f"""
                 ELSE 'bad_value' END AS reason,
            {_FIRST_BAD_DIM}::INT AS bad_dim
     FROM point_vectors WHERE reason != 'bad_value' OR bad_dim IS NOT NULL"""
+
+
+def reconcile_friend_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Before an import, list every link that the adjacency text and the stored lists hold unequally often."""
+    imported = parse_adjacency(read_table(spark, sf_dir, "adjacency_lines")).good
+    return differing_links(imported, read_table(spark, sf_dir, "friend_lists"))
+
+
+RECONCILE_FRIEND_LINKS_SQL = f"""
+    WITH {sql.TEXT_LISTS}
+    SELECT user_id, friend_id, count(*) FILTER (in_text) AS n_text, count(*) FILTER (NOT in_text) AS n_table
+    FROM (SELECT user_id, unnest(friends) AS friend_id, true AS in_text FROM lists
+          UNION ALL SELECT user_id, unnest(friends), false FROM friend_lists)
+    WHERE friend_id IS NOT NULL GROUP BY user_id, friend_id HAVING n_text != n_table"""

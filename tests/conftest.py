@@ -42,3 +42,10 @@ def any_limits(request):
     """Run a test once as on small data and once as on huge data."""
     if request.param == "tight limits":
         request.getfixturevalue("tight_limits")
+
+
+@pytest.fixture
+def folders(tmp_path):
+    """The inbox and the folder of a streaming job."""
+    (tmp_path / "inbox").mkdir()
+    return f"{tmp_path}/inbox", f"{tmp_path}/job"
