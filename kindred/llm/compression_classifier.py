@@ -2,25 +2,29 @@
 
 A text is compressed window by window. Left whole, a long text would soon serve as its own dictionary,
 and the evidence would fade with its length.
+
+The dictionaries draw on every window of every example. Tasks build one for each shard of the windows,
+and then one from those dictionaries, until a single one is left.
 """
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.llm.arrays import offsets_of, owners, ranges, sigmoid, to_bytes
+from kindred.llm.arrays import from_bytes, offsets_of, owners, ranges, sigmoid, to_bytes, to_lists
 from kindred.llm.examples import labelled_examples
 from kindred.llm.rows import with_computed
+from kindred.plans.layout import by_key
 from kindred.plans.scratch import ScratchScope, measured
 
 WINDOW_BYTES = 1024
-# An example gives at most this many windows to a dictionary, so that long ones do not fill it.
-WINDOWS_PER_EXAMPLE = 2
+# The windows from which one task builds a dictionary.
+SHARD_BYTES = 1 << 23
 COMPRESSION_LEVEL = 3
 # One example in this many stays out of the dictionaries and calibrates the score.
 CALIBRATE_EVERY = 3
@@ -45,14 +49,11 @@ class CompressionClassifier:
 
     def margins(self, texts: pa.Array) -> np.ndarray:
         """The bytes that the good dictionary saves over the bad one, per byte of text."""
-        data, offsets = to_bytes(texts)
-        sizes = np.diff(offsets)
-        counts = -(-sizes // WINDOW_BYTES)
-        text_of = owners(offsets_of(counts))
-        starts = offsets[text_of] + ranges(np.zeros_like(counts), counts) * sizes[text_of] // counts[text_of]
-        windows = np.split(data, starts[1:]) if len(starts) else []
+        cut = _windows(texts)["windows"]
+        windows = cut.flatten().to_pylist()
         saved = _compressed_sizes(windows, self.bad) - _compressed_sizes(windows, self.good)
-        return np.bincount(text_of, saved, len(texts)) / np.maximum(sizes, 1)
+        totals = np.bincount(cut.value_parent_indices().to_numpy(), saved, len(texts))
+        return totals / np.maximum(np.diff(to_bytes(texts)[1]), 1)
 
     def evidence(self, margins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """How far the margins of texts of these sizes can be trusted to lie above the typical one."""
@@ -83,27 +84,22 @@ def fit_compression_classifier(
 ) -> CompressionClassifier:
     """Build dictionaries from texts labelled 1 and 0, and calibrate on examples that went into neither.
 
-    At most ``max_examples`` documents are used, and 2 KB of each are collected; see
+    At most ``max_examples`` documents are used, each of them whole, and their texts stay on the cluster; see
     :func:`labelled_examples` for odd labels. Without examples of both kinds, every text gets about
     the share of good examples as its score, and 0.5 without any.
     """
     with ScratchScope(docs.sparkSession):
         examples = measured(labelled_examples(docs, labels, label_col, max_examples, id_col, text_col))
         calibrating = F.pmod("lot", F.lit(CALIBRATE_EVERY)) == 0
-
-        def collected(rows: DataFrame, *columns: str) -> pa.Table:
-            return rows.selectExpr("lot", "label", *columns).toArrow().sort_by("lot")
-
-        cut = with_computed(examples.where(~calibrating), _spread_windows, [F.col("text")], "windows ARRAY<BINARY>")
-        table = collected(cut, "windows")
-        good, bad = (
-            pc.list_flatten(table["windows"].filter(pc.equal(table["label"], label))).to_pylist()
-            for label in (True, False)
-        )
+        building = examples.where(~calibrating)
+        held = {True: 0, False: 0} | dict(building.groupBy("label").agg(F.sum(F.octet_length("text"))).collect())
         # Equal sizes keep the commoner kind of text from winning through a larger dictionary.
-        size = min(dictionary_bytes, sum(map(len, good)), sum(map(len, bad)))
-        model = CompressionClassifier(build_dictionary(good, size), build_dictionary(bad, size))
-        table = collected(score_quality(examples.where(calibrating), model), "margin", "octet_length(text) AS size")
+        size = min(dictionary_bytes, *held.values())
+        model = CompressionClassifier(
+            *(_distilled(building.where(F.col("label") == label), held[label], size) for label in (True, False))
+        )
+        scored = score_quality(examples.where(calibrating), model)
+        table = scored.selectExpr("lot", "label", "margin", "octet_length(text) AS size").toArrow().sort_by("lot")
     return model.calibrated(*(table[name].to_numpy() for name in ("margin", "size", "label")))
 
 
@@ -111,22 +107,45 @@ def score_quality(docs: DataFrame, model: CompressionClassifier, text_col: str =
     """Add the ``margin`` of each whole text, and as ``score`` the probability that it is good.
 
     Every row is scored by its text alone and without a shuffle. A null or empty text has margin 0 and,
-    for want of evidence, the score of a typical example.
+    for want of evidence, the score of a typical example. Texts of any length count whole, repeated rows
+    stay, an empty table stays empty, and a column with the name of a result is replaced.
     """
     return with_computed(docs, model, [F.col(text_col)], "margin DOUBLE, score DOUBLE")
 
 
 def build_dictionary(windows: list[bytes], size: int) -> bytes:
-    """The ``size`` bytes that help most to compress ``windows``. Too few to choose from are taken as they are."""
+    """The ``size`` bytes that help most to compress ``windows``. Of too few, snippets are taken at even steps."""
     try:
         trained = zstandard.train_dictionary(
             size, windows, k=SNIPPET_BYTES, d=MATCH_BYTES, split_point=1.0, level=COMPRESSION_LEVEL
         )
     except zstandard.ZstdError:
-        return b"".join(windows)[:size]
+        text, count = b"".join(windows), math.ceil(size / SNIPPET_BYTES)
+        starts = np.linspace(0, max(0, len(text) - SNIPPET_BYTES), count).astype(int)
+        return b"".join(text[start : start + SNIPPET_BYTES] for start in starts)[:size]
     return trained.as_bytes()
 
 
+def _distilled(texts: DataFrame, n_bytes: int, size: int) -> bytes:
+    """One dictionary for all ``(lot, text)``, which have ``n_bytes`` together."""
+
+    def build(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("lot")
+        return pa.table({"lot": shard["lot"][:1], "text": [build_dictionary(shard["window"].to_pylist(), size)]})
+
+    if not size:
+        return b""
+    shards = math.ceil(n_bytes / max(SHARD_BYTES, 4 * size))
+    windows = (
+        with_computed(texts, _windows, [F.col("text")], "windows ARRAY<BINARY>")
+        .selectExpr("lot", "posexplode(windows) AS (place, window)")
+        .selectExpr("window", "xxhash64(lot, place) AS lot")
+        .withColumn("shard", F.pmod("lot", F.lit(shards)))
+    )
+    dictionaries = by_key(windows, "shard").groupBy("shard").applyInArrow(build, "lot BIGINT, text BINARY")
+    return _distilled(dictionaries, shards * size, size) if shards > 1 else bytes(dictionaries.collect()[0].text)
+
+
 def _fit_logistic_curve(values: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     """Slope and intercept, by Newton steps of bounded length."""
     spread = values.std() or 1.0
@@ -140,18 +159,17 @@ def _fit_logistic_curve(values: np.ndarray, good: np.ndarray) -> tuple[float, fl
     return float(weights[0] / spread), float(weights[1])
 
 
-def _spread_windows(texts: pa.Array) -> dict[str, list]:
-    """A few windows of each text, from the middles of equal parts."""
-
-    def windows(text: bytes) -> list[bytes]:
-        count = min(WINDOWS_PER_EXAMPLE, -(-len(text) // WINDOW_BYTES))
-        parts = (text[at * len(text) // count : (at + 1) * len(text) // count] for at in range(count))
-        return [part[max(0, len(part) - WINDOW_BYTES) // 2 :][:WINDOW_BYTES] for part in parts]
-
-    return {"windows": [windows(text) for text in texts.cast(pa.large_binary()).to_pylist()]}
+def _windows(texts: pa.Array) -> dict[str, pa.Array]:
+    """Each text in equal parts of at most ``WINDOW_BYTES``."""
+    data, offsets = to_bytes(texts)
+    sizes = np.diff(offsets)
+    counts = -(-sizes // WINDOW_BYTES)
+    text_of = owners(offsets_of(counts))
+    starts = offsets[text_of] + ranges(np.zeros_like(counts), counts) * sizes[text_of] // counts[text_of]
+    return {"windows": to_lists(from_bytes(data, np.append(starts, len(data))).cast(pa.binary()), offsets_of(counts))}
 
 
-def _compressed_sizes(windows: list[np.ndarray], dictionary: bytes) -> np.ndarray:
+def _compressed_sizes(windows: list[bytes], dictionary: bytes) -> np.ndarray:
     primer = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
     compressor = zstandard.ZstdCompressor(COMPRESSION_LEVEL, primer, write_dict_id=False)
     return np.array([len(compressor.compress(window)) for window in windows], np.float64)

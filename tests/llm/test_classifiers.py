@@ -1,15 +1,20 @@
 """The quality and toxicity scores are right on held-out documents, and learn nothing from them."""
 
+import math
 import random
+import re
 import zlib
 from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+import zstandard
 
-from kindred.llm import queries, toxicity
+from kindred.llm import compression_classifier, queries, toxicity
+from kindred.llm.arrays import HASH_BASE
 from kindred.llm.compression_classifier import fit_compression_classifier, score_quality
 from kindred.llm.examples import labelled_examples
 from kindred.llm.toxicity import FactorizationMachine, fit_toxicity_model, score_toxicity
@@ -93,6 +98,43 @@ def test_the_compression_score_follows_the_whole_text(spark):
     assert scores[1] < 0.3 < 0.7 < scores[2]
 
 
+def test_dictionaries_learn_from_the_very_end_of_long_examples(spark, monkeypatch):
+    monkeypatch.setattr(compression_classifier, "SHARD_BYTES", 30_000)
+    endings = [prose("bad", 40), prose("good", 40)]
+    docs = numbered(spark, [f"{prose(seed, 1500)} {endings[seed % 2]}" for seed in range(90)])
+    known = labels(spark, [(seed, seed % 2) for seed in range(90)], "quality")
+    bad, good = fit_compression_classifier(docs, known, dictionary_bytes=4096).margins(pa.array(endings))
+    assert bad < -0.2 and good > 0.2
+
+
+def test_margins_and_calibration_equal_their_definitions(spark):
+    texts = [prose(seed, 30 * seed, "etaoinsr" if seed % 2 else "etao#$%&") for seed in range(60)]
+    marks = [(seed, int(seed % 2 or seed % 10 == 0)) for seed in range(60)]
+    docs, known = numbered(spark, texts), labels(spark, marks, "quality")
+    model = fit_compression_classifier(docs, known)
+
+    def margin(text):
+        data, n = text.encode(), math.ceil(len(text) / 1024)
+        windows = [data[at * len(data) // n : (at + 1) * len(data) // n] for at in range(n)]
+        primers = map(zstandard.ZstdCompressionDict, (model.good, model.bad))
+        good, bad = (zstandard.ZstdCompressor(3, primer, write_dict_id=False) for primer in primers)
+        return sum(len(bad.compress(window)) - len(good.compress(window)) for window in windows) / max(1, len(data))
+
+    def evidence(text):
+        return (margin(text) - model.typical_margin) * len(text) / (len(text) + 256)
+
+    def score(text):
+        return 1 / (1 + math.exp(-model.slope * evidence(text) - model.intercept))
+
+    for row in score_quality(docs, model).collect():
+        assert (row.margin, row.score) == pytest.approx((margin(row.text), score(row.text)))
+    # At the best curve, the errors on the calibrating examples just balance the penalty.
+    examples = labelled_examples(docs, known, "quality", 60, "doc_id", "text").where("pmod(lot, 3) = 0").collect()
+    values, errors = np.array([(evidence(row.text), row.label - score(row.text)) for row in examples]).T
+    assert errors.sum() == pytest.approx(0.01 * model.intercept, abs=1e-9)
+    assert errors @ values == pytest.approx(0.01 * model.slope * values.var(), abs=1e-9)
+
+
 def test_the_machine_sums_all_pairs_and_knows_its_gradient():
     rng = np.random.default_rng(0)
     model = FactorizationMachine(pd.Index(range(5)), 2, rng.normal(size=(5, 4)), 0.3)
@@ -109,6 +151,28 @@ def test_the_machine_sums_all_pairs_and_knows_its_gradient():
     assert model.gradient(inputs, toxic)[0].ravel() == pytest.approx(slopes, abs=1e-6)
 
 
+def test_a_text_is_scored_by_its_terms_and_all_their_pairs(spark):
+    def hashed(term):
+        return sum(ord(letter) * HASH_BASE**power for power, letter in enumerate(term, 1)) % 2**64 >> 33
+
+    # "blorp" is an insult made up for the test.
+    own = [hashed(term) for term in ("blorp ", "wuzz", "the ", "wuzzle", "a ")]
+    parameters = np.random.default_rng(0).normal(0, 0.5, (5 + 7, 3))
+    model = FactorizationMachine(pd.Index(own, dtype=np.int32), 2, parameters, -0.4)
+
+    def by_definition(text):
+        words = re.findall(r"[^\W\d_]+", (text or "").lower())
+        terms = [f"{word} " for word in words] + [word[:n] for word in words for n in (4, 6) if len(word) >= n]
+        slots = {own.index(term) if term in own else 5 + term % 7 for term in map(hashed, terms)}
+        units = [{0}, {1}, set(range(2, 5)), set(range(5, 12))]
+        rows = [parameters[slot] / math.sqrt(len(unit & slots)) for unit in units for slot in unit & slots]
+        return 1 / (1 + math.exp(0.4 - sum(row[0] for row in rows) - sum(a[1:] @ b[1:] for a, b in combinations(rows, 2))))
+
+    texts = [None, "12", "The BLORP, the wuzzles!", "a blorpy wüzz", prose(0, 40) + " a blorp"]
+    for row in score_toxicity(numbered(spark, texts), model).collect():
+        assert row.score == pytest.approx(by_definition(row.text), abs=1e-9)
+
+
 def test_an_insult_with_a_group_is_caught_where_additive_weights_fail(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "SHARD_EXAMPLES", 1000)
     # The insults and the groups are made up for the test.
