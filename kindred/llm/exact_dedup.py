@@ -1,7 +1,10 @@
 """Exact deduplication against everything seen before, through a persistent index of text digests."""
 
-import hashlib
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +17,8 @@ from kindred.sources import files
 
 LAYOUT_FILE = "_layout.json"
 
+_SCHEMA = "digest BINARY, keep_id BIGINT, batch STRING"
+
 
 class DigestIndex:
     """A Parquet table at ``path`` with one row per distinct text: its SHA-256, the id kept, and the batch.
@@ -24,65 +29,110 @@ class DigestIndex:
 
     Texts are equal when their bytes are, and a null text equals an empty one. A text stays with the
     first batch that brings it, and within that batch with the largest id; a null id is the smallest.
-    Of rows that repeat both id and text, exactly one stays.
+    Of rows that repeat both id and text, exactly one stays. Texts of any length are hashed whole, an empty
+    batch adds nothing, and other columns may have any names.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self._spark = spark
+        self._spark, self._path = spark, path
         layout = f"{path}/{LAYOUT_FILE}"
         if not files.exists(spark, layout):
             with files.published(spark, layout) as draft:
                 files.write_small_text(spark, draft, json.dumps({"buckets": buckets or task_count(spark)}))
         self.buckets = json.loads(files.read_small_text(spark, layout))["buckets"]
-        # Only a catalog knows about buckets. The files are the index, and any session can declare them again.
-        self.table = f"digest_index_{hashlib.sha256(path.encode()).hexdigest()[:24]}_{self.buckets}"
-        location = path.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT, batch STRING) USING parquet
-            CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'"""
-        )
 
     def entries(self) -> DataFrame:
         """The index as it is now."""
-        self._spark.catalog.refreshTable(self.table)
-        return self._spark.table(self.table)
+        return self._spark.read.schema(_SCHEMA).parquet(self._path)
+
+    @contextmanager
+    def declared(self) -> Iterator[str]:
+        """The name of a catalog table for the length of a block. Only a catalog knows about buckets.
+
+        The table is external, so dropping it leaves the files alone.
+        """
+        table, location = f"digest_index_{uuid.uuid4().hex}", self._path.replace("\\", "\\\\").replace("'", "\\'")
+        self._spark.sql(
+            f"""CREATE TABLE {table} ({_SCHEMA}) USING parquet
+            CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'"""
+        )
+        try:
+            yield table
+        finally:
+            self._spark.sql(f"DROP TABLE {table}")
 
-    def unseen(self, texts: DataFrame) -> DataFrame:
-        """Those of ``texts``, one row per ``digest``, that the index lacks."""
-        return self._by_bucket(texts).join(self.entries().hint("merge"), "digest", "left_anti")
+    def meet(self, texts: DataFrame, table: str) -> DataFrame:
+        """``texts``, one row per ``digest``, with their entries in the :meth:`declared` table.
 
-    def add(self, docs: DataFrame, batch: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        The rows without a ``batch`` are the anti-join, and the others tell who holds a text, so one merge gives both.
+        """
+        return self._by_bucket(texts).join(self._spark.table(table).hint("merge"), "digest", "left")
+
+    def add(
+        self, docs: DataFrame, batch: str, id_col: str = "doc_id", text_col: str = "text", *, steps: int = 1
+    ) -> DataFrame:
         """Append the new texts of ``docs``, and return a verdict for each of its rows.
 
         The verdict has the id, the ``keep_id`` of the row that holds the text, the ``group_size`` of the
         text within this batch, ``kept``, and ``text_sha256``. Adding the same rows under the same
         ``batch`` name again completes a stopped run and gives the same verdicts. Only digests are shuffled.
+
+        A large batch can enter in several ``steps``, which are ranges of ids from the highest down. Each is
+        appended before the next meets the index, and the verdicts are the same.
         """
-        return self._add(docs, batch, id_col, text_col).select(
+        return self._add(docs, batch, id_col, text_col, steps).select(
             F.col("id").alias(id_col), "keep_id", "group_size", "kept", F.expr("lower(hex(digest)) AS text_sha256")
         )
 
-    def add_and_filter(self, docs: DataFrame, batch: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    def add_and_filter(
+        self, docs: DataFrame, batch: str, id_col: str = "doc_id", text_col: str = "text", *, steps: int = 1
+    ) -> DataFrame:
         """Like :meth:`add`, but return the rows of ``docs`` that stay, unchanged."""
-        return one_row_each(docs, self._add(docs, batch, id_col, text_col).where("kept"), id_col, text_col)
+        return one_row_each(docs, self._add(docs, batch, id_col, text_col, steps).where("kept"), id_col, text_col)
+
+    def compacted(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy at a new ``path`` with one sorted file per bucket, where every step has added one."""
+        files.refuse_existing(self._spark, path)
+        copy = DigestIndex(self._spark, path, buckets or self.buckets)
+        with copy.declared() as table:
+            copy._by_bucket(self.entries()).write.insertInto(table)
+        return copy
 
-    def _add(self, docs: DataFrame, batch: str, id_col: str, text_col: str) -> DataFrame:
+    def _add(self, docs: DataFrame, batch: str, id_col: str, text_col: str, steps: int) -> DataFrame:
         digest = F.unhex(F.sha2(F.coalesce(text_col, F.lit("")), 256))
         # Serial numbers tell repeated rows apart. They are saved, so that a retried task cannot change them.
         serial = F.monotonically_increasing_id()
-        with ScratchScope(self._spark) as scope:
+        with ScratchScope(self._spark) as scope, self.declared() as table:
             rows = measured(keyed(docs, id_col, text_col, id=F.col(id_col), digest=digest, serial=serial))
-            winner = F.expr("max(struct(id, serial)) AS winner")
-            texts = measured(rows.groupBy("digest").agg(winner, F.expr("count(*) AS group_size")))
-            fresh = self.unseen(texts).select("digest", "winner.id", F.lit(batch).alias("batch"))
-            self._by_bucket(fresh).write.insertInto(self.table)
-
-            # Saved first, since Spark cannot split a skewed join whose other side has to stay in its buckets.
-            indexed = measured(self._by_bucket(texts).join(self.entries().hint("merge"), "digest"))
-            hot = HotKeys.from_counts(texts, ["digest"], "group_size")
-            judged = salted_join(rows, indexed, ["digest"], hot, "left")
-            kept = (F.col("batch") == batch) & F.expr("serial = winner.serial AND id <=> keep_id")
-            return scope.keep(judged.withColumn("kept", kept).drop("winner", "serial", "batch"))
+            met = reduce(DataFrame.unionByName, [self._append(step, batch, table) for step in _id_ranges(rows, steps)])
+            totals = ("max(keep_id) AS keep_id", "max(keep_serial) AS keep_serial", "sum(copies) AS group_size")
+            texts = measured(met.groupBy("digest").agg(*map(F.expr, totals)))
+            judged = salted_join(rows, texts, ["digest"], HotKeys.from_counts(texts, ["digest"], "group_size"), "left")
+            return scope.keep(judged.withColumn("kept", F.expr("serial <=> keep_serial")).drop("serial", "keep_serial"))
+
+    def _append(self, rows: DataFrame, batch: str, table: str) -> DataFrame:
+        """Append the texts that the index lacks. Gives each text's ``keep_id``, and its serial if it is in ``rows``."""
+        texts = rows.groupBy("digest").agg(F.expr("max(struct(id, serial)) AS winner"), F.expr("count(*) AS copies"))
+        met, unseen = measured(self.meet(texts, table)), F.isnull("batch")
+        self._by_bucket(met.where(unseen).select("digest", "winner.id", F.lit(batch))).write.insertInto(table)
+        from_stopped_run = (F.col("batch") == batch) & F.expr("winner.id <=> keep_id")
+        return met.select(
+            "digest",
+            "copies",
+            F.when(unseen, F.col("winner.id")).otherwise(F.col("keep_id")).alias("keep_id"),
+            F.when(unseen | from_stopped_run, F.col("winner.serial")).alias("keep_serial"),
+        )
 
     def _by_bucket(self, texts: DataFrame) -> DataFrame:
         return texts.repartition(self.buckets, "digest")
+
+
+def _id_ranges(rows: DataFrame, steps: int) -> list[DataFrame]:
+    """The rows in ranges of about equal size, from the highest ids down to the null ones."""
+    if steps < 1:
+        raise ValueError(f"steps must be at least 1, got {steps}")
+    if steps == 1:
+        return [rows]
+    bounds = rows.agg(F.percentile_approx("id", [step / steps for step in range(1, steps)])).first()[0] or []
+    exceeded = sum((F.expr(f"int((id > {bound}L) IS TRUE)") for bound in bounds), F.lit(0))
+    return [rows.where(exceeded == step) for step in reversed(range(len(bounds) + 1))]

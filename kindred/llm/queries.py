@@ -33,6 +33,7 @@ from kindred.sources.tables import small_table
 
 TOKENIZER_MODEL = "piece_bpe_32k.model"
 BYTE_LEVEL_MODEL = "byte_bpe_50k.json"
+INDEX_STEPS = 3
 SOURCE_WEIGHTS = (1, 2, 3)
 # Host, path and verdict of the rules for crawled pages.
 URL_RULES = [
@@ -103,9 +104,9 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each document, the one with the same text that stays when the corpus enters a new index."""
+    """For each document, the one with the same text that stays when the corpus enters an index step by step."""
     index = DigestIndex(spark, scratch_path(spark, "digests"))
-    return index.add(read_corpus_table(spark, sf_dir, "documents"), batch="documents")
+    return index.add(read_corpus_table(spark, sf_dir, "documents"), batch="documents", steps=INDEX_STEPS)
 
 
 EXACT_DUPLICATES_SQL = """

@@ -20,7 +20,7 @@ def test_later_batches_lose_to_earlier_ones_and_a_rerun_changes_nothing(spark, t
         (3, 3, 1, True),
         (4, 4, 1, True),
     ]
-    spark.sql(f"DROP TABLE {DigestIndex(spark, path).table}")
+    assert spark.catalog.listTables(pattern="digest_index*") == []
 
     reopened = DigestIndex(spark, path, buckets=5)
     expected = [(3, 3, 1, False), (5, 6, 2, False), (6, 6, 2, True), (8, 4, 1, False), (9, 2, 1, False)]
@@ -32,14 +32,27 @@ def test_later_batches_lose_to_earlier_ones_and_a_rerun_changes_nothing(spark, t
 def test_a_batch_meets_the_index_in_a_merge_join_that_shuffles_only_the_batch(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path), buckets=4)
     index.add(documents(spark, [(at, str(at)) for at in range(50)]), "first")
-    plan = plan_of(index.unseen(spark.range(9).selectExpr("unhex(sha2(string(id), 256)) AS digest")))
-    assert (plan.count("SortMergeJoin"), plan.count("LeftAnti"), plan.count("Exchange")) == (1, 1, 1)
+    with index.declared() as table:
+        plan = plan_of(index.meet(spark.range(9).selectExpr("unhex(sha2(string(id), 256)) AS digest"), table))
+    assert (plan.count("SortMergeJoin"), plan.count("FileScan"), plan.count("Exchange")) == (1, 1, 1)
     assert "Bucketed: true" in plan
     for file in tmp_path.glob("part-*"):
         digests = [row.digest for row in spark.read.parquet(str(file)).collect()]
         assert digests == sorted(digests)
 
 
+def test_only_the_index_tells_a_step_about_the_copies_in_the_steps_before(spark, tmp_path):
+    index, docs = DigestIndex(spark, f"{tmp_path}/index", buckets=2), [(at, str(at % 10)) for at in range(30)]
+    docs += [(at, str(at)) for at in (-2, -1)]
+    expected = sorted([(at, 20 + at % 10, 3, at >= 20) for at in range(30)] + [(at, at, 1, True) for at in (-2, -1)])
+    assert rows(index.add(documents(spark, docs), "all", steps=3).drop("text_sha256")) == expected
+    assert index.entries().count() == 12
+
+    compacted = index.compacted(f"{tmp_path}/compacted")
+    assert len(list(tmp_path.glob("compacted/part-*"))) == 2 < len(list(tmp_path.glob("index/part-*")))
+    assert verdicts(compacted, spark, "all", docs) == expected
+
+
 def test_odd_rows_clashing_columns_and_a_hot_text(spark, tmp_path, tight_limits):
     docs = [*ODD_ROWS, *((at, "hot") for at in range(100, 160))]
     keepers = {}
