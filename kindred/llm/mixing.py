@@ -42,7 +42,8 @@ def plan_mix(
 
     Null is a source like any other. A source without a positive weight gives nothing, and repeated
     weights add up. Repeated rows are separate documents. The result depends on the rows and the ``seed``
-    alone, not on their partitioning.
+    alone, not on their partitioning. Texts of any length count whole, an empty table stays empty, and a
+    column with the name of a result is replaced.
     """
     if share < 0 or max_epochs < 1:
         raise ValueError("share must not be negative and max_epochs must be at least 1")
@@ -80,11 +81,12 @@ def mix_sources(
     source_col: str = "source",
     id_col: str = "doc_id",
     text_col: str = "text",
+    with_epoch: bool = True,
 ) -> DataFrame:
     """The mixed corpus: each row once for every ``epoch``, from 0, in which :func:`plan_mix` takes words of it.
 
     In the one row per source where the budget ends, the text ends with the last word taken. Rows
-    without words are never taken.
+    without words are never taken. Unless ``with_epoch`` is set, no column is added or replaced.
     """
     columns = {"source_col": f"row.`{source_col}`", "id_col": f"row.`{id_col}`", "text_col": f"row.`{text_col}`"}
     plan = plan_mix(packed(docs), weights, share=share, max_epochs=max_epochs, seed=seed, **columns)
@@ -92,7 +94,8 @@ def mix_sources(
     text, wanted = F.col(columns["text_col"]), F.expr("taken - epoch * size")
     words = F.split(text, f"(?<=[^{BLANKS}])(?=[{BLANKS}])")
     cut = F.when(wanted < F.col("size"), F.array_join(F.slice(words, 1, wanted.cast("int")), "")).otherwise(text)
-    return unpacked(epochs.withColumn("row", F.col("row").withField(f"`{text_col}`", cut)), "epoch")
+    mixed = epochs.withColumn("row", F.col("row").withField(f"`{text_col}`", cut))
+    return unpacked(mixed, "epoch") if with_epoch else mixed.select("row.*")
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float], source_col: str = "source") -> DataFrame:

@@ -37,7 +37,9 @@ def find_near_duplicates(
 
     Documents are linked from a similarity of ``threshold`` on, and ``component_id`` is the smallest id
     that links lead to, the row's own included. Rows are documents of their own even if they repeat an
-    id. Null ids are passed over, so a component has a null id only if all its rows do.
+    id. Null ids are passed over, so a component has a null id only if all its rows do. A null or empty
+    text is linked with nothing, and one of any length is compared whole. Other columns are ignored,
+    whatever their names, and an empty table gives no rows.
     """
     with ScratchScope(docs.sparkSession) as scope:
         members, groups = _grouped(*_indexed(docs, width, threshold, id_col, text_col))

@@ -98,7 +98,8 @@ def apply_quality_rules(docs: DataFrame, rules: DecisionList, text_col: str = "t
     """Add the text statistics, ``base_failed``, the first learned ``rule`` that applies, and ``kept``.
 
     Every row is judged by its text alone and without a shuffle. A null text counts as empty, and so
-    fails the base rules.
+    fails the base rules. Texts of any length count whole, repeated rows stay, an empty table stays
+    empty, and a column with the name of a result is replaced.
     """
     judged = with_text_statistics(docs, text_col).withColumn("base_failed", F.expr(rules.base.sql()))
     judged = judged.withColumn("rule", F.expr(f"IF(base_failed, NULL, {rules.sql()})"))

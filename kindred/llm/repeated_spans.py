@@ -49,7 +49,8 @@ def remove_repeated_spans(
     cross documents. Adds ``n_bytes``, ``n_removed``, the maximal removed ``spans`` as ``start`` and
     exclusive ``end`` in the UTF-8 bytes, and the ``kept_bytes``, which may hold parts of characters.
 
-    Every row stays. A null text is empty, and repeated rows are copies of each other.
+    Every row stays. A null text is empty, and repeated rows are copies of each other. Texts of any
+    length are searched whole, an empty table stays empty, and a column with the name of a result is replaced.
     """
     if not 2 <= min_bytes <= MAX_WINDOW_BYTES:
         raise ValueError(f"min_bytes must be between 2 and {MAX_WINDOW_BYTES}, got {min_bytes}")

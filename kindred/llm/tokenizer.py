@@ -125,7 +125,10 @@ class PieceTokenizer:
 
 
 def encode(docs: DataFrame, tokenizer: PieceTokenizer, text_col: str = "text") -> DataFrame:
-    """Add the ``ids`` of each whole text. A null or empty text has none. There is no shuffle."""
+    """Add the ``ids`` of each whole text, however long. A null or empty text has none. There is no shuffle.
+
+    Repeated rows stay, an empty table stays empty, and a column with the name of a result is replaced.
+    """
 
     def kernel(texts: pa.Array) -> dict[str, pa.Array]:
         return {"ids": tokenizer.encode(texts)}
@@ -143,7 +146,11 @@ def decode(docs: DataFrame, tokenizer: PieceTokenizer, ids_col: str = "ids") ->
 
 
 def encode_and_decode(docs: DataFrame, tokenizer: PieceTokenizer, text_col: str = "text") -> DataFrame:
-    """Add ``ids`` and ``decoded`` in one pass, which shows what a model trained on the ids will see."""
+    """Add ``ids`` and ``decoded`` in one pass, which shows what a model trained on the ids will see.
+
+    A null or empty text has no ids and decodes to the empty text. Texts of any length are encoded whole,
+    repeated rows stay, an empty table stays empty, and a column with the name of a result is replaced.
+    """
 
     def kernel(texts: pa.Array) -> dict[str, pa.Array]:
         ids = tokenizer.encode(texts)

@@ -157,7 +157,8 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, text_col: str =
     """Add as ``score`` the probability that each whole text is toxic.
 
     Every row is scored by its text alone and without a shuffle. A null or empty text, like any other
-    without a letter, gets the score of the model's bias.
+    without a letter, gets the score of the model's bias. Texts of any length count whole, repeated rows
+    stay, an empty table stays empty, and a column named ``score`` is replaced.
     """
     return with_computed(docs, model, [F.col(text_col)], "score DOUBLE")
 

@@ -35,7 +35,9 @@ def judge_urls(
     ``rules`` has the columns ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains
     when the URL's path starts with its own; a null path fits any. The longest rule wins, then the one
     with the longer host, then a block. Without a rule the verdict is ``default``. Rules that lack a host
-    or a verdict are ignored, and any verdict but allow or block is an error. Every page keeps its row.
+    or a verdict are ignored, and any verdict but allow or block is an error. Every page keeps its row,
+    repeated ones too. URLs of any length are judged whole, an empty table stays empty, and a column with
+    the name of a result is replaced.
     """
     if default not in VERDICTS or not 1 <= prefix_bytes <= 7:
         raise ValueError(f"default must be one of {VERDICTS} and prefix_bytes between 1 and 7")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kindred.llm import mixing, queries
 from kindred.llm.mixing import cycled_weights, mix_sources, plan_mix
 from kindred.sources.tables import small_table
-from tests.llm.corpus import ODD_ROWS, bag, cluttered, prose, words_of
+from tests.llm.corpus import ODD_ROWS, bag, cluttered, prose, words_of, write_folder
 
 
 def sourced(spark, rows):
@@ -83,3 +83,16 @@ def test_the_report_takes_each_target_and_cuts_one_document_per_source(spark, fo
     for _, source in plan.groupby("source"):
         assert abs(source.taken.sum() - source.target.iloc[0]) <= 0.5
         assert (source.taken % source["size"] > 0).sum() <= 1
+
+
+def test_the_report_reshares_what_small_sources_cannot_give(spark, tmp_path):
+    sizes = {"a": 5000, "b": 40, "c": 700, "d": 900, "e": 0, None: 2000}
+    weights, targets = dict(zip(sizes, [1, 2, 3] * 2)), {}
+    while weights:
+        rate = (sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        full = {source: 3 * sizes[source] for source in weights if rate * weights[source] > 3 * sizes[source]}
+        targets |= full or {source: rate * weight for source, weight in weights.items()}
+        weights = {source: weight for source, weight in weights.items() if source not in targets}
+    docs = [(at, prose(at, size), None, source, None) for at, (source, size) in enumerate(sizes.items())]
+    plan = queries.source_mix(spark, write_folder(spark, tmp_path, documents=docs))
+    assert dict(plan.select("source", "target").collect()) == pytest.approx(targets)

@@ -9,7 +9,7 @@ import corpus_pipeline
 from kindred.llm.queries import TOKENIZER_MODEL
 from kindred.llm.tables import SCHEMAS
 from kindred.sources.tables import save_table, small_table
-from tests.llm.corpus import edited, prose, words_of
+from tests.llm.corpus import CLASHING_NAMES, bag, cluttered, edited, prose, words_of
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
@@ -39,6 +39,15 @@ def test_each_stage_takes_effect(spark, tmp_path):
     )
 
 
+def test_untagged_documents_and_further_columns_come_through_every_stage(spark, tmp_path):
+    rows = [(at, prose(at, 50), None, None, None) for at in range(4)]
+    docs = cluttered(small_table(spark, rows, SCHEMAS["documents"]))
+    for name, stage in corpus_pipeline.STAGES:
+        docs = save_table(stage(spark, docs, str(tmp_path)), f"{tmp_path}/{name}")
+        further = [column for column in CLASHING_NAMES if (name, column) != ("tokenize", "ids")]
+        assert bag(docs.select("doc_id", *further)) == bag([(at, *["extra"] * len(further)) for at in range(4)])
+
+
 def test_odd_rows_come_through_as_tokens(spark, odd_folder):
     found = corpus_pipeline.run(spark, odd_folder).drop("ids").collect()
     assert {6, 8} <= {row.doc_id for row in found} <= {5, 6, 7, 8, None, 2**63 - 1}
