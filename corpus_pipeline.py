@@ -1,6 +1,7 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes the documents that the one before it kept. All but the last return documents again.
+Every stage reads texts of any length whole, leaves an empty table empty, and hands on further columns.
 Run it as ``spark-submit corpus_pipeline.py <tables> <output>``.
 """
 
@@ -13,7 +14,8 @@ from kindred.llm.exact_dedup import DigestIndex
 from kindred.llm.language import fit_language_model, keep_identified
 from kindred.llm.mixing import cycled_weights, mix_sources
 from kindred.llm.near_duplicates import drop_near_duplicates
-from kindred.llm.queries import SOURCE_WEIGHTS, TOKENIZER_MODEL
+from kindred.llm.queries import INDEX_STEPS, SOURCE_WEIGHTS, TOKENIZER_MODEL
+from kindred.llm.rows import packed, unpacked
 from kindred.llm.tables import read_corpus_table
 from kindred.llm.tokenizer import PieceTokenizer, encode_and_decode
 from kindred.plans.layout import spread
@@ -23,31 +25,55 @@ from kindred.sources import files
 
 
 def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents are tagged with, and drop those that are clearly in none."""
-    return keep_identified(docs, fit_language_model(docs), min_score=0.5)
+    """Learn the languages that the documents are tagged with, and drop those that are clearly in none.
+
+    Null and empty texts go, like all without a letter. A document without a tag is judged like any other, and
+    so is each repeated row. If no tagged text has a letter, as in an empty table, nothing can be learned and all
+    documents stay. Long texts count whole, and further columns stay whatever their names.
+    """
+    model = fit_language_model(docs)
+    return keep_identified(docs, model, min_score=0.5) if model.languages else docs
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with the same text, keep the one with the largest id."""
-    return DigestIndex(spark, scratch_path(spark, "digests")).add_and_filter(docs, batch="documents")
+    """Of documents with the same whole text, keep the one with the largest id.
+
+    A null text equals an empty one, a null id is the smallest, and of repeated rows one stays. An empty table
+    stays empty, and further columns stay whatever their names.
+    """
+    return DigestIndex(spark, scratch_path(spark, "digests")).add_and_filter(docs, batch="documents", steps=INDEX_STEPS)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the one with the smallest id."""
+    """Of each group of near copies, by their whole texts, keep the one with the smallest id.
+
+    Null and empty texts are near nothing, a null id loses to any other, and of repeated rows one stays. An empty
+    table stays empty, and further columns stay whatever their names.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its weight. A repeat keeps its document's id."""
-    mixed = mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS), share=1.0, max_epochs=3)
-    return mixed.withColumn("n_chars", F.length("text").cast("long")).drop("epoch")
+    """Drop and repeat documents until each source has its weight. A repeat keeps its document's id.
+
+    Null is a source like any other, texts without words go, and repeated rows are separate documents. Only the
+    text in which a source's budget ends is cut, however long it is, and ``n_chars`` follows. An empty table
+    stays empty, and further columns stay whatever their names.
+    """
+    mixed = mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS), share=1.0, max_epochs=3, with_epoch=False)
+    return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The ``ids`` of each row, and whether they decode to exactly its text."""
-    return encode_and_decode(docs, PieceTokenizer(TOKENIZER_MODEL)).selectExpr(
-        "doc_id", "lang", "source", "ids", "bigint(size(ids)) AS n_tokens", "decoded = coalesce(text, '') AS lossless"
+    """Replace each row's whole text and its length by ``ids``, ``n_tokens``, and whether they decode ``lossless``.
+
+    A null or empty text has no ids. Repeated rows stay, an empty table stays empty, and further columns stay
+    unless they have the name of one of these three.
+    """
+    coded = encode_and_decode(packed(docs), PieceTokenizer(TOKENIZER_MODEL), "row.text").selectExpr(
+        "*", "bigint(size(ids)) AS n_tokens", "decoded = coalesce(row.text, '') AS lossless"
     )
+    return unpacked(coded, "ids", "n_tokens", "lossless").drop("text", "n_chars")
 
 
 STAGES = [
