@@ -83,11 +83,12 @@ def salted_join(
     return joined.drop("_salt")
 
 
-def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], cell_rows: int | None = None) -> DataFrame:
     """Inner join where a key may have many rows on either side, or on both.
 
     The matches of a hot key are cut into a grid, shaped by its counts on the two sides, and each
     cell is a join key of its own. Both sides are read twice, so they should be cheap to read.
+    A key with more than ``cell_rows`` rows is cut too, however few its matches are.
     """
     tasks = task_count(left.sparkSession)
     sides = left.selectExpr(*keys, "true AS on_left").unionByName(right.selectExpr(*keys, "false AS on_left"))
@@ -95,10 +96,11 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     counts = sides.groupBy(*keys).agg(
         F.expr("greatest(count_if(on_left), 1) AS m"), F.expr("greatest(count_if(NOT on_left), 1) AS n")
     )
-    hot = _largest(counts, "double(m) * n", _digest(keys), "m", "n")
+    load = f"greatest(double(m) * n, (m + n) * {HOT_ROWS / cell_rows if cell_rows else 0}D)"
+    hot = _largest(counts, load, _digest(keys), "m", "n", f"ceil({load} / {HOT_ROWS})")
     cell = list(keys)
     if hot:
-        shapes = {digest: _grid_shape(m, n, CELLS_PER_TASK * tasks) for digest, m, n in hot}
+        shapes = {digest: _grid_shape(m, n, min(cells, CELLS_PER_TASK * tasks)) for digest, m, n, cells in hot}
         rows = _per_key(keys, {digest: shape[0] for digest, shape in shapes.items()})
         columns = _per_key(keys, {digest: shape[1] for digest, shape in shapes.items()})
         left = _repeat(_deal(left, "_row", rows), "_column", columns)
@@ -176,9 +178,8 @@ def _largest(counts: DataFrame, size: str, *columns: str) -> list[Row]:
     return hot.limit(max(MIN_SPLIT_KEYS, task_count(counts.sparkSession))).selectExpr(*columns).collect()
 
 
-def _grid_shape(left_rows: int, right_rows: int, max_cells: int) -> tuple[int, int]:
+def _grid_shape(left_rows: int, right_rows: int, cells: int) -> tuple[int, int]:
     """Rows and columns of the grid that repeats the fewest input rows."""
-    cells = min(max_cells, math.ceil(left_rows * right_rows / HOT_ROWS))
     rows = min(cells, max(1, round(math.sqrt(cells * left_rows / right_rows))))
     return rows, math.ceil(cells / rows)
 
