@@ -42,21 +42,18 @@ class Pools:
         one shortlist, so the work is linear in their number. Those who know too many of it get a
         longer one, and the last few search their whole pool.
         """
-        return self.first_strangers_by_pool(askers, links, n).select("user_id", "candidate_id")
-
-    def first_strangers_by_pool(self, askers: DataFrame, links: DataFrame, n: int) -> DataFrame:
-        """Like :meth:`first_strangers`, with the key of the pool that each candidate comes from."""
         known = both_ways(as_pairs(links).distinct())
         depth = first_depth(n)
         found, unserved = self._draw(askers, self.leaders, known, n, depth)
         while remaining := unserved.count():
             members = materialize(self.members_of(unserved.select(*self.key).distinct()))
             if remaining <= depth or depth * GROWTH > GROUP_LIMIT_PUSHDOWN:
-                return found.unionByName(self._search(unserved, members, known, n))
+                found = found.unionByName(self._search(unserved, members, known, n))
+                break
             depth *= GROWTH
             picks, unserved = self._draw(unserved, members, known, n, depth)
             found = found.unionByName(picks)
-        return found
+        return found.select("user_id", "candidate_id")
 
     def _draw(
         self, askers: DataFrame, members: DataFrame, known: DataFrame, n: int, depth: int

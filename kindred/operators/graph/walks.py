@@ -1,179 +1,124 @@
 """Recommend by where a random walk from each user tends to end.
 
-The walk stops before each move with probability 0.15. Its probability mass is pushed along all edges,
-move by move, until less than a stated tolerance is still walking. Mass too thin to be worth splitting
-over a node's edges is not pushed on (Andersen, Chung and Lang, 2006). Whatever has not been followed
-to its end is taken to end in proportion to degree, as all long walks do.
-
-Mass that stalls at a popular node goes to that node's best connected strangers to the user. Where
-this leaves a user's list short or in doubt, it goes along all edges after all, so that everyone gets
-as many candidates as were asked for, or all whom they can reach.
+The walk stops before each move with probability 0.15, so where it ends is a mix of the start and of where
+the walks from its neighbours end. Every user keeps a short list of their likeliest ends, and each step builds
+all lists anew from those of the neighbours (Sarlos and others, 2006). A popular account's list is thus made
+once and serves all its followers, and a step costs the edges times the length of a list.
+
+The lists are held against a sample of users whose walks are followed over the whole graph. Until they are
+good enough, they get one more move and twice the length.
 """
 
-import math
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.operators.graph.links import both_ways, with_both_users
+from kindred.operators.graph.links import both_ways
 from kindred.operators.graph.ranking import LIST_LENGTH, top_candidates
-from kindred.operators.graph.shortlists import Pools
 from kindred.plans.layout import by_key
 from kindred.plans.scratch import ScratchScope, measured
-from kindred.plans.skew import HotKeys, salted_join
+from kindred.plans.skew import HotKeys, salted_join, top_n
 
 STOP = 0.15
-# Mass is pushed while each edge gets at least one grain. A user's unit of mass has this many grains,
-# or this many for each of their two-move paths if that is more, so that dense circles are resolved too.
-MIN_GRAINS, GRAINS_PER_PATH = 2000, 8
-# A node's edges are stored in arrays of about this many.
-EXITS_PER_ROW = 1024
-# A list stands if each candidate got this share of what a neighbour of all the user's stalled nodes would get.
-SETTLED_SHARE = 0.95
-
-_PER_EDGE = f"{1 - STOP}D * chance / degree"
+# A list begins with this many strangers per candidate wanted, and as many neighbours, and covers this many moves.
+ENTRIES_PER_CANDIDATE, FIRST_MOVES = 2, 4
+# The users of the sample, and the moves for which they are followed. Longer walks swing between the last two.
+MEASURED_USERS, MEASURED_MOVES = 96, 10
+# By now the lists are more exact than the sample that they are held against.
+LAST_MOVE = 2 * MEASURED_MOVES
 
 
-def rank_by_walks(edges: DataFrame, n: int = LIST_LENGTH, tolerance: float = 0.2) -> DataFrame:
+def rank_by_walks(edges: DataFrame, n: int = LIST_LENGTH, accuracy: float = 0.96) -> DataFrame:
     """``(user_id, rank, candidate_id)``: about the ``n`` closest non-neighbours, given distinct edges.
 
-    Pushing ends when at most the share ``tolerance`` of walks gets as far as the next move.
+    In the sample, the closeness of the candidates adds up to the share ``accuracy`` of the best possible.
     """
-    if not 0 < tolerance < 1:
-        raise ValueError(f"tolerance must lie between 0 and 1, got {tolerance}")
+    if not 0 < accuracy < 1:
+        raise ValueError(f"accuracy must lie between 0 and 1, got {accuracy}")
     with ScratchScope(edges.sparkSession) as scope:
-        edges = measured(edges)
-        degrees = measured(both_ways(edges).groupBy("user_id").agg(F.expr("count(*) AS degree")))
-        hot = HotKeys.from_counts(degrees, ["user_id"], f"{GRAINS_PER_PATH} * degree")
-        links = measured(
-            with_both_users(edges, degrees, hot).selectExpr(
-                """stack(2, user_a, degree_a, user_b, degree_b, user_b, degree_b, user_a, degree_a)
-                   AS (origin, origin_degree, node, degree)"""
-            )
-        )
-
-        exits, all_degrees = _exits(links), links.count()
-        visits = _walk(measured(_first_moves(links, hot)), exits, hot, tolerance)
-
-        def closest(reached: DataFrame) -> DataFrame:
-            return top_candidates(_closeness(reached, all_degrees, hot), n, "closeness")
-
-        # A node with too many edges to push along gives the same to all its neighbours, so each user
-        # first tries the best connected of those whom they do not know.
-        stalled = measured(_summed(visits.where(f"chance * grains < degree AND chance * grains >= {2 * n}")))
-        ranked = measured(closest(_with_arrivals(visits, _move_to_strangers(stalled, links, degrees, hot, n))))
-
-        unsettled = measured(_unsettled(degrees, ranked, stalled, n))
-        if not unsettled.isEmpty():
-            visits, stalled = (measured(rows.join(unsettled, "user_id", "left_semi")) for rows in (visits, stalled))
-            searched = closest(_search_on(visits, stalled, exits, hot, n))
-            ranked = ranked.join(unsettled, "user_id", "left_anti").unionByName(searched)
-        return scope.keep(ranked.select("user_id", "rank", "candidate_id"))
-
-
-def _first_moves(links: DataFrame, hot: HotKeys) -> DataFrame:
-    """``(user_id, grains, node, degree, chance)``: the chance of being at each neighbour after one move."""
-    # Paths through better connected neighbours count only in part, or a hub would set all its friends' work.
-    grains = f"greatest({MIN_GRAINS}, {GRAINS_PER_PATH} * sum(least(origin_degree, degree))) AS grains"
-    return salted_join(links, links.groupBy("origin").agg(F.expr(grains)), ["origin"], hot, "left").selectExpr(
-        "origin AS user_id", "grains", "node", "degree", f"{1 - STOP}D / origin_degree AS chance"
-    )
-
-
-def _exits(links: DataFrame) -> DataFrame:
-    part = F.expr(f"pmod(xxhash64(node), ceil(origin_degree / {EXITS_PER_ROW}))")
-    exits = links.groupBy("origin", part).agg(F.expr("collect_list(struct(node, degree)) AS exits"))
-    return measured(exits.selectExpr("origin AS node", "exits"))
-
-
-def _summed(positions: DataFrame) -> DataFrame:
-    return positions.groupBy("user_id", "grains", "node", "degree").agg(F.expr("sum(chance) AS chance"))
-
-
-def _move(positions: DataFrame, exits: DataFrame, hot: HotKeys) -> DataFrame:
-    return _summed(
-        salted_join(positions, exits, ["node"], hot, "left")
-        .selectExpr("user_id", "grains", f"{_PER_EDGE} AS chance", "exits")
-        .selectExpr("user_id", "grains", "chance", "inline(exits)")
-    )
-
-
-def _walk(first_moves: DataFrame, exits: DataFrame, hot: HotKeys, tolerance: float) -> DataFrame:
-    """The positions after every move. Those of the first are a ``neighbour``, and some were ``pushed`` on."""
-    thick = F.expr("chance * grains >= degree")
-    moves = [first_moves]
-    while len(moves) + 1 < math.log(tolerance, 1 - STOP):
-        moving = moves[-1].where(thick)
-        if moving.isEmpty():
-            break
-        moves.append(measured(_move(moving, exits, hot)))
-    marked = (
-        rows.withColumns({"neighbour": F.lit(move == 1), "pushed": thick & F.lit(move < len(moves))})
-        for move, rows in enumerate(moves, 1)
-    )
-    return reduce(DataFrame.unionByName, marked)
-
-
-def _with_arrivals(visits: DataFrame, arrivals: DataFrame) -> DataFrame:
-    return visits.unionByName(measured(arrivals).selectExpr("*", "false AS neighbour", "false AS pushed"))
-
+        graph = WalkGraph(measured(edges))
+        truth = measured(graph.sampled_closeness())
+        wanted = accuracy * _total(top_candidates(truth, n, "closeness"))
+        lists, length = graph.start(), ENTRIES_PER_CANDIDATE * n
+        for move in count(1):
+            lists = measured(graph.step(lists, length, unfollowed=(1 - STOP) ** move))
+            ranked = lists.selectExpr("user_id", f"posexplode(slice(strangers.node, 1, {n})) AS (place, candidate_id)")
+            if move >= FIRST_MOVES:
+                if move == LAST_MOVE or _total(truth.join(ranked, ["user_id", "candidate_id"])) >= wanted:
+                    return scope.keep(ranked.selectExpr("user_id", "place + 1 AS rank", "candidate_id"))
+                length *= 2
+
+
+class WalkGraph:
+    """A graph prepared for walks.
+
+    A user's list has the likeliest ends among their ``neighbours``, themselves included, and among ``strangers``.
+    An end is a ``node``, its ``degree`` and the ``chance`` of ending there.
+    """
 
-def _move_to_strangers(stalled: DataFrame, links: DataFrame, degrees: DataFrame, hot: HotKeys, n: int) -> DataFrame:
-    """Move from each position to its ``n`` best connected neighbours who are strangers to the user."""
-    order = "degree DESC, candidate_id"
-    members = links.selectExpr("origin AS node", "node AS candidate_id", "degree")
+    def __init__(self, edges: DataFrame):
+        links = both_ways(edges, "friend_id")
+        self.degrees = measured(links.groupBy("user_id").agg(F.expr("count(*) AS degree")))
+        self.hot = HotKeys.from_counts(self.degrees, ["user_id"], f"{2 * ENTRIES_PER_CANDIDATE} * degree")
+        self.links = measured(salted_join(links, self.degrees, ["user_id"], self.hot, "left"))
+        self.volume = max(1, self.links.count())
+
+    def start(self) -> DataFrame:
+        """The lists of the walks that end before their first move."""
+        home = f"array(struct(user_id AS node, degree, {STOP}D AS chance))"
+        return self.degrees.selectExpr("user_id", f"{home} AS neighbours", f"slice({home}, 1, 0) AS strangers")
+
+    def step(self, lists: DataFrame, length: int, unfollowed: float) -> DataFrame:
+        """The lists after one more move. The ``unfollowed`` share of walks is taken to end in proportion to degree."""
+        theirs = lists.selectExpr("user_id AS friend_id", "concat(neighbours, strangers) AS ends")
+        moved = salted_join(self.links, theirs, ["friend_id"], self.hot, "left").selectExpr(
+            "user_id", "friend_id", f"{1 - STOP}D / degree AS share", "ends"
+        )
+        stayed = self.start().selectExpr("user_id", "user_id AS friend_id", "1D AS share", "neighbours AS ends")
+        offers, is_hot = moved.unionByName(stayed), self.hot.holds(["user_id"])
+        # Everyone heads their own list, which is how their neighbours know them for one.
+        order = f"node = user_id DESC, chance + {unfollowed / self.volume!r}D * degree DESC, node"
+        # An ordinary user's offers travel as whole lists. Those of a hot one are summed entry by entry.
+        merged = _likeliest(by_key(offers.where(f"NOT {is_hot}"), "user_id"), order, length)
+        return merged.unionByName(_likeliest(offers.where(is_hot), order, length)) if self.hot else merged
+
+    def sampled_closeness(self) -> DataFrame:
+        """``(user_id, candidate_id, closeness)`` between a sample of users and all strangers whom they reach."""
+        sample = [row.user_id for row in self.degrees.orderBy(F.xxhash64("user_id")).take(MEASURED_USERS)] or [0]
+        columns = [f"walk_{at}" for at in range(len(sample))]
+
+        def summed(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("user_id").agg(*(F.expr(f"sum(weight * {name}) AS {name}") for name in columns))
+
+        starts = (f"double(user_id = {user}L) AS {name}" for user, name in zip(sample, columns))
+        places, visits = self.degrees.where(F.col("user_id").isin(sample)).selectExpr("user_id", *starts), []
+        for move in range(1, MEASURED_MOVES + 1):
+            leaving = salted_join(self.links, places, ["user_id"], self.hot)
+            places = measured(summed(leaving.selectExpr("friend_id AS user_id", "1 / degree AS weight", *columns)))
+            ending = STOP if move < MEASURED_MOVES - 1 else 1 / (2 - STOP)
+            visits.append(places.withColumn("weight", F.lit(ending * (1 - STOP) ** move)))
+        each = ", ".join(f"{user}L, {name}" for user, name in zip(sample, columns))
+        ends = summed(reduce(DataFrame.unionByName, visits)).withColumnRenamed("user_id", "friend_id")
+        return (
+            ends.selectExpr(f"stack({len(sample)}, {each}) AS (user_id, closeness)", "friend_id")
+            .where("closeness > 0 AND user_id != friend_id")
+            .join(self.links.where(F.col("user_id").isin(sample)), ["user_id", "friend_id"], "left_anti")
+            .withColumnRenamed("friend_id", "candidate_id")
+        )
 
-    def members_of(nodes: DataFrame) -> DataFrame:
-        return salted_join(members, nodes, ["node"], hot, "left_semi")
 
-    pools = Pools(["node"], order, members_of(stalled.select("node").distinct()), members_of)
-    friends = links.where("origin < node").selectExpr("origin AS user_id", "node AS friend_id")
-    picks = pools.first_strangers_by_pool(stalled.select("user_id", "node"), friends, n)
-    shares = picks.join(stalled, ["user_id", "node"]).selectExpr(
-        "user_id", "grains", "candidate_id AS node", f"{_PER_EDGE} AS chance"
-    )
-    # The same few strangers are picked by all friends of a hub, whatever their own degree.
-    shares = measured(shares)
-    picked_often = HotKeys.find(shares, ["node"])
-    return salted_join(shares, degrees.withColumnRenamed("user_id", "node"), ["node"], picked_often, "left")
-
-
-def _unsettled(users: DataFrame, ranked: DataFrame, stalled: DataFrame, n: int) -> DataFrame:
-    """Users with fewer than ``n`` candidates, or with one who got less than their stalled nodes could give another."""
-    found = ranked.groupBy("user_id").agg(F.expr("count(*) AS found"), F.expr("min(ended) AS weakest"))
-    withheld = stalled.groupBy("user_id").agg(F.expr(f"{STOP}D * sum({_PER_EDGE}) AS withheld"))
-    return (
-        users.join(found, "user_id", "left")
-        .join(withheld, "user_id", "left")
-        .where(f"coalesce(found, 0) < {n} OR weakest < {SETTLED_SHARE}D * withheld")
-        .select("user_id")
+def _likeliest(offers: DataFrame, order: str, length: int) -> DataFrame:
+    ends = (
+        offers.selectExpr("user_id", "friend_id", "share", "inline(ends)")
+        .groupBy("user_id", "node", "degree")
+        .agg(F.expr("sum(share * chance) AS chance"), F.expr("any(node = friend_id) AS known"))
     )
+    part = "sort_array(collect_list(IF({}, struct(rank, struct(node, degree, chance) AS entry), NULL))).entry AS {}"
+    parts = F.expr(part.format("known", "neighbours")), F.expr(part.format("NOT known", "strangers"))
+    return top_n(ends, ["user_id", "known"], order, length).groupBy("user_id").agg(*parts)
 
 
-def _search_on(visits: DataFrame, stalled: DataFrame, exits: DataFrame, hot: HotKeys, n: int) -> DataFrame:
-    """Push the ``stalled`` mass along all edges, then any mass until a user has ``n`` strangers or all there are."""
-    place = ["user_id", "node"]
-    strangers = F.expr("count(DISTINCT nullif(node, user_id)) - count_if(neighbour) AS strangers")
-    frontier, expanded = stalled, visits.where("pushed").select(*place)
-    while True:
-        visits = _with_arrivals(visits, _move(by_key(frontier, *place), exits, hot))
-        expanded = expanded.unionByName(frontier.select(*place))
-        short = visits.groupBy("user_id").agg(strangers).where(f"strangers < {n}")
-        frontier = measured(_summed(visits.join(short, "user_id", "left_semi").join(expanded, place, "left_anti")))
-        if frontier.isEmpty():
-            return visits
-
-
-def _closeness(visits: DataFrame, all_degrees: int, hot: HotKeys) -> DataFrame:
-    """The chance of ending at each visited stranger, and the part of it that was followed until it ``ended``."""
-    unfollowed = visits.groupBy("user_id").agg(F.expr(f"1 - {STOP}D * (1 + sum(chance)) AS unfollowed"))
-    strangers = (
-        visits.where("node != user_id")
-        .groupBy("user_id", "node", "degree")
-        .agg(F.expr(f"{STOP}D * sum(chance) AS ended"), F.expr("any(neighbour) AS neighbour"))
-        .where("NOT neighbour")
-    )
-    return salted_join(strangers, measured(unfollowed), ["user_id"], hot, "left").selectExpr(
-        "user_id", "node AS candidate_id", "ended", f"ended + unfollowed * degree / {max(all_degrees, 1)} AS closeness"
-    )
+def _total(pairs: DataFrame) -> float:
+    return pairs.agg(F.sum("closeness")).first()[0] or 0.0

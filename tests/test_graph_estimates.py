@@ -155,6 +155,24 @@ def test_walks_get_past_popular_accounts_that_list_each_other(spark, n_accounts)
     assert Counter(user for user, _, _ in offers) == dict.fromkeys(range(1000, 1300), 10)
 
 
+def followers(n_users, n_accounts, first=0):
+    """Accounts from id ``first`` on that list nobody, and users who each list four of them."""
+    rng, accounts = random.Random(first), range(first, first + n_accounts)
+    return [(accounts.stop + user, rng.sample(accounts, 4)) for user in range(n_users)]
+
+
+def test_walks_reach_the_accounts_that_a_user_does_not_follow_yet(spark):
+    lists = followers(2000, 20)
+    offers = walk_offers(spark, lists)
+    assert_walks_are_close(offers, lists)
+    assert all(candidate < 20 for _, _, candidate in offers)
+
+
+def test_lists_grow_where_closeness_is_spread_thinly_within_islands(spark):
+    lists = [row for island in range(3) for row in followers(900, 90, 1000 * island)]
+    assert_walks_are_close(walk_offers(spark, lists), lists)
+
+
 def test_walks_find_shared_followers_behind_better_connected_strangers(spark):
     # Each of 12 accounts also has a circle of its own, whose members have more links than a follower.
     circles = [list(range(2000 + 13 * account, 2013 + 13 * account)) for account in range(12)]
