@@ -20,9 +20,9 @@ from kindred.plans.skew import HotKeys, salted_join, top_n
 class PoolSearch:
     """A search within the groups of the columns ``pool``.
 
-    Askers look into as many cells as it takes for a sample of them to find the share ``recall`` of their
-    true nearest members. Askers and members both have the ``pool`` columns, ``features``, and a
-    ``point_id`` that is unique within the pool.
+    The askers of each pool look into as many cells as it takes for a sample of them to find the share
+    ``recall`` of their true nearest members there. Askers and members both have the ``pool`` columns,
+    ``features``, and a ``point_id`` that is unique within the pool.
     """
 
     pool: Sequence[str]
@@ -56,19 +56,34 @@ class PoolSearch:
         pivots = measured(drawn.unionByName(first.where("rank = 1").drop("rank")))
         homes = measured(above.nearest(others, pivots, 1).selectExpr(*member, "neighbour_id AS cell"))
 
-        sample = measured(askers.orderBy(F.xxhash64(*member)).limit(neighbours.MEASURED_POINTS))
-        truth = self._best(self._compare(sample, members, n), n).select(*member, "neighbour_id")
+        truth = self._best(self._compare(self._sample(askers), members, n), n).select(*member, "neighbour_id")
         truth = measured(truth.join(homes.withColumnRenamed("point_id", "neighbour_id"), [*self.pool, "neighbour_id"]))
-        width, reach = neighbours.FIRST_WIDTH, None
-        while reach is None:
-            routes = measured(above.nearest(askers, pivots, width).selectExpr(*member, "neighbour_id AS cell", "rank"))
-            met = truth.join(routes, [*member, "cell"], "left")
-            width, reach = 2 * width, neighbours.rank_reaching(met, self.recall)
-
-        visits = askers.join(routes.where(f"rank <= {reach}").drop("rank"), member)
+        visits = askers.join(above._routes(askers, pivots, truth, neighbours.FIRST_WIDTH), member)
         in_cells = replace(self, pool=[*self.pool, "cell"])._compare(visits, members.join(homes, member), n)
         return in_cells.drop("cell").unionByName(self._compare(askers, first.drop("rank"), n))
 
+    def _sample(self, askers: DataFrame) -> DataFrame:
+        """Some askers of every pool. One who asks in many pools needs each of them less, and is drawn less often."""
+        spread = measured(askers.groupBy("point_id").agg(F.expr("count(*) AS n_pools")))
+        weighed = salted_join(askers, spread, ["point_id"], HotKeys.from_counts(spread, ["point_id"], "n_pools"), "left")
+        chance = f"(shiftrightunsigned(xxhash64({', '.join(self.pool)}, point_id), 12) + 1) / pow(2, 52)"
+        drawn = top_n(weighed, self.pool, f"-ln({chance}) * n_pools, point_id", neighbours.MEASURED_POINTS)
+        return measured(drawn.select(*askers.columns))
+
+    def _routes(self, askers: DataFrame, pivots: DataFrame, truth: DataFrame, width: int) -> DataFrame:
+        """Each ``cell`` that an asker looks into. Pools whose ``truth`` needs over ``width`` cells are routed again."""
+        asker, hot = [*self.pool, "point_id"], HotKeys.find(askers, self.pool)
+        routes = measured(self.nearest(askers, pivots, width).selectExpr(*asker, "neighbour_id AS cell", "rank"))
+        ranks = f"sort_array(collect_list(coalesce(rank, {width + 1})))"
+        reach = F.expr(f"element_at({ranks}, int(ceil({self.recall!r}D * count(*)))) AS reach")
+        reaches = measured(truth.join(routes, [*asker, "cell"], "left").groupBy(*self.pool).agg(reach))
+        taken = salted_join(routes, reaches, self.pool, hot, "left").where(f"coalesce(reach, 1) BETWEEN rank AND {width}")
+        taken, short = taken.select(*asker, "cell"), reaches.where(f"reach > {width}")
+        if short.isEmpty():
+            return taken
+        askers = measured(salted_join(askers, short, self.pool, hot, "left_semi"))
+        return taken.unionByName(self._routes(askers, pivots, truth.join(short, [*self.pool], "left_semi"), 4 * width))
+
     def _compare(self, askers: DataFrame, members: DataFrame, n: int) -> DataFrame:
         return nearest_in_pools(askers.withColumn("wanted", F.lit(n)), members, self.pool, self.dims)
 

@@ -62,6 +62,20 @@ def test_prolific_authors_are_searched_through_levels_of_cells(spark, monkeypatc
     assert np.mean([right for _, right in right_rows(found, lists, posts, 5)]) >= 0.93
 
 
+def test_many_easy_authors_do_not_narrow_the_search_of_a_hard_one(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "FLAT_POINTS", 200)
+    monkeypatch.setattr(neighbours, "CELL_POINTS", 32)
+    rng, dims = np.random.default_rng(1), 30
+    easy, hard = [*range(40)] * 210 + [*range(100, 300)], [40] * 2500 + [*range(300, 400)]
+    vectors = [*rng.normal(size=(len(easy), 1)) * np.eye(dims)[0], *rng.normal(size=(len(hard), dims))]
+    posts = [(point, author, vector.tolist()) for point, (author, vector) in enumerate(zip(easy + hard, vectors))]
+    lists = [(user, list(range(40)) if user < 300 else [40]) for user in range(100, 400)]
+    found = friend_feeds(samples.friend_lists(spark, lists), small_table(spark, posts, POSTS), 10, dims)
+    judged = right_rows(found, lists, posts, 10)
+    for eligible in (40 * 210, 2500):
+        assert np.mean([right for size, right in judged if size == eligible]) >= 0.95
+
+
 def test_worked_example(spark, tmp_path, tight_limits):
     posts = [(1, 1, [0.0]), (2, 1, [2.0]), (3, 2, [3.0]), (4, 2, [-1.0]), (5, 3, [9.0]), (6, 3, None), (7, None, [1.0])]
     lists = [(1, [1, 2, 2]), (1, [3]), (3, [1]), *((user, [1]) for user in range(10, 40))]
