@@ -3,19 +3,19 @@
 A word that any language knows is scored by its log frequency in each. Any other word is scored by
 the mean over its known n-grams, at the greatest length at which it has one.
 
-A small model goes to every task whole. Of a large one only the common words do, and Spark joins the rest.
+A small model goes to every task whole, as hashes. Of a large one only the commonest words do, and Spark joins
+the rest. Either way a feature carries gains only for the languages that know it.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindred.llm.arrays import SpanHashes, code_points, offsets_of, owners, ranges, run_bounds, to_lists, to_strings
@@ -31,12 +31,11 @@ UNDETERMINED = "und"
 WHOLE_WORD = 0
 # A language that lacks a feature is taken to use it this many times less than the rarest that is known.
 UNSEEN_PENALTY = 10
-# The size of what goes to every task is checked. Longer words are known by their n-grams only.
 MAX_LANGUAGES = 500
-MAX_MODEL_ENTRIES = 2_000_000
-MAX_WORD_LETTERS = 40
-# Beyond this many entries, tasks hold only the words that make up this share of some language.
-WHOLE_MODEL_ENTRIES, COMMON_FREQUENCY = 500_000, 1e-5
+# The most entries, each a feature in one language, that go to every task.
+HELD_ENTRIES = 500_000
+# Features are short, so many of them make a portion.
+FEATURE_PORTION_BYTES = 1 << 22
 
 _VERDICT = "lang_pred STRING, score DOUBLE"
 
@@ -51,10 +50,8 @@ class FeatureTable(NamedTuple):
 
     @classmethod
     def of(cls, entries: pa.Table) -> "FeatureTable":
-        """Index rows of ``feature``, ``language`` and ``gain``."""
-        spellings = entries["feature"].to_pylist()
-        bounds = offsets_of(np.array([len(spelling) for spelling in spellings], np.int64))
-        hashes = SpanHashes(code_points("".join(spellings))).of(bounds[:-1], bounds[1:])
+        """Index rows of ``hash``, ``language`` and ``gain``."""
+        hashes = entries["hash"].to_numpy().view(np.uint64)
         order = np.argsort(hashes)
         offsets = run_bounds(hashes[order])
         features = pd.Index(hashes[order[offsets[:-1]]])
@@ -77,7 +74,7 @@ class LanguageModel:
     """The ``languages`` in code point order, and ``tables`` of their words and then of their 1- to n-grams.
 
     A large model has a table of its common words only. All else is in ``rare``, as rows of ``n``,
-    ``feature`` and a gain per language.
+    ``feature`` and ``gains``, a list of ``language`` and ``gain``.
     """
 
     languages: tuple[str, ...]
@@ -112,13 +109,38 @@ class LanguageModel:
         totals = np.array([np.bincount(text_of, language[word_of], n) for language in scores])
         return _verdicts(self.languages, totals, np.bincount(text_of, scores.any(axis=0)[word_of], n), n_words)
 
+    def common_part(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+        """For each text, the ``gains`` that its common words give ``languages``, and the ``rest`` with ``repeats``."""
+        runs, n = split_letter_runs(texts), len(texts)
+        text_of = owners(runs.offsets)
+        word_of, distinct = pd.factorize(runs.hashes.of(runs.starts, runs.ends))
+        scores = np.zeros((len(self.languages), len(distinct)))
+        common = self.tables[WHOLE_WORD].add_means(scores, np.arange(len(distinct)), distinct)[word_of]
+        totals = np.column_stack([np.bincount(text_of, language[word_of], n) for language in scores]).astype(float)
+        gainers, languages = np.nonzero(totals)
+
+        rest = np.flatnonzero(~common)
+        _, firsts, repeats = np.unique((text_of * len(distinct) + word_of)[rest], return_index=True, return_counts=True)
+        rest = rest[firsts]
+        letters = f" {' '.join(text.lower() for text in to_strings(texts))} "
+        spellings = [letters[start:end] for start, end in zip(runs.starts[rest].tolist(), runs.ends[rest].tolist())]
+        by_gainer, by_user = (offsets_of(np.bincount(rows, minlength=n)) for rows in (gainers, text_of[rest]))
+        return {
+            "n_words": np.diff(runs.offsets),
+            "n_common": np.bincount(text_of[common], minlength=n),
+            "languages": to_lists(languages.astype(np.int32), by_gainer),
+            "gains": to_lists(totals[gainers, languages], by_gainer),
+            "rest": to_lists(pa.array(spellings, pa.string()), by_user),
+            "repeats": to_lists(repeats.astype(np.int32), by_user),
+        }
+
 
 def fit_language_model(
     docs: DataFrame, lang_col: str = "lang", *, max_gram: int = 4, min_frequency: float = 0.0, text_col: str = "text"
 ) -> LanguageModel:
     """Count words and n-grams over all of ``docs``, leaving out rows with a null language or text.
 
-    All of them are kept, however rare, unless ``min_frequency`` names the share of a language's words,
+    All of them are kept, however rare or long, unless ``min_frequency`` names the share of a language's words,
     or of its n-grams of one length, that they must make up. A large model is partly a table in the shared
     folder, which lasts as long as the :class:`ScratchScope` around the call, if there is one.
     """
@@ -139,20 +161,19 @@ def fit_language_model(
         kinds = small_table(spark, kinds, "lang STRING, n INT, language INT, total BIGINT, scale DOUBLE")
         entries = (
             counts.join(F.broadcast(kinds), ["lang", "n"])
-            .where(f"count >= {min_frequency!r}D * total AND length(feature) <= {MAX_WORD_LETTERS}")
+            .where(f"count >= {min_frequency!r}D * total")
             .selectExpr("n", "feature", "language", "count / total AS frequency", "ln(count / total * scale) AS gain")
         )
         rare = None
-        if entries.count() > min(WHOLE_MODEL_ENTRIES, MAX_MODEL_ENTRIES):
-            key = ["n", "feature"]
-            common = entries.where(f"n = {WHOLE_WORD} AND frequency >= {COMMON_FREQUENCY!r}D").select(*key)
-            common = measured(common.distinct())
-            gains = [f"sum(IF(language = {at}, gain, 0D)) AS {name}" for at, name in enumerate(_gains(languages))]
-            rare = scope.keep(entries.join(common, key, "left_anti").groupBy(*key).agg(*map(F.expr, gains)))
-            entries = entries.join(common, key, "left_semi")
-        entries = entries.drop("frequency").limit(MAX_MODEL_ENTRIES + 1).toArrow()
-    if len(entries) > MAX_MODEL_ENTRIES:
-        raise ValueError(f"a model may have at most {MAX_MODEL_ENTRIES} entries for common words; raise min_frequency")
+        if entries.count() > HELD_ENTRIES:
+            # Rarity is counted in eighths of a halving, so it has few values. N-grams have none.
+            rarity = F.expr(f"IF(n = {WHOLE_WORD}, int(-8 * log2(max(frequency))), NULL) AS rarity")
+            features = scope.keep(entries.groupBy("n", "feature").agg(rarity, _as_gains()))
+            common = f"(rarity <= {_rarest_held(features)}) IS TRUE"
+            rare = features.where(f"NOT {common}").drop("rarity")
+            entries = features.where(common).selectExpr("n", "feature", "inline(gains)")
+        hashed = with_computed(entries, _hash_features, [F.col("feature")], "hash BIGINT", FEATURE_PORTION_BYTES)
+        entries = hashed.select("n", "hash", "language", "gain").toArrow()
     tables = (FeatureTable.of(entries.filter(pc.field("n") == n)) for n in range(max_gram + 1))
     return LanguageModel(tuple(languages), tuple(tables), rare)
 
@@ -162,31 +183,29 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
 
     The score is the winner's share of the probability, times the share of words of which anything is
     known. Ties go to the first language in code point order. A null text, a text without a letter and
-    any text under a model without languages get ``und`` and 0.
+    any text under a model without languages get ``und`` and 0. Texts of any length count whole, repeated
+    rows stay, an empty table stays empty, and a column with the name of a result is replaced.
 
-    A small model needs no shuffle. A large one reads ``docs`` more than once, and shuffles the rare
-    words and the rows.
+    A small model needs no shuffle. A large one reads ``docs`` twice, and shuffles the rare words and the rows.
     """
     if model.rare is None:
         return with_computed(docs, model, [F.col(text_col)], _VERDICT)
-    digest = F.unhex(F.sha2(F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")), 256))
-    with ScratchScope(docs.sparkSession) as scope:
-        texts = docs.select(digest.alias("digest"), F.col(text_col).alias("text"))
-        kernel = partial(_common_totals, model.tables[WHOLE_WORD], _gains(model.languages))
-        schema = "".join(f"{name} DOUBLE, " for name in _gains(model.languages)) + "n_words BIGINT, rest ARRAY<STRING>"
-        parts = with_computed(texts, kernel, [F.col("text")], schema).drop("text")
-        once = [F.first(name).alias(name) for name in parts.columns if name != "digest"]
-        parts = parts.groupBy("digest").agg(F.expr("count(*) AS copies"), *once)
-        parts = measured(parts.withColumn("serial", F.monotonically_increasing_id()))
-        hot = HotKeys.from_counts(parts, ["digest"], "copies")
-        verdicts = scope.keep(_joined_verdicts(parts, model))
-    return unpacked(salted_join(packed(docs, digest=digest), verdicts, ["digest"], hot, "left"), "lang_pred", "score")
+    verdicts = _joined_verdicts(docs, model, text_col)
+    rows, hot = packed(docs, digest=_digest(text_col)), HotKeys.from_counts(verdicts, ["digest"], "copies")
+    return unpacked(salted_join(rows, verdicts, ["digest"], hot, "left"), "lang_pred", "score")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows whose language is determined with at least ``min_score``, unchanged."""
-    judged = identify_language(packed(docs), model, f"row.`{text_col}`")
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
+    """The rows for which :func:`identify_language` determines a language with at least ``min_score``, unchanged.
+
+    Only the digests of rejected texts are joined back, so the rows are not shuffled while those are few.
+    """
+    accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+    if model.rare is None:
+        return identify_language(packed(docs), model, f"row.`{text_col}`").where(accepted).select("row.*")
+    rejected = measured(_joined_verdicts(docs, model, text_col).where(~accepted))
+    rows, hot = packed(docs, digest=_digest(text_col)), HotKeys.from_counts(rejected, ["digest"], "copies")
+    return salted_join(rows, rejected, ["digest"], hot, "left_anti").select("row.*")
 
 
 def _verdicts(languages: tuple[str, ...], totals: np.ndarray, n_familiar: np.ndarray, n_words: np.ndarray) -> dict:
@@ -198,62 +217,89 @@ def _verdicts(languages: tuple[str, ...], totals: np.ndarray, n_familiar: np.nda
     return {"lang_pred": pa.array([*languages, UNDETERMINED]).take(best), "score": familiar / rivals}
 
 
-def _gains(languages: Sequence[str]) -> list[str]:
-    """The name of each language's column."""
-    return [f"gain_{at}" for at in range(len(languages))]
+def _digest(text_col: str) -> Column:
+    return F.unhex(F.sha2(F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")), 256))
+
+
+def _as_gains() -> Column:
+    return F.expr("collect_list(struct(language, gain)) AS gains")
 
 
-def _common_totals(common: FeatureTable, gains: list[str], texts: pa.Array) -> dict:
-    """For each text, the summed ``gains`` of its ``common`` words, and the ``rest`` of its words spelled out."""
-    runs, n = split_letter_runs(texts), len(texts)
-    text_of = owners(runs.offsets)
-    word_of, distinct = pd.factorize(runs.hashes.of(runs.starts, runs.ends))
-    scores = np.zeros((len(gains), len(distinct)))
-    rest = ~common.add_means(scores, np.arange(len(distinct)), distinct)[word_of]
-    letters = f" {' '.join(text.lower() for text in to_strings(texts))} "
-    spellings = [letters[start:end] for start, end in zip(runs.starts[rest].tolist(), runs.ends[rest].tolist())]
-    return {name: np.bincount(text_of, language[word_of], n) for name, language in zip(gains, scores)} | {
-        "n_words": np.diff(runs.offsets),
-        "rest": to_lists(pa.array(spellings, pa.string()), offsets_of(np.bincount(text_of[rest], minlength=n))),
-    }
+def _hash_features(features: pa.Array) -> dict[str, np.ndarray]:
+    spellings = to_strings(features)
+    bounds = offsets_of(np.array([len(spelling) for spelling in spellings], np.int64))
+    return {"hash": SpanHashes(code_points("".join(spellings))).of(bounds[:-1], bounds[1:]).view(np.int64)}
 
 
-def _joined_verdicts(parts: DataFrame, model: LanguageModel) -> DataFrame:
-    """``(digest, lang_pred, score)``, from :func:`_common_totals` and the gains of the rest of the words."""
-    languages, gains = model.languages, _gains(model.languages)
-    uses = parts.selectExpr("serial", "explode(rest) AS word")
-    rare = salted_join(uses, _rare_word_gains(uses, model), ["word"], HotKeys.find(uses, ["word"]))
-    sums = rare.groupBy("serial").agg(F.expr("count(*) AS n_rare"), *(F.sum(g).alias(f"rare_{g}") for g in gains))
-    # Rounding hides the last bits, which depend on the order in which Spark adds.
-    totals = F.array(*(F.expr(f"round({name} + coalesce(rare_{name}, 0D), 6)") for name in gains))
-    inputs = [totals, F.expr("n_common + coalesce(n_rare, 0)"), F.col("n_words")]
+def _rarest_held(features: DataFrame) -> int:
+    """The rarity up to which all words fit into ``HELD_ENTRIES``."""
+    levels = sorted(features.where("rarity IS NOT NULL").groupBy("rarity").agg(F.sum(F.size("gains"))).collect())
+    totals = accumulate(entries for _, entries in levels)
+    return max((rarity for (rarity, _), total in zip(levels, totals) if total <= HELD_ENTRIES), default=-1)
 
-    def judge(totals: pa.Array, n_familiar: pa.Array, n_words: pa.Array) -> dict:
-        by_language = totals.flatten().to_numpy().reshape(-1, len(languages)).T
-        return _verdicts(languages, by_language, n_familiar.to_numpy(), n_words.to_numpy())
 
-    texts = parts.selectExpr("* EXCEPT (rest)", "n_words - size(rest) AS n_common").join(sums, "serial", "left")
-    return with_computed(texts, judge, inputs, _VERDICT).select("digest", "lang_pred", "score")
+def _joined_verdicts(docs: DataFrame, model: LanguageModel, text_col: str) -> DataFrame:
+    """``(digest, copies, lang_pred, score)`` for each distinct text, from its common words and from the others."""
+    names, held = model.languages, LanguageModel(model.languages, model.tables)
+
+    def judge(gains: pa.Array, n_familiar: pa.Array, n_words: pa.Array) -> dict:
+        totals, (languages, values) = np.zeros((len(names), len(gains))), gains.flatten().flatten()
+        totals[languages.to_numpy(), pc.list_parent_indices(gains).to_numpy()] = values.to_numpy()
+        return _verdicts(names, totals, n_familiar.to_numpy(), n_words.to_numpy())
+
+    schema = """n_words BIGINT, n_common BIGINT, languages ARRAY<INT>, gains ARRAY<DOUBLE>,
+                rest ARRAY<STRING>, repeats ARRAY<INT>"""
+    with ScratchScope(docs.sparkSession) as scope:
+        texts = docs.select(_digest(text_col).alias("digest"), F.col(text_col).alias("text"))
+        parts = with_computed(texts, held.common_part, [F.col("text")], schema).drop("text")
+        parts = measured(parts.withColumn("serial", F.monotonically_increasing_id()))
+
+        uses = parts.selectExpr("serial", "inline(arrays_zip(rest, repeats)) AS (word, repeats)")
+        known = salted_join(uses, _rare_word_gains(uses, model), ["word"], HotKeys.find(uses, ["word"]))
+        rare = known.selectExpr("serial", "repeats", "posexplode(gains) AS (place, entry)").selectExpr(
+            "serial", "entry.language", "entry.gain * repeats AS gain", "IF(place = 0, repeats, 0) AS n_rare"
+        )
+        common = parts.selectExpr("serial", "inline(arrays_zip(languages, gains)) AS (language, gain)", "0 AS n_rare")
+        n_rare = F.expr("sum(n_rare) AS n_rare")
+        # Rounding hides the last bits, which depend on the order in which Spark adds.
+        sums = rare.unionByName(common).groupBy("serial", "language").agg(F.expr("round(sum(gain), 6) AS gain"), n_rare)
+        totals = parts.drop("gains").join(sums.groupBy("serial").agg(_as_gains(), n_rare), "serial", "left")
+
+        inputs = [F.expr("coalesce(gains, array())"), F.expr("n_common + coalesce(n_rare, 0)"), F.col("n_words")]
+        verdict = F.expr("min(struct(lang_pred, score)) AS verdict")
+        copies = with_computed(totals, judge, inputs, _VERDICT).groupBy("digest")
+        return scope.keep(copies.agg(F.expr("count(*) AS copies"), verdict).select("digest", "copies", "verdict.*"))
 
 
 def _rare_word_gains(uses: DataFrame, model: LanguageModel) -> DataFrame:
-    """The gains of every rare ``word``, and of those unseen ones among the ``uses`` that have a known n-gram."""
+    """The ``gains`` of every rare ``word``, and of those unseen ones among the ``uses`` that have a known n-gram."""
 
     def features(n: int) -> DataFrame:
         return model.rare.where(f"n = {n}").drop("n")
 
-    gains = _gains(model.languages)
     found = features(WHOLE_WORD).withColumnRenamed("feature", "word")
     unseen = measured(uses.select("word").distinct().join(found, "word", "left_anti"))
+    n_known = F.expr("sum(n_known) AS n_known")
     for n in range(len(model.tables) - 1, 0, -1):
         if unseen.isEmpty():
             break
         at_every_place = F.lit(rf"(?=([\p{{L}}\p{{M}} ]{{{n}}}))")
-        gram = F.explode_outer(F.regexp_extract_all(F.expr("concat(' ', word, ' ')"), at_every_place))
-        grams = unseen.select("word", gram.alias("feature"))
-        known = salted_join(grams, features(n), ["feature"], HotKeys.find(grams, ["feature"]), "left")
-        means = measured(known.groupBy("word").agg(*(F.avg(name).alias(name) for name in gains)))
-        found, unseen = found.unionByName(means.dropna()), means.where(f"{gains[0]} IS NULL")
+        gram = F.explode(F.regexp_extract_all(F.expr("concat(' ', word, ' ')"), at_every_place))
+        # A word goes with its n-grams as a hash, since it may be as long as a text.
+        words = unseen.withColumn("name", F.xxhash64("word"))
+        grams = words.select("name", gram.alias("feature"))
+        sums = (
+            salted_join(grams, features(n), ["feature"], HotKeys.find(grams, ["feature"]))
+            .selectExpr("name", "posexplode(gains) AS (place, entry)")
+            .selectExpr("name", "entry.*", "int(place = 0) AS n_known")
+            .groupBy("name", "language")
+            .agg(F.expr("sum(gain) AS gain"), n_known)
+            .groupBy("name")
+            .agg(_as_gains(), n_known)
+        )
+        mean = "transform(gains, entry -> struct(entry.language AS language, entry.gain / n_known AS gain)) AS gains"
+        means = measured(words.join(sums, "name", "left").selectExpr("word", mean))
+        found, unseen = found.unionByName(means.dropna()), means.where("gains IS NULL").select("word")
     return found
 
 

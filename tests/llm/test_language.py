@@ -1,6 +1,7 @@
 """Language identification equals its definition, and is right on held-out documents."""
 
 import math
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -11,7 +12,7 @@ import pytest
 from kindred.llm import language, queries
 from kindred.llm.language import fit_language_model, identify_language, keep_identified
 from kindred.sources.tables import small_table
-from tests.llm.corpus import ODD_ROWS, bag, cluttered, documents, numbered, prose
+from tests.llm.corpus import ODD_ROWS, bag, cluttered, documents, numbered, prose, write_folder
 
 ALPHABETS = {"aa": "abcdeé", "bb": "cdefgh", "cc": "aghijж"}
 TRAINING = [(prose(lang, 600, letters), lang) for lang, letters in ALPHABETS.items()]
@@ -72,10 +73,41 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert (found["lang_pred"].to_pylist(), found["score"].tolist()) == (["a"], [0.5])
 
 
-def test_the_size_of_a_model_is_checked(spark, monkeypatch):
-    monkeypatch.setattr(language, "MAX_MODEL_ENTRIES", 100)
-    with pytest.raises(ValueError, match="min_frequency"):
-        fit_language_model(tagged(spark, TRAINING))
+def verdicts_by_definition(training, texts):
+    """``(lang_pred, score)`` for each text, with nothing left out of the model."""
+    gains = defaultdict(lambda: np.zeros(len(training)))
+    for n in range(5):
+        counts = [Counter(part for word in text.split() for part in features(word, n)) for text, _ in training]
+        for at, own in enumerate(counts):
+            scale = 10 * max(other.total() for other in counts) / own.total()
+            for feature, count in own.items():
+                gains[n, feature][at] = math.log(count * scale)
+    for text in texts:
+        words, totals, familiar = re.findall(r"[^\W\d_]+", text.lower()), np.zeros(len(training)), 0
+        for word in words:
+            levels = ([gains[n, part] for part in features(word, n) if (n, part) in gains] for n in (0, 4, 3, 2, 1))
+            if known := next(filter(None, levels), None):
+                totals, familiar = totals + np.mean(known, axis=0), familiar + 1
+        share = 1 / np.exp((totals - totals.max()) / math.sqrt(len(words))).sum()
+        yield training[totals.argmax()][1], share * familiar / len(words)
+
+
+@pytest.mark.parametrize("held_entries", [language.HELD_ENTRIES, 100])
+def test_both_routes_know_every_word_and_equal_the_definition(spark, monkeypatch, held_entries):
+    monkeypatch.setattr(language, "HELD_ENTRIES", held_entries)
+    # By its n-grams alone, the long word would belong to the second language.
+    long_word = "fgh" * 30
+    training = [(f"{TRAINING[0][0]} {long_word}", "aa"), *TRAINING[1:]]
+    texts = [long_word, *(f"{prose(seed, 2, 'abcdeéfghijжz')}, Ab " * (1 + seed % 2) for seed in range(40))]
+    model = fit_language_model(tagged(spark, training))
+    assert 0 < sum(len(table.gains) for table in model.tables) <= held_entries
+
+    found = identify_language(numbered(spark, texts), model).orderBy("doc_id").collect()
+    languages, scores = zip(*verdicts_by_definition(training, texts))
+    assert tuple(row.lang_pred for row in found) == languages and languages[0] == "aa"
+    assert [row.score for row in found] == pytest.approx(scores, abs=1e-6)
+    kept = keep_identified(numbered(spark, texts), model, min_score=0.9)
+    assert {row.doc_id for row in kept.collect()} == {at for at, score in enumerate(scores) if score >= 0.9}
 
 
 def test_a_word_seen_once_in_a_large_language_counts_for_it(spark):
@@ -90,8 +122,7 @@ def test_a_model_too_large_for_a_task_gives_the_same_results(spark, monkeypatch)
     texts = [f"{prose(seed, 3, 'abcdeéfghijжz')}, CD {TRAINING[seed % 3][0].split()[5 * seed]}" for seed in range(30)]
     docs = cluttered(documents(spark, [*ODD_ROWS, *enumerate([*texts, texts[0], "漢字", "zaz a", "İ cd"], 100)]))
     whole = fit_language_model(training)
-    monkeypatch.setattr(language, "WHOLE_MODEL_ENTRIES", 100)
-    monkeypatch.setattr(language, "COMMON_FREQUENCY", 2e-3)
+    monkeypatch.setattr(language, "HELD_ENTRIES", 300)
     joined = fit_language_model(training)
     assert whole.rare is None and joined.rare is not None
 
@@ -117,3 +148,10 @@ def test_held_out_documents_are_identified(spark, folder, corpus):
     found = queries.language_predictions(spark, folder).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in found)
     assert np.mean([row.lang_pred == corpus[row.doc_id]["lang"] for row in found if row.held_out]) >= 0.99
+
+
+def test_held_out_languages_change_no_prediction(spark, folder, corpus, tmp_path):
+    held_out = {doc_id for doc_id in corpus if zlib.crc32(str(doc_id).encode()) % 4 == 2}
+    docs = [(at, doc["text"], "xx" if at in held_out else doc["lang"], None, None) for at, doc in corpus.items()]
+    altered = write_folder(spark, tmp_path, documents=docs)
+    assert bag(queries.language_predictions(spark, altered)) == bag(queries.language_predictions(spark, folder))
