@@ -10,7 +10,7 @@ own links, and Spark merges the counts.
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -21,18 +21,27 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.llm.arrays import offsets_of, to_lists, to_strings
+from kindred.llm.arrays import offsets_of, portions, to_lists, to_strings
 from kindred.llm.rows import with_computed
 from kindred.llm.tokenizer import SPACE_MARK, model_path
 
-ALIGNMENT = ("ids_a", "ids_b", "group_sizes_a", "group_sizes_b")
-# Links are looked up for about this many tokens at a time, since each join first hashes the counts.
-LOOKUP_TOKENS = 1 << 21
+# What an alignment has to offer. A link is one long, with the id of A above the lowest 32 bits and that of B in them.
+RESULTS = {
+    "ids_a": "ARRAY<INT>",
+    "ids_b": "ARRAY<INT>",
+    "n_a": "BIGINT",
+    "n_b": "BIGINT",
+    "group_sizes_a": "ARRAY<INT>",
+    "group_sizes_b": "ARRAY<INT>",
+    "groups": "STRING",
+    "links": "ARRAY<BIGINT>",
+}
+# Links are counted and looked up about this many at a time.
+PORTION_LINKS = 1 << 19
 # Linked tokens end together, so one spells a suffix of the other. The pairs of ids are thus bounded by the
 # bytes of the two vocabularies, whatever the corpus. They go to every task only up to this number.
 MAX_ID_PAIRS = 5_000_000
 
-_PAIR = ["id_a", "id_b"]
 # Bytes that a byte-level vocabulary prints as themselves. The others take the characters from U+0100 on.
 _PRINTED_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -78,25 +87,36 @@ class PieceVocabulary:
 Vocabulary = ByteLevelVocabulary | PieceVocabulary
 
 
-def align_tokens(docs: DataFrame, a: Vocabulary, b: Vocabulary, text_col: str = "text") -> DataFrame:
-    """Add ``ids_a`` and ``ids_b``, and in ``group_sizes_a`` and ``group_sizes_b`` how many of them each group takes.
+def align_tokens(
+    docs: DataFrame, a: Vocabulary, b: Vocabulary, results: Iterable[str] = tuple(RESULTS), text_col: str = "text"
+) -> DataFrame:
+    """Add the chosen ``results`` of aligning each text.
 
-    All four lists are empty for a null or empty text, and for one that either tokenizer does not spell
-    byte for byte. Texts of any length are aligned whole, each row by itself and without a shuffle, so
-    repeated rows stay and an empty table stays empty. A column with the name of a result is replaced.
+    ``ids_a`` and ``ids_b`` are the tokens, ``n_a`` and ``n_b`` their numbers, and ``group_sizes_a`` and
+    ``group_sizes_b`` how many of them each group takes. ``groups`` says the same in the form ``a1,a2|b1;a3|b2,b3``,
+    and ``links`` has the last two tokens of each group.
+
+    A null or empty text has no tokens, nor has one that either tokenizer does not spell byte for byte. Texts of
+    any length are aligned whole, each row by itself and without a shuffle, so repeated rows stay and an empty
+    table stays empty. A column with the name of a result is replaced.
     """
-    schema = ", ".join(f"{name} ARRAY<INT>" for name in ALIGNMENT)
+    schema = ", ".join(f"{name} {RESULTS[name]}" for name in results)
     return with_computed(docs, partial(_align, a, b), [F.col(text_col)], schema)
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
-    """``(id_a, id_b, count, is_best)`` over all rows of :func:`align_tokens`, repeated ones included.
+    """``(link, id_a, id_b, count, is_best)`` over the ``links`` of all rows, repeated ones included.
 
     ``is_best`` marks the highest count of each ``id_b``, and all that tie with it.
     """
-    partial_counts = aligned.select(*ALIGNMENT).mapInArrow(_count_in_task, "id_a INT, id_b INT, count BIGINT")
-    counts = partial_counts.groupBy(*_PAIR).agg(F.expr("sum(count) AS count"))
-    return counts.withColumn("is_best", F.expr("count = max(count) OVER (PARTITION BY id_b)"))
+    return (
+        aligned.select("links")
+        .mapInArrow(_count_in_task, "link BIGINT, count BIGINT")
+        .groupBy("link")
+        .agg(F.expr("sum(count) AS count"))
+        .selectExpr("link", "int(shiftright(link, 32)) AS id_a", f"int(link % {1 << 32}) AS id_b", "count")
+        .withColumn("is_best", F.expr("count = max(count) OVER (PARTITION BY id_b)"))
+    )
 
 
 def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
@@ -105,16 +125,11 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     ``counts`` is from :func:`count_links`, of this corpus or another; a pair that it lacks counts 0.
     A row without tokens gets zeros. The rows are not shuffled.
     """
-    table = counts.select(*_PAIR, "count", "is_best").limit(MAX_ID_PAIRS + 1).toArrow()
+    table = counts.select("link", "count", "is_best").limit(MAX_ID_PAIRS + 1).toArrow()
     if len(table) > MAX_ID_PAIRS:
         raise ValueError(f"the vocabularies may have at most {MAX_ID_PAIRS} linked pairs of ids")
     schema = "n_links BIGINT, n_best BIGINT, count_sum BIGINT"
-    return with_computed(aligned, partial(_score, table), [F.col(name) for name in ALIGNMENT], schema, LOOKUP_TOKENS)
-
-
-def spell_groups(aligned: DataFrame) -> DataFrame:
-    """Add ``groups``, the ids of each row in the form ``a1,a2|b1;a3|b2,b3``. It is empty without tokens."""
-    return with_computed(aligned, _spell, [F.col(name) for name in ALIGNMENT], "groups STRING")
+    return with_computed(aligned, partial(_score, table), [F.col("links")], schema, PORTION_LINKS)
 
 
 def _align(a: Vocabulary, b: Vocabulary, texts: pa.Array) -> dict[str, pa.Array]:
@@ -122,16 +137,26 @@ def _align(a: Vocabulary, b: Vocabulary, texts: pa.Array) -> dict[str, pa.Array]
     encoded = [(vocabulary.encode(strings), vocabulary.spellings) for vocabulary in (a, b)]
     faithful = pc.greater(pc.binary_length(raw), 0)
     for ids, spellings in encoded:
-        spelled = pc.binary_join(to_lists(spellings.take(ids.values), ids.offsets), b"")
-        faithful = pc.and_(faithful, pc.equal(spelled, pc.binary_join_element_wise(b"", raw, b" ")))
-    ids_a, ids_b = (pc.if_else(faithful, ids, pa.scalar([], ids.type)) for ids, _ in encoded)
-
-    ends_a, ends_b = _token_ends(ids_a, a.spellings, "place_a"), _token_ends(ids_b, b.spellings, "place_b")
-    links = ends_a.join(ends_b, ["document", "end"], join_type="inner", use_threads=False).sort_by("place_a")
-    offsets = offsets_of(np.bincount(links["document"].to_numpy(), minlength=len(texts)))
-    # The last tokens of a text are always linked, so every group begins after the link before it.
-    sizes = (np.diff(links[place].to_numpy(), prepend=-1).astype(np.int32) for place in ("place_a", "place_b"))
-    return dict(zip(ALIGNMENT, (ids_a, ids_b, *(to_lists(values, offsets) for values in sizes))))
+        joined = pc.binary_join(to_lists(spellings.take(ids.values), ids.offsets), b"")
+        faithful = pc.and_(faithful, pc.equal(joined, pc.binary_join_element_wise(b"", raw, b" ")))
+    sides = {side: pc.if_else(faithful, ids, pa.scalar([], ids.type)) for side, (ids, _) in zip("ab", encoded)}
+
+    ends_a, ends_b = _token_ends(sides["a"], a.spellings, "a"), _token_ends(sides["b"], b.spellings, "b")
+    links = ends_a.join(ends_b, ["document", "end"], join_type="inner", use_threads=False).sort_by("a")
+    by_document = offsets_of(np.bincount(links["document"].to_numpy(), minlength=len(texts)))
+
+    results, linked, spelled = {}, [], []
+    for side, ids in sides.items():
+        # The last tokens of a text are always linked, so every group begins after the link before it.
+        tokens, cuts = pc.list_flatten(ids), np.append(0, links[side].to_numpy() + 1).astype(np.int32)
+        results[f"ids_{side}"], results[f"n_{side}"] = ids, pc.list_value_length(ids)
+        results[f"group_sizes_{side}"] = to_lists(np.diff(cuts), by_document)
+        linked.append(tokens.take(cuts[1:] - 1).cast(pa.int64()))
+        spelled.append(pc.binary_join(to_lists(tokens.cast(pa.string()), cuts), ","))
+    return results | {
+        "links": to_lists(pc.add(pc.shift_left(linked[0], 32), linked[1]), by_document),
+        "groups": pc.binary_join(to_lists(pc.binary_join_element_wise(*spelled, "|"), by_document), ";"),
+    }
 
 
 def _token_ends(ids: pa.Array, spellings: pa.Array, place: str) -> pa.Table:
@@ -143,37 +168,19 @@ def _token_ends(ids: pa.Array, spellings: pa.Array, place: str) -> pa.Table:
     return pa.table({"document": documents, "end": ends, place: np.arange(len(ends))})
 
 
-def _links(ids_a: pa.Array, ids_b: pa.Array, sizes_a: pa.Array, sizes_b: pa.Array) -> pa.Table:
-    """``(document, id_a, id_b)``: the last two tokens of every group."""
-
-    def last_tokens(ids: pa.Array, sizes: pa.Array) -> pa.Array:
-        return pc.list_flatten(ids).take(pc.cumulative_sum(pc.list_flatten(sizes), start=-1))
-
-    columns = [pc.list_parent_indices(sizes_a), last_tokens(ids_a, sizes_a), last_tokens(ids_b, sizes_b)]
-    return pa.table(columns, names=["document", *_PAIR])
-
-
 def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = _links(*batch.columns).group_by(_PAIR, use_threads=False).aggregate([([], "count_all")])
-        yield from counts.select([*_PAIR, "count_all"]).rename_columns([*_PAIR, "count"]).to_batches()
+        for start, end in portions(pc.list_value_length(batch["links"]).fill_null(0).to_numpy(), PORTION_LINKS):
+            links = pa.table({"link": pc.list_flatten(batch["links"][start:end])})
+            counts = links.group_by("link", use_threads=False).aggregate([([], "count_all")])
+            yield from counts.rename_columns({"count_all": "count"}).select(["link", "count"]).to_batches()
 
 
-def _score(counts: pa.Table, *alignment: pa.Array) -> dict[str, np.ndarray]:
-    met = _links(*alignment).join(counts, _PAIR, join_type="left outer", use_threads=False)
-    totals = met.group_by("document", use_threads=False).aggregate(
-        [([], "count_all"), ("is_best", "sum"), ("count", "sum")]
-    )
-    scores = {}
+def _score(counts: pa.Table, links: pa.Array) -> dict[str, np.ndarray]:
+    uses = pa.table({"document": pc.list_parent_indices(links), "link": pc.list_flatten(links)})
+    met = uses.join(counts, "link", join_type="left outer", use_threads=False).group_by("document", use_threads=False)
+    totals, scores = met.aggregate([([], "count_all"), ("is_best", "sum"), ("count", "sum")]), {}
     for name, total in (("n_links", "count_all"), ("n_best", "is_best_sum"), ("count_sum", "count_sum")):
-        scores[name] = np.zeros(len(alignment[0]), np.int64)
+        scores[name] = np.zeros(len(links), np.int64)
         scores[name][totals["document"].to_numpy()] = totals[total].fill_null(0).to_numpy()
     return scores
-
-
-def _spell(ids_a: pa.Array, ids_b: pa.Array, sizes_a: pa.Array, sizes_b: pa.Array) -> dict[str, pa.Array]:
-    def joined(values: pa.Array, sizes: pa.Array, separator: str) -> pa.Array:
-        return pc.binary_join(to_lists(values.cast(pa.string()), offsets_of(sizes.to_numpy())), separator)
-
-    sides = (joined(ids.flatten(), sizes.flatten(), ",") for ids, sizes in ((ids_a, sizes_a), (ids_b, sizes_b)))
-    return {"groups": joined(pc.binary_join_element_wise(*sides, "|"), pc.list_value_length(sizes_a), ";")}

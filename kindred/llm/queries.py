@@ -5,14 +5,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.llm.alignment import (
-    ByteLevelVocabulary,
-    PieceVocabulary,
-    align_tokens,
-    count_links,
-    score_links,
-    spell_groups,
-)
+from kindred.llm.alignment import ByteLevelVocabulary, PieceVocabulary, align_tokens, count_links, score_links
 from kindred.llm.compression_classifier import fit_compression_classifier, score_quality
 from kindred.llm.exact_dedup import DigestIndex
 from kindred.llm.examples import in_fold
@@ -216,14 +209,13 @@ def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
     docs = read_documents(spark, sf_dir).select("doc_id", "text")
     vocabularies = ByteLevelVocabulary(BYTE_LEVEL_MODEL), PieceVocabulary(TOKENIZER_MODEL)
-    aligned = measured(align_tokens(docs, *vocabularies).drop("text"))
-    return spell_groups(score_links(aligned, count_links(aligned))).selectExpr(
-        "doc_id",
-        "bigint(size(ids_a)) AS n_a",
-        "bigint(size(ids_b)) AS n_b",
-        "bigint(size(group_sizes_a)) AS n_groups",
-        "n_links",
-        "n_best",
-        "count_sum",
-        "IF(groups = '', '', sha2(groups, 256)) AS groups_sha256",
+    aligned = measured(
+        align_tokens(docs, *vocabularies, results=["n_a", "n_b", "links", "groups"]).selectExpr(
+            "* EXCEPT (text, groups)",
+            "bigint(size(links)) AS n_groups",
+            "IF(groups = '', '', sha2(groups, 256)) AS groups_sha256",
+        )
+    )
+    return score_links(aligned, count_links(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )

@@ -80,7 +80,8 @@ def test_texts_that_are_not_spelled_byte_for_byte_have_no_tokens(spark, vocabula
     # The last text is made of bytes that are no UTF-8.
     docs = spark.sql("SELECT explode(array(NULL, '', 'a▁b', string(X'61FF62'))) AS text")
     aligned = align_tokens(docs, *vocabularies).drop("text")
-    assert [tuple(row) for row in score_links(aligned, count_links(aligned)).collect()] == [([],) * 4 + (0,) * 3] * 4
+    nothing = ([], [], 0, 0, [], [], "", [], 0, 0, 0)
+    assert [tuple(row) for row in score_links(aligned, count_links(aligned)).collect()] == [nothing] * 4
 
 
 def test_other_columns_stay_and_rows_are_not_shuffled(spark, vocabularies):
