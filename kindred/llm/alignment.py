@@ -21,9 +21,9 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.llm.arrays import offsets_of, portions, to_lists, to_strings
+from kindred.llm.arrays import from_bytes, offsets_of, portions, to_bytes, to_lists, to_strings
 from kindred.llm.rows import with_computed
-from kindred.llm.tokenizer import SPACE_MARK, model_path
+from kindred.llm.tokenizer import SPACE_MARK, PieceTokenizer, model_path
 
 # What an alignment has to offer. A link is one long, with the id of A above the lowest 32 bits and that of B in them.
 RESULTS = {
@@ -36,6 +36,8 @@ RESULTS = {
     "groups": "STRING",
     "links": "ARRAY<BIGINT>",
 }
+# Texts are aligned about this many bytes at a time. Larger portions repeat more of their words.
+PORTION_BYTES = 1 << 20
 # Links are counted and looked up about this many at a time.
 PORTION_LINKS = 1 << 19
 # Linked tokens end together, so one spells a suffix of the other. The pairs of ids are thus bounded by the
@@ -50,38 +52,61 @@ class ByteLevelVocabulary:
     """A byte-level BPE file of the tokenizers library. ``spellings`` has the bytes of each id."""
 
     def __init__(self, model_file: str, folder: str | None = None):
-        self._library = tokenizers.Tokenizer.from_file(model_path(model_file, folder))
+        library = self._library = tokenizers.Tokenizer.from_file(model_path(model_file, folder))
         to_latin = dict(enumerate(sorted(set(range(256)) - set(_PRINTED_BYTES)), 256))
-        added = self._library.get_added_tokens_decoder()
-        entries = ((token, self._library.id_to_token(token)) for token in range(self._library.get_vocab_size()))
+        added = library.get_added_tokens_decoder()
+        entries = ((token, library.id_to_token(token)) for token in range(library.get_vocab_size()))
         self.spellings = pa.array(
             entry.encode() if token in added else entry.translate(to_latin).encode("latin-1")
             for token, entry in entries
         )
+        # Under the standard split, a space beside a printable ASCII character always opens a token.
+        splitter = library.pre_tokenizer
+        self._splits_at_spaces = (
+            isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
+            and splitter.use_regex
+            and library.normalizer is None
+            and all(token.special for token in added.values())
+        )
 
-    def encode(self, texts: list[str]) -> pa.Array:
-        """The ids of a space and each text, in which the names of special tokens are plain text."""
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of a space and each text, in which the names of special tokens are plain text.
+
+        The library sees each distinct word once.
+        """
+        data, offsets = to_bytes(pa.array([f" {text}" for text in to_strings(texts)], pa.large_string()))
+        breaks, printable = np.zeros(len(data) + 1, bool), (data > 0x20) & (data < 0x7F)
+        if self._splits_at_spaces:
+            breaks[1:-2] = (data[1:-1] == 0x20) & (printable[:-2] | printable[2:])
+        breaks[offsets] = True
+        bounds = np.flatnonzero(breaks)
+        words = from_bytes(data, bounds).dictionary_encode()
+        ids = self._encode_words(to_strings(words.dictionary)).take(words.indices)
+        return to_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(bounds, offsets)])
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
         # Spark already gives every core a task.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._library.encode_special_tokens = True
-        encodings = self._library.encode_batch_fast([f" {text}" for text in texts], add_special_tokens=False)
+        encodings = self._library.encode_batch_fast(words, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
 
 class PieceVocabulary:
-    """A SentencePiece model, which adds the leading space itself. ``spellings`` has the bytes of each id."""
+    """A SentencePiece BPE model, which adds the leading space itself. ``spellings`` has the bytes of each id."""
 
     def __init__(self, model_file: str, folder: str | None = None):
-        library = self._library = sentencepiece.SentencePieceProcessor(model_file=model_path(model_file, folder))
+        self._tokenizer = PieceTokenizer(model_file, folder)
+        library = sentencepiece.SentencePieceProcessor(model_file=model_path(model_file, folder))
         pieces = enumerate(library.id_to_piece(list(range(library.vocab_size()))))
         self.spellings = pa.array(
             bytes.fromhex(piece[3:-1]) if library.is_byte(token) else piece.replace(SPACE_MARK, " ").encode()
             for token, piece in pieces
         )
 
-    def encode(self, texts: list[str]) -> pa.Array:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, without begin or end ids."""
-        return pa.array(self._library.encode(texts, num_threads=1), pa.list_(pa.int32()))
+        return self._tokenizer.encode(texts)
 
 
 Vocabulary = ByteLevelVocabulary | PieceVocabulary
@@ -101,7 +126,7 @@ def align_tokens(
     table stays empty. A column with the name of a result is replaced.
     """
     schema = ", ".join(f"{name} {RESULTS[name]}" for name in results)
-    return with_computed(docs, partial(_align, a, b), [F.col(text_col)], schema)
+    return with_computed(docs, partial(_align, a, b), [F.col(text_col)], schema, PORTION_BYTES)
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -133,8 +158,8 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _align(a: Vocabulary, b: Vocabulary, texts: pa.Array) -> dict[str, pa.Array]:
-    strings, raw = to_strings(texts), texts.cast(pa.binary()).fill_null(b"")
-    encoded = [(vocabulary.encode(strings), vocabulary.spellings) for vocabulary in (a, b)]
+    raw = texts.cast(pa.binary()).fill_null(b"")
+    encoded = [(vocabulary.encode(texts), vocabulary.spellings) for vocabulary in (a, b)]
     faithful = pc.greater(pc.binary_length(raw), 0)
     for ids, spellings in encoded:
         joined = pc.binary_join(to_lists(spellings.take(ids.values), ids.offsets), b"")

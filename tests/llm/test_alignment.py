@@ -4,8 +4,11 @@ import hashlib
 from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
 
+import pyarrow as pa
 import pytest
 import sentencepiece
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -76,6 +79,18 @@ def test_every_byte_has_its_own_entry(vocabularies):
     assert sorted(singles.to_pylist()) == [bytes([byte]) for byte in range(256)]
 
 
+def test_encoding_word_by_word_equals_encoding_whole_texts(vocabularies):
+    library = Tokenizer.from_file(model_path(queries.BYTE_LEVEL_MODEL, None))
+
+    @settings(max_examples=500, deadline=None)
+    @given(st.lists(st.text("   \n\t\u00a0\u2003\x1c'stla1.é漢", max_size=30), min_size=1, max_size=4))
+    def agrees(texts):
+        whole = [library.encode(f" {text}", add_special_tokens=False).ids for text in texts]
+        assert vocabularies[0].encode(pa.array(texts)).to_pylist() == whole
+
+    agrees()
+
+
 def test_texts_that_are_not_spelled_byte_for_byte_have_no_tokens(spark, vocabularies):
     # The last text is made of bytes that are no UTF-8.
     docs = spark.sql("SELECT explode(array(NULL, '', 'a▁b', string(X'61FF62'))) AS text")
