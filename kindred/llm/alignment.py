@@ -9,6 +9,7 @@ cumulative sums give the ends, and a hash join on document and end gives the lin
 own links, and Spark merges the counts.
 """
 
+import json
 import os
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -17,13 +18,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.llm.arrays import from_bytes, offsets_of, portions, to_bytes, to_lists, to_strings
+from kindred.llm.arrays import offsets_of, portions, to_lists, to_strings
 from kindred.llm.rows import with_computed
-from kindred.llm.tokenizer import SPACE_MARK, PieceTokenizer, model_path
+from kindred.llm.tokenizer import SPACE_MARK, model_path
 
 # What an alignment has to offer. A link is one long, with the id of A above the lowest 32 bits and that of B in them.
 RESULTS = {
@@ -36,8 +38,6 @@ RESULTS = {
     "groups": "STRING",
     "links": "ARRAY<BIGINT>",
 }
-# Texts are aligned about this many bytes at a time. Larger portions repeat more of their words.
-PORTION_BYTES = 1 << 20
 # Links are counted and looked up about this many at a time.
 PORTION_LINKS = 1 << 19
 # Linked tokens end together, so one spells a suffix of the other. The pairs of ids are thus bounded by the
@@ -46,67 +46,60 @@ MAX_ID_PAIRS = 5_000_000
 
 # Bytes that a byte-level vocabulary prints as themselves. The others take the characters from U+0100 on.
 _PRINTED_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# How byte-level vocabularies split a text before they merge.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Characters that versions of Unicode may class differently, and runs of white space that could exhaust a matcher's stack.
+_UNUSUAL = r"[^\x{0}-\x{4FF}\x{2010}-\x{2027}]|[\t-\r \x{85}\x{A0}]{100}"
 
 
 class ByteLevelVocabulary:
-    """A byte-level BPE file of the tokenizers library. ``spellings`` has the bytes of each id."""
+    """A byte-level BPE file of the tokenizers library. ``spellings`` has the bytes of each id.
+
+    tiktoken takes a third of that library's time, and encodes the texts on which the two are bound to agree.
+    """
 
     def __init__(self, model_file: str, folder: str | None = None):
         library = self._library = tokenizers.Tokenizer.from_file(model_path(model_file, folder))
         to_latin = dict(enumerate(sorted(set(range(256)) - set(_PRINTED_BYTES)), 256))
         added = library.get_added_tokens_decoder()
         entries = ((token, library.id_to_token(token)) for token in range(library.get_vocab_size()))
-        self.spellings = pa.array(
+        spellings = [
             entry.encode() if token in added else entry.translate(to_latin).encode("latin-1")
             for token, entry in entries
-        )
-        # Under the standard split, a space beside a printable ASCII character always opens a token.
-        splitter = library.pre_tokenizer
-        self._splits_at_spaces = (
-            isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and library.normalizer is None
-            and all(token.special for token in added.values())
-        )
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of a space and each text, in which the names of special tokens are plain text.
-
-        The library sees each distinct word once.
-        """
-        data, offsets = to_bytes(pa.array([f" {text}" for text in to_strings(texts)], pa.large_string()))
-        breaks, printable = np.zeros(len(data) + 1, bool), (data > 0x20) & (data < 0x7F)
-        if self._splits_at_spaces:
-            breaks[1:-2] = (data[1:-1] == 0x20) & (printable[:-2] | printable[2:])
-        breaks[offsets] = True
-        bounds = np.flatnonzero(breaks)
-        words = from_bytes(data, bounds).dictionary_encode()
-        ids = self._encode_words(to_strings(words.dictionary)).take(words.indices)
-        return to_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(bounds, offsets)])
-
-    def _encode_words(self, words: list[str]) -> pa.Array:
+        ]
+        self.spellings, self._by_rank = pa.array(spellings), None
+        if _merges_by_rank(library):
+            ranks = {spelling: token for token, spelling in enumerate(spellings) if token not in added}
+            self._by_rank = tiktoken.Encoding(model_file, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, texts: list[str]) -> pa.Array:
+        """The ids of a space and each text, in which the names of special tokens are plain text."""
         # Spark already gives every core a task.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._library.encode_special_tokens = True
-        encodings = self._library.encode_batch_fast(words, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+        unusual = pc.match_substring_regex(pa.array(texts, pa.large_string()), _UNUSUAL).to_pylist()
+        return pa.array([self._ids(f" {text}", odd) for text, odd in zip(texts, unusual)], pa.list_(pa.int32()))
+
+    def _ids(self, text: str, unusual: bool) -> np.ndarray:
+        if unusual or self._by_rank is None:
+            return np.array(self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+        return self._by_rank.encode_to_numpy(text, disallowed_special=()).view(np.int32)
 
 
 class PieceVocabulary:
-    """A SentencePiece BPE model, which adds the leading space itself. ``spellings`` has the bytes of each id."""
+    """A SentencePiece model, which adds the leading space itself. ``spellings`` has the bytes of each id."""
 
     def __init__(self, model_file: str, folder: str | None = None):
-        self._tokenizer = PieceTokenizer(model_file, folder)
-        library = sentencepiece.SentencePieceProcessor(model_file=model_path(model_file, folder))
+        library = self._library = sentencepiece.SentencePieceProcessor(model_file=model_path(model_file, folder))
         pieces = enumerate(library.id_to_piece(list(range(library.vocab_size()))))
         self.spellings = pa.array(
             bytes.fromhex(piece[3:-1]) if library.is_byte(token) else piece.replace(SPACE_MARK, " ").encode()
             for token, piece in pieces
         )
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def encode(self, texts: list[str]) -> pa.Array:
         """The ids of each text, without begin or end ids."""
-        return self._tokenizer.encode(texts)
+        return pa.array(self._library.encode(texts, num_threads=1), pa.list_(pa.int32()))
 
 
 Vocabulary = ByteLevelVocabulary | PieceVocabulary
@@ -126,7 +119,7 @@ def align_tokens(
     table stays empty. A column with the name of a result is replaced.
     """
     schema = ", ".join(f"{name} {RESULTS[name]}" for name in results)
-    return with_computed(docs, partial(_align, a, b), [F.col(text_col)], schema, PORTION_BYTES)
+    return with_computed(docs, partial(_align, a, b), [F.col(text_col)], schema)
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -157,9 +150,29 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     return with_computed(aligned, partial(_score, table), [F.col("links")], schema, PORTION_LINKS)
 
 
+def _merges_by_rank(library: tokenizers.Tokenizer) -> bool:
+    """Whether the vocabulary splits in the standard way, and then always makes the entry with the lowest id.
+
+    The latter holds if the merges are listed in the order of their ids, and every entry encodes to itself.
+    """
+    spec, added = json.loads(library.to_str()), library.get_added_tokens_decoder()
+    model, splitter = spec["model"], spec["pre_tokenizer"] or {}
+    if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or not splitter["use_regex"]:
+        return False
+    merged = [model["vocab"][left + right] for left, right in model["merges"]]
+    ordinary = ((entry, token) for entry, token in model["vocab"].items() if token not in added)
+    return (
+        not any([spec["normalizer"], spec["truncation"], spec["padding"], model["dropout"]])
+        and all(token.special for token in added.values())
+        and model["vocab"].keys() >= set(tokenizers.pre_tokenizers.ByteLevel.alphabet())
+        and merged == sorted(merged)
+        and all([piece.id for piece in library.model.tokenize(entry)] == [token] for entry, token in ordinary)
+    )
+
+
 def _align(a: Vocabulary, b: Vocabulary, texts: pa.Array) -> dict[str, pa.Array]:
-    raw = texts.cast(pa.binary()).fill_null(b"")
-    encoded = [(vocabulary.encode(texts), vocabulary.spellings) for vocabulary in (a, b)]
+    strings, raw = to_strings(texts), texts.cast(pa.binary()).fill_null(b"")
+    encoded = [(vocabulary.encode(strings), vocabulary.spellings) for vocabulary in (a, b)]
     faithful = pc.greater(pc.binary_length(raw), 0)
     for ids, spellings in encoded:
         joined = pc.binary_join(to_lists(spellings.take(ids.values), ids.offsets), b"")

@@ -4,10 +4,9 @@ import hashlib
 from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
 
-import pyarrow as pa
 import pytest
 import sentencepiece
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -79,18 +78,29 @@ def test_every_byte_has_its_own_entry(vocabularies):
     assert sorted(singles.to_pylist()) == [bytes([byte]) for byte in range(256)]
 
 
-def test_encoding_word_by_word_equals_encoding_whole_texts(vocabularies):
+def test_merging_by_rank_gives_the_ids_of_the_tokenizers_library(vocabularies):
     library = Tokenizer.from_file(model_path(queries.BYTE_LEVEL_MODEL, None))
+    every_character = [chr(point) for point in [*range(0x500), *range(0x2010, 0x2028)]]
 
-    @settings(max_examples=500, deadline=None)
-    @given(st.lists(st.text("   \n\t\u00a0\u2003\x1c'stla1.é漢", max_size=30), min_size=1, max_size=4))
+    @settings(max_examples=300, deadline=None)
+    @given(st.lists(st.text("   \n\t  \x1c'stla1.é漢", max_size=30), min_size=1, max_size=4))
+    @example([f"a{c}'s 1{c}1 .{c}. {c}{c} \n\n{c}" for c in every_character])
+    @example([" " * 1_100_000, "a" * 1_100_000])
     def agrees(texts):
-        whole = [library.encode(f" {text}", add_special_tokens=False).ids for text in texts]
-        assert vocabularies[0].encode(pa.array(texts)).to_pylist() == whole
+        expected = [library.encode(f" {text}", add_special_tokens=False).ids for text in texts]
+        assert vocabularies[0].encode(texts).to_pylist() == expected
 
     agrees()
 
 
+def test_a_vocabulary_with_another_split_keeps_it(tmp_path):
+    library = Tokenizer.from_file(model_path(queries.BYTE_LEVEL_MODEL, None))
+    library.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    library.save(f"{tmp_path}/unsplit.json")
+    encoded = ByteLevelVocabulary("unsplit.json", str(tmp_path)).encode(["a\n\nb"])
+    assert encoded.to_pylist() == [library.encode(" a\n\nb", add_special_tokens=False).ids]
+
+
 def test_texts_that_are_not_spelled_byte_for_byte_have_no_tokens(spark, vocabularies):
     # The last text is made of bytes that are no UTF-8.
     docs = spark.sql("SELECT explode(array(NULL, '', 'a▁b', string(X'61FF62'))) AS text")
