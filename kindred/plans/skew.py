@@ -83,12 +83,11 @@ def salted_join(
     return joined.drop("_salt")
 
 
-def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], cell_rows: int | None = None) -> DataFrame:
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join where a key may have many rows on either side, or on both.
 
     The matches of a hot key are cut into a grid, shaped by its counts on the two sides, and each
     cell is a join key of its own. Both sides are read twice, so they should be cheap to read.
-    A key with more than ``cell_rows`` rows is cut too, however few its matches are.
     """
     tasks = task_count(left.sparkSession)
     sides = left.selectExpr(*keys, "true AS on_left").unionByName(right.selectExpr(*keys, "false AS on_left"))
@@ -96,8 +95,7 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], cell_rows:
     counts = sides.groupBy(*keys).agg(
         F.expr("greatest(count_if(on_left), 1) AS m"), F.expr("greatest(count_if(NOT on_left), 1) AS n")
     )
-    load = f"greatest(double(m) * n, (m + n) * {HOT_ROWS / cell_rows if cell_rows else 0}D)"
-    hot = _largest(counts, load, _digest(keys), "m", "n", f"ceil({load} / {HOT_ROWS})")
+    hot = _largest(counts, "double(m) * n", _digest(keys), "m", "n", f"ceil(double(m) * n / {HOT_ROWS})")
     cell = list(keys)
     if hot:
         shapes = {digest: _grid_shape(m, n, min(cells, CELLS_PER_TASK * tasks)) for digest, m, n, cells in hot}
