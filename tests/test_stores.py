@@ -1,10 +1,13 @@
 """Stored tables follow events, whatever their order and however often they are merged."""
 
 import numpy as np
+import pytest
 
 from kindred.jobs import friend_store
 from kindred.jobs.friend_store import FriendStore
 from kindred.jobs.point_store import PointStore
+from kindred.sources import keyed_table
+from kindred.sources.sharded_table import ShardedTable
 from tests import brute_force, samples
 from tests.samples import at_hour
 from tests.support import rows
@@ -12,11 +15,12 @@ from tests.support import rows
 LISTS = samples.flawed_lists(30, long_lists=(20,))
 
 
-def test_lists_follow_events_in_any_order_and_merging_again_changes_nothing(spark, tmp_path, tight_limits):
+@pytest.mark.parametrize("shards", [None, 3])
+def test_lists_follow_events_in_any_order_and_merging_again_changes_nothing(spark, tmp_path, tight_limits, shards):
     events = samples.flawed_friend_events(2, [*range(1, 12), 902, 5000], 120)
     events.append((999, 6000, 1, "remove", at_hour(1), at_hour(1)))
     store = FriendStore(spark, str(tmp_path))
-    store.load(samples.friend_lists(spark, LISTS))
+    store.load(samples.friend_lists(spark, LISTS), shards)
     store.update_lists()
     before = rows(store.lists.read())
     for lot in (events[:70], events[50:]):
@@ -67,6 +71,37 @@ def test_a_change_on_one_island_ranks_nobody_on_another(spark, tmp_path, monkeyp
     assert seen == [([(1,), (2,), (3,), (4,)], [(1, 2), (1, 3), (1, 4), (5, 3), (5, 6)])]
 
 
+def test_a_batch_of_one_event_reads_only_its_own_shards(spark, tmp_path):
+    lists = [(1, [2, 3]), (5, [3, 6]), *((user, [user + 1, user + 2]) for user in range(100, 300))]
+    store = FriendStore(spark, str(tmp_path))
+    store.load(samples.friend_lists(spark, lists), shards=16)
+    store.refresh(samples.friend_events(spark, [(at, at, 7000, "add", at_hour(1), at_hour(1)) for at in range(100, 140)]))
+
+    # Any read of the other shards now fails.
+    needed = store.links.shards_of(spark.range(1, 7))
+    spoiled = [path for shard in set(range(16)) - set(needed) for path in tmp_path.glob(f"*/*/shard={shard}/*.parquet")]
+    assert {path.parts[-4] for path in spoiled} == {"links", "listers", "recommendations"}
+    for path in spoiled:
+        path.write_bytes(b"not a table")
+
+    store = FriendStore(spark, str(tmp_path))
+    added = store.refresh(samples.friend_events(spark, [(0, 1, 4, "add", at_hour(1), at_hour(1))]))
+    assert rows(added) == [(2, [3, 4], [3]), (3, [2, 4, 6], [2, 6]), (4, [2, 3], [])]
+    removed = store.refresh(samples.friend_events(spark, [(1, 1, 3, "remove", at_hour(2), at_hour(2))]))
+    assert rows(removed) == [(2, [4], [3, 4]), (3, [6], [2, 4, 6]), (4, [2], [2, 3])]
+
+
+def test_shards_survive_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_AFTER", 2)
+    table = ShardedTable(spark, str(tmp_path), "id BIGINT, step INT", ["id"], shards=4)
+    for step, size in enumerate((12, 8, 0, 4)):
+        table.upsert(spark.range(size).selectExpr("id", f"{step} AS step"))
+    assert rows(table.read()) == [(at, (3, 1, 0)[at // 4]) for at in range(12)]
+    near = rows(table.read(table.shards_of(spark.range(1))))
+    assert (0, 3) in near and set(near) < set(rows(table.read()))
+    assert rows(table.read(table.shards_of(spark.range(0)))) == []
+
+
 def test_points_follow_their_latest_usable_event(spark, tmp_path):
     def events(*changes):
         return samples.point_events(spark, [(*change, at_hour(hour), at_hour(9)) for *change, hour in changes])
