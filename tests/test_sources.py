@@ -205,3 +205,14 @@ def test_the_true_cost_can_be_logged_instead_of_the_truncated_one(spark, tmp_pat
     history = small_table(spark, [(0, 123456789.25), (1, 488.5), (2, 3.0)], "iteration INT, cost DOUBLE")
     cost_log.append_cost_history(history, str(tmp_path), column="cost")
     assert saved_text(tmp_path) == "0,1.2345678925E8\n1,488.5\n2,3.0\n"
+
+
+def test_chosen_iterations_of_a_cost_history_make_an_exact_round_trip(spark, tmp_path):
+    costs = [(0, 1e19 / 3, 2**63 - 1), (5, 0.1 + 0.2, 12_345_678), (19, 1e-9, 0)]
+    history, log = small_table(spark, costs, "iteration INT, cost DOUBLE, cost_truncated BIGINT"), str(tmp_path)
+    for column in ("cost", "cost_truncated"):
+        run = cost_log.append_cost_history(history, log, column)
+        logged = cost_log.read_cost_log(spark, log, run, column)
+        assert rows(logged.drop("line")) == rows(history.select("iteration", column))
+    with pytest.raises(Exception, match="not a truncated cost"):
+        cost_log.read_cost_log(spark, log).collect()
