@@ -3,6 +3,9 @@
 At each step, every user bids for as many of their best open pairs as they have places left, and a
 pair that both of its users bid for is chosen (Hoepman, 2004). Ties go by a hash of the pair, so bids
 spread evenly where many pairs score the same.
+
+The table of pairs is saved once. Steps work on a shortlist of each user's best pairs, and the users
+who still have a place when the bidding slows down get a new one.
 """
 
 from functools import reduce
@@ -19,11 +22,13 @@ from kindred.plans.scratch import ScratchScope, measured
 from kindred.plans.skew import HotKeys, salted_join, top_n
 from kindred.sources.tables import small_table
 
-# The lowest score of each band of pairs. Most pairs share a single friend, and settling the others
-# first rules out the bulk of those without ever ranking them.
-BANDS = (2, 1)
+# A shortlist has this many pairs for each place.
+SHORTLISTED = 3
+# Shortlists are refilled once a step chooses less than this share of what their first step chose.
+SLOW_SHARE = 1 / 16
 
 _PAIR = ["user_a", "user_b"]
+_BEST_FIRST = "mutual_friends DESC, lot, candidate_id"
 
 
 def match_candidates(lists: DataFrame, n: int = LIST_LENGTH, policy: HubPolicy = HubPolicy()) -> DataFrame:
@@ -43,9 +48,7 @@ def match_candidates(lists: DataFrame, n: int = LIST_LENGTH, policy: HubPolicy =
             graph = TwoHopGraph.from_lists(lists, policy).without(chosen.select(*_PAIR))
             pairs = measured(contending_pairs(graph, n, also_nominate=_table_mates))
             hot = hot_users(pairs, *_PAIR)
-            offered = _with_floors(pairs, graph.hubs, n, hot).selectExpr("*", f"{n}L AS places_a", f"{n}L AS places_b")
-            for least in BANDS:
-                chosen = _settle(offered.where(f"mutual_friends >= {least}"), chosen, n, hot)
+            chosen = _settle(_with_floors(pairs, graph.hubs, n, hot), chosen, n, hot)
             if graph.hubs is None or pairs.isEmpty():
                 return scope.keep(chosen)
             lists = measured(_without_users(lists, _places_taken(chosen).where(f"taken = {n}")))
@@ -53,35 +56,55 @@ def match_candidates(lists: DataFrame, n: int = LIST_LENGTH, policy: HubPolicy =
 
 def _settle(pairs: DataFrame, chosen: DataFrame, n: int, hot: HotKeys) -> DataFrame:
     """Add to the pairs already ``chosen`` until no two bids meet."""
-    with ScratchScope(pairs.sparkSession) as scope:
-        steps = [chosen]
-        while True:
-            pairs = measured(_still_open(pairs, steps[-1], hot))
-            won = measured(_mutual_bids(pairs, n))
-            if won.isEmpty():
-                return scope.keep(reduce(lambda earlier, later: earlier.unionByName(later), steps))
-            steps.append(won)
-
-
-def _mutual_bids(pairs: DataFrame, n: int) -> DataFrame:
-    """The pairs that are among the best of both users, as far as their places go."""
+    while True:
+        with ScratchScope(pairs.sparkSession) as scope:
+            shortlists = measured(_shortlists(_still_open(pairs, chosen, n, hot), SHORTLISTED * n))
+            complete = shortlists.where(f"rank = {SHORTLISTED * n}").isEmpty()
+            won = _bid(shortlists.drop("rank"), hot, 0 if complete else SLOW_SHARE)
+            if won:
+                chosen = scope.keep(reduce(DataFrame.unionByName, won, chosen))
+            if complete or not won:
+                return chosen
+
+
+def _shortlists(pairs: DataFrame, length: int) -> DataFrame:
+    """The best pairs that each user may bid for. Whatever is struck off such a list, the rest stay the user's best."""
     each_user = "stack(2, user_a, user_b, places_a, floor_a, user_b, user_a, places_b, floor_b)"
     sides = pairs.selectExpr(
         f"{each_user} AS (user_id, candidate_id, places, floor)", "mutual_friends", "hash(user_a, user_b) AS lot"
-    ).where("mutual_friends >= floor")
-    bids = top_n(sides, ["user_id"], "mutual_friends DESC, lot, candidate_id", n).where("rank <= places")
-    return as_pairs(bids, "candidate_id").groupBy(*_PAIR, "mutual_friends").count().where("count = 2").drop("count")
-
-
-def _still_open(pairs: DataFrame, chosen: DataFrame, hot: HotKeys) -> DataFrame:
-    """The other pairs whose users both have a place left once ``chosen`` have taken theirs."""
-    places = {f"places_{side}": F.expr(f"places_{side} - coalesce(taken_{side}, 0)") for side in "ab"}
+    )
+    return top_n(sides.where("mutual_friends >= floor").drop("floor"), ["user_id"], _BEST_FIRST, length)
+
+
+def _bid(shortlists: DataFrame, hot: HotKeys, slow_share: float) -> list[DataFrame]:
+    """The pairs that each step chooses, up to one with less than ``slow_share`` of the first step's number."""
+    own, pair = "PARTITION BY user_id", "PARTITION BY least(user_id, candidate_id), greatest(user_id, candidate_id)"
+    steps, sizes = [], []
+    while not sizes or sizes[-1] >= slow_share * sizes[0]:
+        outcome = measured(
+            shortlists.withColumn("bid", F.expr(f"row_number() OVER ({own} ORDER BY {_BEST_FIRST}) <= places"))
+            .withColumn("won", F.expr(f"count_if(bid) OVER ({pair}) = 2"))
+            .withColumn("places", F.expr(f"places - count_if(won) OVER ({own})"))
+        )
+        won = as_pairs(outcome.where("won AND user_id < candidate_id"), "candidate_id").select(*_PAIR, "mutual_friends")
+        sizes.append(won.count())
+        if not sizes[-1]:
+            break
+        steps.append(won)
+        full = outcome.where("won AND places = 0").selectExpr("user_id AS candidate_id")
+        remaining = outcome.where("NOT won AND places > 0").drop("bid", "won")
+        shortlists = salted_join(remaining, full, ["candidate_id"], hot, "left_anti")
+    return steps
+
+
+def _still_open(pairs: DataFrame, chosen: DataFrame, n: int, hot: HotKeys) -> DataFrame:
+    """The other pairs whose users both have ``places`` left once ``chosen`` have taken theirs."""
+    places = {f"places_{side}": F.expr(f"{n} - coalesce(taken_{side}, 0)") for side in "ab"}
     return (
-        with_both_users(pairs, _places_taken(chosen), hot)
+        with_both_users(pairs, measured(_places_taken(chosen)), hot)
         .withColumns(places)
         .where("places_a > 0 AND places_b > 0")
         .join(chosen, _PAIR, "left_anti")
-        .select(*pairs.columns)
     )
 
 

@@ -5,6 +5,7 @@ from collections import defaultdict
 import pytest
 
 from kindred import cli
+from kindred.operators.graph import matching
 from kindred.operators.graph.matching import match_candidates
 from kindred.operators.graph.paths import HubPolicy
 from kindred.queries import recommendations
@@ -38,6 +39,20 @@ def test_overlapping_hubs_with_repeats(spark, tight_limits):
     assert_fair(rows(match_candidates(samples.friend_lists(spark, lists), 3, hubs)), lists, 3)
 
 
+def test_the_pairs_are_saved_once_and_shortlists_are_refilled(spark, monkeypatch):
+    lists = [(-1, list(range(60))), *((-2 - user, [user, *range(8)]) for user in range(8, 60))]
+    save, sizes = matching.measured, []
+
+    def counted(table):
+        table = save(table)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(matching, "measured", counted)
+    assert_fair(rows(match_candidates(samples.friend_lists(spark, lists), 2)), lists, 2)
+    assert [size for size in sizes if size > 60 * 2 * matching.SHORTLISTED] == [60 * 59 // 2]
+
+
 def test_a_list_too_long_to_expand(spark):
     members = 40_000
     chosen = rows(match_candidates(samples.friend_lists(spark, [(-1, list(range(members)))]), 1))
