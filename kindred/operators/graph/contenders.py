@@ -10,6 +10,7 @@ from kindred.operators.graph.links import as_pairs, both_ways, hot_users
 from kindred.operators.graph.paths import TwoHopGraph
 from kindred.operators.graph.tiles import pairs_in, sightings_in
 from kindred.plans.layout import by_key
+from kindred.plans.scratch import measured
 from kindred.plans.skew import HotKeys
 
 # What one two-hop path through a list of ``list_size`` entries adds to each score.
@@ -58,14 +59,23 @@ def hot_contenders(graph: TwoHopGraph, pairs: DataFrame) -> HotKeys:
     return hot_users(graph.links, "friend_id") if graph.hubs is None else hot_users(pairs, "user_a", "user_b")
 
 
+def graph_with_loads(lists: DataFrame) -> TwoHopGraph:
+    """The graph of ``lists``, for which :func:`busy_users` need not read them again."""
+    return TwoHopGraph.from_lists(lists, max_load=MAX_GATHERED_LOAD)
+
+
 def busy_users(graph: TwoHopGraph) -> DataFrame:
-    """``(user_id, load)`` for those whose paths cannot be gathered: too many, or through a hub."""
-    loads = sightings_in(graph.tiles).selectExpr("user_id", "size(seen) AS load")
-    loads = loads.unionByName(_acquaintances(graph).selectExpr("user_id", "1 AS load"))
+    """A saved table of ``(user_id, load)`` for those whose paths cannot be gathered: too many, or through a hub."""
+    loads = graph.loaded
+    if loads is None:
+        loads = sightings_in(graph.tiles).selectExpr("user_id", "size(seen) AS load")
+        loads = loads.unionByName(_acquaintances(graph).selectExpr("user_id", "1 AS load"))
+    elif graph.hubs is None:
+        return loads
     if graph.hubs is not None:
         loads = loads.unionByName(graph.hubs.selectExpr("user_id", "NULL AS load"))
     totals = loads.groupBy("user_id").agg(F.expr("sum(load) AS load"), F.expr("any(load IS NULL) AS in_hub"))
-    return totals.where(f"in_hub OR load > {MAX_GATHERED_LOAD}").drop("in_hub")
+    return measured(totals.where(f"in_hub OR load > {MAX_GATHERED_LOAD}").drop("in_hub"))
 
 
 def gathered_contenders(graph: TwoHopGraph, n: int, only: UserFilter) -> DataFrame:

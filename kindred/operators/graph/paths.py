@@ -14,6 +14,9 @@ from kindred.plans.skew import HotKeys, salted_join
 # The longest friend set that is gathered into one array.
 MAX_GATHERED = 4096
 
+_BAND = "shiftleft(1L, length(bin(list_size - 1)) - 1)"
+_BAND_TOTALS = ("count(*) AS lists", "sum(list_size * (list_size - 1D) / 2) AS pairs")
+
 
 @dataclass(frozen=True)
 class HubPolicy:
@@ -77,24 +80,31 @@ class TwoHopGraph:
     ``tiles`` is ``(list_size, lower, upper)`` and covers the ordinary lists.
     ``hubs`` is ``(hub, list_size, user_id, times)`` for the entries of the other lists, if any.
     ``links`` holds the listings that rule a pair out, in either direction.
+    ``loaded`` is ``(user_id, load)`` for the users with the most paths and links, if they are known already.
     """
 
     tiles: DataFrame
     hubs: DataFrame | None
     links: DataFrame
+    loaded: DataFrame | None = None
 
     @classmethod
-    def from_lists(cls, lists: DataFrame, policy: HubPolicy = HubPolicy()) -> "TwoHopGraph":
-        """Take each row as it is: repeated entries multiply a score, and repeated rows add up."""
+    def from_lists(
+        cls, lists: DataFrame, policy: HubPolicy = HubPolicy(), max_load: int | None = None
+    ) -> "TwoHopGraph":
+        """Take each row as it is: repeated entries multiply a score, and repeated rows add up.
+
+        Given ``max_load``, the pass that measures the lists also finds the users with more paths and links than that.
+        """
         sized = lists.where("size(friends) > 1").selectExpr("size(friends) AS list_size", "friends")
-        histogram = _length_histogram(sized)
-        threshold, longest = policy.threshold(histogram), _longest(histogram)
+        histogram, loaded = (_length_histogram(sized), None) if max_load is None else _measure(lists, max_load)
+        threshold, hubs = policy.threshold(histogram), None
         if threshold is not None:
             long_lists = numbered(sized.where(f"list_size > {threshold}"))
             if is_hub := policy.condition(_cohort_counts(entries_of(long_lists)), histogram):
-                ordinary = sized.where(f"list_size <= {threshold}").union(long_lists.where(f"NOT {is_hub}").drop("hub"))
-                return cls(tiles_of_arrays(ordinary, longest), entries_of(long_lists.where(is_hub)), listings(lists))
-        return cls(tiles_of_arrays(sized, longest), None, listings(lists))
+                sized = sized.where(f"list_size <= {threshold}").union(long_lists.where(f"NOT {is_hub}").drop("hub"))
+                hubs = entries_of(long_lists.where(is_hub))
+        return cls(tiles_of_arrays(sized, _longest(histogram)), hubs, listings(lists), loaded)
 
     @classmethod
     def from_links(cls, links: DataFrame, policy: HubPolicy = HubPolicy()) -> "TwoHopGraph":
@@ -152,9 +162,20 @@ def _longest(histogram: list[Row]) -> int:
 
 def _length_histogram(sizes: DataFrame) -> list[Row]:
     """Lists and pairs per band of lengths in ``(above, 2 * above]``, so at most 63 rows."""
-    above = "shiftleft(1L, length(bin(list_size - 1)) - 1) AS above"
-    pairs = "sum(list_size * (list_size - 1D) / 2) AS pairs"
-    return sizes.groupBy(F.expr(above)).agg(F.expr("count(*) AS lists"), F.expr(pairs)).collect()
+    return sizes.groupBy(F.expr(f"{_BAND} AS above")).agg(*map(F.expr, _BAND_TOTALS)).collect()
+
+
+def _measure(lists: DataFrame, max_load: int) -> tuple[list[Row], DataFrame]:
+    """The histogram of lengths and the users above ``max_load``, from one pass over the lists."""
+    # Place 0 stands for the list itself, and place 1 for its owner.
+    seats = lists.where("size(friends) > 0").selectExpr(
+        "size(friends) AS list_size", "posexplode(concat(array(NULL, user_id), friends)) AS (place, user_id)"
+    )
+    totals = seats.groupBy("user_id", F.expr(f"IF(place = 0 AND list_size > 1, {_BAND}, NULL) AS above")).agg(
+        *map(F.expr, _BAND_TOTALS), F.expr("sum(list_size + 1L) AS load")
+    )
+    found = measured(totals.where(f"above IS NOT NULL OR user_id IS NOT NULL AND load > {max_load}"))
+    return found.where("above IS NOT NULL").collect(), found.where("above IS NULL").select("user_id", "load")
 
 
 def _tiles_of_small_sets(links: DataFrame) -> DataFrame:

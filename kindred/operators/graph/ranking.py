@@ -8,6 +8,7 @@ from kindred.operators.graph.contenders import (
     busy_users,
     contending_pairs,
     gathered_contenders,
+    graph_with_loads,
     hot_contenders,
     scattered_contenders,
 )
@@ -31,7 +32,7 @@ def rank_by_mutual_friends(graph: TwoHopGraph, n: int = LIST_LENGTH, users: Data
     def wanted(rows: DataFrame) -> DataFrame:
         return rows if users is None else rows.join(users, "user_id", "left_semi")
 
-    busy = measured(busy_users(graph))
+    busy = busy_users(graph)
     if busy.isEmpty():
         return top_candidates(gathered_contenders(graph, n, wanted), n)
 
@@ -78,4 +79,4 @@ def recommendation_lists(ranked: DataFrame, users: DataFrame | None = None) -> D
 
 def recommend_friends(lists: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """For every user in ``lists``, the ``n`` non-friends who share the most friends with them."""
-    return recommendation_lists(rank_by_mutual_friends(TwoHopGraph.from_lists(lists), n), graph_users(lists))
+    return recommendation_lists(rank_by_mutual_friends(graph_with_loads(lists), n), graph_users(lists))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from kindred.operators.clustering.assignment import assign_clusters
 from kindred.operators.clustering.model import as_matrix
-from kindred.operators.graph.paths import TwoHopGraph
+from kindred.operators.graph.contenders import graph_with_loads
 from kindred.operators.graph.ranking import rank_by_mutual_friends
 from kindred.sources.points import check_vectors
 from kindred.sources.tables import read_table
@@ -21,7 +21,7 @@ def friend_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def offers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's ten best candidates by mutual friends."""
-    return rank_by_mutual_friends(TwoHopGraph.from_lists(friend_lists(spark, sf_dir)))
+    return rank_by_mutual_friends(graph_with_loads(friend_lists(spark, sf_dir)))
 
 
 def points(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Row
 
 from kindred.operators import interests
-from kindred.operators.graph import links, pairs, ranking, shortlists
+from kindred.operators.graph import contenders, links, pairs, ranking, shortlists
 from kindred.operators.graph.paths import HubPolicy, TwoHopGraph
 from kindred.sources.tables import small_table
 from tests import brute_force, samples
@@ -191,3 +191,12 @@ def test_only_costly_lists_that_stand_out_become_hubs():
     assert threshold((8, 10**12), (1024, 3), (2**20, 1)) == 2**20
     assert threshold((1024, 10**6)) is None
     assert threshold() is None
+
+
+def test_busy_users_are_found_in_the_pass_that_measures_the_lists(spark, tight_limits):
+    lists = samples.flawed_lists(33)
+    graph = TwoHopGraph.from_lists(samples.friend_lists(spark, lists), EAGER_HUBS, contenders.MAX_GATHERED_LOAD)
+    looked_up = contenders.busy_users(replace(graph, tiles=None, links=None))
+    counted = contenders.busy_users(replace(graph, loaded=None))
+    assert graph.hubs is not None and dict(rows(looked_up)).keys() >= dict(rows(counted)).keys()
+    assert rows(ranking.rank_by_mutual_friends(graph, 4)) == brute_force.ranked(brute_force.candidate_scores(lists), 4)
