@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions import kernels
-from kindred.operators.graph.contenders import MUTUAL_FRIENDS
+from kindred.operators.graph.contenders import MUTUAL_FRIENDS, graph_with_loads
 from kindred.operators.graph.hubs import add_hub_scores, signatures_of
 from kindred.operators.graph.links import as_pairs, both_ways, lister_counts, listings
 from kindred.operators.graph.paths import TwoHopGraph, entries_of, numbered
 from kindred.operators.graph.ranking import LIST_LENGTH, rank_by_mutual_friends, top_candidates
 from kindred.operators.graph.tiles import tiles_of_arrays
-from kindred.plans.layout import by_key, spread
-from kindred.plans.scratch import measured
+from kindred.plans.layout import by_key, spread, task_count
+from kindred.plans.scratch import ScratchScope, measured
 from kindred.plans.skew import HotKeys, grid_join, salted_join, top_n
 
 # Sketches have 2^12 registers, for a standard error of 1.6%.
@@ -26,10 +26,14 @@ MAX_SIGNATURE = 1024
 OVERSUPPLY = 3
 # Lists are put in order by this many of their members' lowest hashes.
 SORTED_HASHES = 12
+# Rankings are held against the exact scores of this many users.
+MEASURED_USERS = 128
+# The factors by which blocks and nominations grow from one attempt to the next, before the ranking turns exact.
+WIDENINGS = (1, 4)
 
 
 def rank_approximately(
-    lists: DataFrame, n: int = LIST_LENGTH, long_list: int = 256, block_members: int = 1024
+    lists: DataFrame, n: int = LIST_LENGTH, long_list: int = 256, block_members: int = 1024, accuracy: float = 0.965
 ) -> DataFrame:
     """``(user_id, rank, candidate_id)``: true candidates that score nearly as high as the best.
 
@@ -38,7 +42,54 @@ def rank_approximately(
     and is cut into blocks of ``block_members``. Each block nominates its members' best partners by a
     matrix product over all their long lists. So every list counts and the work is linear in the
     entries; a candidate is missed only by being in another block of every shared list.
+
+    In a sample of users, the scores add up to the share ``accuracy`` of the best possible. A ranking that
+    falls short is made again with larger blocks, and if that is not enough either, exactly.
+    """
+    if not 0 <= accuracy <= 1:
+        raise ValueError(f"accuracy must lie between 0 and 1, got {accuracy}")
+    with ScratchScope(lists.sparkSession) as scope:
+        truth = measured(_sampled_scores(lists))
+        wanted = accuracy * _total(top_candidates(truth, n))
+        for factor in WIDENINGS:
+            ranked = measured(_rank_in_blocks(lists, n, long_list, factor * block_members, factor * OVERSUPPLY * n))
+            if _total(truth.join(ranked, ["user_id", "candidate_id"])) >= wanted:
+                return scope.keep(ranked)
+        return scope.keep(rank_by_mutual_friends(graph_with_loads(lists), n).drop("mutual_friends"))
+
+
+def _sampled_scores(lists: DataFrame) -> DataFrame:
+    """``(user_id, candidate_id, mutual_friends, weight)`` for all candidates of a sample of users.
+
+    Users in many lists have the highest scores. They are drawn more often, and each stands for as many as their
+    ``weight`` says (priority sampling: Duffield, Lund and Thorup, 2007).
     """
+    links = listings(lists)
+    priority = F.expr(f"listed * {1 << 32}D / (pmod(xxhash64(user_id), {1 << 32}) + 1)")
+    listed = lister_counts(links, "listed").withColumn("priority", priority)
+    drawn = listed.orderBy(F.desc("priority"), "user_id").take(MEASURED_USERS + 1)
+    bar = drawn.pop().priority if len(drawn) > MEASURED_USERS else 0
+    weights = "".join(f"WHEN {user.user_id}L THEN {max(1, bar / user.listed)!r}D " for user in drawn)
+    sample = f"CAST(array({', '.join(f'{user.user_id}L' for user in drawn)}) AS ARRAY<BIGINT>)"
+    theirs = lists.selectExpr("friends", f"explode(array_intersect({sample}, friends)) AS user_id")
+    known = both_ways(as_pairs(links)).where(F.col("user_id").isin([user.user_id for user in drawn]))
+    return (
+        theirs.repartition(task_count(lists.sparkSession))
+        .selectExpr("*", "size(friends) - size(array_remove(friends, user_id)) AS times")
+        .selectExpr("user_id", "times", "explode(friends) AS candidate_id")
+        .where("user_id != candidate_id")
+        .groupBy("user_id", "candidate_id")
+        .agg(F.expr("sum(times) AS mutual_friends"))
+        .join(known, ["user_id", "candidate_id"], "left_anti")
+        .withColumn("weight", F.expr(f"CASE user_id {weights}END" if drawn else "1D"))
+    )
+
+
+def _total(scores: DataFrame) -> float:
+    return scores.agg(F.expr("sum(weight * mutual_friends)")).first()[0] or 0.0
+
+
+def _rank_in_blocks(lists: DataFrame, n: int, long_list: int, block_members: int, nominees: int) -> DataFrame:
     sized, links = lists.selectExpr("size(friends) AS list_size", "friends"), listings(lists)
     known = both_ways(as_pairs(links).distinct())
     entries, offers = _without_ubiquitous(numbered(sized.where(f"list_size > {long_list}")))
@@ -48,7 +99,7 @@ def rank_approximately(
     short_lists = sized.where(f"list_size BETWEEN 2 AND {long_list}")
     if not short_lists.isEmpty():
         graph = TwoHopGraph(tiles_of_arrays(short_lists, long_list), None, links)
-        nearby = rank_by_mutual_friends(graph, OVERSUPPLY * n)
+        nearby = rank_by_mutual_friends(graph, nominees)
         pairs = nearby.selectExpr("user_id AS user_a", "candidate_id AS user_b", "mutual_friends")
         offers.append(add_hub_scores(pairs, signatures, MUTUAL_FRIENDS))
     scored = (

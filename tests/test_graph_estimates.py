@@ -91,7 +91,16 @@ def test_approximate_ranking_of_the_network(spark, folder, network):
 def test_approximate_ranking_with_many_lists_set_aside(spark, network, flawed):
     lists = samples.flawed_lists(21) if flawed else network
     sizes = {"long_list": 16, "block_members": 24} if flawed else {"long_list": 32, "block_members": 128}
-    assert_near_best(rows(estimates.rank_approximately(samples.friend_lists(spark, lists), **sizes)), lists)
+    first_attempt = estimates.rank_approximately(samples.friend_lists(spark, lists), **sizes, accuracy=0)
+    assert_near_best(rows(first_attempt), lists)
+
+
+def test_an_approximate_ranking_that_falls_short_is_made_again(spark):
+    lists = samples.overlapping_lists(12, 200, 600)
+    table, narrow = samples.friend_lists(spark, lists), {"long_list": 8, "block_members": 2}
+    with pytest.raises(AssertionError):
+        assert_near_best(rows(estimates.rank_approximately(table, **narrow, accuracy=0)), lists)
+    assert_near_best(rows(estimates.rank_approximately(table, **narrow)), lists)
 
 
 @pytest.mark.parametrize(
@@ -111,7 +120,8 @@ def test_approximate_ranking_of_overlapping_long_lists(spark, monkeypatch, shape
         member[friends, column] = 1
     # A user's highest product is the one with themselves.
     best = sum(np.sort(some @ member.T)[:, -11:-1].sum() for some in np.array_split(member, 10))
-    offers = rows(estimates.rank_approximately(samples.friend_lists(spark, lists), block_members=block_members))
+    table = samples.friend_lists(spark, lists)
+    offers = rows(estimates.rank_approximately(table, block_members=block_members, accuracy=0))
     assert_well_ranked(offers)
     askers, _, candidates = np.array(offers).T
     assert set(askers) == brute_force.users_of(lists) - dict(lists).keys()
