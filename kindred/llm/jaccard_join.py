@@ -14,6 +14,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kindred.llm.crowds import link_crowds
 from kindred.operators.graph.structure import find_components
 from kindred.plans.layout import computed_once
 from kindred.plans.scratch import measured
@@ -21,6 +22,8 @@ from kindred.plans.skew import HotKeys, grid_join, salted_join
 
 # The most tokens by which a prefix is lengthened.
 MAX_EXTRA_TOKENS = 32
+# Components are linked pair by pair through tokens in up to this many prefixes, and in tiles through the others.
+MAX_PAIRED_HOLDERS = 16
 
 _POSTING = ["token", "node", "n", "room"]
 _B_IS_SMALLER = "(n_b < n_a OR n_b = n_a AND node_b < node_a)"
@@ -103,8 +106,7 @@ class PrefixIndex:
         first = _components_of(self._verified(with_leaders.where("node_a != node_b")))
 
         placed = postings.join(first, "node", "left").selectExpr(*_POSTING, "coalesce(component, node) AS component")
-        links = self._verified(self._across_components(placed), "component_a", "component_b")
-        merged = _components_of(links.selectExpr("component_a AS node_a", "component_b AS node_b"))
+        merged = _components_of(self._across_components(placed).toDF("node_a", "node_b"))
 
         later = merged.selectExpr("node AS component", "component AS final")
         moved = salted_join(first, later, ["component"], HotKeys.find(first, ["component"]), "left")
@@ -133,21 +135,31 @@ class PrefixIndex:
         return measured(shared.where(has_room).select(*_POSTING, "leader"))
 
     def _across_components(self, postings: DataFrame) -> DataFrame:
-        """Pair the postings of different components. Those of a token's largest component never meet each other."""
-        contested = (
-            postings.groupBy("token", "component")
-            .count()
-            .groupBy("token")
-            .agg(F.expr("max(struct(count, component)).component AS largest"), F.expr("count(*) AS components"))
-            .where("components > 1")
+        """``(component_a, component_b)``: enough links to connect all components that have a similar pair.
+
+        The holders of a frequent token form a crowd, which is named by their lowest hash. Tokens with much the
+        same holders thus share a crowd, and its members meet once for all of them.
+        """
+        contested = measured(
+            postings.groupBy("token")
+            .agg(
+                F.expr("count(*) AS holders"),
+                F.expr("min(xxhash64(node)) AS crowd"),
+                F.expr("min(component) < max(component) AS contested"),
+            )
+            .where("contested")
         )
-        sided = salted_join(postings, measured(contested), ["token"], self.hot_tokens)
-        sided = measured(sided.selectExpr(*postings.columns, "component = largest AS in_largest"))
-        wanted_by = F.expr("explode(IF(in_largest, array(false), array(false, true)))")
-        smaller = self._as_smaller(sided).withColumn("in_largest", wanted_by)
-        keys = ["token", "in_largest"]
-        met = grid_join(_side(sided, "a", *keys), _side(smaller, "b", *keys), keys)
-        return met.where(f"component_a != component_b AND {_B_IS_SMALLER}")
+        postings = measured(salted_join(postings, contested, ["token"], self.hot_tokens))
+        few = postings.where(f"holders <= {MAX_PAIRED_HOLDERS}")
+        met = _side(few, "a", "token").join(_side(self._as_smaller(few), "b", "token"), "token")
+        ends = ["component_a", "component_b"]
+        links = self._verified(met.where(f"component_a != component_b AND {_B_IS_SMALLER}"), *ends).select(*ends)
+
+        crowded = postings.where(f"holders > {MAX_PAIRED_HOLDERS}").select("crowd", "node", "n", "component")
+        if crowded.isEmpty():
+            return links
+        sets = self.prefixes.select("node", "prefix", "tail").join(self.sets.select("node", "tokens"), "node")
+        return links.unionByName(link_crowds(crowded.distinct(), sets, self.threshold))
 
     def _verified(self, met: DataFrame, *carried: str) -> DataFrame:
         """The similar pairs among postings that ``met``, sifted by place, then by prefix, then in full."""

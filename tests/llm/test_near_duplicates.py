@@ -4,8 +4,12 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from kindred.llm import crowds, jaccard_join
 from kindred.llm.jaccard_join import PrefixIndex
 from kindred.llm.near_duplicates import drop_near_duplicates, find_near_duplicates, find_similar_pairs
 from kindred.sources.tables import small_table
@@ -82,6 +86,43 @@ def test_a_loose_group_a_chain_and_a_common_passage(spark, tight_limits):
     assert_equals_brute_force(documents(spark, rows), rows, 4, 0.85)
 
 
+def test_a_crowd_in_many_tiles_loses_no_link(spark, monkeypatch):
+    for name, value in {"MIN_TILE_SETS": 16, "MAX_TILE_SETS": 48, "TILE_TOKENS": 4000}.items():
+        monkeypatch.setattr(crowds, name, value)
+    rows = [(seed, edited(prose(f"template {seed % 2}", 200), seed, 3)) for seed in range(500)]
+    assert_equals_brute_force(documents(spark, rows), rows, 4, 0.85)
+
+
+def test_the_saved_pairs_of_a_template_grow_with_its_copies(spark, monkeypatch):
+    save, saved = jaccard_join.measured, []
+
+    def counted(rows):
+        table = save(rows)
+        if {"node_b", "friends"} & set(table.columns):
+            saved[-1] += table.count()
+        return table
+
+    monkeypatch.setattr(jaccard_join, "measured", counted)
+    for copies in (1000, 2000):
+        sets = [shingles(edited(prose("template", 200), seed, 3), 4) for seed in range(copies)]
+        numbers = {shingle: at for at, shingle in enumerate(sorted(set().union(*sets)))}
+        sets = [set(map(numbers.get, own)) for own in sets]
+        saved.append(0)
+        found = index_of(spark, sets, Fraction(17, 20)).components()
+        if copies == 1000:
+            groups = enumerate(groups_of(sets, Fraction(17, 20)))
+            assert bag(found) == bag([(node, min(group)) for node, group in groups if len(group) > 1])
+    # Nearly all pairs are candidates: half a million, and then four times as many.
+    assert saved[0] < 5 * 1000 and saved[1] < 5 * 2000 and saved[1] < 3 * saved[0], saved
+
+
+@settings(deadline=None)
+@given(*[st.lists(st.sets(st.integers(-40, 40), max_size=12), max_size=40)] * 2)
+def test_shared_tokens_are_counted_for_all_pairs(left, right):
+    columns = (pa.chunked_array([[sorted(own) for own in side]], pa.list_(pa.int64())) for side in (left, right))
+    assert crowds.shared_counts(*columns).tolist() == [[len(a & b) for b in right] for a in left]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [*ODD_ROWS, (20, "A\tb"), (21, "a b"), (22, "a b c"), (23, "É"), (24, "é"), (0, ODD_ROWS[5][1] + " more")]
     assert_equals_brute_force(cluttered(documents(spark, rows)), rows, 4, 0.85)
