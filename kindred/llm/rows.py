@@ -20,6 +20,9 @@ from kindred.plans.skew import top_n
 
 # Array routines see about this much text at a time, which bounds their memory. A longer text comes whole.
 PORTION_BYTES = 1 << 19
+# Rows reach the routines in batches of this size, unless the session names another. The JVM and the
+# Python worker each hold several copies of a batch.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 23
 # Each row counts as at least this much, which bounds the rows of a portion too.
 ROW_BYTES = 1 << 10
 # Rows agree in these two hashes when they have the same id and the same text.
@@ -33,8 +36,11 @@ def with_computed(
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``kernel`` computes from portions of the ``inputs``.
 
-    The first input, a text or a list, sizes the portions. Only the inputs leave the JVM.
+    The first input, a text or a list, sizes the portions. Only the inputs leave the JVM. A session
+    without a size for Arrow batches is given ``BATCH_BYTES``.
     """
+    if docs.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result))
 
