@@ -48,7 +48,7 @@ MAX_ID_PAIRS = 5_000_000
 _PRINTED_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # How byte-level vocabularies split a text before they merge.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Characters that versions of Unicode may class differently, and runs of white space that could exhaust a matcher's stack.
+# Characters that versions of Unicode may class differently, and white space that could exhaust a matcher's stack.
 _UNUSUAL = r"[^\x{0}-\x{4FF}\x{2010}-\x{2027}]|[\t-\r \x{85}\x{A0}]{100}"
 
 

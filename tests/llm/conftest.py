@@ -32,7 +32,8 @@ def odd_folder(spark, tmp_path_factory):
     labels = [(1, 0, 1), (2, None, None), *[(6, 1, 0)] * 2, (7, 0, 1), (7, 1, 0), (8, 1, 1), (None, 1, 1), (5, 9, 9)]
     urls = [None, "", "example.com/en/", "HTTP://WWW.Example.COM/en/x?y", "a://net", "x://b.net/es/#/fr/", "://com/"]
     pages = [(at // 2 or None, url, None) for at, url in enumerate(urls)] * 2
-    vectors = [[0.5, -0.25], None, [], [0.5, None], [math.nan, 1.0], [0.5, -0.25], [-math.inf], [-1.0, 0.01, 3.0], [0.0]]
+    vectors = [[0.5, -0.25], None, [], [0.5, None], [math.nan, 1.0], [0.5, -0.25], [-math.inf]]
+    vectors += [[-1.0, 0.01, 3.0], [0.0]]
     embeddings = [(10 * at, vector) for at, vector in enumerate(vectors * 2)] * 2 + [(None, [1.0]), (-20, [2.0])]
     tables = {"documents": docs, "labels": labels, "pages": pages, "embeddings": embeddings}
     return write_folder(spark, tmp_path_factory.mktemp("odd"), **tables)

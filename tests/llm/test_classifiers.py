@@ -166,7 +166,8 @@ def test_a_text_is_scored_by_its_terms_and_all_their_pairs(spark):
         slots = {own.index(term) if term in own else 5 + term % 7 for term in map(hashed, terms)}
         units = [{0}, {1}, set(range(2, 5)), set(range(5, 12))]
         rows = [parameters[slot] / math.sqrt(len(unit & slots)) for unit in units for slot in unit & slots]
-        return 1 / (1 + math.exp(0.4 - sum(row[0] for row in rows) - sum(a[1:] @ b[1:] for a, b in combinations(rows, 2))))
+        interactions = sum(a[1:] @ b[1:] for a, b in combinations(rows, 2))
+        return 1 / (1 + math.exp(0.4 - sum(row[0] for row in rows) - interactions))
 
     texts = [None, "12", "The BLORP, the wuzzles!", "a blorpy wüzz", prose(0, 40) + " a blorp"]
     for row in score_toxicity(numbered(spark, texts), model).collect():
