@@ -65,7 +65,8 @@ class PoolSearch:
     def _sample(self, askers: DataFrame) -> DataFrame:
         """Some askers of every pool. One who asks in many pools needs each of them less, and is drawn less often."""
         spread = measured(askers.groupBy("point_id").agg(F.expr("count(*) AS n_pools")))
-        weighed = salted_join(askers, spread, ["point_id"], HotKeys.from_counts(spread, ["point_id"], "n_pools"), "left")
+        busy = HotKeys.from_counts(spread, ["point_id"], "n_pools")
+        weighed = salted_join(askers, spread, ["point_id"], busy, "left")
         chance = f"(shiftrightunsigned(xxhash64({', '.join(self.pool)}, point_id), 12) + 1) / pow(2, 52)"
         drawn = top_n(weighed, self.pool, f"-ln({chance}) * n_pools, point_id", neighbours.MEASURED_POINTS)
         return measured(drawn.select(*askers.columns))
@@ -77,7 +78,8 @@ class PoolSearch:
         ranks = f"sort_array(collect_list(coalesce(rank, {width + 1})))"
         reach = F.expr(f"element_at({ranks}, int(ceil({self.recall!r}D * count(*)))) AS reach")
         reaches = measured(truth.join(routes, [*asker, "cell"], "left").groupBy(*self.pool).agg(reach))
-        taken = salted_join(routes, reaches, self.pool, hot, "left").where(f"coalesce(reach, 1) BETWEEN rank AND {width}")
+        within_reach = f"coalesce(reach, 1) BETWEEN rank AND {width}"
+        taken = salted_join(routes, reaches, self.pool, hot, "left").where(within_reach)
         taken, short = taken.select(*asker, "cell"), reaches.where(f"reach > {width}")
         if short.isEmpty():
             return taken

@@ -49,7 +49,8 @@ def trailing(events, span):
     for time, event, user, friend, _ in changes:
         recent = [row for row in changes if time - span <= row[0] <= time]
         made, received = [row[4] for row in recent if row[2] == user], [row[4] for row in recent if row[3] == friend]
-        found.append((event, user, friend, *(side.count(kind) for side in (made, received) for kind in ("add", "remove"))))
+        counts = (side.count(kind) for side in (made, received) for kind in ("add", "remove"))
+        found.append((event, user, friend, *counts))
     return sorted(found)
 
 

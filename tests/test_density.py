@@ -38,7 +38,8 @@ def test_blobs_copies_and_a_long_chain_across_many_cells_and_tiles(spark, tight_
 def test_a_distance_of_exactly_the_limit_is_near_even_far_from_the_origin(spark, monkeypatch):
     monkeypatch.setattr(density, "CELL_POINTS", 10)
     lattice = [[1e9 + 2 * x, -1e9 + 2 * y] for x in range(12) for y in range(12)]
-    assert rows(count_near(samples.points(spark, lattice), 4, dims=2)) == [row[:2] for row in brute_force(lattice, 4, 1)]
+    expected = [row[:2] for row in brute_force(lattice, 4, 1)]
+    assert rows(count_near(samples.points(spark, lattice), 4, dims=2)) == expected
 
 
 def test_a_border_point_takes_the_lower_cluster_and_connects_none(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import chain
 
 import numpy as np
 import pytest
@@ -96,7 +97,9 @@ def test_approximate_ranking_with_many_lists_set_aside(spark, network, flawed):
 
 
 def test_an_approximate_ranking_that_falls_short_is_made_again(spark):
-    lists = samples.overlapping_lists(12, 200, 600)
+    # Families of eleven are in the same lists, and blocks of two keep most of them apart.
+    families = [range(first, first + 11) for first in range(0, 1100, 11)]
+    lists = [(-1 - at, list(chain(*random.Random(at).sample(families, 15)))) for at in range(24)]
     table, narrow = samples.friend_lists(spark, lists), {"long_list": 8, "block_members": 2}
     with pytest.raises(AssertionError):
         assert_near_best(rows(estimates.rank_approximately(table, **narrow, accuracy=0)), lists)

@@ -75,7 +75,8 @@ def test_a_batch_of_one_event_reads_only_its_own_shards(spark, tmp_path):
     lists = [(1, [2, 3]), (5, [3, 6]), *((user, [user + 1, user + 2]) for user in range(100, 300))]
     store = FriendStore(spark, str(tmp_path))
     store.load(samples.friend_lists(spark, lists), shards=16)
-    store.refresh(samples.friend_events(spark, [(at, at, 7000, "add", at_hour(1), at_hour(1)) for at in range(100, 140)]))
+    earlier = [(user, user, 7000, "add", at_hour(1), at_hour(1)) for user in range(100, 140)]
+    store.refresh(samples.friend_events(spark, earlier))
 
     # Any read of the other shards now fails.
     needed = store.links.shards_of(spark.range(1, 7))

@@ -40,7 +40,8 @@ def test_returned_adds(spark, any_limits):
 
 def test_the_clocks_of_the_session_time_zone_do_not_matter(spark):
     # In New York, the hour after 2:00 on the seventh day does not exist.
-    events = [(at, 1, 2, "add", at_hour(6 * 24 + hour), at_hour(200)) for at, hour in enumerate([1.75, 2.25, 2.75, 3.5])]
+    hours = [1.75, 2.25, 2.75, 3.5]
+    events = [(at, 1, 2, "add", at_hour(6 * 24 + hour), at_hour(200)) for at, hour in enumerate(hours)]
     with configured(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         table = samples.friend_events(spark, events)
         assert rows(activity.user_sessions(table)) == event_rules.sessions(events, HOUR / 2)
@@ -56,7 +57,8 @@ def test_audiences_at_the_moments_of_posts(spark, any_limits):
 
     def expected(event, point, time):
         author = authors.get(point)
-        return event, point, author, None if None in (author, time) else event_rules.audience(lists, EVENTS, author, time)
+        audience = None if None in (author, time) else event_rules.audience(lists, EVENTS, author, time)
+        return event, point, author, audience
 
     found = audiences.post_audiences(*tables, samples.point_events(spark, posts + posts[:9]))
     assert rows(found) == [expected(event, point, time) for event, point, _, _, time, _ in posts]
