@@ -46,7 +46,7 @@ def with_trailing_counts(
     """
     if span < timedelta(0):
         raise ValueError(f"span must not be negative, got {span}")
-    hot, expiry = HotKeys.find(events, keys), micros_in(span) + 1
+    hot, expiry = HotKeys.find_dominant(events, keys), micros_in(span) + 1
     dated = events.withColumn("at", F.expr(micros(time)))
     # Spark sums a sliding frame anew for every row. Two growing frames give the same by subtraction.
     frame = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY at RANGE BETWEEN UNBOUNDED PRECEDING AND {{}})"
@@ -71,7 +71,7 @@ def with_covering_count(probes: DataFrame, periods: DataFrame, keys: Sequence[st
     begins = f"coalesce({micros('since')} + 1, {_ALWAYS})"
     ends = periods.selectExpr(*keys, f"stack(2, {begins}, 1, {micros('until')} + 1, -1) AS (at, {name})")
     steps = ends.where("at IS NOT NULL")
-    hot = HotKeys.find(steps.select(*keys).unionByName(probes.select(*keys)), keys)
+    hot = HotKeys.find_dominant(steps.select(*keys).unionByName(probes.select(*keys)), keys)
     counted = with_totals_as_of(probes.withColumn("at", F.expr(micros(time))), steps, keys, "sum", hot)
     return counted.drop("at").fillna({name: 0})
 

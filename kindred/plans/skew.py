@@ -16,6 +16,8 @@ from kindred.plans.layout import by_key, task_count
 HOT_ROWS = 50_000
 # How many of those rows it takes to recognise it.
 PROBED_ROWS = 500
+# A key that would outweigh the other tasks of a small stage is split from this share of those rows on.
+DOMINANT_SHARE = 1 / 25
 # At least this many of the largest keys are split, and at least as many as there are tasks.
 # Any further key then holds less than one task's even share of the rows.
 MIN_SPLIT_KEYS = 1_000
@@ -35,11 +37,17 @@ class HotKeys:
     sizes: tuple[float, ...] = ()
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Estimate the size of each key from a probe of the rows, and keep the largest keys."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], weight: float = 1.0) -> "HotKeys":
+        """Estimate the size of each key from a probe of the rows, which count ``weight`` each, and keep the largest."""
         share = min(1.0, PROBED_ROWS / HOT_ROWS)
         counts = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-        return cls.from_counts(counts, keys, f"count / {share}D")
+        return cls.from_counts(counts, keys, f"count / {share / weight}D")
+
+    @classmethod
+    def find_dominant(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Also find the smaller keys with twice a task's even share of the ``rows``, which should be cheap to count."""
+        enough = max(DOMINANT_SHARE * HOT_ROWS, 2 * rows.count() / task_count(rows.sparkSession))
+        return cls.find(rows, keys, max(1.0, HOT_ROWS / enough))
 
     @classmethod
     def from_counts(cls, counts: DataFrame, keys: Sequence[str], count: str) -> "HotKeys":
