@@ -15,7 +15,8 @@ from kindred.functions.times import micros, micros_in
 from kindred.plans.skew import HotKeys, salted_join
 
 # A slice spans the microseconds that agree in all but this many bits, about 17 seconds.
-SLICE_BITS = 24
+# Their totals are carried along in stretches of about five hours.
+SLICE_BITS, STRETCH_BITS = 24, 34
 
 _ALWAYS = f"{-(1 << 63)}L"
 
@@ -86,11 +87,20 @@ def _in_slices(probes: DataFrame, steps: DataFrame, keys: Sequence[str], functio
     def totals(window: str = "") -> list[Column]:
         return [F.expr(f"{function}({name}) {window} AS {name}") for name in values]
 
+    def earlier(within: str, along: str) -> list[Column]:
+        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return totals(f"OVER (PARTITION BY {within} ORDER BY {along} NULLS FIRST {frame})")
+
     instants = steps.unionByName(probes.select(*moment), allowMissingColumns=True).groupBy(*moment).agg(*totals())
     instants = instants.withColumn("_slice", F.shiftright("at", SLICE_BITS))
-    earlier = f"OVER (PARTITION BY {key} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    carried = instants.groupBy(*keys, "_slice").agg(*totals()).select(*keys, "_slice", *totals(earlier))
-    # What is carried into a slice has no time, and so comes first in it.
+    slices = instants.groupBy(*keys, F.shiftright("at", STRETCH_BITS).alias("_stretch"), "_slice").agg(*totals())
+    stretches = slices.groupBy(*keys, "_stretch").agg(*totals()).select(*keys, "_stretch", *earlier(key, "_stretch"))
+    # What is carried into a stretch or a slice has no time, and so comes first in it.
+    carried = (
+        slices.unionByName(stretches, allowMissingColumns=True)
+        .select(*keys, "_slice", *earlier(f"{key}, _stretch", "_slice"))
+        .where("_slice IS NOT NULL")
+    )
     running = instants.unionByName(carried, allowMissingColumns=True).select(
         *moment, *totals(f"OVER (PARTITION BY {key}, _slice ORDER BY at NULLS FIRST)")
     )
