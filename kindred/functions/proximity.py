@@ -6,11 +6,22 @@ from collections.abc import Iterator
 import numpy as np
 from pyspark import cloudpickle
 
-from kindred.functions.kernels import PRODUCT_ERROR, column_slices, paired_distances, rough_distances, within_reach
+from kindred.functions.kernels import (
+    PRODUCT_ERROR,
+    column_slices,
+    nearest,
+    paired_distances,
+    rough_distances,
+    sums_by_label,
+    within_reach,
+)
 
 # These functions travel with the tasks that call them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Pivots move this many times to the mean of their points.
+FITTING_STEPS = 3
+
 
 def pairs_within(left: np.ndarray, right: np.ndarray, limit: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of points at a squared distance of at most ``limit``, in strips of bounded size.
@@ -41,6 +52,23 @@ def cells_near(block: np.ndarray, pivots: np.ndarray, margin: float) -> tuple[np
         return homes, ~(excess > 2 * margin * gaps + error)
 
 
+def fit_pivots(sample: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` pivots, as rows, that start at the first points of a block."""
+    sample = sample.clip(-1e100, 1e100)
+    pivots = sample.T[:count]
+    for _ in range(FITTING_STEPS):
+        homes, _ = nearest(sample, pivots)
+        sizes = np.bincount(homes, minlength=len(pivots))
+        pivots = sums_by_label(sample, homes, len(pivots))[sizes > 0] / sizes[sizes > 0, None]
+    return pivots
+
+
+def share_compared(sample: np.ndarray, pivots: np.ndarray, margin: float) -> float:
+    """The share of a block's pairs that still meet when each point looks into its :func:`cells_near`."""
+    homes, near = cells_near(sample, pivots, margin)
+    return float(near.sum(axis=0) @ np.bincount(homes, minlength=len(pivots))) / len(homes) ** 2
+
+
 def connect(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Join the components at both ends of each edge. ``labels`` gives every node the lowest node of its component."""
     labels = labels.copy()

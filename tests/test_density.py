@@ -7,8 +7,9 @@ from hypothesis import strategies as st
 
 from kindred import cli
 from kindred.functions import proximity
-from kindred.operators.clustering import density
-from kindred.operators.clustering.density import count_near, density_clusters
+from kindred.operators.clustering import density, range_join
+from kindred.operators.clustering.density import count_near, density_clusters, place_points
+from kindred.sources.tables import small_table
 from tests import samples
 from tests.support import rows
 
@@ -52,6 +53,40 @@ def test_a_border_point_takes_the_lower_cluster_and_connects_none(spark, tmp_pat
     assert found[6] == (6, 3, "border", 0)
     assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == 1
 
+    arrivals = [("upsert", [1.0]), ("upsert", [50.5]), ("upsert", [30.0]), ("upsert", None), ("delete", [1.0])]
+    events = [(at, 100 + at, *arrival, None, samples.START) for at, arrival in enumerate(arrivals)]
+    samples.point_events(spark, events * 2).write.parquet(f"{tmp_path}/events")
+    paths = (f"{tmp_path}/{name}" for name in ("vectors", "out/labels", "events", "placed"))
+    assert cli.main(["place", *paths, "--near", "1", "--dims", "1"]) == 0
+    expected = [(0, 100, 3, 0), (1, 101, 1, None), (2, 102, 0, None)]
+    assert rows(spark.read.parquet(f"{tmp_path}/placed/placements")) == expected
+
+
+def test_cells_are_cut_further_when_the_first_pivots_are_too_few(spark, monkeypatch):
+    monkeypatch.setattr(density, "CELL_POINTS", 25)
+    monkeypatch.setattr(density, "MAX_PIVOT_VALUES", 6)
+    monkeypatch.setattr(range_join, "MAX_CELL_POINTS", 100)
+    vectors = [*np.random.default_rng(3).integers(0, 45, (900, 2)), [1e200] * 2, [-1e200] * 2]
+    expected = brute_force(vectors, 4, 7)
+    assert {role for _, _, role, _ in expected} == {"core", "border", "noise"}
+    assert rows(density_clusters(samples.points(spark, vectors), 4, 7, dims=2)) == expected
+
+
+def test_further_points_take_the_lowest_cluster_of_their_near_cores(spark, tight_limits, monkeypatch):
+    monkeypatch.setattr(range_join, "MAX_CELL_POINTS", 100)
+    rng = np.random.default_rng(4)
+    stored, further = rng.integers(0, 30, (400, 2)), np.array([*rng.integers(-5, 35, (200, 2)), *[[7, 7]] * 100])
+    labels = brute_force(stored, 4, 7)
+    table = small_table(spark, labels, "point_id BIGINT, n_near BIGINT, role STRING, cluster_id BIGINT")
+    labelled, asking = samples.points(spark, stored).join(table, "point_id"), samples.points(spark, further)
+
+    def placed(vector):
+        near = [labels[at] for at in np.flatnonzero(np.square(stored - vector).sum(axis=1) <= 4)]
+        return len(near), min((cluster for _, _, role, cluster in near if role == "core"), default=None)
+
+    assert rows(place_points(asking, labelled, 4, dims=2)) == [(at, *placed(row)) for at, row in enumerate(further)]
+    assert rows(place_points(asking, labelled.limit(0), 4, dims=2)) == [(at, 0, None) for at in range(len(further))]
+
 
 def test_of_two_near_points_one_looks_into_the_home_of_the_other_and_few_look_far():
     block = np.random.default_rng(2).uniform(0, 30, (3, 2000))
