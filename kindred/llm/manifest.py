@@ -119,6 +119,34 @@ class Manifest:
         strangers = self._leaves_of(copy).join(listed, ["name", "digest"], "left_anti")
         return strangers.selectExpr("name[0]", "digest").toDF(self.id_col, "leaf")
 
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """The id, group and ``change`` of what was "added", "removed" or "changed" since an ``earlier`` release.
+
+        No text is read, and groups whose subroots agree are not compared any further. A row that moves is removed
+        from one group and added to the other. The rows of a repeated or null id are compared as a multiset.
+        """
+        if (list(self.fields), self.id_col, self.group_col) != (list(earlier.fields), earlier.id_col, earlier.group_col):
+            raise ValueError("both manifests must have the same fields, id and group")
+        now, before = self._forest("trees"), earlier._forest("trees")
+
+        def both(new: DataFrame, old: DataFrame) -> DataFrame:
+            return new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
+
+        lone_roots = both(now.roots(), before.roots()).groupBy("tree", "level", "digest").count().where("count = 1")
+        differing, leaves = measured(lone_roots.select("tree").distinct()), both(now.level(0), before.level(0))
+        change = """CASE WHEN sum(n_old) = 0 THEN 'added' WHEN sum(n_new) = 0 THEN 'removed'
+                         WHEN any(n_new != n_old) THEN 'changed' END AS change"""
+        return (
+            salted_join(leaves, differing, ["tree"], HotKeys.find(leaves, ["tree"]), "left_semi")
+            .groupBy("tree", "name", "digest")
+            .agg(F.expr("count_if(is_new) AS n_new"), F.expr("count_if(NOT is_new) AS n_old"))
+            .groupBy("tree", "name")
+            .agg(F.expr(change))
+            .where("change IS NOT NULL")
+            .selectExpr("name[0]", "tree[0]", "change")
+            .toDF(self.id_col, self.group_col, "change")
+        )
+
     def _forest(self, name: str) -> "_Forest":
         return _Forest(self.spark, f"{self.path}/{name}", self.arity)
 

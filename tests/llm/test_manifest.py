@@ -1,6 +1,7 @@
 """Manifests equal trees built by brute force, and an audit finds exactly the changed rows."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -50,6 +51,20 @@ def test_an_audit_finds_changed_missing_and_added_rows(spark, tmp_path, tight_li
     assert bag(manifest.unlisted(copy)) == bag([(row[0], merkle.leaf_of(row)) for row in changed])
 
 
+def test_two_releases_differ_in_exactly_their_changes(spark, tmp_path):
+    same = [(1, "x", "still"), (2, None, "still"), (3, "x", "a"), (6, "x", None)]
+    old = [(4, "x", "a"), (5, "x", "a"), (None, "", None), (7, "x", "gone")]
+    new = [(4, "y", "a"), (5, "x", "b"), (None, None, None), (6, "x", None)]
+    tables = (table(spark, [(at, text, "en", source, 1) for at, text, source in same + own]) for own in (old, new))
+    earlier, later = (Manifest.write(docs, f"{tmp_path}/{release}") for release, docs in enumerate(tables))
+    changed = [(4, "a", "changed"), (6, None, "changed"), (None, None, "changed")]
+    moved = [(5, "a", "removed"), (5, "b", "added"), (7, "gone", "removed")]
+    assert bag(later.changes_since(earlier)) == bag(changed + moved)
+    assert later.changes_since(later).isEmpty()
+    with pytest.raises(ValueError, match="same fields"):
+        later.changes_since(replace(earlier, fields=["text"]))
+
+
 def test_a_lone_row_is_the_root(spark, tmp_path):
     row = (1, None, None, None, None)
     manifest = Manifest.write(table(spark, [row]), f"{tmp_path}/manifest")
