@@ -1,4 +1,4 @@
-"""What users do with their lists over time: sessions, returned adds and trailing counts."""
+"""What users do with their lists over time: sessions, returned adds, bursts and trailing counts."""
 
 from datetime import timedelta
 
@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions.times import from_micros, interval, micros, micros_in
-from kindred.operators.timelines import with_totals_as_of, with_trailing_counts
+from kindred.operators.timelines import with_fading_level, with_totals_as_of, with_trailing_counts
 from kindred.plans.scratch import ScratchScope, measured
 from kindred.plans.skew import HotKeys
 from kindred.sources.events import check_friend_events
 
 SESSION_GAP = timedelta(minutes=30)
 WEEK = timedelta(hours=168)
+# The level of adds that makes a burst, the time in which a level halves, and the pause after which it is forgotten.
+BURST_LEVEL, HALF_LIFE, IDLE = 3.0, timedelta(hours=6), timedelta(hours=72)
 
 ADD = ["event_id", "user_id", "friend_id", "event_ts"]
 
@@ -30,6 +32,25 @@ def trailing_activity(events: DataFrame, span: timedelta = WEEK) -> DataFrame:
         return scope.keep(counted.drop("action", "event_ts"))
 
 
+def add_bursts(
+    events: DataFrame, threshold: float = BURST_LEVEL, half_life: timedelta = HALF_LIFE, idle: timedelta = IDLE
+) -> DataFrame:
+    """``(event_id, user_id, level)`` for every add of another user that takes its user's level to ``threshold``.
+
+    Adds go by their receipt, in whatever order the log holds them, and redelivered ones count once.
+    See ``timelines.with_fading_level`` for levels.
+    """
+    with ScratchScope(events.sparkSession) as scope:
+        adds = events.where("action = 'add' AND friend_id != user_id").select("event_id", "user_id", "received_ts")
+        levels = with_fading_level(measured(adds.distinct()), ["user_id"], "received_ts", "event_id", half_life, idle)
+        return scope.keep(levels.where(reaches(threshold)).drop("received_ts"))
+
+
+def reaches(threshold: float) -> Column:
+    """Whether ``level`` is a burst. Rounding keeps the last bits of a sum from deciding about an exact tie."""
+    return F.round("level", 12) >= float(threshold)
+
+
 def user_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """``(user_id, session_start, session_end, n_adds, n_removes)``: usable events at most ``gap`` apart."""
     return merge_sessions(as_sessions(_changes(events)), gap)

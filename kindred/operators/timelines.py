@@ -18,6 +18,9 @@ from kindred.plans.skew import HotKeys, salted_join
 # Their totals are carried along in stretches of about five hours.
 SLICE_BITS, STRETCH_BITS = 24, 34
 
+# After this many half-lives, even all the events that a long can count are worth less than a double can show.
+FADED_HALF_LIVES = 128
+
 _ALWAYS = f"{-(1 << 63)}L"
 
 
@@ -77,6 +80,45 @@ def with_covering_count(probes: DataFrame, periods: DataFrame, keys: Sequence[st
     return counted.drop("at").fillna({name: 0})
 
 
+def with_fading_level(
+    events: DataFrame, keys: Sequence[str], time: str, tie_break: str, half_life: timedelta, idle: timedelta
+) -> DataFrame:
+    """Add the ``level`` that each event raises by one for its key, in the order of non-null ``time`` and ``tie_break``.
+
+    A level halves every ``half_life``, and starts afresh after more than ``idle`` without an event. Later events
+    weigh more instead of earlier ones less, which makes this a running total. Weights start again in each epoch,
+    so they cannot overflow. Every key is sorted in slices, and only the totals of its slices meet in one task.
+    """
+    if min(half_life, idle) <= timedelta(0):
+        raise ValueError(f"half_life and idle must be positive, got {half_life} and {idle}")
+    halving, key = micros_in(half_life), ", ".join(keys)
+    slice_bits = min(SLICE_BITS, micros_in(min(half_life, idle)).bit_length() - 1)
+    epoch_bits = min(62, (FADED_HALF_LIVES * halving).bit_length())
+    weighted = events.selectExpr("*", f"{micros(time)} AS _at").selectExpr(
+        "*", f"shiftright(_at, {slice_bits}) AS _slice", f"pow(2, pmod(_at, {1 << epoch_bits}L) / {halving}L) AS _weight"
+    )
+    extent = (F.expr(total) for total in ("min(_at) AS _first", "max(_at) AS _last", "sum(_weight) AS _weight"))
+    in_order = f"OVER (PARTITION BY {key} ORDER BY _slice)"
+    slices = (
+        weighted.groupBy(*keys, "_slice")
+        .agg(*extent)
+        .selectExpr("*", f"_first - lag(_last) {in_order} > {micros_in(idle)}L AS _afresh")
+        .selectExpr("*", f"count_if(_afresh) {in_order} AS _run", f"shiftright(_first, {epoch_bits}) AS _epoch")
+    )
+    total = f"coalesce(sum(_weight) OVER (PARTITION BY {key}, _run{{}} PRECEDING AND 1 PRECEDING), 0)"
+    this_epoch = total.format(", _epoch ORDER BY _slice ROWS BETWEEN UNBOUNDED")
+    last_epoch = total.format(" ORDER BY _epoch RANGE BETWEEN 1")
+    fading = 0.5 ** ((1 << epoch_bits) / halving)
+    carried = slices.selectExpr(*keys, "_slice", f"{this_epoch} + {fading!r}D * {last_epoch} AS _weight")
+    so_far = f"sum(_weight) OVER (PARTITION BY {key}, _slice ORDER BY _at NULLS FIRST, {tie_break})"
+    return (
+        weighted.unionByName(carried.where("_weight > 0"), allowMissingColumns=True)
+        .withColumn("level", F.expr(f"{so_far} / _weight"))
+        .where("_at IS NOT NULL")
+        .drop("_at", "_slice", "_weight")
+    )
+
+
 def _values(steps: DataFrame, keys: Sequence[str]) -> list[str]:
     return [name for name in steps.columns if name not in (*keys, "at")]
 

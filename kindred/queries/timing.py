@@ -1,4 +1,4 @@
-"""When things happened: sessions, returned adds, trailing activity and audiences."""
+"""When things happened: sessions, returned adds, bursts, trailing activity and audiences."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +44,24 @@ RETURNED_ADDS_SQL = f"""
     FROM met"""
 
 
+def add_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The adds of a stored log that came in a burst, as those of spam accounts do."""
+    return activity.add_bursts(read_table(spark, sf_dir, "friend_events"))
+
+
+ADD_BURSTS_SQL = """
+    WITH adds AS (
+        SELECT DISTINCT event_id, user_id, epoch_us(received_ts) AS t
+        FROM friend_events WHERE action = 'add' AND friend_id != user_id),
+    marked AS (
+        SELECT *, row_number() OVER own AS place, coalesce(t - lag(t) OVER own > 72 * 3.6e9, true) AS opens
+        FROM adds WINDOW own AS (PARTITION BY user_id ORDER BY t, event_id)),
+    runs AS (SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY place) AS run FROM marked)
+    SELECT a.event_id, a.user_id, sum(pow(0.5, (a.t - b.t) / (6 * 3.6e9))) AS level
+    FROM runs a JOIN runs b ON a.user_id = b.user_id AND a.run = b.run AND b.place <= a.place
+    GROUP BY a.event_id, a.user_id HAVING level >= 3"""
+
+
 def trailing_link_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every friend change, what its user made and its friend received in the seven days up to it."""
     return activity.trailing_activity(read_table(spark, sf_dir, "friend_events"))

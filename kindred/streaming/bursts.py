@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from kindred.functions.decay import Decay
 from kindred.functions.times import micros_in
+from kindred.operators.activity import BURST_LEVEL, HALF_LIFE, IDLE, reaches
 from kindred.streaming.expiring import ExpiringStream
 
 SLICE = timedelta(seconds=15)
@@ -27,9 +28,9 @@ class BurstStream(ExpiringStream):
     level at which each slice begins, from which the levels of single adds follow slice by slice.
     """
 
-    threshold: float = 3.0
-    half_life: timedelta = timedelta(hours=6)
-    idle: timedelta = timedelta(hours=72)
+    threshold: float = BURST_LEVEL
+    half_life: timedelta = HALF_LIFE
+    idle: timedelta = IDLE
 
     def __post_init__(self) -> None:
         if min(self.half_life, self.idle, self.delay) < SLICE:
@@ -68,6 +69,5 @@ class BurstStream(ExpiringStream):
             .selectExpr("*", f"coalesce(carried, {growth}) AS weight")
             .selectExpr("event_id", "user_id", f"sum(weight) {so_far} / weight AS level")
         )
-        # Rounding keeps the last bits of a sum from deciding about a level that is exactly the threshold.
-        alerts = levels.where(f"event_id IS NOT NULL AND round(level, 12) >= {float(self.threshold)!r}D")
+        alerts = levels.where("event_id IS NOT NULL").where(reaches(self.threshold))
         self._alerts.upsert(alerts, batch_id)

@@ -1,7 +1,8 @@
 """Sessions, returns, trailing counts and audiences equal their definitions, for ordinary keys and for hot ones."""
 
+import random
 from datetime import timedelta
-from itertools import combinations, product
+from itertools import accumulate, combinations, product
 
 import pytest
 
@@ -38,6 +39,19 @@ def test_returned_adds(spark, any_limits):
     assert rows(activity.returned_adds(samples.friend_events(spark, EVENTS), HOUR)) == expected
 
 
+@pytest.mark.parametrize("threshold", [1, 3])
+def test_bursts_over_more_half_lives_than_a_double_has_exponents(spark, threshold):
+    rng = random.Random(53)
+    pauses = {7: [0, 0, 0.01, 1, 3, 4], 8: [0, 0, 0.5, 4, 4.001, 900]}
+    adds = [(user, hour) for user, own in pauses.items() for hour in accumulate(rng.choices(own, k=1500))]
+    events = [(-1 - at, user, 1, "add", None, at_hour(hour)) for at, (user, hour) in enumerate(adds)]
+    events += events[:200] + EVENTS
+    expected = event_rules.alerts(events, threshold, HOUR, 4 * HOUR)
+    found = rows(activity.add_bursts(samples.friend_events(spark, events), threshold, HOUR, 4 * HOUR))
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    assert [row[2] for row in found] == pytest.approx([row[2] for row in expected], rel=1e-12)
+
+
 def test_the_clocks_of_the_session_time_zone_do_not_matter(spark):
     # In New York, the hour after 2:00 on the seventh day does not exist.
     hours = [1.75, 2.25, 2.75, 3.5]
