@@ -5,11 +5,13 @@ pair that both of its users bid for is chosen (Hoepman, 2004). Ties go by a hash
 spread evenly where many pairs score the same.
 
 The table of pairs is saved once. Steps work on a shortlist of each user's best pairs, and the users
-who still have a place when the bidding slows down get a new one.
+who still have a place when the bidding slows down get a new one. The last few open pairs would take most
+of the steps. One pass from the best of them to the worst chooses just what those steps would.
 """
 
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +28,14 @@ from kindred.sources.tables import small_table
 SHORTLISTED = 3
 # Shortlists are refilled once a step chooses less than this share of what their first step chose.
 SLOW_SHARE = 1 / 16
+# Or after this many steps, as on a chain of rising scores, where each step chooses as few as the first.
+MAX_STEPS = 8
+# The most open pairs that are settled in one pass.
+LEFTOVER_PAIRS = 500_000
 
 _PAIR = ["user_a", "user_b"]
+_CHOSEN = "user_a BIGINT, user_b BIGINT, mutual_friends BIGINT"
+_LOT = "hash(user_a, user_b) AS lot"
 _BEST_FIRST = "mutual_friends DESC, lot, candidate_id"
 
 
@@ -43,7 +51,7 @@ def match_candidates(lists: DataFrame, n: int = LIST_LENGTH, policy: HubPolicy =
     if n < 1:
         raise ValueError(f"n must be at least 1, got {n}")
     with ScratchScope(lists.sparkSession) as scope:
-        chosen = small_table(lists.sparkSession, [], "user_a BIGINT, user_b BIGINT, mutual_friends BIGINT")
+        chosen = small_table(lists.sparkSession, [], _CHOSEN)
         while True:
             graph = TwoHopGraph.from_lists(lists, policy).without(chosen.select(*_PAIR))
             pairs = measured(contending_pairs(graph, n, also_nominate=_table_mates))
@@ -59,28 +67,46 @@ def _settle(pairs: DataFrame, chosen: DataFrame, n: int, hot: HotKeys) -> DataFr
     while True:
         with ScratchScope(pairs.sparkSession) as scope:
             shortlists = measured(_shortlists(_still_open(pairs, chosen, n, hot), SHORTLISTED * n))
-            complete = shortlists.where(f"rank = {SHORTLISTED * n}").isEmpty()
-            won = _bid(shortlists.drop("rank"), hot, 0 if complete else SLOW_SHARE)
-            if won:
-                chosen = scope.keep(reduce(DataFrame.unionByName, won, chosen))
-            if complete or not won:
+            won = _bid(shortlists.drop("rank"), hot)
+            if not won:
                 return chosen
+            chosen = scope.keep(reduce(DataFrame.unionByName, won, chosen))
+            leftovers = _still_open(pairs, chosen, n, hot)
+            if leftovers.count() <= LEFTOVER_PAIRS:
+                return scope.keep(chosen.unionByName(_in_one_pass(leftovers)))
+
+
+def _in_one_pass(leftovers: DataFrame) -> DataFrame:
+    """What the bidding would still choose. A pair that can be neither chosen nor struck off ties up two places."""
+
+    def choose(pairs: pa.Table) -> pa.Table:
+        pairs = pairs.sort_by([("mutual_friends", "descending"), *((name, "ascending") for name in ("lot", *_PAIR))])
+        places, unclaimed, won = {}, {}, []
+        columns = (pairs[name].to_numpy().tolist() for name in (*_PAIR, "places_a", "places_b", "allowed"))
+        for row, (a, b, places_a, places_b, allowed) in enumerate(zip(*columns)):
+            if places.setdefault(a, places_a) and places.setdefault(b, places_b):
+                unclaimed[a], unclaimed[b] = unclaimed.get(a, places_a) - 1, unclaimed.get(b, places_b) - 1
+                if allowed and unclaimed[a] >= 0 and unclaimed[b] >= 0:
+                    places[a], places[b] = places[a] - 1, places[b] - 1
+                    won.append(row)
+        return pairs.select([*_PAIR, "mutual_friends"]).take(pa.array(won, pa.int64()))
+
+    ranked = leftovers.selectExpr("*", _LOT, "mutual_friends >= greatest(floor_a, floor_b) AS allowed", "true AS last")
+    return ranked.groupBy("last").applyInArrow(choose, _CHOSEN)
 
 
 def _shortlists(pairs: DataFrame, length: int) -> DataFrame:
     """The best pairs that each user may bid for. Whatever is struck off such a list, the rest stay the user's best."""
     each_user = "stack(2, user_a, user_b, places_a, floor_a, user_b, user_a, places_b, floor_b)"
-    sides = pairs.selectExpr(
-        f"{each_user} AS (user_id, candidate_id, places, floor)", "mutual_friends", "hash(user_a, user_b) AS lot"
-    )
+    sides = pairs.selectExpr(f"{each_user} AS (user_id, candidate_id, places, floor)", "mutual_friends", _LOT)
     return top_n(sides.where("mutual_friends >= floor").drop("floor"), ["user_id"], _BEST_FIRST, length)
 
 
-def _bid(shortlists: DataFrame, hot: HotKeys, slow_share: float) -> list[DataFrame]:
-    """The pairs that each step chooses, up to one with less than ``slow_share`` of the first step's number."""
+def _bid(shortlists: DataFrame, hot: HotKeys) -> list[DataFrame]:
+    """The pairs that each step chooses, until the shortlists are due for a refill."""
     own, pair = "PARTITION BY user_id", "PARTITION BY least(user_id, candidate_id), greatest(user_id, candidate_id)"
     steps, sizes = [], []
-    while not sizes or sizes[-1] >= slow_share * sizes[0]:
+    while not sizes or (sizes[-1] >= SLOW_SHARE * sizes[0] and len(sizes) < MAX_STEPS):
         outcome = measured(
             shortlists.withColumn("bid", F.expr(f"row_number() OVER ({own} ORDER BY {_BEST_FIRST}) <= places"))
             .withColumn("won", F.expr(f"count_if(bid) OVER ({pair}) = 2"))

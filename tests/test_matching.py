@@ -1,6 +1,8 @@
 """Introductions keep everyone within their limit, and pass over a pair only for better ones."""
 
+import random
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -9,7 +11,7 @@ from kindred.operators.graph import matching
 from kindred.operators.graph.matching import match_candidates
 from kindred.operators.graph.paths import HubPolicy
 from kindred.queries import recommendations
-from kindred.sources.tables import read_table
+from kindred.sources.tables import read_table, small_table
 from tests import brute_force, samples
 from tests.support import data_folder, rows
 
@@ -39,6 +41,36 @@ def test_overlapping_hubs_with_repeats(spark, tight_limits):
     assert_fair(rows(match_candidates(samples.friend_lists(spark, lists), 3, hubs)), lists, 3)
 
 
+def test_one_pass_chooses_what_bidding_step_by_step_would(spark):
+    rng, users = random.Random(33), range(300)
+    places, floors = ([rng.choice(values) for _ in users] for values in ([1, 2, 3], [0, 0, 0, 2, 3]))
+    pairs = rng.sample(list(combinations(users, 2)), 1500)
+    names = "user_a", "user_b", "mutual_friends", "places_a", "places_b", "floor_a", "floor_b"
+    given = [(a, b, rng.randint(1, 4), places[a], places[b], floors[a], floors[b]) for a, b in pairs]
+    table = small_table(spark, given, ", ".join(f"{name} BIGINT" for name in names))
+
+    ranked = rows(table.selectExpr("-mutual_friends", "hash(user_a, user_b)", *names[:3]))
+    still_open, expected = [row[2:] for row in ranked], []
+    while True:
+        bids = [[row for row in still_open if user in row[:2] and row[2] >= floors[user]] for user in users]
+        won = [row for row in still_open if all(row in bids[user][: places[user]] for user in row[:2])]
+        if not won:
+            break
+        expected += won
+        places = [places[user] - sum(user in row[:2] for row in won) for user in users]
+        still_open = [row for row in still_open if row not in won and places[row[0]] and places[row[1]]]
+    assert still_open and rows(matching._in_one_pass(table)) == sorted(expected)
+
+
+def test_a_chain_of_rising_scores_does_not_take_a_step_per_pair(spark, monkeypatch):
+    lists = [(-user, [user, user + 1]) for user in range(1, 200) for _ in range(user)]
+    save, saved = matching.measured, []
+    monkeypatch.setattr(matching, "measured", lambda table: saved.append(table) or save(table))
+    chosen = rows(match_candidates(samples.friend_lists(spark, lists), 1))
+    assert chosen == [(user, user + 1, user) for user in range(1, 200, 2)]
+    assert len(saved) < 2 * matching.MAX_STEPS
+
+
 def test_the_pairs_are_saved_once_and_shortlists_are_refilled(spark, monkeypatch):
     lists = [(-1, list(range(60))), *((-2 - user, [user, *range(8)]) for user in range(8, 60))]
     save, sizes = matching.measured, []
@@ -49,6 +81,7 @@ def test_the_pairs_are_saved_once_and_shortlists_are_refilled(spark, monkeypatch
         return table
 
     monkeypatch.setattr(matching, "measured", counted)
+    monkeypatch.setattr(matching, "LEFTOVER_PAIRS", 0)
     assert_fair(rows(match_candidates(samples.friend_lists(spark, lists), 2)), lists, 2)
     assert [size for size in sizes if size > 60 * 2 * matching.SHORTLISTED] == [60 * 59 // 2]
 
