@@ -125,7 +125,7 @@ class Manifest:
         No text is read, and groups whose subroots agree are not compared any further. A row that moves is removed
         from one group and added to the other. The rows of a repeated or null id are compared as a multiset.
         """
-        if (list(self.fields), self.id_col, self.group_col) != (list(earlier.fields), earlier.id_col, earlier.group_col):
+        if (*self.fields, self.id_col, self.group_col) != (*earlier.fields, earlier.id_col, earlier.group_col):
             raise ValueError("both manifests must have the same fields, id and group")
         now, before = self._forest("trees"), earlier._forest("trees")
 
