@@ -94,9 +94,9 @@ def with_fading_level(
     halving, key = micros_in(half_life), ", ".join(keys)
     slice_bits = min(SLICE_BITS, micros_in(min(half_life, idle)).bit_length() - 1)
     epoch_bits = min(62, (FADED_HALF_LIVES * halving).bit_length())
-    weighted = events.selectExpr("*", f"{micros(time)} AS _at").selectExpr(
-        "*", f"shiftright(_at, {slice_bits}) AS _slice", f"pow(2, pmod(_at, {1 << epoch_bits}L) / {halving}L) AS _weight"
-    )
+    weight = f"pow(2, pmod(_at, {1 << epoch_bits}L) / {halving}L)"
+    dated = events.selectExpr("*", f"{micros(time)} AS _at")
+    weighted = dated.selectExpr("*", f"shiftright(_at, {slice_bits}) AS _slice", f"{weight} AS _weight")
     extent = (F.expr(total) for total in ("min(_at) AS _first", "max(_at) AS _last", "sum(_weight) AS _weight"))
     in_order = f"OVER (PARTITION BY {key} ORDER BY _slice)"
     slices = (
