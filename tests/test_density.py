@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from kindred import cli
 from kindred.functions import proximity
 from kindred.operators.clustering import density, range_join
-from kindred.operators.clustering.density import count_near, density_clusters, place_points
+from kindred.operators.clustering.density import count_near, density_clusters, place_points, role_thresholds
 from kindred.sources.tables import small_table
 from tests import samples
 from tests.support import rows
@@ -88,6 +88,25 @@ def test_further_points_take_the_lowest_cluster_of_their_near_cores(spark, tight
     assert rows(place_points(asking, labelled.limit(0), 4, dims=2)) == [(at, 0, None) for at in range(len(further))]
 
 
+def test_thresholds_give_the_roles_at_every_limit(spark, monkeypatch):
+    monkeypatch.setattr(range_join, "MAX_CELL_POINTS", 200)
+    vectors = [*np.random.default_rng(5).integers(0, 50, (500, 2)), *[[9, 9]] * 250, [1e200] * 2, [-1e200] * 2]
+    found = np.array(rows(role_thresholds(samples.points(spark, vectors), 9, 5, dims=2)), float)
+    for limit in range(10):
+        roles = np.where(found[:, 1] <= limit, "core", np.where(found[:, 2] <= limit, "border", "noise"))
+        assert roles.tolist() == [role for _, _, role, _ in brute_force(vectors, limit, 5)]
+
+
+def test_the_profile_counts_the_roles_on_the_way_to_the_limit(spark, tmp_path):
+    samples.points(spark, [[0], [1], [2], [4], [50], [float("nan")]]).write.parquet(f"{tmp_path}/vectors")
+    options = ["--min-points", "3", "--dims", "1"]
+    assert cli.main(["density-thresholds", f"{tmp_path}/vectors", f"{tmp_path}/out", *options]) == 0
+    expected = [(0, 4, 1), (1, 1, 1), (2, 4, 1), (3, 9, 4), (4, None, None)]
+    assert rows(spark.read.parquet(f"{tmp_path}/out/thresholds")) == expected
+    profile = rows(spark.read.parquet(f"{tmp_path}/out/profile"))
+    assert [profile[near] for near in (0, 1, 4, 16)] == [(0, 0, 0, 5), (1, 1, 2, 2), (4, 3, 1, 1), (16, 4, 0, 1)]
+
+
 def test_of_two_near_points_one_looks_into_the_home_of_the_other_and_few_look_far():
     block = np.random.default_rng(2).uniform(0, 30, (3, 2000))
     homes, looks = proximity.cells_near(block, block.T[:40], margin=1)
