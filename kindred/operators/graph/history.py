@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from kindred.operators.graph.intersections import in_common
 from kindred.operators.graph.links import as_pairs, friend_sets
-from kindred.plans.scratch import materialize
+from kindred.operators.intervals import join_overlapping, merge_periods
+from kindred.plans.scratch import ScratchScope, materialize, measured
 from kindred.plans.skew import HotKeys, SlicedOrder, grid_join, with_preceding
 
 LINK = ["user_id", "friend_id"]
@@ -29,6 +30,18 @@ def link_periods(lists: DataFrame, events: DataFrame) -> DataFrame:
     return ended.where("linked").selectExpr(*LINK, "since", "preceding AS until")
 
 
+def two_way_periods(lists: DataFrame, events: DataFrame) -> DataFrame:
+    """``(user_a, user_b, since, until)``: each unbroken time in which two users listed each other.
+
+    The lower id comes first. See :func:`link_periods` for the ends of a period and for ``events``.
+    """
+    with ScratchScope(lists.sparkSession) as scope:
+        periods = measured(link_periods(lists, events))
+        upwards = periods.where("user_id < friend_id").withColumnsRenamed(dict(zip(LINK, PAIR)))
+        downwards = periods.where("user_id > friend_id").withColumnsRenamed(dict(zip(LINK, reversed(PAIR))))
+        return scope.keep(merge_periods(measured(join_overlapping(upwards, downwards, PAIR)), PAIR))
+
+
 def mutual_friends_when_added(lists: DataFrame, events: DataFrame) -> DataFrame:
     """Per ``add`` event, the state just before it: ``mutual_friends`` and ``already_listed``.
 

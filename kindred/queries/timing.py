@@ -1,10 +1,12 @@
-"""When things happened: sessions, returned adds, bursts, trailing activity and audiences."""
+"""When things happened: sessions, returned adds, bursts, trailing activity, audiences and friendships."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kindred.operators import activity
 from kindred.operators.audiences import post_audiences
+from kindred.operators.graph.history import two_way_periods
 from kindred.queries import sql
+from kindred.sources.events import check_friend_events
 from kindred.sources.tables import read_table
 
 
@@ -99,3 +101,27 @@ POST_AUDIENCE_SQL = f"""
     listed AS (SELECT event_id, count(*) AS n FROM deciding WHERE action = 'add' GROUP BY event_id)
     SELECT event_id, point_id, author_id, if(author_id IS NULL OR event_ts IS NULL, NULL, coalesce(n, 0)) AS audience
     FROM posts LEFT JOIN listed USING (event_id)"""
+
+
+def friendship_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """From when until when each two users listed each other, to see how friendships form, last and end."""
+    events = check_friend_events(read_table(spark, sf_dir, "friend_events")).good
+    return two_way_periods(read_table(spark, sf_dir, "friend_lists"), events)
+
+
+FRIENDSHIP_PERIODS_SQL = f"""
+    WITH {sql.GRAPH}, {sql.USABLE_FRIEND_EVENTS},
+    changes AS (
+        SELECT least(user_id, friend_id) AS user_a, greatest(user_id, friend_id) AS user_b, event_ts AS since,
+               arg_max(action = 'add', event_id) FILTER (user_id < friend_id) AS up,
+               arg_max(action = 'add', event_id) FILTER (user_id > friend_id) AS down
+        FROM (FROM usable UNION ALL BY NAME SELECT user_id, friend_id, 'add' AS action, 0 AS event_id FROM sets)
+        GROUP BY ALL),
+    states AS (
+        SELECT *, (last_value(up IGNORE NULLS) OVER own AND last_value(down IGNORE NULLS) OVER own) IS TRUE AS mutual
+        FROM changes WINDOW own AS (PARTITION BY user_a, user_b ORDER BY since NULLS FIRST)),
+    turns AS (
+        FROM states
+        QUALIFY mutual != lag(mutual, 1, false) OVER (PARTITION BY user_a, user_b ORDER BY since NULLS FIRST))
+    SELECT user_a, user_b, since, lead(since) OVER (PARTITION BY user_a, user_b ORDER BY since NULLS FIRST) AS until
+    FROM turns QUALIFY mutual"""
