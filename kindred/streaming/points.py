@@ -13,9 +13,9 @@ from kindred.functions.vectors import divided, squared_distance, vector_sum
 from kindred.operators.clustering.assignment import assign_clusters
 from kindred.operators.clustering.blocks import PointBlocks
 from kindred.operators.clustering.model import Centroids, as_matrix, centroid_table
-from kindred.plans.scratch import cached
-from kindred.sources import files
+from kindred.plans.scratch import ScratchScope
 from kindred.sources.centroids import CENTROID_SCHEMA
+from kindred.sources.day_log import DayLog
 from kindred.sources.events import check_upserts
 from kindred.sources.quarantine import Checked
 from kindred.sources.tables import small_table
@@ -40,21 +40,29 @@ class _PointStream(StreamJob):
 class AssignmentStream(_PointStream):
     """Appends ``(event_id, point_id, cluster_id, distance)`` for every version of every point."""
 
-    def result(self) -> DataFrame:
+    def __post_init__(self) -> None:
+        super().__post_init__()
         schema = "event_id BIGINT, point_id BIGINT, cluster_id INT, distance DOUBLE"
-        if not files.exists(self.spark, f"{self.folder}/labels"):
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/labels")
+        self.labels = DayLog(self.spark, f"{self.folder}/labels", schema, "received_ts")
+
+    def result(self) -> DataFrame:
+        return self.labels.read()
 
     def _writers(self) -> dict[str, DataStreamWriter]:
         upserts = self._upserts()
         # Labelling comes first, so that no vector is shuffled to find the copies.
-        labels = assign_clusters(upserts.good, self.centroids).select("event_id", "point_id", "cluster_id", "distance")
+        labelled = assign_clusters(upserts.good, self.centroids)
+        labels = labelled.select("event_id", "point_id", "cluster_id", "distance", "received_ts")
         return {
-            "labels": self._append_to("labels", labels.dropDuplicates(["event_id"])),
+            "labels": labels.writeStream.foreachBatch(self._add_labels),
             "quarantine": self._append_to("quarantine", upserts.bad),
         }
 
+    def _add_labels(self, labels: DataFrame, _batch_id: int) -> None:
+        """A replayed batch needs no recognising here, since it adds only what the table still lacks."""
+        with ScratchScope(self.spark):
+            self.labels.append(self.labels.lacking(labels))
+
 
 @dataclass
 class DriftStream(_PointStream):
@@ -66,27 +74,24 @@ class DriftStream(_PointStream):
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        schema = "event_day DATE, cluster_id INT, n_points BIGINT, mean_distance DOUBLE, sums ARRAY<DOUBLE>"
-        self.days = self._table("days", schema, "event_day", "cluster_id")
+        schema = "event_day DATE, cluster_id INT, n_points BIGINT, cost DOUBLE, sums ARRAY<DOUBLE>"
+        totals = ["sum(n_points) AS n_points", "sum(cost) AS cost", f"{vector_sum('sums', self.dims)} AS sums"]
+        self.days = self._table("days", schema, "event_day", "cluster_id", merge=totals)
 
     def result(self) -> DataFrame:
-        drift = squared_distance("mean", "centroid", self.dims)
+        drift = f"{squared_distance('mean', 'centroid', self.dims)} AS drift"
         means = self.days.read().selectExpr("*", f"{divided('sums', 'n_points')} AS mean")
         days = means.join(centroid_table(self.spark, self.centroids), "cluster_id")
-        return days.selectExpr("event_day", "cluster_id", "n_points", "mean_distance", f"{drift} AS drift")
+        return days.selectExpr("event_day", "cluster_id", "n_points", "cost / n_points AS mean_distance", drift)
 
     def _writers(self) -> dict[str, DataStreamWriter]:
-        dated = self._upserts().good.where("event_ts IS NOT NULL").dropDuplicates(["event_id"])
-        days = (
-            assign_clusters(dated, self.centroids)
-            .groupBy(F.expr("date(event_ts) AS event_day"), "cluster_id")
-            .agg(
-                F.expr("count(*) AS n_points"),
-                F.expr("avg(distance) AS mean_distance"),
-                F.expr(f"{vector_sum('features', self.dims)} AS sums"),
-            )
+        return {"days": self._once_each(self._upserts().good.where("event_ts IS NOT NULL"), self._add_points)}
+
+    def _add_points(self, points: DataFrame, batch_id: int) -> None:
+        shares = assign_clusters(points, self.centroids).selectExpr(
+            "date(event_ts) AS event_day", "cluster_id", "1L AS n_points", "distance AS cost", "features AS sums"
         )
-        return {"days": days.writeStream.outputMode("update").foreachBatch(self.days.upsert_batch)}
+        self.days.upsert(shares.groupBy(*self.days.key).agg(*map(F.expr, self.days.merge)), version=batch_id)
 
 
 @dataclass(frozen=True)
@@ -140,15 +145,12 @@ class KMeansStream(_PointStream):
         return self._rows(self._restore()).select("cluster_id", "centroid", "weight")
 
     def _writers(self) -> dict[str, DataStreamWriter]:
-        events = self._upserts().good.dropDuplicates(["event_id"])
-        points = events.selectExpr(
-            "event_id", "point_id", "received_ts", "features", "unix_date(date(received_ts)) AS day"
-        )
-        return {"model": points.writeStream.foreachBatch(self._learn)}
+        events = self._upserts().good.select("event_id", "point_id", "received_ts", "features")
+        return {"model": self._once_each(events, self._learn)}
 
-    def _learn(self, points: DataFrame, batch_id: int) -> None:
-        with cached(points), PointBlocks(points, self.dims, "day") as blocks:
-            # Even a replayed batch is read, so that its event ids reach the state store.
+    def _learn(self, events: DataFrame, batch_id: int) -> None:
+        points = events.selectExpr("*", "unix_date(date(received_ts)) AS day")
+        with PointBlocks(points, self.dims, "day") as blocks:
             days = blocks.fold(lambda _, days: set(np.unique(days).tolist()), set.union, with_ids=True)
             if not days or batch_id <= self.saved.version():
                 return
