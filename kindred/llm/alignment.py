@@ -23,7 +23,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.llm.arrays import offsets_of, portions, to_lists, to_strings
+from kindred.llm.arrays import offsets_of, owners, portions, to_lists, to_strings
 from kindred.llm.rows import with_computed
 from kindred.llm.tokenizer import SPACE_MARK, model_path
 
@@ -150,6 +150,19 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     return with_computed(aligned, partial(_score, table), [F.col("links")], schema, PORTION_LINKS)
 
 
+def sum_by_group(aligned: DataFrame, values_col: str, side: str) -> DataFrame:
+    """Add ``group_sums_a`` or ``group_sums_b``: the values that the tokens of that ``side`` have, summed by group.
+
+    The log probabilities of two models then stand for the same bytes, and can be compared entry by entry. A group
+    with a null value has a null sum. A row gets null if its list is null or does not have one value for each token.
+    Texts of any length are summed whole and without a shuffle, and a column with the name of the result is replaced.
+    """
+    if side not in ("a", "b"):
+        raise ValueError(f"side must be 'a' or 'b', got {side!r}")
+    name, inputs = f"group_sums_{side}", [F.col(values_col).cast("array<double>"), F.col(f"group_sizes_{side}")]
+    return with_computed(aligned, partial(_sum_groups, name), inputs, f"{name} ARRAY<DOUBLE>", PORTION_LINKS)
+
+
 def _merges_by_rank(library: tokenizers.Tokenizer) -> bool:
     """Whether the vocabulary splits in the standard way, and then always makes the entry with the lowest id.
 
@@ -222,3 +235,15 @@ def _score(counts: pa.Table, links: pa.Array) -> dict[str, np.ndarray]:
         scores[name] = np.zeros(len(links), np.int64)
         scores[name][totals["document"].to_numpy()] = totals[total].fill_null(0).to_numpy()
     return scores
+
+
+def _sum_groups(name: str, values: pa.Array, sizes: pa.Array) -> dict[str, pa.Array]:
+    n_tokens = np.bincount(pc.list_parent_indices(sizes).to_numpy(), pc.list_flatten(sizes).to_numpy(), len(sizes))
+    fits = pc.list_value_length(values).fill_null(-1).to_numpy() == n_tokens
+    values, sizes = values.filter(fits), sizes.filter(fits)
+    groups = owners(offsets_of(pc.list_flatten(sizes).to_numpy()))
+    tokens = pa.table({"group": groups, "value": pc.list_flatten(values)}).group_by("group", use_threads=False)
+    sums = tokens.aggregate([("value", "sum", pc.ScalarAggregateOptions(skip_nulls=False))]).sort_by("group")
+    by_document = offsets_of(pc.list_value_length(sizes).fill_null(0).to_numpy())
+    fitting = to_lists(sums["value_sum"].combine_chunks(), by_document)
+    return {name: fitting.take(pa.array(np.cumsum(fits) - 1, mask=~fits))}

@@ -117,6 +117,29 @@ def test_other_columns_stay_and_rows_are_not_shuffled(spark, vocabularies):
     assert bag(scored.select("doc_id", "n_best", "count_sum", "count")) == bag([(0, 2, 3, "extra"), (1, 1, 2, "extra")])
 
 
+def test_the_bytes_of_both_sides_sum_to_the_same_in_every_group(spark, vocabularies):
+    texts = [None, "", *AWKWARD_TEXTS, "unlikeliest 12345 漢字 " * 20_000]
+    sizes = [[len(spelling) for spelling in vocabulary.spellings.to_pylist()] for vocabulary in vocabularies]
+    aligned = align_tokens(numbered(spark, texts), *vocabularies).toArrow()
+    for side, size_of in zip("ab", sizes):
+        widths = [[size_of[token] for token in ids] for ids in aligned[f"ids_{side}"].to_pylist()]
+        aligned = aligned.append_column(f"bytes_{side}", [widths])
+    summed = spark.createDataFrame(aligned)
+    for side in "ab":
+        summed = alignment.sum_by_group(summed, f"bytes_{side}", side)
+    for row in summed.collect():
+        assert row.group_sums_a == row.group_sums_b and len(row.group_sums_a) == len(row.links)
+        assert sum(row.group_sums_a) == (len(f" {row.text}".encode()) if row.n_a else 0)
+
+
+def test_values_that_are_missing_or_do_not_fit_the_tokens_have_no_sum(spark):
+    given = [([1, 2, 4], [2, 1]), ([1], [2]), (None, [1]), ([1, None, 4], [2, 1]), ([1], None), ([], [])]
+    table = spark.createDataFrame(given, "value ARRAY<INT>, group_sizes_b ARRAY<INT>")
+    for rows in (table, table.coalesce(1)):
+        sums = [row.group_sums_b for row in alignment.sum_by_group(rows, "value", "b").collect()]
+        assert sums == [[3, 4], None, None, [None, 4], None, []]
+
+
 def test_the_size_of_the_counts_is_checked(spark, vocabularies, monkeypatch):
     monkeypatch.setattr(alignment, "MAX_ID_PAIRS", 1)
     aligned = align_tokens(numbered(spark, ["the cat"]), *vocabularies)
