@@ -2,7 +2,9 @@
 
 1. Suffixes are dealt into q-gram buckets by the anchor of their first window (see ``suffixes``).
    Neighbours share their anchor and travel as one segment.
-2. The buckets are counted. A segment alone in its bucket cannot repeat, and is never cut out.
+2. The anchors of a bucket meet, packed into one row per shard of buckets. A segment that shares neither flank
+   with another cannot repeat, and is never cut out. So stock phrases, which fill ever more buckets as a corpus
+   grows, cost no sorting.
 3. A bucket that is too large for a task is split: equal segments are settled by counting, and one of
    each goes back to step 1 with a longer q-gram.
 4. Tasks sort the suffixes of the remaining buckets by bucket-pointer refinement.
@@ -21,8 +23,8 @@ from pyspark.sql import functions as F
 
 from kindred.llm.arrays import from_bytes, offsets_of, owners, portions, ranges, run_bounds, to_bytes, to_lists
 from kindred.llm.rows import ROW_KEY, keyed, packed, row_key, unpacked, with_computed
-from kindred.llm.suffixes import cut_segments, repeated_stretches
-from kindred.plans.layout import by_key
+from kindred.llm.suffixes import cut_segments, repeated_stretches, share_a_flank
+from kindred.plans.layout import by_key, task_count
 from kindred.plans.scratch import ScratchScope, measured
 from kindred.plans.skew import HotKeys, salted_join
 
@@ -33,11 +35,23 @@ SPLIT_FACTOR = 12
 # Buckets are sorted together up to about this many bytes, which fit the processor's cache.
 SORTED_BYTES = 1 << 17
 MAX_WINDOW_BYTES = 1 << 12
+# Buckets meet in this many shards per task, and in no fewer than this many in all.
+SHARDS_PER_TASK, MIN_SHARDS = 8, 512
+# A task packs this many anchors at a time. A bucket with more than this many of them is crowded, and cut out whole.
+PACKED_ANCHORS, CROWD_ANCHORS = 1 << 18, 64
+# Segments are cut out in portions of about this many bytes.
+CUT_BYTES = 1 << 22
 
 # A piece is a whole text, or a segment that is cut again. Its ``bytes`` lie at ``origin`` of its text.
 _PIECE = [*ROW_KEY, "origin"]
 _KEY_SCHEMA = ", ".join(f"{name} BIGINT" for name in ROW_KEY)
-_ANCHOR_SCHEMA = f"{_KEY_SCHEMA}, origin BIGINT, start BIGINT, size BIGINT, extent BIGINT, bucket BIGINT"
+_PLACE = ["start", "size", "extent", "bucket"]
+_ANCHOR = np.dtype(
+    [(name, "<i8") for name in (*ROW_KEY, "bucket")]
+    + [(name, "<i4") for name in ("origin", "start", "extent")]
+    + [(name, "<u2") for name in ("size", "left", "right")]
+    + [("crowded", "?")]
+)
 
 
 def remove_repeated_spans(
@@ -69,19 +83,13 @@ def _repeated_stretches(pieces: DataFrame, window: int) -> DataFrame:
     """Rows of ``start`` and ``end`` that together cover the repeated windows of each text. They may overlap."""
     gram, settled, sortable = -(-window // 3), [], []
     while True:
-        anchors = measured(_cut(pieces, window, gram))
-        settled.append(anchors.where("extent > size").selectExpr(*ROW_KEY, "start", "start + extent AS end"))
-        sizes = measured(anchors.groupBy("bucket").count().where("count > 1"))
-        hot = HotKeys.from_counts(sizes, ["bucket"], "count")
-        shared = salted_join(anchors, sizes, ["bucket"], hot, "left_semi")
-        wanted = measured(shared.groupBy(*_PIECE).agg(F.expr("collect_set(start - origin) AS wanted")))
-        segments = measured(_cut(pieces.join(wanted, _PIECE), window, gram).drop("origin", "size", "extent"))
-
-        large = sizes.where(f"count > {MAX_BUCKET_SEGMENTS}")
+        segments = _suspect_segments(pieces, window, gram)
+        settled.append(segments.where("extent > size").selectExpr(*ROW_KEY, "start", "start + extent AS end"))
+        large = measured(segments.groupBy("bucket").count().where(f"count > {MAX_BUCKET_SEGMENTS}"))
         if large.isEmpty():
             sortable.append(segments)
             break
-        large = measured(large)
+        hot = HotKeys.from_counts(large, ["bucket"], "count")
         sortable.append(salted_join(segments, large, ["bucket"], hot, "left_anti"))
         copies, pieces = _settle_copies(salted_join(segments, large, ["bucket"], hot, "left_semi"))
         settled.append(copies)
@@ -89,7 +97,7 @@ def _repeated_stretches(pieces: DataFrame, window: int) -> DataFrame:
             break
         gram = window - (window - gram) // SPLIT_FACTOR
 
-    in_buckets = by_key(reduce(DataFrame.unionByName, sortable), "bucket")
+    in_buckets = by_key(reduce(DataFrame.unionByName, sortable).drop("size", "extent"), "bucket")
     refined = in_buckets.sortWithinPartitions("bucket").mapInArrow(
         partial(_refine, window=window), f"{_KEY_SCHEMA}, start BIGINT, end BIGINT"
     )
@@ -105,32 +113,74 @@ def _settle_copies(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
     return copies.selectExpr(*ROW_KEY, "start", "start + length(bytes) AS end"), variants.select("instance.*", "bytes")
 
 
-def _cut(pieces: DataFrame, window: int, gram: int) -> DataFrame:
-    """Where all segments of the pieces lie or, if the pieces say which are ``wanted``, those with their bytes."""
-    with_bytes = "wanted" in pieces.columns
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = to_bytes(batch["bytes"])
-            wanted = _marked(batch["wanted"], offsets) if with_bytes else None
-            keys = {name: batch[name].to_numpy() for name in _PIECE}
-            for found in cut_segments(data, offsets, window, gram):
-                chosen = wanted[offsets[found.row] + found.start] if with_bytes else slice(None)
-                row, start, size, extent, bucket = (column[chosen] for column in found)
-                columns = {name: values[row] for name, values in keys.items()}
-                columns |= {"start": columns["origin"] + start, "size": size, "extent": extent, "bucket": bucket}
-                if with_bytes:
-                    cut_out = data[ranges(offsets[row] + start, size)]
-                    columns["bytes"] = from_bytes(cut_out, offsets_of(size)).cast(pa.binary())
-                yield pa.record_batch(columns)
-
-    return pieces.mapInArrow(cut, f"{_ANCHOR_SCHEMA}, bytes BINARY" if with_bytes else _ANCHOR_SCHEMA)
-
-
-def _marked(places: pa.Array, offsets: np.ndarray) -> np.ndarray:
-    marks = np.zeros(offsets[-1], bool)
-    marks[offsets[places.value_parent_indices().to_numpy()] + places.flatten().to_numpy()] = True
-    return marks
+def _suspect_segments(pieces: DataFrame, window: int, gram: int) -> DataFrame:
+    """A saved table of the segments that may hold a repeated window, with their ``bytes``."""
+    shards = max(MIN_SHARDS, SHARDS_PER_TASK * task_count(pieces.sparkSession))
+    pack = partial(_pack_anchors, window=window, gram=gram, shards=shards, crowd=CROWD_ANCHORS)
+    place = ", ".join(f"{name} BIGINT" for name in _PLACE)
+    with ScratchScope(pieces.sparkSession) as scope:
+        # Saved, since a retried task might find other buckets crowded.
+        anchors = by_key(measured(pieces.mapInArrow(pack, "shard BIGINT, anchors BINARY")), "shard")
+        suspects = anchors.groupBy("shard").applyInArrow(_suspects, f"{_KEY_SCHEMA}, origin BIGINT, {place}")
+        wanted = scope.keep(suspects.groupBy(*_PIECE).agg(F.collect_set(F.struct(*_PLACE)).alias("wanted")))
+    return measured(pieces.join(wanted, _PIECE).mapInArrow(_cut_out, f"{_KEY_SCHEMA}, {place}, bytes BINARY"))
+
+
+def _pack_anchors(
+    batches: Iterator[pa.RecordBatch], window: int, gram: int, shards: int, crowd: int
+) -> Iterator[pa.RecordBatch]:
+    """The anchors by shard. A crowd sends one member to the shard of its bucket, and the rest to any."""
+    for anchors in _anchors(batches, window, gram):
+        found = np.unique_all(anchors["bucket"])
+        anchors["crowded"] = scattered = found.counts[found.inverse_indices] > crowd
+        scattered[found.indices] = False
+        shard = np.where(scattered, np.arange(len(anchors)), anchors["bucket"] >> 16) % shards
+        order = np.argsort(shard, kind="stable")
+        bounds = run_bounds(shard[order])
+        lots = from_bytes(anchors.take(order).view(np.uint8), bounds * _ANCHOR.itemsize)
+        yield pa.record_batch({"shard": shard[order[bounds[:-1]]], "anchors": lots.cast(pa.binary())})
+
+
+def _anchors(batches: Iterator[pa.RecordBatch], window: int, gram: int) -> Iterator[np.ndarray]:
+    """A record for every segment of the pieces, about ``PACKED_ANCHORS`` at a time."""
+    held, count = bytearray(), 0
+    for batch in batches:
+        keys = {name: batch[name].to_numpy() for name in _PIECE}
+        for found in cut_segments(*to_bytes(batch["bytes"]), window, gram):
+            anchors = np.zeros(len(found.row), _ANCHOR)
+            for name in (*_PIECE, *_PLACE, "left", "right"):
+                anchors[name] = keys[name][found.row] if name in keys else getattr(found, name)
+            anchors["start"] += anchors["origin"]
+            held += anchors.tobytes()
+            count += len(anchors)
+            if count >= PACKED_ANCHORS:
+                yield np.frombuffer(held, _ANCHOR)
+                held, count = bytearray(), 0
+    if count:
+        yield np.frombuffer(held, _ANCHOR)
+
+
+def _suspects(shard: pa.Table) -> pa.Table:
+    anchors = np.frombuffer(b"".join(shard["anchors"].to_pylist()), _ANCHOR)
+    buckets = anchors["bucket"]
+    in_crowd, periodic = np.isin(buckets, buckets[anchors["crowded"]]), anchors["extent"] > anchors["size"]
+    chosen = in_crowd | periodic | share_a_flank(buckets, anchors["left"], anchors["right"])
+    return pa.table({name: anchors[name][chosen].astype(np.int64) for name in (*_PIECE, *_PLACE)})
+
+
+def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``wanted`` segments of each piece."""
+    for batch in batches:
+        data, offsets = to_bytes(batch["bytes"])
+        text, rows = data.tobytes(), batch["wanted"].value_parent_indices().to_numpy()
+        columns = {name: batch[name].to_numpy()[rows] for name in ROW_KEY}
+        columns |= {name: batch["wanted"].flatten().field(name).to_numpy() for name in _PLACE}
+        starts = (offsets[:-1] - batch["origin"].to_numpy())[rows] + columns["start"]
+        ends = starts + columns["size"]
+        for first, last in portions(columns["size"], CUT_BYTES):
+            cut = [text[start:end] for start, end in zip(starts[first:last].tolist(), ends[first:last].tolist())]
+            places = {name: values[first:last] for name, values in columns.items()}
+            yield pa.record_batch(places | {"bytes": pa.array(cut, pa.binary())})
 
 
 def _refine(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,8 @@
 
 A *window* is a string of the length that counts as a repeat. Its *anchor* is the q-gram in it with the
 lowest hash, so equal windows have equal anchors wherever they stand. A *segment* is the stretch of text
-under a run of consecutive windows that share their anchor.
+under a run of consecutive windows that share their anchor. Half of what a window holds besides its anchor lies
+on one side of it, so equal windows also agree in the left or in the right *flank* of that length.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from kindred.llm.arrays import SpanHashes, offsets_of, owners, ranges, run_bound
 # Texts are searched for anchors in blocks of about this many windows.
 BLOCK_WINDOWS = 1 << 15
 # The low bits of a q-gram's hash give way to its place in the block, so that a minimum tells where it is.
-PLACE_MASK = np.uint64((1 << 24) - 1)
+PLACE_MASK = np.uint32((1 << 17) - 1)
 # The bytes of a suffix that fit into one integer, and so form its first bucket.
 WORD_BYTES = 8
 
@@ -27,7 +28,8 @@ class Segments(NamedTuple):
     """Segments by the ``row`` of their text, their ``start`` in it, their ``size`` and their anchor's hash.
 
     In periodic text, one segment stands for the equal ones right after it. Its ``extent`` then reaches
-    to the end of the last, and is otherwise its size.
+    to the end of the last, and is otherwise its size. ``left`` and ``right`` are hashes of the anchor's
+    flanks, and 0 for a flank that the segment does not hold.
     """
 
     row: np.ndarray
@@ -35,6 +37,8 @@ class Segments(NamedTuple):
     size: np.ndarray
     extent: np.ndarray
     bucket: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
 
 
 def cut_segments(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> Iterator[Segments]:
@@ -54,8 +58,10 @@ def cut_segments(data: np.ndarray, offsets: np.ndarray, window: int, gram: int)
 
 def _cut_block(data: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, window: int, gram: int) -> Segments:
     """Cut the parts of a block, each of which owns the windows that start from its first up to its last."""
-    hashes = SpanHashes(data).of(slice(None, -gram), slice(gram, None))
-    anchors = _sliding_minimum(hashes & ~PLACE_MASK | np.arange(len(hashes), dtype=np.uint64), window - gram + 1)
+    spans = SpanHashes(data)
+    hashes = spans.of(slice(None, -gram), slice(gram, None))
+    order = (hashes >> np.uint64(32)).astype(np.uint32) & ~PLACE_MASK | np.arange(len(hashes), dtype=np.uint32)
+    anchors = _sliding_minimum(order, window - gram + 1)
     bounds = np.unique(np.concatenate([run_bounds(anchors), firsts, lasts]))
     parts = np.searchsorted(firsts, bounds[:-1], "right") - 1
     inside = bounds[:-1] < lasts[parts]
@@ -70,7 +76,25 @@ def _cut_block(data: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, window:
         echoes = echoes[(windows[probes] == windows[probes - counts[echoes]]).all(axis=1)]
     leads = np.delete(np.arange(len(starts)), echoes)
     extents = np.add.reduceat(counts, leads) + window - 1
-    return Segments(parts[leads], starts[leads], counts[leads] + window - 1, extents, buckets[leads])
+    starts, sizes = starts[leads], counts[leads] + window - 1
+    places, reach = (anchors[starts] & PLACE_MASK).astype(np.int64), (window - gram + 1) // 2
+
+    def flank(begins: np.ndarray) -> np.ndarray:
+        held = (begins >= starts) & (begins + reach <= starts + sizes)
+        return (spans.of(begins * held, (begins + reach) * held) >> np.uint64(48) | 1).astype(np.uint16) * held
+
+    return Segments(parts[leads], starts, sizes, extents, buckets[leads], flank(places - reach), flank(places + gram))
+
+
+def share_a_flank(buckets: np.ndarray, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    """Which segments agree with another of their bucket in a flank. No window of the others is repeated."""
+    _, numbers, sizes = np.unique(buckets, return_inverse=True, return_counts=True)
+    shared = np.zeros(len(buckets), bool)
+    for flanks in (lefts, rights):
+        held = np.flatnonzero((flanks > 0) & (sizes[numbers] > 1))
+        _, kinds, counts = np.unique(numbers[held] << 16 | flanks[held], return_inverse=True, return_counts=True)
+        shared[held[counts[kinds] > 1]] = True
+    return shared
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

@@ -79,6 +79,32 @@ def test_entangled_texts(spark, monkeypatch, tight_limits, window, largest_bucke
     assert_equals_brute_force(documents(spark, rows), rows, window)
 
 
+def test_a_crowded_bucket_is_found_by_members_in_other_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "CROWD_ANCHORS", 2)
+    crowd = list(enumerate(entangled_texts(60)))
+    apart = [(1000, prose("copied", 60))]
+    table = documents(spark, crowd).coalesce(1).repartition(2).union(documents(spark, apart))
+    assert_equals_brute_force(table, crowd + apart, 60)
+
+
+def test_stock_phrases_shorter_than_a_window_are_not_cut_out(spark, monkeypatch):
+    # The texts are made up for the test: the same 20 phrases of 80 bytes, between random digits.
+    rng = random.Random(0)
+    phrases = [rng.randbytes(40).hex() for _ in range(20)]
+    texts = ["".join(phrase + rng.randbytes(8).hex() for phrase in rng.sample(phrases, 20)) for _ in range(30)]
+    save, cut_out = repeated_spans.measured, []
+
+    def counted(table):
+        table = save(table)
+        if "bytes" in table.columns:
+            cut_out.append(table.count())
+        return table
+
+    monkeypatch.setattr(repeated_spans, "measured", counted)
+    assert remove_repeated_spans(numbered(spark, texts)).where("n_removed > 0").isEmpty()
+    assert cut_out == [0]
+
+
 def test_a_bucket_may_arrive_in_several_batches(spark):
     rows = list(enumerate(entangled_texts(60)))
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
