@@ -1,12 +1,14 @@
 """Helpers for comparing results."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def data_folder(name: str) -> str:
@@ -51,3 +53,17 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         elif not found.equals(wanted):
             at = next(at for at, (a, b) in enumerate(zip(found, wanted)) if a != b)
             raise AssertionError(f"{actual.slice(at, 1).to_pylist()} != {expected.slice(at, 1).to_pylist()}")
+
+
+@contextmanager
+def shuffled_megabytes(spark: SparkSession) -> Iterator[list[float]]:
+    """Yields a list that, once the block has ended, holds what its jobs have written to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> float:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite() / 1e6
+
+    found, before = [], so_far()
+    yield found
+    found.append(so_far() - before)

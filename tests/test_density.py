@@ -7,11 +7,11 @@ from hypothesis import strategies as st
 
 from kindred import cli
 from kindred.functions import proximity
-from kindred.operators.clustering import density, range_join
+from kindred.operators.clustering import block_join, density, range_join
 from kindred.operators.clustering.density import count_near, density_clusters, place_points, role_thresholds
 from kindred.sources.tables import small_table
 from tests import samples
-from tests.support import rows
+from tests.support import rows, shuffled_megabytes
 
 
 def brute_force(vectors, limit, min_points):
@@ -72,6 +72,35 @@ def test_cells_are_cut_further_when_the_first_pivots_are_too_few(spark, monkeypa
     assert rows(density_clusters(samples.points(spark, vectors), 4, 7, dims=2)) == expected
 
 
+def haze(seed, size):
+    """Two clouds in 40 dimensions, in which a squared radius of 45 reaches into most cells but holds few points."""
+    rng = np.random.default_rng(seed)
+    return rng.normal(0, 1, (size, 40)) + 30 * rng.integers(2, size=(size, 1))
+
+
+def test_points_in_many_dimensions_are_not_repeated_for_each_cell(spark, monkeypatch):
+    monkeypatch.setattr(density, "CELL_POINTS", 20)
+    monkeypatch.setattr(block_join, "BLOCK_POINTS", 150)
+    vectors = np.array([*haze(6, 1500), [1e200] * 40, [-1e200] * 40])
+    expected = brute_force(vectors, 45, 5)
+    assert {role for _, _, role, _ in expected} == {"core", "border", "noise"}
+    with shuffled_megabytes(spark) as shuffled:
+        assert rows(density_clusters(samples.points(spark, vectors), 45, 5, dims=40)) == expected
+    assert shuffled[0] < 10 * vectors.nbytes / 1e6
+
+
+@pytest.mark.parametrize("scale", [1e-160, 1e-25, 1, 1e17, 1e140])
+@pytest.mark.parametrize("offset", [0, 1e3, 1e9])
+@pytest.mark.parametrize("limit", [0, 9])
+def test_the_sweep_finds_exactly_the_near_pairs_at_any_scale(scale, offset, limit):
+    rng = np.random.default_rng(7)
+    left, right = ((rng.integers(0, 12, (3, n)) + offset * rng.integers(2, size=n)) * scale for n in (300, 500))
+    left, right, limit = left.astype(float), right + 3.0 * scale, limit * scale**2
+    near = sum(np.square(a[:, None] - b) for a, b in zip(left, right)) <= limit
+    found = sorted(pair for portion in proximity.pairs_within(left, right, limit) for pair in zip(*portion))
+    assert found == list(zip(*np.nonzero(near)))
+
+
 def test_further_points_take_the_lowest_cluster_of_their_near_cores(spark, tight_limits, monkeypatch):
     monkeypatch.setattr(range_join, "MAX_CELL_POINTS", 100)
     rng = np.random.default_rng(4)
