@@ -117,6 +117,18 @@ def test_further_points_take_the_lowest_cluster_of_their_near_cores(spark, tight
     assert rows(place_points(asking, labelled.limit(0), 4, dims=2)) == [(at, 0, None) for at in range(len(further))]
 
 
+def test_further_points_in_many_dimensions_are_not_repeated_for_each_tile(spark, tight_limits, monkeypatch):
+    monkeypatch.setattr(range_join, "MAX_CELL_POINTS", 200)
+    monkeypatch.setattr(block_join, "BLOCK_POINTS", 150)
+    stored, further = haze(8, 1000), haze(9, 800)
+    labelled = samples.points(spark, stored).selectExpr("*", "'core' AS role", "point_id AS cluster_id")
+    near = [np.flatnonzero(np.square(stored - vector).sum(axis=1) <= 45) for vector in further]
+    with shuffled_megabytes(spark) as shuffled:
+        found = rows(place_points(samples.points(spark, further), labelled, 45, dims=40))
+    assert found == [(at, len(ids), min(ids, default=None)) for at, ids in enumerate(near)]
+    assert shuffled[0] < 10 * (stored.nbytes + further.nbytes) / 1e6
+
+
 def test_thresholds_give_the_roles_at_every_limit(spark, monkeypatch):
     monkeypatch.setattr(range_join, "MAX_CELL_POINTS", 200)
     vectors = [*np.random.default_rng(5).integers(0, 50, (500, 2)), *[[9, 9]] * 250, [1e200] * 2, [-1e200] * 2]
