@@ -138,6 +138,33 @@ def test_thresholds_give_the_roles_at_every_limit(spark, monkeypatch):
         assert roles.tolist() == [role for _, _, role, _ in brute_force(vectors, limit, 5)]
 
 
+def test_thresholds_in_many_dimensions_come_from_one_table_of_blocks(spark, tight_limits, monkeypatch):
+    monkeypatch.setattr(range_join, "MAX_CELL_POINTS", 200)
+    monkeypatch.setattr(block_join, "BLOCK_POINTS", 150)
+    cut, tables = block_join._blocks, []
+    monkeypatch.setattr(block_join, "_blocks", lambda *given: tables.append(given) or cut(*given))
+    vectors = haze(10, 1200)
+    distances = sum(np.square(values[:, None] - values) for values in vectors.T)
+    cores = np.sort(distances, axis=1)[:, 4]
+    thresholds = zip(cores, np.maximum(distances, cores).min(axis=1))
+    with shuffled_megabytes(spark) as shuffled:
+        found = rows(role_thresholds(samples.points(spark, vectors), 45, 5, dims=40))
+    assert found == [(at, *(x if x <= 45 else None for x in both)) for at, both in enumerate(thresholds)]
+    assert len(tables) == 1 and shuffled[0] < 10 * vectors.nbytes / 1e6
+
+
+@pytest.mark.parametrize("limit", [0, 6, np.inf])
+@pytest.mark.parametrize("far", [0, 1e6, 1e200])
+def test_the_sweep_finds_exactly_the_nearest_and_breaks_ties_by_place(limit, far):
+    rng = np.random.default_rng(11)
+    left, right = (rng.integers(0, 9, (3, n)) + float(far) * (rng.random(n) < 0.01) for n in (300, 700))
+    with np.errstate(over="ignore"):
+        distances = sum(np.square(a[:, None] - b) for a, b in zip(left, right))
+    first = np.argsort(distances, axis=1, kind="stable")[:, :5]
+    expected = [(a, b, distances[a, b]) for a, row in enumerate(first) for b in row if distances[a, b] <= limit]
+    assert sorted(zip(*proximity.closest_within(left, right, limit, 5))) == sorted(expected)
+
+
 def test_the_profile_counts_the_roles_on_the_way_to_the_limit(spark, tmp_path):
     samples.points(spark, [[0], [1], [2], [4], [50], [float("nan")]]).write.parquet(f"{tmp_path}/vectors")
     options = ["--min-points", "3", "--dims", "1"]
