@@ -33,30 +33,59 @@ class Decay:
             summary = events.group_by(["user_id", "slice"], use_threads=False).aggregate(totals)
             yield from summary.rename_columns(["user_id", "slice", "first", "last", "weight", "at"]).to_batches()
 
-    def carry(self, key: tuple, summaries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def carry(self, _shard: tuple, summaries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         """``(user_id, slice, carried)``: what is left of a user's level at the first new event of each slice.
 
-        The state is the time and level of the user's last event, and is removed once the user is idle.
+        The state serves a shard of users. It has the id of each with the time and level of their last event, as
+        three arrays. Idle users are dropped from it, and it is removed with the last of them.
         """
-        if state.hasTimedOut:
+        known = list(map(np.frombuffer, state.get if state.exists else (b"",) * 3, (np.int64, np.int64, np.float64)))
+        if not state.hasTimedOut:
+            carried, known = self._advance(*known, list(summaries))
+            if len(carried):
+                yield carried
+        watermark, expiries = state.getCurrentWatermarkMs(), (known[1] + self.idle) // 1000 + 1
+        active = expiries >= watermark
+        if active.any():
+            state.update(tuple(values[active].tobytes() for values in known))
+            state.setTimeoutTimestamp(max(int(expiries[active].min()), watermark + 1))
+        elif state.exists:
             state.remove()
-            return
-        slices = {}
-        for summary in summaries:
-            for start, first, last, weight in zip(*(summary[n].tolist() for n in ("slice", "first", "last", "weight"))):
-                known = slices.get(start, (first, last, 0.0))
-                slices[start] = min(first, known[0]), max(last, known[1]), weight + known[2]
-
-        (time, level), carried = state.get if state.exists else (min(slices), 0.0), []
-        for start, (first, last, weight) in sorted(slices.items()):
-            left = self._faded(level, first - time) if first - time <= self.idle else 0.0
-            if left:
-                carried.append((key[0], start, left))
-            time, level = max(time, last), self._faded(left, last - first) + self._faded(weight, last - start)
-        state.update((time, level))
-        state.setTimeoutTimestamp(max((time + self.idle) // 1000, state.getCurrentWatermarkMs()) + 1)
-        if carried:
-            yield pd.DataFrame(carried, columns=["user_id", "slice", "carried"])
-
-    def _faded(self, level: float, elapsed: int) -> float:
-        return level * 0.5 ** (max(elapsed, 0) / self.half_life)
+
+    def _advance(
+        self, users: np.ndarray, times: np.ndarray, levels: np.ndarray, summaries: list[pd.DataFrame]
+    ) -> tuple[pd.DataFrame, list[np.ndarray]]:
+        """The carried levels, and the state afterwards. What is known of a user counts as a slice before all others."""
+        given = {"user_id": users, "slice": times, "first": times, "last": times, "weight": levels}
+        columns = [np.concatenate([old, *(new[name].to_numpy() for new in summaries)]) for name, old in given.items()]
+        fresh = np.arange(len(columns[0])) >= len(users)
+        order = np.lexsort((columns[1], fresh, columns[0]))
+        fresh, user, start, first, last, weight = (values[order] for values in (fresh, *columns))
+
+        slices = np.flatnonzero(_opens(user) | _opens(fresh) | _opens(start))
+        user, start = user[slices], start[slices]
+        first, last = np.minimum.reduceat(first, slices), np.maximum.reduceat(last, slices)
+        heads = _opens(user)
+        time = np.maximum(last, last[heads][np.cumsum(heads) - 1])
+        pause = first - np.roll(time, 1)
+        kept = np.where(heads | (pause > self.idle), 0.0, self._share_left(pause))
+
+        # A level is its own slice's plus a share of the one before. Each step doubles the slices taken in.
+        level = np.add.reduceat(weight, slices) * self._share_left(last - start)
+        share, step = kept * self._share_left(last - first), 1
+        while share.any():
+            level[step:] += share[step:] * level[:-step]
+            share[step:] = share[step:] * share[:-step]
+            step *= 2
+
+        left, tails = kept * np.roll(level, 1), np.roll(heads, -1)
+        carried = pd.DataFrame({"user_id": user[left > 0], "slice": start[left > 0], "carried": left[left > 0]})
+        return carried, [user[tails], time[tails], level[tails]]
+
+    def _share_left(self, elapsed: np.ndarray) -> np.ndarray:
+        return 0.5 ** (np.maximum(elapsed, 0) / self.half_life)
+
+
+def _opens(values: np.ndarray) -> np.ndarray:
+    """Which values differ from the one before."""
+    return np.append(True, values[1:] != values[:-1])

@@ -14,6 +14,8 @@ from kindred.operators.activity import BURST_LEVEL, HALF_LIFE, IDLE, reaches
 from kindred.streaming.expiring import ExpiringStream
 
 SLICE = timedelta(seconds=15)
+# Users share this many rows of state, since each row costs a call into Python. Checkpoints depend on the number.
+STATE_SHARDS = 1024
 
 
 @dataclass
@@ -24,7 +26,7 @@ class BurstStream(ExpiringStream):
     who adds nobody for more than ``idle`` leaves the state and starts afresh. Batches must follow each other
     in the order of ``received_ts`` and ``event_id``; only redelivered events may come out of turn.
 
-    Tasks sum their adds per user and slice of time, and a user's state sees only those sums. It hands back the
+    Tasks sum their adds per user and slice of time, and the state sees only those sums. It hands back the
     level at which each slice begins, from which the levels of single adds follow slice by slice.
     """
 
@@ -52,10 +54,11 @@ class BurstStream(ExpiringStream):
         # Handing on the field of ``at`` hands on its watermark, which the timeouts follow.
         summary = StructType.fromDDL("user_id BIGINT, slice BIGINT, first BIGINT, last BIGINT, weight DOUBLE")
         summaries = adds.drop("event_id").mapInArrow(decay.summarise, summary.add(adds.schema["at"]))
-        starts = summaries.groupBy("user_id").applyInPandasWithState(
+        shards = summaries.selectExpr("*", f"pmod(xxhash64(user_id), {STATE_SHARDS}) AS shard").groupBy("shard")
+        starts = shards.applyInPandasWithState(
             decay.carry,
             outputStructType="user_id BIGINT, slice BIGINT, carried DOUBLE",
-            stateStructType="time BIGINT, level DOUBLE",
+            stateStructType="users BINARY, times BINARY, levels BINARY",
             outputMode="append",
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
