@@ -1,91 +1,102 @@
 """Each point's most similar points, found through cells whose size does not grow with the data.
 
-One point in ``CELL_POINTS`` is drawn as a pivot, and a cell is what lies nearest to a pivot. Finding a
-point's nearest pivots is the same problem on fewer points, so it is solved in the same way, until the
-pivots are few enough to compare with all of them. Every level of this index is a table.
+Space is cut into large regions around pivots, which go to every task, and a task cuts its region into cells.
+A point searches its own cell only, and offers itself in its nearest regions and in its nearest cells of those.
+Only the regions cost a shuffle, and they are so large that a few of them suffice.
 """
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kindred.functions.kernels import to_block, to_lists
+from kindred.functions.proximity import cells_needed, closest_in_cells, closest_within, nearest_cells
 from kindred.functions.vectors import DIMS
-from kindred.operators.clustering.pools import nearest_in_pools
+from kindred.operators.clustering.block_join import sampled_pivots
+from kindred.operators.clustering.pools import pool_tiles
 from kindred.plans.scratch import ScratchScope, measured
 from kindred.plans.skew import HotKeys, salted_join, top_n
 
+# The mean number of points in a region, and the most askers and members of one that a task holds at a time.
+REGION_POINTS, REGION_TILE = 16_384, (49_152, 131_072)
 # The mean number of points in a cell.
 CELL_POINTS = 256
 # Up to this many points are searched without cells.
 FLAT_POINTS = 2048
 # Points whose exact neighbours are looked up to measure the recall of the cells.
 MEASURED_POINTS = 500
-# The nearest cells looked up for each point at first. If they do not give the recall, twice as many are.
+# The nearest cells that ``pool_search`` looks up at first. If they do not give the recall, twice as many are.
 FIRST_WIDTH = 8
 
 
 def nearest_points(points: DataFrame, n: int = 10, dims: int = DIMS, recall: float = 0.96) -> DataFrame:
     """``(point_id, rank, neighbour_id, distance)``: ``n`` close other points for every point.
 
-    A point searches its own cell only, and offers itself in as many of its nearest cells as it takes
-    to find the share ``recall`` of a sample's true neighbours. Distances are exact.
+    A point offers itself in as many regions and cells as it takes to find the share ``recall`` of a
+    sample's true neighbours. Distances are exact.
     """
     with ScratchScope(points.sparkSession) as scope:
         points = measured(points.select("point_id", "features"))
         # Of equal points, only the first n + 1 can be anyone's neighbour.
         digested = points.selectExpr("*", "xxhash64(features) AS digest")
-        members = top_n(digested, ["digest", "features"], "point_id", n + 1).select("point_id", "features")
-        found = _search(points, measured(members), n + 1, dims, recall).where("point_id != neighbour_id")
-        return scope.keep(_nearest(found, n).select("point_id", "rank", "neighbour_id", "distance"))
-
-
-def _search(points: DataFrame, members: DataFrame, wanted: int, dims: int, recall: float) -> DataFrame:
-    """At least ``wanted`` near ones of ``members``, which are some of the points, for each of the ``points``."""
-    size = members.count()
-    if size <= FLAT_POINTS:
-        return _compare_with_all(points, members, wanted, dims)
-    # A few members are in every cell, so that even a lone point in a remote one gets a full answer.
-    everywhere = [row.point_id for row in members.select("point_id").orderBy("point_id").take(wanted)]
-    drawn = f"pmod(xxhash64({size}L, point_id), {CELL_POINTS}) = 0 OR point_id = {everywhere[0]}"
-    pivots = measured(members.where(drawn))
-
-    sample = measured(members.orderBy(F.xxhash64("point_id")).limit(MEASURED_POINTS))
-    truth = measured(_nearest(_compare_with_all(sample, members, wanted, dims), wanted).where("distance > 0"))
-    width, reach = FIRST_WIDTH, None
-    while reach is None:
-        routes = _nearest(_search(points, pivots, width, dims, recall), width)
-        routes = measured(routes.selectExpr("point_id", "neighbour_id AS cell", "rank"))
-        width, reach = 2 * width, _cells_needed(truth, routes, recall)
-
-    seats = routes.where(f"rank <= {reach}").where(~F.col("point_id").isin(everywhere)).drop("rank")
-    seats = seats.union(pivots.select(F.explode(F.lit(everywhere)).alias("guest"), "point_id"))
-    offered = salted_join(seats, members, ["point_id"], HotKeys.find(seats, ["point_id"]))
-    askers = points.join(routes.where("rank = 1").drop("rank"), "point_id").withColumn("wanted", F.lit(wanted))
-    return nearest_in_pools(askers, offered, ["cell"], dims)
-
-
-def _compare_with_all(points: DataFrame, members: DataFrame, wanted: int, dims: int) -> DataFrame:
-    """The exact search, for when either the points or the members are bounded in number."""
-    askers = points.withColumns({"cell": F.lit(0), "wanted": F.lit(wanted)})
-    return nearest_in_pools(askers, members.withColumn("cell", F.lit(0)), ["cell"], dims)
-
-
-def _nearest(found: DataFrame, n: int) -> DataFrame:
-    return top_n(found, ["point_id"], "distance, neighbour_id", n)
-
-
-def _cells_needed(truth: DataFrame, routes: DataFrame, recall: float) -> int | None:
-    """In how many cells a point must be offered for ``recall`` of the true pairs to meet, if ``routes`` has as many."""
-    homes = truth.select("point_id", "neighbour_id").join(routes.where("rank = 1").drop("rank"), "point_id")
-    met = homes.join(routes.withColumnRenamed("point_id", "neighbour_id"), ["neighbour_id", "cell"], "left")
-    return rank_reaching(met, recall)
-
-
-def rank_reaching(met: DataFrame, recall: float) -> int | None:
-    """The lowest ``rank`` up to which ``met`` has the share ``recall`` of its rows. None if too many have no rank."""
-    counts = dict(met.groupBy("rank").count().collect())
-    missing = recall * sum(counts.values())
-    for reach in range(1, max(filter(None, counts), default=1) + 1):
-        missing -= counts.get(reach, 0)
-        if missing <= 0:
-            return reach
-    return None
+        copies = top_n(digested.drop("features"), ["digest"], "point_id", n + 1)
+        lasts = measured(copies.where(f"rank = {n + 1}").selectExpr("digest", "point_id AS last"))
+        marked = salted_join(digested, lasts, ["digest"], HotKeys.find(digested, ["digest"]), "left")
+        marked = measured(marked.selectExpr("point_id", "features", "coalesce(point_id <= last, true) AS offered"))
+        found = _search(marked, n + 1, dims, math.sqrt(recall)).where("point_id != neighbour_id")
+        ranked = top_n(found, ["point_id"], "distance, neighbour_id", n)
+        return scope.keep(ranked.select("point_id", "rank", "neighbour_id", "distance"))
+
+
+def _search(points: DataFrame, wanted: int, dims: int, recall: float) -> DataFrame:
+    """For each point, at least ``wanted`` near ones that are ``offered``. Regions and cells each reach ``recall``."""
+    pivots = sampled_pivots(points.where("offered"), REGION_POINTS, dims)
+    reach = _regions_needed(points.where("offered"), pivots, wanted, recall) if len(pivots) > 1 else 1
+    cell_points, flat_points = CELL_POINTS, FLAT_POINTS
+
+    @F.arrow_udf("ARRAY<INT>")
+    def regions_of(features: pa.Array) -> pa.Array:
+        return to_lists(nearest_cells(to_block(features, dims), pivots, reach))
+
+    def search(left: pa.Table, right: pa.Table) -> pa.Table:
+        left, right = left.sort_by("point_id"), right.sort_by("point_id")
+        blocks = (to_block(side["features"], dims) for side in (left, right))
+        if len(right) <= flat_points or len(left) <= cell_points:
+            rows, columns, found = closest_within(*blocks, math.inf, wanted)
+        else:
+            rows, columns, found = closest_in_cells(*blocks, wanted, cell_points, recall)
+        answers = left["point_id"].take(rows), right["point_id"].take(columns), found
+        return pa.table(list(answers), names=["point_id", "neighbour_id", "distance"])
+
+    placed = measured(points.withColumn("regions", regions_of("features")))
+    members = placed.where("offered")
+    # A few members are in every region, so that even a lone point in a remote one gets a full answer.
+    guests = F.col("point_id").isin([row.point_id for row in members.select("point_id").sort("point_id").take(wanted)])
+    seats = F.when(guests, F.expr(f"sequence(0, {len(pivots) - 1})")).otherwise(F.col("regions"))
+    askers = placed.selectExpr("point_id", "features", "regions[0] AS region")
+    members = members.select("point_id", "features", F.explode(seats).alias("region"))
+    tiles = pool_tiles(askers, members, ["region"], REGION_TILE, tasks=len(pivots))
+    return tiles.applyInArrow(search, "point_id BIGINT, neighbour_id BIGINT, distance DOUBLE")
+
+
+def _regions_needed(members: DataFrame, pivots: np.ndarray, wanted: int, recall: float) -> int:
+    """In how many regions a member must be offered for ``recall`` of a sample's true pairs to meet."""
+    dims, drawn = pivots.shape[1], members.orderBy(F.xxhash64(F.lit(1), "point_id")).limit(MEASURED_POINTS)
+    sample = to_block(drawn.select("features").toArrow()["features"], dims)
+    homes = nearest_cells(sample, pivots, 1)[:, 0]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.empty((dims, 0))
+        for batch in batches:
+            block = np.hstack([best, to_block(batch["features"], dims)])
+            best = block[:, np.unique(closest_within(sample, block, math.inf, wanted)[1])]
+        rows, columns, found = closest_within(sample, best, math.inf, wanted)
+        yield pa.record_batch({"asker": rows, "distance": found, "features": to_lists(best[:, columns].T)})
+
+    near = members.select("features").mapInArrow(compare, "asker BIGINT, distance DOUBLE, features ARRAY<DOUBLE>")
+    truth = top_n(near, ["asker"], "distance, features", wanted).where("distance > 0").toArrow()
+    return cells_needed(to_block(truth["features"], dims), homes[truth["asker"].to_numpy()], pivots, recall)
