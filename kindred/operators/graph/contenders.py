@@ -1,6 +1,7 @@
 """Score the pairs that can make it into a ranking."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 from kindred.operators.graph.hubs import HubIndex, add_hub_scores
 from kindred.operators.graph.links import as_pairs, both_ways, hot_users
 from kindred.operators.graph.paths import TwoHopGraph
-from kindred.operators.graph.tiles import pairs_in, sightings_in
-from kindred.plans.layout import by_key
+from kindred.operators.graph.tiles import labelled_tiles, pairs_in, sightings_in
+from kindred.plans.layout import by_key, task_count
 from kindred.plans.scratch import measured
-from kindred.plans.skew import HotKeys
+from kindred.plans.skew import HotKeys, salted_join
 
 # What one two-hop path through a list of ``list_size`` entries adds to each score.
 MUTUAL_FRIENDS = {"mutual_friends": "1L"}
@@ -21,6 +22,8 @@ ADAMIC_ADAR = {"weight": "1 / ln(list_size)"}
 MAX_GATHERED_LOAD = 500_000
 # This many of a user's friends are ruled out by scanning for them, and any others by grouping.
 SCANNED_FRIENDS = 48
+# A task sums and ranks about this many paths, which it can do without spilling.
+TASK_PATHS = 1_500_000
 
 # Keeps the rows of some users, by their ``user_id``.
 UserFilter = Callable[[DataFrame], DataFrame]
@@ -54,6 +57,48 @@ def contending_pairs(
     return add_hub_scores(pairs, hubs.signatures, measures).where(" OR ".join(f"{name} > 0" for name in measures))
 
 
+def best_by_user(
+    graph: TwoHopGraph,
+    measures: Mapping[str, str],
+    choose: Callable[[DataFrame], DataFrame],
+    labels: DataFrame | None = None,
+) -> DataFrame:
+    """What ``choose`` keeps of each user's ``(user_id, candidate_id, *measures)``, in a graph without hubs.
+
+    Blocks of lists travel to their users once, and are summed and chosen from in the task where they arrive. Only
+    the pairs of busy users are shuffled. ``labels`` is an optional ``(user_id, label)`` for all entries, which
+    travels inside the blocks and arrives as ``user_label`` and ``candidate_label``.
+    """
+    graph = replace(graph, tiles=measured(graph.tiles.selectExpr("*", "monotonically_increasing_id() AS tile")))
+    paths = graph.tiles.selectExpr("sum(1L * size(lower) * IF(upper IS NULL, size(lower), 2 * size(upper)))").first()[0]
+    tasks = max(task_count(graph.tiles.sparkSession), (paths or 0) // TASK_PATHS)
+    # A saved tile is far smaller than its sightings, so the files alone would make too few tasks.
+    if labels is None:
+        sightings = sightings_in(by_key(graph.tiles, "tile"))
+    else:
+        sightings = sightings_in(labelled_tiles(graph.tiles, labels)).selectExpr(
+            "user_id.id AS user_id", "list_size", "seen.id AS seen", "user_id.label AS label", "seen.label AS labels"
+        )
+    known = _acquaintances(graph).selectExpr("user_id", "array(acquaintance) AS seen")
+    received = sightings.unionByName(known, allowMissingColumns=True)
+    totals = ["any(list_size IS NULL) AS known", *(f"sum({sql}) AS {name}" for name, sql in measures.items())]
+    opened = ["explode_outer(seen) AS candidate_id"]
+    if labels is not None:
+        opened = ["label", "inline_outer(arrays_zip(seen, coalesce(labels, array()))) AS (candidate_id, labels)"]
+        totals += ["max(label) AS user_label", "max(labels) AS candidate_label"]
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        met = rows.selectExpr("user_id", "list_size", *opened).groupBy("user_id", "candidate_id")
+        return choose(met.agg(*map(F.expr, totals)).where("NOT known AND user_id != candidate_id").drop("known"))
+
+    busy = busy_users(graph)
+    if busy.isEmpty():
+        return chosen(received.repartition(tasks, "user_id"))
+    hot = HotKeys.from_counts(busy, ["user_id"], "load")
+    ordinary, scattered = (salted_join(received, busy, ["user_id"], hot, how) for how in ("left_anti", "left_semi"))
+    return chosen(ordinary.repartition(tasks, "user_id")).unionByName(chosen(scattered))
+
+
 def hot_contenders(graph: TwoHopGraph, pairs: DataFrame) -> HotKeys:
     """The users in many contending ``pairs``. Without hubs, the far smaller links table tells."""
     return hot_users(graph.links, "friend_id") if graph.hubs is None else hot_users(pairs, "user_a", "user_b")

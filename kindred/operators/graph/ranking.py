@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from kindred.operators.graph.contenders import (
     ADAMIC_ADAR,
+    MUTUAL_FRIENDS,
+    best_by_user,
     busy_users,
     contending_pairs,
     gathered_contenders,
@@ -56,7 +58,14 @@ def rank_by_adamic_adar(graph: TwoHopGraph, n: int = LIST_LENGTH) -> DataFrame:
 
 def rank_by_jaccard(graph: TwoHopGraph, n: int = LIST_LENGTH) -> DataFrame:
     """Rank a graph made from links by ``similarity``: sets holding both over sets holding either."""
+
+    def most_similar(candidates: DataFrame) -> DataFrame:
+        similarity = "mutual_friends / (bigint(user_label) + candidate_label - mutual_friends) AS similarity"
+        return top_candidates(candidates.selectExpr("user_id", "candidate_id", similarity), n, "similarity")
+
     listers = measured(lister_counts(graph.links, "listers"))
+    if graph.hubs is None:
+        return best_by_user(graph, MUTUAL_FRIENDS, most_similar, listers.selectExpr("user_id", "int(listers) AS label"))
     pairs = contending_pairs(graph, n, preference=listers.withColumnRenamed("listers", "preference"))
     similar = with_both_users(pairs, listers, hot_contenders(graph, pairs)).selectExpr(
         "user_a", "user_b", "mutual_friends / (listers_a + listers_b - mutual_friends) AS similarity"

@@ -9,9 +9,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.plans.layout import computed_once, task_count
+from kindred.plans.layout import by_key, computed_once, task_count
 from kindred.plans.scratch import materialize
-from kindred.plans.skew import grid_join
+from kindred.plans.skew import HotKeys, grid_join, salted_join
 
 # Entries in a block. Each block is copied into a whole row of tiles, so the blocks of a very long
 # list grow, up to a limit, until it makes no more tiles than it takes to occupy all tasks evenly.
@@ -49,6 +49,17 @@ def tiles_of_links(links: DataFrame) -> DataFrame:
     return tiles.repartition(task_count(links.sparkSession))
 
 
+def labelled_tiles(tiles: DataFrame, labels: DataFrame) -> DataFrame:
+    """Saved tiles, each with a ``tile`` number, with ``struct(id, label)`` from ``(user_id, label)`` for every id."""
+    blocks = tiles.selectExpr("tile", "list_size", "stack(2, true, lower, false, upper) AS (is_lower, ids)")
+    entries = blocks.selectExpr("tile", "list_size", "is_lower", "explode(ids) AS user_id")
+    labelled = salted_join(entries, labels, ["user_id"], HotKeys.find(entries, ["user_id"]), "left")
+    block = "collect_list(IF({}, struct(user_id AS id, label), NULL)) AS {}"
+    sides = F.expr(block.format("is_lower", "lower")), F.expr(block.format("NOT is_lower", "upper"))
+    regrouped = by_key(labelled, "tile").groupBy("tile", "list_size").agg(*sides)
+    return regrouped.selectExpr("list_size", "lower", "IF(size(upper) > 0, upper, NULL) AS upper")
+
+
 def pairs_in(tiles: DataFrame) -> DataFrame:
     """One row ``user_a < user_b`` for each two positions of a list that hold different ids."""
     return (

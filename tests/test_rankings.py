@@ -15,7 +15,8 @@ from kindred.operators.graph import contenders, links, pairs, ranking, shortlist
 from kindred.operators.graph.paths import HubPolicy, TwoHopGraph
 from kindred.sources.tables import small_table
 from tests import brute_force, samples
-from tests.support import rows
+from tests.failures import AS_IF_LARGE, configured
+from tests.support import rows, shuffled_megabytes
 
 EAGER_HUBS = HubPolicy(min_size=8, stand_out=0, min_pairs=0, min_share=0, cohort_cost=0)
 POLICIES = pytest.mark.parametrize("policy", [HubPolicy(), EAGER_HUBS], ids=["no hubs", "hubs"])
@@ -109,6 +110,16 @@ def test_adamic_adar_ranking(spark, tight_limits, policy):
     assert rows(ranking.rank_by_adamic_adar(graph, 3)) == [(*offer, pytest.approx(w)) for *offer, w in expected]
 
 
+@pytest.mark.parametrize("rank", [ranking.rank_by_jaccard])
+def test_weighted_rankings_shuffle_blocks_of_lists_and_no_pairs(spark, rank):
+    members = 1200
+    graph = TwoHopGraph.from_links(links.friend_sets(samples.friend_lists(spark, [(-1, list(range(members)))])))
+    with configured(spark, AS_IF_LARGE), shuffled_megabytes(spark) as shuffled:
+        found = rows(rank(graph, 1))
+    assert [offer[:3] for offer in found] == [(user, 1, int(user == 0)) for user in range(members)]
+    assert shuffled[0] * 1e6 < 3 * math.comb(members, 2)
+
+
 @POLICIES
 def test_interest_breaks_ties(spark, tight_limits, policy):
     lists = samples.flawed_lists(5)
