@@ -158,3 +158,14 @@ def test_summary_includes_empty_clusters_and_breaks_topic_ties_by_code_point(spa
         (1, 0, 0, None, None, None, None),
         (2, 1, 1, 4.0, 4.0, None, None),
     ]
+
+
+def test_a_worker_receives_few_blocks_at_a_time(spark):
+    session = spark.newSession()
+    points = session.range(0, 80_000, 1, 1).selectExpr("array_repeat(double(id), 58) AS features")
+    with PointBlocks(points, 58) as blocks:
+        spans = blocks.fold(lambda block: [(block.ctypes.data, block.nbytes)], lambda earlier, later: earlier + later)
+    # Blocks of one batch lie end to end in memory.
+    batches = 1 + sum(start + size != following for (start, size), (following, _) in zip(spans, spans[1:]))
+    assert len(spans) == 8 and batches >= 4
+    assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
