@@ -53,7 +53,13 @@ def rank_by_adamic_adar(graph: TwoHopGraph, n: int = LIST_LENGTH) -> DataFrame:
 
     Weights are compared at nine decimals, so that the order of summation decides no ties.
     """
-    return top_candidates(both_ways(contending_pairs(graph, n, ADAMIC_ADAR)), n, "floor(weight * 1e9 + 0.5D)")
+
+    def heaviest(candidates: DataFrame) -> DataFrame:
+        return top_candidates(candidates, n, "floor(weight * 1e9 + 0.5D)")
+
+    if graph.hubs is None:
+        return best_by_user(graph, ADAMIC_ADAR, heaviest)
+    return heaviest(both_ways(contending_pairs(graph, n, ADAMIC_ADAR)))
 
 
 def rank_by_jaccard(graph: TwoHopGraph, n: int = LIST_LENGTH) -> DataFrame:

@@ -110,7 +110,7 @@ def test_adamic_adar_ranking(spark, tight_limits, policy):
     assert rows(ranking.rank_by_adamic_adar(graph, 3)) == [(*offer, pytest.approx(w)) for *offer, w in expected]
 
 
-@pytest.mark.parametrize("rank", [ranking.rank_by_jaccard])
+@pytest.mark.parametrize("rank", [ranking.rank_by_jaccard, ranking.rank_by_adamic_adar])
 def test_weighted_rankings_shuffle_blocks_of_lists_and_no_pairs(spark, rank):
     members = 1200
     graph = TwoHopGraph.from_links(links.friend_sets(samples.friend_lists(spark, [(-1, list(range(members)))])))
