@@ -135,6 +135,17 @@ def test_interest_breaks_ties(spark, tight_limits, policy):
     assert rows(interests.rank_by_interest(graph, table, 3, dims=2)) == [(*offer, *s) for *offer, s in expected]
 
 
+def test_interest_ranking_shuffles_only_the_pairs_that_reach_a_list(spark):
+    members = 1200
+    lists = [(-1, list(range(members))), *((-2 - user, [user, user + 1]) for user in range(0, members, 2))]
+    graph = TwoHopGraph.from_lists(samples.friend_lists(spark, lists))
+    profiles = spark.range(members).selectExpr("id AS user_id", "array(double(id)) AS features")
+    with configured(spark, AS_IF_LARGE), shuffled_megabytes(spark) as shuffled:
+        found = rows(interests.rank_by_interest(graph, profiles, 1, dims=1))
+    assert found == [(user, 1, user ^ 1, 2, 1.0) for user in range(members)]
+    assert shuffled[0] * 1e6 < 3 * math.comb(members, 2)
+
+
 def test_cold_users_get_popular_strangers_even_if_they_list_the_whole_shortlist(spark, any_limits):
     lists = samples.flawed_lists(6) + [(500, list(range(1, 55))), (1, [501])]
     clusters = {user: user % 2 for user in [*range(60), 500, 501, 502, 903, 905]}
