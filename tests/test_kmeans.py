@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from kindred.operators.clustering import assignment, reports
@@ -161,11 +162,13 @@ def test_summary_includes_empty_clusters_and_breaks_topic_ties_by_code_point(spa
 
 
 def test_a_worker_receives_few_blocks_at_a_time(spark):
-    session = spark.newSession()
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
     points = session.range(0, 80_000, 1, 1).selectExpr("array_repeat(double(id), 58) AS features")
     with PointBlocks(points, 58) as blocks:
         spans = blocks.fold(lambda block: [(block.ctypes.data, block.nbytes)], lambda earlier, later: earlier + later)
+        size = blocks.fold(lambda _: TaskContext.get().getLocalProperty(setting), lambda first, _: first)
+    assert size == str(1 << 23)
     # Blocks of one batch lie end to end in memory.
     batches = 1 + sum(start + size != following for (start, size), (following, _) in zip(spans, spans[1:]))
     assert len(spans) == 8 and batches >= 4
-    assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+    assert session.conf.get(setting, None) is None
