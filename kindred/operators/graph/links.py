@@ -34,6 +34,11 @@ def neighbour_links(lists: DataFrame) -> DataFrame:
     return both_ways(neighbour_pairs(lists), "friend_id")
 
 
+def listings_both_ways(lists: DataFrame) -> DataFrame:
+    """The :func:`neighbour_links` with their repeats, which takes no shuffle."""
+    return both_ways(as_pairs(listings(lists).where("user_id != friend_id")), "friend_id")
+
+
 def edges_with_listers(links: DataFrame) -> DataFrame:
     """Distinct edges with ``listers``, the one or two of their users who list the other."""
     edges = as_pairs(links.selectExpr("*", "user_id AS lister")).groupBy("user_a", "user_b")

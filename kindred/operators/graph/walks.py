@@ -3,32 +3,42 @@
 The walk stops before each move with probability 0.15, so where it ends is a mix of the start and of where
 the walks from its neighbours end. Every user keeps a short list of their likeliest ends, and each step builds
 all lists anew from those of the neighbours (Sarlos and others, 2006). A popular account's list is thus made
-once and serves all its followers, and a step costs the edges times the length of a list.
+once and serves all its followers. A list travels packed, once to each shard that holds a neighbour.
 
 The lists are held against a sample of users whose walks are followed over the whole graph. Until they are
 good enough, they get one more move and twice the length.
 """
 
+import math
 from functools import reduce
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kindred.functions.walk_ends import likeliest, packed_ends, summed_ends
 from kindred.operators.graph.links import both_ways
 from kindred.operators.graph.ranking import LIST_LENGTH, top_candidates
-from kindred.plans.layout import by_key
+from kindred.operators.graph.relay import Relay
 from kindred.plans.scratch import ScratchScope, measured
-from kindred.plans.skew import HotKeys, salted_join, top_n
+from kindred.plans.skew import top_n
 
 STOP = 0.15
 # A list begins with this many strangers per candidate wanted, and as many neighbours, and covers this many moves.
 ENTRIES_PER_CANDIDATE, FIRST_MOVES = 2, 4
 # The users of the sample, and the moves for which they are followed. Longer walks swing between the last two.
 MEASURED_USERS, MEASURED_MOVES = 96, 10
+# Where less than this share of a sampled user's walks takes each link, they go on as single walkers, of whom
+# this many stand for all of the user's walks (Wang and others, 2017). So the sample does not grow with the graph.
+THIN_SHARE, WALKERS = 2.0**-15, 2048
 # By now the lists are more exact than the sample that they are held against.
 LAST_MOVE = 2 * MEASURED_MOVES
 
+_LISTS = "user_id BIGINT, ends BINARY, strangers ARRAY<BIGINT>"
+_ENDS = "user_id BIGINT, node BIGINT, degree BIGINT, chance DOUBLE, known BOOLEAN"
+
 
 def rank_by_walks(edges: DataFrame, n: int = LIST_LENGTH, accuracy: float = 0.96) -> DataFrame:
     """``(user_id, rank, candidate_id)``: about the ``n`` closest non-neighbours, given distinct edges.
@@ -40,13 +50,16 @@ def rank_by_walks(edges: DataFrame, n: int = LIST_LENGTH, accuracy: float = 0.96
     with ScratchScope(edges.sparkSession) as scope:
         graph = WalkGraph(measured(edges))
         truth = measured(graph.sampled_closeness())
-        wanted = accuracy * _total(top_candidates(truth, n, "closeness"))
+        best, drawn = top_candidates(truth, n, "promise").selectExpr("sum(closeness)", "sum(drawn)").first()
+        # No list can make up for the luck of the walkers, which stays within three standard deviations.
+        wanted = accuracy * (best or 0.0) - 3 * math.sqrt((drawn or 0.0) * STOP / WALKERS)
         lists, length = graph.start(), ENTRIES_PER_CANDIDATE * n
         for move in count(1):
-            lists = measured(graph.step(lists, length, unfollowed=(1 - STOP) ** move))
-            ranked = lists.selectExpr("user_id", f"posexplode(slice(strangers.node, 1, {n})) AS (place, candidate_id)")
+            lists = graph.step(lists, length, unfollowed=(1 - STOP) ** move)
             if move >= FIRST_MOVES:
-                if move == LAST_MOVE or _total(truth.join(ranked, ["user_id", "candidate_id"])) >= wanted:
+                lists = measured(lists)
+                ranked = lists.selectExpr("user_id", f"posexplode(slice(strangers, 1, {n})) AS (place, candidate_id)")
+                if move == LAST_MOVE or _total(graph.of_sample(ranked), truth) >= wanted:
                     return scope.keep(ranked.selectExpr("user_id", "place + 1 AS rank", "candidate_id"))
                 length *= 2
 
@@ -54,71 +67,105 @@ def rank_by_walks(edges: DataFrame, n: int = LIST_LENGTH, accuracy: float = 0.96
 class WalkGraph:
     """A graph prepared for walks.
 
-    A user's list has the likeliest ends among their ``neighbours``, themselves included, and among ``strangers``.
-    An end is a ``node``, its ``degree`` and the ``chance`` of ending there.
+    A user's list has their likeliest ``ends`` among their neighbours, themselves included, and among strangers.
+    An end is a ``node``, its ``degree`` and the ``chance`` of ending there. ``strangers`` names the latter in order.
     """
 
     def __init__(self, edges: DataFrame):
-        links = both_ways(edges, "friend_id")
-        self.degrees = measured(links.groupBy("user_id").agg(F.expr("count(*) AS degree")))
-        self.hot = HotKeys.from_counts(self.degrees, ["user_id"], f"{2 * ENTRIES_PER_CANDIDATE} * degree")
-        self.links = measured(salted_join(links, self.degrees, ["user_id"], self.hot, "left"))
-        self.volume = max(1, self.links.count())
+        self.relay = Relay(both_ways(edges, "friend_id"))
+        self.degrees, self.volume = self.relay.degrees, max(1, self.relay.volume)
+        self.sample = [row.user_id for row in self.degrees.orderBy(F.xxhash64("user_id")).take(MEASURED_USERS)]
+
+    def of_sample(self, rows: DataFrame) -> DataFrame:
+        """The rows of the sampled users."""
+        return rows.where(F.col("user_id").isin(self.sample))
 
     def start(self) -> DataFrame:
         """The lists of the walks that end before their first move."""
-        home = f"array(struct(user_id AS node, degree, {STOP}D AS chance))"
-        return self.degrees.selectExpr("user_id", f"{home} AS neighbours", f"slice({home}, 1, 0) AS strangers")
+
+        @F.arrow_udf("BINARY")
+        def at_home(users: pa.Array, degrees: pa.Array) -> pa.Array:
+            ones = np.ones(len(users), np.int64)
+            return packed_ends(ones, users.to_numpy(), degrees.to_numpy(), STOP * ones)
+
+        return self.degrees.select("user_id", at_home("user_id", "degree").alias("ends"))
 
     def step(self, lists: DataFrame, length: int, unfollowed: float) -> DataFrame:
         """The lists after one more move. The ``unfollowed`` share of walks is taken to end in proportion to degree."""
-        theirs = lists.selectExpr("user_id AS friend_id", "concat(neighbours, strangers) AS ends")
-        moved = salted_join(self.links, theirs, ["friend_id"], self.hot, "left").selectExpr(
-            "user_id", "friend_id", f"{1 - STOP}D / degree AS share", "ends"
-        )
-        stayed = self.start().selectExpr("user_id", "user_id AS friend_id", "1D AS share", "neighbours AS ends")
-        offers, is_hot = moved.unionByName(stayed), self.hot.holds(["user_id"])
-        # Everyone heads their own list, which is how their neighbours know them for one.
-        order = f"node = user_id DESC, chance + {unfollowed / self.volume!r}D * degree DESC, node"
-        # An ordinary user's offers travel as whole lists. Those of a hot one are summed entry by entry.
-        merged = _likeliest(by_key(offers.where(f"NOT {is_hot}"), "user_id"), order, length)
-        return merged.unionByName(_likeliest(offers.where(is_hot), order, length)) if self.hot else merged
+        per_link = unfollowed / self.volume
 
-    def sampled_closeness(self) -> DataFrame:
-        """``(user_id, candidate_id, closeness)`` between a sample of users and all strangers whom they reach."""
-        sample = [row.user_id for row in self.degrees.orderBy(F.xxhash64("user_id")).take(MEASURED_USERS)] or [0]
-        columns = [f"walk_{at}" for at in range(len(sample))]
+        def merge(offers: pa.Table) -> pa.Table:
+            return pa.concat_tables(likeliest(ends, length, per_link) for ends in summed_ends(offers, STOP))
 
-        def summed(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("user_id").agg(*(F.expr(f"sum(weight * {name}) AS {name}") for name in columns))
+        offers = self.relay.deliver(lists.selectExpr("user_id AS friend_id", "ends"))
+        merged = offers.where("NOT split").groupBy("shard").applyInArrow(merge, _LISTS)
+        if not self.relay.hot:
+            return merged
+        return merged.unionByName(self._merge_in_parts(offers.where("split"), length, per_link))
 
-        starts = (f"double(user_id = {user}L) AS {name}" for user, name in zip(sample, columns))
-        places, visits = self.degrees.where(F.col("user_id").isin(sample)).selectExpr("user_id", *starts), []
+    def sampled_closeness(self) -> DataFrame:
+        """``(user_id, candidate_id, closeness, drawn, promise)`` between the sample and the strangers whom it reaches.
+
+        ``drawn`` is the part of the closeness that comes from single walkers. ``promise`` is the same estimate from
+        a second team of walkers. Choosing by one and judging by the other keeps luck from passing for closeness.
+        """
+        blocks = measured(self.relay.blocks.join(self.degrees, "user_id"))
+        places = self.of_sample(self.degrees).selectExpr("user_id AS origin", "0 AS team", "user_id", "1D AS share")
+        visits = []
         for move in range(1, MEASURED_MOVES + 1):
-            leaving = salted_join(self.links, places, ["user_id"], self.hot)
-            places = measured(summed(leaving.selectExpr("friend_id AS user_id", "1 / degree AS weight", *columns)))
+            places = measured(_moved(places.join(blocks, "user_id"), move))
             ending = STOP if move < MEASURED_MOVES - 1 else 1 / (2 - STOP)
-            visits.append(places.withColumn("weight", F.lit(ending * (1 - STOP) ** move)))
-        each = ", ".join(f"{user}L, {name}" for user, name in zip(sample, columns))
-        ends = summed(reduce(DataFrame.unionByName, visits)).withColumnRenamed("user_id", "friend_id")
+            visits.append(places.withColumn("share", F.col("share") * (ending * (1 - STOP) ** move)))
+        teams = {"closeness": "team != 2", "drawn": "team = 1", "promise": "team != 1"}
+        known = self.of_sample(blocks).selectExpr("user_id", "explode(friends) AS candidate_id")
         return (
-            ends.selectExpr(f"stack({len(sample)}, {each}) AS (user_id, closeness)", "friend_id")
-            .where("closeness > 0 AND user_id != friend_id")
-            .join(self.links.where(F.col("user_id").isin(sample)), ["user_id", "friend_id"], "left_anti")
-            .withColumnRenamed("friend_id", "candidate_id")
+            reduce(DataFrame.unionByName, visits)
+            .where("origin != user_id")
+            .selectExpr("origin AS user_id", "user_id AS candidate_id", "team", "share")
+            .groupBy("user_id", "candidate_id")
+            .agg(*(F.expr(f"sum(IF({counted}, share, 0D)) AS {name}") for name, counted in teams.items()))
+            .join(known, ["user_id", "candidate_id"], "left_anti")
         )
 
+    def _merge_in_parts(self, offers: DataFrame, length: int, per_link: float) -> DataFrame:
+        """The lists of the hot users, whose offers are summed entry by entry across the cluster."""
+
+        def add_up(part: pa.Table) -> pa.Table:
+            return pa.concat_tables(map(pa.table, summed_ends(part)))
 
-def _likeliest(offers: DataFrame, order: str, length: int) -> DataFrame:
-    ends = (
-        offers.selectExpr("user_id", "friend_id", "share", "inline(ends)")
-        .groupBy("user_id", "node", "degree")
-        .agg(F.expr("sum(share * chance) AS chance"), F.expr("any(node = friend_id) AS known"))
+        def as_list(ends: pa.Table) -> pa.Table:
+            ends = ends.sort_by("node")
+            return likeliest({name: ends[name].to_numpy() for name in ends.column_names}, length, per_link)
+
+        hot = self.degrees.where(self.relay.hot.holds(["user_id"]))
+        shares = F.broadcast(hot.selectExpr("user_id", f"{1 - STOP}D / degree AS share"))
+        moved = offers.groupBy("shard").applyInArrow(add_up, _ENDS).join(shares, "user_id")
+        stayed = hot.selectExpr("*", "user_id AS node", f"{STOP}D AS chance", "true AS known", "1D AS share")
+        ends = (
+            moved.unionByName(stayed)
+            .groupBy("user_id", "node", "degree")
+            .agg(F.expr("sum(share * chance) AS chance"), F.expr("any(known) AS known"))
+        )
+        order = f"node = user_id DESC, chance + {per_link!r}D * degree DESC, node"
+        return top_n(ends, ["user_id", "known"], order, length).groupBy("user_id").applyInArrow(as_list, _LISTS)
+
+
+def _moved(leaving: DataFrame, move: int) -> DataFrame:
+    """Where the sampled walks are after one more move. Team 0 takes all links, and teams 1 and 2 draw theirs."""
+    lot = f"{move}, origin, team, user_id, part"
+    walkers = f"int(share * size(friends) / degree * {WALKERS} + pmod(xxhash64({lot}), {1 << 30}) / {1 << 30})"
+    taken = f"friends[IF(spread, at, int(pmod(xxhash64({lot}, at), size(friends))))]"
+    return (
+        leaving.selectExpr("*", f"team = 0 AND share >= degree * {THIN_SHARE!r}D AS spread")
+        .selectExpr("* EXCEPT (team)", "explode(IF(team = 0 AND NOT spread, array(1, 2), array(team))) AS team")
+        .selectExpr("*", f"IF(spread, size(friends), {walkers}) AS ways")
+        .where("ways > 0")
+        .selectExpr("*", "explode(sequence(0, ways - 1)) AS at")
+        .selectExpr("origin", "team", f"{taken} AS user_id", f"IF(spread, share / degree, 1D / {WALKERS}) AS share")
+        .groupBy("origin", "team", "user_id")
+        .agg(F.expr("sum(share) AS share"))
     )
-    part = "sort_array(collect_list(IF({}, struct(rank, struct(node, degree, chance) AS entry), NULL))).entry AS {}"
-    parts = F.expr(part.format("known", "neighbours")), F.expr(part.format("NOT known", "strangers"))
-    return top_n(ends, ["user_id", "known"], order, length).groupBy("user_id").agg(*parts)
 
 
-def _total(pairs: DataFrame) -> float:
-    return pairs.agg(F.sum("closeness")).first()[0] or 0.0
+def _total(offers: DataFrame, truth: DataFrame) -> float:
+    return truth.join(offers, ["user_id", "candidate_id"]).agg(F.sum("closeness")).first()[0] or 0.0

@@ -69,3 +69,11 @@ def blobs(seed, size, dims=4, centres=5, spread=1.0):
     vectors[20:23] = 0
     vectors[23] = 90
     return vectors
+
+
+def circles(count, size):
+    """A ring of circles with scattered ids. All of a circle list each other, and its first member the next circle's."""
+    ids = random.Random(0).sample(range(10**7), count * size)
+    groups = [ids[at::count] for at in range(count)]
+    bridges = [(group[0], [groups[at - 1][0]]) for at, group in enumerate(groups)]
+    return [(user, group) for group in groups for user in group] + bridges
