@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from kindred.functions.vectors import DIMS
 from kindred.operators.clustering.topics import ROLE, TopicModel
-from kindred.operators.graph.learning import LinkModel, added_pairs, describe_pairs
-from kindred.operators.graph.links import as_pairs, both_ways
+from kindred.operators.graph.learning import LinkModel, added_pairs, describe_offers
+from kindred.operators.graph.links import as_pairs
 from kindred.operators.graph.paths import HubPolicy, TwoHopGraph
 from kindred.operators.graph.ranking import LIST_LENGTH, top_candidates
 from kindred.plans.scratch import ScratchScope, measured
@@ -36,13 +36,12 @@ def learn_friend_ranking(
     files.refuse_existing(spark, output)
     with ScratchScope(spark):
         earlier = measured(added_pairs(events, f"event_ts < {moment(cutoff)}"))
-        pairs = measured(describe_pairs(TwoHopGraph.from_lists(lists, policy), earlier, max(n, examples_per_user)))
-        model = LinkModel.fit(pairs, examples_per_user)
-        remaining = pairs.where("NOT added")
+        examples, remaining = describe_offers(TwoHopGraph.from_lists(lists, policy), earlier, n, examples_per_user)
+        model = LinkModel.fit(examples)
         ranking = save_table(model.rank(remaining, n), f"{output}/ranking")
 
         offers = ranking.selectExpr("user_id", "candidate_id", "'model' AS ranking").unionByName(
-            top_candidates(both_ways(remaining), n).selectExpr("user_id", "candidate_id", "'mutual_friends' AS ranking")
+            top_candidates(remaining, n).selectExpr("user_id", "candidate_id", "'mutual_friends' AS ranking")
         )
         later = added_pairs(events, f"event_ts >= {moment(cutoff)}").selectExpr("*", "true AS hit")
         judged = as_pairs(offers, "candidate_id").join(later, ["user_a", "user_b"], "left")

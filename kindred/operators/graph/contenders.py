@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from kindred.operators.graph.hubs import HubIndex, add_hub_scores
 from kindred.operators.graph.links import as_pairs, both_ways, hot_users
 from kindred.operators.graph.paths import TwoHopGraph
-from kindred.operators.graph.tiles import labelled_tiles, pairs_in, sightings_in
-from kindred.plans.layout import by_key, task_count
+from kindred.operators.graph.tiles import SENT_PATHS, labelled_tiles, pairs_in, sightings_in
+from kindred.plans.layout import tasks_for
 from kindred.plans.scratch import measured
 from kindred.plans.skew import HotKeys, salted_join
 
@@ -71,14 +71,13 @@ def best_by_user(
     ``(user_id, label)`` for all entries, which travels in the blocks and arrives as ``user_label`` and
     ``candidate_label``.
     """
-    graph = replace(graph, tiles=measured(graph.tiles.selectExpr("*", "monotonically_increasing_id() AS tile")))
-    paths = graph.tiles.selectExpr("sum(1L * size(lower) * IF(upper IS NULL, size(lower), 2 * size(upper)))").first()[0]
-    tasks = max(task_count(graph.tiles.sparkSession), (paths or 0) // TASK_PATHS)
+    graph, tasks = with_saved_tiles(graph), gathering_tasks(graph)
     # A saved tile is far smaller than its sightings, so the files alone would make too few tasks.
     if labels is None:
-        sightings = sightings_in(by_key(graph.tiles, "tile"))
+        senders = tasks_for(graph.tiles.sparkSession, graph.paths, SENT_PATHS)
+        sightings = sightings_in(graph.tiles.repartition(senders, "tile"))
     else:
-        sightings = sightings_in(labelled_tiles(graph.tiles, labels)).selectExpr(
+        sightings = sightings_in(labelled_tiles(graph.tiles, labels, graph.paths)).selectExpr(
             "user_id.id AS user_id", "list_size", "seen.id AS seen", "user_id.label AS label", "seen.label AS labels"
         )
     known = _acquaintances(graph).selectExpr("user_id", "array(acquaintance) AS seen")
@@ -102,6 +101,16 @@ def best_by_user(
     return chosen.unionByName((choose_if_busy or choose)(summed(scattered)))
 
 
+def with_saved_tiles(graph: TwoHopGraph) -> TwoHopGraph:
+    """The same graph with a ``tile`` number on each tile. They are saved, so that no retry numbers them anew."""
+    return replace(graph, tiles=measured(graph.tiles.selectExpr("*", "monotonically_increasing_id() AS tile")))
+
+
+def gathering_tasks(graph: TwoHopGraph) -> int:
+    """The tasks among which the users are divided to receive their paths."""
+    return tasks_for(graph.tiles.sparkSession, graph.paths, TASK_PATHS)
+
+
 def hot_contenders(graph: TwoHopGraph, pairs: DataFrame) -> HotKeys:
     """The users in many contending ``pairs``. Without hubs, the far smaller links table tells."""
     return hot_users(graph.links, "friend_id") if graph.hubs is None else hot_users(pairs, "user_a", "user_b")
@@ -166,7 +175,9 @@ def gathered_contenders(graph: TwoHopGraph, n: int, only: UserFilter) -> DataFra
     )
 
 
-def scattered_contenders(graph: TwoHopGraph, n: int, only: UserFilter) -> DataFrame:
+def scattered_contenders(
+    graph: TwoHopGraph, n: int, only: UserFilter, measures: Mapping[str, str] = MUTUAL_FRIENDS
+) -> DataFrame:
     """The same for busy users, whose paths are counted as rows spread over the whole cluster."""
 
     def directed(rows: DataFrame, other: str, *details: str) -> DataFrame:
@@ -175,11 +186,11 @@ def scattered_contenders(graph: TwoHopGraph, n: int, only: UserFilter) -> DataFr
     paths = directed(sightings_in(graph.tiles), "explode(seen)", "list_size").where("user_a != user_b")
     known = directed(_acquaintances(graph), "acquaintance")
     if graph.hubs is None:
-        pairs = _sum_paths(paths, known, MUTUAL_FRIENDS)
+        pairs = _sum_paths(paths, known, measures)
     else:
-        hubs = HubIndex(graph, MUTUAL_FRIENDS, n)
+        hubs = HubIndex(graph, measures, n)
         nominees = directed(hubs.leading_strangers(), "candidate_id")
-        pairs = add_hub_scores(_sum_paths(paths, known, MUTUAL_FRIENDS, nominees), hubs.signatures, MUTUAL_FRIENDS)
+        pairs = add_hub_scores(_sum_paths(paths, known, measures, nominees), hubs.signatures, measures)
     return pairs.withColumnsRenamed({"user_a": "user_id", "user_b": "candidate_id"})
 
 

@@ -1,21 +1,34 @@
 """Learn from past adds which candidates become friends."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.operators.graph.contenders import MUTUAL_FRIENDS, contending_pairs, hot_contenders
+from kindred.functions.offers import ADDED, LINKED, described_offers, packed_blocks
+from kindred.operators.graph.contenders import (
+    MUTUAL_FRIENDS,
+    UserFilter,
+    busy_users,
+    contending_pairs,
+    gathering_tasks,
+    hot_contenders,
+    scattered_contenders,
+    with_saved_tiles,
+)
 from kindred.operators.graph.hubs import HubIndex
 from kindred.operators.graph.links import as_pairs, both_ways, lister_counts, with_both_users
 from kindred.operators.graph.paths import TwoHopGraph
 from kindred.operators.graph.ranking import LIST_LENGTH
+from kindred.operators.graph.tiles import labelled_tiles, sides_of
 from kindred.plans.scratch import materialize, measured
-from kindred.plans.skew import top_n
+from kindred.plans.skew import HotKeys, salted_join, top_n
 from kindred.sources.tables import small_table
 
 # Besides counting shared lists, "closeness" counts each by the inverse of its length. It does so in
@@ -26,6 +39,11 @@ FEATURES = ["ln(mutual_friends)", f"ln(closeness / {CLOSENESS_UNITS})", "ln(doub
 # Training pairs are pooled on a grid of this step, so the optimizer iterates over a small table.
 FEATURE_STEP = 0.125
 
+_OFFERS = (
+    "user_id BIGINT, candidate_id BIGINT, mutual_friends BIGINT, closeness BIGINT, listers_a BIGINT, listers_b BIGINT,"
+    " added BOOLEAN, example BOOLEAN, contender BOOLEAN"
+)
+
 
 def added_pairs(events: DataFrame, period: str) -> DataFrame:
     """The distinct pairs with a dated ``add``, in either direction, for which the SQL ``period`` holds."""
@@ -48,14 +66,72 @@ def describe_pairs(graph: TwoHopGraph, added: DataFrame, n: int) -> DataFrame:
         also_nominate=lambda _: HubIndex(graph.without(added), MUTUAL_FRIENDS, n).leading_strangers(),
         besides=added,
     )
+    return _described(pairs, added, listers, hot_contenders(graph, pairs))
+
+
+def describe_offers(graph: TwoHopGraph, added: DataFrame, n: int, examples: int) -> tuple[DataFrame, DataFrame]:
+    """The offers to learn from and the offers to rank, as ``user_id``, ``candidate_id`` and the figures of their pair.
+
+    The former are the ``examples`` candidates of each user with the most mutual friends. That choice looks at no
+    label, so it leaves the estimated probabilities unbiased. The latter are not ``added``, and include each user's
+    best ``n`` under any model and under the plain ranking.
+
+    Without hubs, both are chosen in the task that receives a user's blocks, and only busy users have pairs shuffled.
+    """
+    if graph.hubs is not None:
+        offers = both_ways(measured(describe_pairs(graph, added, max(n, examples))))
+        return _best_offers(offers, examples), offers.where("NOT added")
+
+    graph, listers = with_saved_tiles(graph), measured(lister_counts(graph.links, "listers"))
+    busy, added = busy_users(graph), both_ways(added.where("user_a != user_b"))
+    hot = HotKeys.from_counts(busy, ["user_id"], "load")
+
+    def users(how: str) -> UserFilter:
+        return lambda rows: salted_join(rows, busy, ["user_id"], hot, how)
+
+    chosen = measured(_chosen_offers(graph, added, listers, n, examples, users("left_anti")))
+    to_learn, to_rank = (chosen.where(role).drop("example", "contender") for role in ("example", "contender"))
+    if busy.isEmpty():
+        return to_learn, to_rank
+    sides = {"user_id": "user_a", "candidate_id": "user_b"}
+    pairs = scattered_contenders(graph, n, users("left_semi"), MEASURES).withColumnsRenamed(sides)
+    pairs = _described(pairs, added.withColumnsRenamed(sides), listers, hot)
+    offers = measured(pairs.withColumnsRenamed({side: name for name, side in sides.items()}))
+    leading = _best_offers(offers, examples).drop("rank")
+    return to_learn.unionByName(leading), to_rank.unionByName(offers.where("NOT added"))
+
+
+def _chosen_offers(
+    graph: TwoHopGraph, added: DataFrame, listers: DataFrame, n: int, examples: int, only: UserFilter
+) -> DataFrame:
+    """Send each user the packed blocks of their lists, their links and their adds, and choose among the sums."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(filter(len, batches)):
+            yield from described_offers(pa.Table.from_batches(received), n, examples).to_batches()
+
+    tiles = labelled_tiles(graph.tiles, listers.withColumnRenamed("listers", "label"), graph.paths)
+    sightings = (
+        sides_of(tiles)
+        .withColumn("seen", F.sort_array("seen"))
+        .withColumn("seen", F.arrow_udf(packed_blocks, "BINARY")("seen.id", "seen.label"))
+        .selectExpr("inline(users) AS (user_id, label)", f"{MEASURES['closeness']} AS closeness", "seen")
+    )
+    linked = both_ways(as_pairs(graph.links)).withColumn("mark", F.lit(LINKED))
+    marks = linked.unionByName(added.withColumn("mark", F.lit(ADDED)))
+    received = only(sightings.unionByName(marks, allowMissingColumns=True))
+    return received.repartition(gathering_tasks(graph), "user_id").mapInArrow(choose, _OFFERS)
+
+
+def _described(pairs: DataFrame, added: DataFrame, listers: DataFrame, hot: HotKeys) -> DataFrame:
     labelled = pairs.join(added.selectExpr("*", "true AS added"), ["user_a", "user_b"], "left").fillna({"added": False})
-    return with_both_users(labelled, listers, hot_contenders(graph, pairs))
+    return with_both_users(labelled, listers, hot)
 
 
-def _best_offers(pairs: DataFrame, n: int, *first_by: str) -> DataFrame:
-    """Each user's first ``n`` pairs. Ties go by the measures and then as on the shortlists of hubs."""
+def _best_offers(offers: DataFrame, n: int, *first_by: str) -> DataFrame:
+    """Each user's first ``n`` offers. Ties go by the measures and then as on the shortlists of hubs."""
     order = [*first_by, *MEASURES, "listers_a + listers_b"]
-    return top_n(both_ways(pairs), ["user_id"], f"{', '.join(f'{sql} DESC' for sql in order)}, candidate_id", n)
+    return top_n(offers, ["user_id"], f"{', '.join(f'{sql} DESC' for sql in order)}, candidate_id", n)
 
 
 @dataclass(frozen=True)
@@ -71,13 +147,10 @@ class LinkModel:
     popularity: float = 0.0
 
     @classmethod
-    def fit(cls, pairs: DataFrame, examples_per_user: int) -> "LinkModel":
-        """Learn which described ``pairs`` were added, from each user's candidates with the most mutual friends.
-
-        The choice of examples looks at no label, so it leaves the estimated probabilities unbiased.
-        """
+    def fit(cls, offers: DataFrame) -> "LinkModel":
+        """Learn which of the described ``offers`` were added."""
         grid = [f"rint({sql} / {FEATURE_STEP}D) * {FEATURE_STEP}D AS x{at}" for at, sql in enumerate(FEATURES)]
-        examples = _best_offers(pairs, examples_per_user).selectExpr("double(added) AS label", *grid)
+        examples = offers.selectExpr("double(added) AS label", *grid)
         cells = examples.groupBy(*examples.columns).agg(F.expr("double(count(*)) AS weight"))
         cells = materialize(cells.repartition(1).sortWithinPartitions(*examples.columns))
         hits, total = cells.selectExpr("coalesce(sum(label * weight), 0)", "coalesce(sum(weight), 0)").first()
@@ -89,11 +162,11 @@ class LinkModel:
         fitted = LogisticRegression(weightCol="weight", lowerBoundsOnCoefficients=no_negatives, tol=1e-5).fit(vectors)
         return cls(fitted.intercept, *fitted.coefficients.toArray().tolist())
 
-    def rank(self, pairs: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-        """``(user_id, rank, candidate_id, probability)`` for each user's likeliest of ``pairs``."""
+    def rank(self, offers: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+        """``(user_id, rank, candidate_id, probability)`` for each user's likeliest of ``offers``."""
         intercept, *coefficients = astuple(self)
         odds = " + ".join([f"{intercept!r}D", *(f"{value!r}D * {sql}" for value, sql in zip(coefficients, FEATURES))])
-        scored = pairs.selectExpr("*", f"1 / (1 + exp(-({odds}))) AS probability")
+        scored = offers.selectExpr("*", f"1 / (1 + exp(-({odds}))) AS probability")
         return _best_offers(scored, n, "probability").select("user_id", "rank", "candidate_id", "probability")
 
     def table(self, spark: SparkSession) -> DataFrame:

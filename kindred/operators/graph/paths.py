@@ -81,12 +81,14 @@ class TwoHopGraph:
     ``hubs`` is ``(hub, list_size, user_id, times)`` for the entries of the other lists, if any.
     ``links`` holds the listings that rule a pair out, in either direction.
     ``loaded`` is ``(user_id, load)`` for the users with the most paths and links, if they are known already.
+    ``paths`` is about the number of two-hop paths in the tiles, counted from both ends. It sets numbers of tasks.
     """
 
     tiles: DataFrame
     hubs: DataFrame | None
     links: DataFrame
     loaded: DataFrame | None = None
+    paths: float = 0
 
     @classmethod
     def from_lists(
@@ -98,13 +100,13 @@ class TwoHopGraph:
         """
         sized = lists.where("size(friends) > 1").selectExpr("size(friends) AS list_size", "friends")
         histogram, loaded = (_length_histogram(sized), None) if max_load is None else _measure(lists, max_load)
-        threshold, hubs = policy.threshold(histogram), None
+        threshold, hubs, paths = policy.threshold(histogram), None, _paths(histogram)
         if threshold is not None:
             long_lists = numbered(sized.where(f"list_size > {threshold}"))
             if is_hub := policy.condition(_cohort_counts(entries_of(long_lists)), histogram):
                 sized = sized.where(f"list_size <= {threshold}").union(long_lists.where(f"NOT {is_hub}").drop("hub"))
-                hubs = entries_of(long_lists.where(is_hub))
-        return cls(tiles_of_arrays(sized, _longest(histogram)), hubs, listings(lists), loaded)
+                hubs, paths = entries_of(long_lists.where(is_hub)), _paths(_length_histogram(sized))
+        return cls(tiles_of_arrays(sized, _longest(histogram), paths), hubs, listings(lists), loaded, paths)
 
     @classmethod
     def from_links(cls, links: DataFrame, policy: HubPolicy = HubPolicy()) -> "TwoHopGraph":
@@ -116,7 +118,7 @@ class TwoHopGraph:
         threshold = policy.threshold(histogram) or longest
         gathered = min(threshold, MAX_GATHERED)
         if longest <= gathered:
-            return cls(_tiles_of_small_sets(links), None, links)
+            return cls(_tiles_of_small_sets(links), None, links, paths=_paths(histogram))
 
         large = measured(sizes.where(f"list_size > {gathered}"))
         hot = HotKeys.from_counts(large, ["user_id"], "list_size")
@@ -127,7 +129,10 @@ class TwoHopGraph:
         is_hub = policy.condition(_cohort_counts(entries.where(f"list_size > {threshold}")), histogram)
         ordinary = entries.where(f"NOT {is_hub}") if is_hub else entries
         ordinary_links = ordinary.selectExpr("hub AS user_id", "user_id AS friend_id", "list_size")
-        return cls(tiles.unionByName(tiles_of_links(ordinary_links)), entries.where(is_hub) if is_hub else None, links)
+        if is_hub:
+            histogram = _length_histogram(sizes.withColumnRenamed("user_id", "hub").where(f"NOT {is_hub}"))
+        tiles = tiles.unionByName(tiles_of_links(ordinary_links))
+        return cls(tiles, entries.where(is_hub) if is_hub else None, links, paths=_paths(histogram))
 
     def without(self, pairs: DataFrame) -> "TwoHopGraph":
         """The same lists, but with ``pairs`` ruled out as if they were linked."""
@@ -160,6 +165,10 @@ def _longest(histogram: list[Row]) -> int:
     return max((2 * band.above for band in histogram), default=0)
 
 
+def _paths(histogram: list[Row]) -> float:
+    return 2 * sum(band.pairs for band in histogram)
+
+
 def _length_histogram(sizes: DataFrame) -> list[Row]:
     """Lists and pairs per band of lengths in ``(above, 2 * above]``, so at most 63 rows."""
     return sizes.groupBy(F.expr(f"{_BAND} AS above")).agg(*map(F.expr, _BAND_TOTALS)).collect()

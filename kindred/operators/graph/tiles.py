@@ -9,7 +9,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.plans.layout import by_key, computed_once, task_count
+from kindred.plans.layout import computed_once, task_count, tasks_for
 from kindred.plans.scratch import materialize
 from kindred.plans.skew import HotKeys, grid_join, salted_join
 
@@ -19,14 +19,17 @@ BLOCK, MAX_BLOCK = 128, 1 << 16
 TILES_PER_TASK = 16
 # Blocks along each side of a coarse tile.
 COARSE_BLOCKS = 32
+# A task sends out the blocks of about this many two-hop paths, which it can do without spilling.
+SENT_PATHS = 12_000_000
 
 
-def tiles_of_arrays(lists: DataFrame, longest: int | None = None) -> DataFrame:
+def tiles_of_arrays(lists: DataFrame, longest: int | None = None, paths: float = 0) -> DataFrame:
     """Replace the array ``friends`` by its tiles. Null entries go; other columns pass through.
 
     Long lists are first cut into coarse tiles and dealt out, so that no task has to write all the
     tiles of one. That shuffle is saved if the ``longest`` list is known to be short, or if there are
     so few tasks that writing a list's tiles is less work than one task's share of its pairs.
+    The tiles are dealt over more tasks if they are known to hold many ``paths``.
     """
     spark = lists.sparkSession
     entries = computed_once(lists.where("size(friends) > 1"), "lower", "array_compact(friends)").drop("friends")
@@ -34,8 +37,8 @@ def tiles_of_arrays(lists: DataFrame, longest: int | None = None) -> DataFrame:
         "*", "IF(false, lower, NULL) AS upper", f"{_block_size(spark, 'size(lower)')} AS block"
     )
     if 2 * task_count(spark) > BLOCK and (longest is None or longest > BLOCK * COARSE_BLOCKS):
-        tiles = _cut(tiles, f"(block * {COARSE_BLOCKS})")
-    return _cut(tiles, "block").drop("block")
+        tiles = _cut(tiles, f"(block * {COARSE_BLOCKS})").repartition(task_count(spark))
+    return _cut(tiles, "block").drop("block").repartition(tasks_for(spark, paths, SENT_PATHS))
 
 
 def tiles_of_links(links: DataFrame) -> DataFrame:
@@ -49,14 +52,15 @@ def tiles_of_links(links: DataFrame) -> DataFrame:
     return tiles.repartition(task_count(links.sparkSession))
 
 
-def labelled_tiles(tiles: DataFrame, labels: DataFrame) -> DataFrame:
+def labelled_tiles(tiles: DataFrame, labels: DataFrame, paths: float) -> DataFrame:
     """Saved tiles, each with a ``tile`` number, with ``struct(id, label)`` from ``(user_id, label)`` for every id."""
     blocks = tiles.selectExpr("tile", "list_size", "stack(2, true, lower, false, upper) AS (is_lower, ids)")
     entries = blocks.selectExpr("tile", "list_size", "is_lower", "explode(ids) AS user_id")
     labelled = salted_join(entries, labels, ["user_id"], HotKeys.find(entries, ["user_id"]), "left")
     block = "collect_list(IF({}, struct(user_id AS id, label), NULL)) AS {}"
     sides = F.expr(block.format("is_lower", "lower")), F.expr(block.format("NOT is_lower", "upper"))
-    regrouped = by_key(labelled, "tile").groupBy("tile", "list_size").agg(*sides)
+    tasks = tasks_for(tiles.sparkSession, paths, SENT_PATHS)
+    regrouped = labelled.repartition(tasks, "tile").groupBy("tile", "list_size").agg(*sides)
     return regrouped.selectExpr("list_size", "lower", "IF(size(upper) > 0, upper, NULL) AS upper")
 
 
@@ -70,15 +74,20 @@ def pairs_in(tiles: DataFrame) -> DataFrame:
     )
 
 
+def sides_of(tiles: DataFrame) -> DataFrame:
+    """``(list_size, users, seen)``: each block of a tile with the block that its entries are paired with."""
+    sides = tiles.selectExpr("list_size", "stack(2, lower, coalesce(upper, lower), upper, lower) AS (users, seen)")
+    return sides.where("users IS NOT NULL")
+
+
 def sightings_in(tiles: DataFrame) -> DataFrame:
     """``(user_id, list_size, seen)``: each entry with the blocks of its list, itself among them."""
-    sides = tiles.selectExpr("list_size", "stack(2, lower, coalesce(upper, lower), upper, lower) AS (users, seen)")
-    return sides.selectExpr("explode(users) AS user_id", "list_size", "seen")
+    return sides_of(tiles).selectExpr("explode(users) AS user_id", "list_size", "seen")
 
 
 def _cut(tiles: DataFrame, side: str) -> DataFrame:
-    """Cut tiles into ones with at most the SQL ``side`` entries each way, and deal those over all tasks."""
-    smaller = (
+    """Cut tiles into ones with at most the SQL ``side`` entries each way."""
+    return (
         tiles.selectExpr("*", f"explode(sequence(0, int((size(lower) - 1) DIV {side}))) AS i")
         .selectExpr("*", "coalesce(upper, lower) AS across")
         .selectExpr("*", f"explode(sequence(IF(upper IS NULL, i, 0), int((size(across) - 1) DIV {side}))) AS j")
@@ -88,7 +97,6 @@ def _cut(tiles: DataFrame, side: str) -> DataFrame:
             f"IF(j > i OR upper IS NOT NULL, slice(across, j * {side} + 1, {side}), NULL) AS upper",
         )
     )
-    return smaller.repartition(task_count(tiles.sparkSession))
 
 
 def _block_size(spark: SparkSession, list_size: str) -> str:
