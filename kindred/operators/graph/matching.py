@@ -4,9 +4,10 @@ At each step, every user bids for as many of their best open pairs as they have
 pair that both of its users bid for is chosen (Hoepman, 2004). Ties go by a hash of the pair, so bids
 spread evenly where many pairs score the same.
 
-The table of pairs is saved once. Steps work on a shortlist of each user's best pairs, and the users
-who still have a place when the bidding slows down get a new one. The last few open pairs would take most
-of the steps. One pass from the best of them to the worst chooses just what those steps would.
+Steps work on a shortlist of each user's best pairs, and the users who still have a place when the bidding
+slows down get a new one. While many pairs are open, shortlists come straight from the lists, which lose their
+full members each time. The table of the remaining pairs is then saved once. The last few open pairs would take
+most of the steps. One pass from the best of them to the worst chooses just what those steps would.
 """
 
 from functools import reduce
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.operators.graph.contenders import contending_pairs
+from kindred.operators.graph.contenders import MUTUAL_FRIENDS, best_by_user, contending_pairs
 from kindred.operators.graph.hubs import HubIndex
 from kindred.operators.graph.links import as_pairs, both_ways, hot_users, with_both_users
 from kindred.operators.graph.paths import HubPolicy, TwoHopGraph, numbered
@@ -32,6 +33,8 @@ SLOW_SHARE = 1 / 16
 MAX_STEPS = 8
 # The most open pairs that are settled in one pass.
 LEFTOVER_PAIRS = 500_000
+# The table of pairs is saved once the lists are down to this many two-hop paths, or to this share of their first ones.
+TABLED_PATHS, TABLED_SHARE = 1_000_000, 1 / 64
 
 _PAIR = ["user_a", "user_b"]
 _CHOSEN = "user_a BIGINT, user_b BIGINT, mutual_friends BIGINT"
@@ -51,14 +54,24 @@ def match_candidates(lists: DataFrame, n: int = LIST_LENGTH, policy: HubPolicy =
     if n < 1:
         raise ValueError(f"n must be at least 1, got {n}")
     with ScratchScope(lists.sparkSession) as scope:
-        chosen = small_table(lists.sparkSession, [], _CHOSEN)
+        chosen, tabled = small_table(lists.sparkSession, [], _CHOSEN), TABLED_PATHS
         while True:
             graph = TwoHopGraph.from_lists(lists, policy).without(chosen.select(*_PAIR))
-            pairs = measured(contending_pairs(graph, n, also_nominate=_table_mates))
-            hot = hot_users(pairs, *_PAIR)
-            chosen = _settle(_with_floors(pairs, graph.hubs, n, hot), chosen, n, hot)
-            if graph.hubs is None or pairs.isEmpty():
-                return scope.keep(chosen)
+            tabled = max(tabled, TABLED_SHARE * graph.paths)
+            if graph.hubs is None and graph.paths > tabled:
+                shortlists = measured(_shortlists_from_lists(graph, chosen, n))
+                won = _bid(shortlists, hot_users(shortlists, "candidate_id"))
+                if not won:
+                    return scope.keep(chosen)
+                chosen = measured(reduce(DataFrame.unionByName, won, chosen))
+                # Lists that hardly shrink, as on a chain of rising scores, must not be searched again and again.
+                tabled *= 2
+            else:
+                pairs = measured(contending_pairs(graph, n, also_nominate=_table_mates))
+                hot = hot_users(pairs, *_PAIR)
+                chosen = _settle(_with_floors(pairs, graph.hubs, n, hot), chosen, n, hot)
+                if graph.hubs is None or pairs.isEmpty():
+                    return scope.keep(chosen)
             lists = measured(_without_users(lists, _places_taken(chosen).where(f"taken = {n}")))
 
 
@@ -67,7 +80,7 @@ def _settle(pairs: DataFrame, chosen: DataFrame, n: int, hot: HotKeys) -> DataFr
     while True:
         with ScratchScope(pairs.sparkSession) as scope:
             shortlists = measured(_shortlists(_still_open(pairs, chosen, n, hot), SHORTLISTED * n))
-            won = _bid(shortlists.drop("rank"), hot)
+            won = _bid(shortlists, hot)
             if not won:
                 return chosen
             chosen = scope.keep(reduce(DataFrame.unionByName, won, chosen))
@@ -99,7 +112,18 @@ def _shortlists(pairs: DataFrame, length: int) -> DataFrame:
     """The best pairs that each user may bid for. Whatever is struck off such a list, the rest stay the user's best."""
     each_user = "stack(2, user_a, user_b, places_a, floor_a, user_b, user_a, places_b, floor_b)"
     sides = pairs.selectExpr(f"{each_user} AS (user_id, candidate_id, places, floor)", "mutual_friends", _LOT)
-    return top_n(sides.where("mutual_friends >= floor").drop("floor"), ["user_id"], _BEST_FIRST, length)
+    return top_n(sides.where("mutual_friends >= floor").drop("floor"), ["user_id"], _BEST_FIRST, length).drop("lot")
+
+
+def _shortlists_from_lists(graph: TwoHopGraph, chosen: DataFrame, n: int) -> DataFrame:
+    """The same for a graph without hubs and without full users, for which no pair has to be shuffled."""
+
+    def leading(candidates: DataFrame) -> DataFrame:
+        drawn = candidates.selectExpr("*", "hash(least(user_id, candidate_id), greatest(user_id, candidate_id)) AS lot")
+        return top_n(drawn, ["user_id"], _BEST_FIRST, SHORTLISTED * n).drop("lot")
+
+    shortlists = best_by_user(graph, MUTUAL_FRIENDS, leading).join(_places_taken(chosen), "user_id", "left")
+    return shortlists.selectExpr("* EXCEPT (taken)", f"{n} - coalesce(taken, 0) AS places")
 
 
 def _bid(shortlists: DataFrame, hot: HotKeys) -> list[DataFrame]:
@@ -108,7 +132,7 @@ def _bid(shortlists: DataFrame, hot: HotKeys) -> list[DataFrame]:
     steps, sizes = [], []
     while not sizes or (sizes[-1] >= SLOW_SHARE * sizes[0] and len(sizes) < MAX_STEPS):
         outcome = measured(
-            shortlists.withColumn("bid", F.expr(f"row_number() OVER ({own} ORDER BY {_BEST_FIRST}) <= places"))
+            shortlists.withColumn("bid", F.expr(f"row_number() OVER ({own} ORDER BY rank) <= places"))
             .withColumn("won", F.expr(f"count_if(bid) OVER ({pair}) = 2"))
             .withColumn("places", F.expr(f"places - count_if(won) OVER ({own})"))
         )

@@ -104,3 +104,22 @@ def test_a_user_whose_favourite_is_taken_gets_the_next(spark, tmp_path):
 def test_a_limit_below_one_is_refused(spark):
     with pytest.raises(ValueError):
         match_candidates(samples.friend_lists(spark, []), 0)
+
+
+def test_only_the_pairs_left_after_the_first_bids_of_a_large_graph_are_saved(spark, monkeypatch):
+    lists = samples.flawed_lists(42)
+    table = samples.friend_lists(spark, lists)
+    from_all_pairs = rows(match_candidates(table, 2))
+    save, saved = matching.measured, []
+
+    def counted(unsaved):
+        unsaved = save(unsaved)
+        saved.append(unsaved.count())
+        return unsaved
+
+    monkeypatch.setattr(matching, "measured", counted)
+    monkeypatch.setattr(matching, "TABLED_PATHS", 1000)
+    assert rows(match_candidates(table, 2)) == from_all_pairs
+    all_pairs = len(brute_force.candidate_scores(lists)) // 2
+    assert max(saved) < all_pairs / 2
+    assert_fair(from_all_pairs, lists, 2)
