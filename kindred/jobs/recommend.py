@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kindred.functions.vectors import DIMS
 from kindred.operators.feeds import friend_feeds
+from kindred.operators.graph.leaders import leading_candidates
 from kindred.operators.graph.matching import match_candidates
 from kindred.operators.graph.pairs import friend_candidates, pair_scores, scored_users
 from kindred.operators.graph.ranking import LIST_LENGTH, recommend_friends, recommendation_lists, top_candidates
+from kindred.plans.layout import scanned_bytes
 from kindred.plans.scratch import ScratchScope, materialize
 from kindred.sources import files
 from kindred.sources.adjacency import parse_adjacency, read_pair_scores, write_pair_scores, write_recommendations
@@ -20,6 +22,9 @@ from kindred.sources.points import check_vectors
 from kindred.sources.tables import save_table
 from kindred.sources.text import read_lines
 
+# About the length of a line of pair scores, by which their number is estimated.
+SCORE_LINE_BYTES = 16
+
 
 @dataclass(frozen=True)
 class RecommendationFolders:
@@ -105,5 +110,6 @@ def _score(spark: SparkSession, source: str, folders: RecommendationFolders, str
 
 def _rank(spark: SparkSession, folders: RecommendationFolders, n: int) -> None:
     scores = read_pair_scores(spark, folders.pair_scores)
-    ranked = top_candidates(friend_candidates(scores), n)
+    pairs = scanned_bytes(spark.read.text(folders.pair_scores)) // SCORE_LINE_BYTES
+    ranked = top_candidates(leading_candidates(friend_candidates(scores), n, pairs), n)
     write_recommendations(recommendation_lists(ranked, scored_users(scores)), folders.recommendations)
