@@ -9,6 +9,15 @@ from pyspark.sql import functions as F
 
 from kindred.operators.graph.links import OWNER_AND_FRIENDS, as_pairs, both_ways, listings
 from kindred.operators.graph.tiles import pairs_in, tiles_of_arrays
+from kindred.plans.layout import tasks_for
+from kindred.plans.skew import HotKeys
+
+# A task sums about this many pairs, which it can do without spilling.
+TASK_PAIRS = 1_500_000
+# This many pairs in a block weigh as much as one row of a hot key.
+PAIRS_PER_ROW = 10
+# Users with very many pairs are recognised from one probe for about this many pairs.
+PROBED_PAIRS = 1_000
 
 
 def shared_friend_pairs(lists: DataFrame) -> DataFrame:
@@ -25,12 +34,27 @@ def pair_scores(lists: DataFrame) -> DataFrame:
     """Mutual-friend counts, with 0 for "do not recommend".
 
     Every edge scores 0, and so does every owner paired with themselves. Edges and paths meet in
-    one aggregation, which saves a join on the largest table.
+    one aggregation, which saves a join on the largest table. The higher ids of a list travel to each
+    member as blocks and are counted where they arrive. ``lists`` is read four times.
     """
-    known = as_pairs(listings(lists.withColumn("friends", F.expr(OWNER_AND_FRIENDS)))).selectExpr("*", "true AS known")
-    paths = shared_friend_pairs(lists).selectExpr("user_a", "user_b", "false AS known")
-    score = "IF(bool_or(known), 0L, count(*)) AS mutual_friends"
-    return paths.unionByName(known).groupBy("user_a", "user_b").agg(F.expr(score))
+    pairs = lists.selectExpr("sum(pow(array_size(friends), 2) / 2)").first()[0] or 0
+    known = as_pairs(listings(lists.withColumn("friends", F.expr(OWNER_AND_FRIENDS))))
+    tiles = tiles_of_arrays(lists.selectExpr("sort_array(friends) AS friends"), paths=pairs)
+    blocks = (
+        tiles.selectExpr("*", "posexplode(lower) AS (at, user_a)")
+        .where("upper IS NOT NULL OR at + 1 < size(lower)")
+        .selectExpr("user_a", "coalesce(upper, slice(lower, at + 2, size(lower))) AS higher", "false AS known")
+        .unionByName(known.selectExpr("user_a", "array(user_b) AS higher", "true AS known"))
+    )
+    return (
+        _in_parts(blocks, _users_with_many_pairs(lists))
+        .repartition(tasks_for(lists.sparkSession, pairs, TASK_PAIRS), "user_a", "part")
+        .selectExpr("user_a", "part", "explode_outer(higher) AS user_b", "known")
+        .where("known OR user_a < user_b")
+        .groupBy("user_a", "part", "user_b")
+        .agg(F.expr("IF(bool_or(known), 0L, count(*)) AS mutual_friends"))
+        .drop("part")
+    )
 
 
 def friend_candidates(scores: DataFrame) -> DataFrame:
@@ -42,3 +66,18 @@ def scored_users(scores: DataFrame) -> DataFrame:
     """Every user behind a pair-score table. Each is in a zero row, as an owner or as a friend."""
     zeros = scores.where("mutual_friends = 0")
     return zeros.selectExpr("explode(array(user_a, user_b)) AS user_id").distinct()
+
+
+def _users_with_many_pairs(lists: DataFrame) -> HotKeys:
+    seats = lists.selectExpr("array_size(friends) AS pairs", f"explode({OWNER_AND_FRIENDS}) AS user_a")
+    probes = seats.where(f"rand(0) * {PROBED_PAIRS} < pairs")
+    loads = probes.groupBy("user_a").agg(F.expr(f"sum(greatest(pairs, {PROBED_PAIRS})) AS pairs"))
+    return HotKeys.from_counts(loads, ["user_a"], f"pairs / {PAIRS_PER_ROW}")
+
+
+def _in_parts(blocks: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add a ``part`` to each block. Those of ``hot`` users fall into single ids, which spread over all tasks."""
+    ids = f"explode(IF({hot.holds(['user_a'])}, higher, array(NULL))) AS id"
+    return blocks.selectExpr("*", ids).selectExpr(
+        "user_a", "hash(id) AS part", "IF(id IS NULL, higher, array(id)) AS higher", "known"
+    )
