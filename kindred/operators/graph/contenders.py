@@ -144,7 +144,7 @@ def gathered_contenders(graph: TwoHopGraph, n: int, only: UserFilter) -> DataFra
     """
     received = only(sightings_in(graph.tiles).unionByName(_acquaintances(graph), allowMissingColumns=True))
     gathered = (
-        by_key(received, "user_id")
+        received.repartition(gathering_tasks(graph), "user_id")
         .groupBy("user_id")
         .agg(
             F.expr("sort_array(flatten(collect_list(seen))) AS seen"),
@@ -156,13 +156,14 @@ def gathered_contenders(graph: TwoHopGraph, n: int, only: UserFilter) -> DataFra
     strangers = f"IF(size({early}) = {n}, {early}, {anywhere})"
     # One array in three parts: the paths, the known users too many to scan for, and the strangers.
     unscanned = f"slice(known, {SCANNED_FRIENDS + 1}, size(known))"
-    parts = gathered.selectExpr(
-        "user_id",
+    columns = (
         f"slice(known, 1, {SCANNED_FRIENDS}) AS scanned",
         "size(seen) AS paths_end",
         f"size(seen) + size({unscanned}) AS known_end",
         f"concat(seen, {unscanned}, {strangers}) AS ids",
     )
+    # As plain columns these would be computed where they are read, which is once for every path.
+    parts = gathered.selectExpr("user_id", f"inline_outer(array(struct({', '.join(columns)})))")
     repeated = "candidate_id = get(ids, at - 1) OR (at + 1 < paths_end AND candidate_id = ids[at + 1])"
     # A plain explode would have Catalyst build every array a second time to test it for emptiness.
     return (

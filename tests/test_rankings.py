@@ -222,3 +222,11 @@ def test_busy_users_are_found_in_the_pass_that_measures_the_lists(spark, tight_l
     counted = contenders.busy_users(replace(graph, loaded=None))
     assert graph.hubs is not None and dict(rows(looked_up)).keys() >= dict(rows(counted)).keys()
     assert rows(ranking.rank_by_mutual_friends(graph, 4)) == brute_force.ranked(brute_force.candidate_scores(lists), 4)
+
+
+def test_more_paths_are_gathered_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(contenders, "TASK_PATHS", 1000)
+    graph = TwoHopGraph.from_links(links.friend_sets(samples.friend_lists(spark, [(-1, list(range(250)))])))
+    ranked = ranking.rank_by_mutual_friends(graph, 1)
+    assert ranked.rdd.getNumPartitions() >= 250 * 249 // 1000
+    assert rows(ranked) == [(user, 1, int(user == 0), 1) for user in range(250)]
