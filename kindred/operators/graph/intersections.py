@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.operators.graph.links import both_ways, edges_with_listers, hot_users, listings, with_both_users
-from kindred.plans.layout import spread
+from kindred.plans.layout import spread, tasks_for
 from kindred.plans.scratch import materialize, measured
 from kindred.plans.skew import HotKeys, grid_join, joined_ids, salted_join, top_n
 
+# The longest list that is scanned for the candidates of each of its members.
+MAX_SCANNED = 1 << 13
+# A task looks up the offers of about this many entries of lists.
+TASK_ENTRIES = 500_000
+
 
 def in_common(pairs: DataFrame, holdings: DataFrame) -> DataFrame:
     """One row of ``pairs`` for each ``item`` that both of its users have in ``holdings``.
@@ -38,12 +43,40 @@ def in_common(pairs: DataFrame, holdings: DataFrame) -> DataFrame:
 
 
 def explain_offers(lists: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Add to each offer ``via_users``, the owners who list both users, and their number ``n_via``."""
-    offers = materialize(ranked.selectExpr("user_id AS user_a", "candidate_id AS user_b", "rank"))
-    via = in_common(offers, _entries(lists).drop("times")).selectExpr(
-        "user_a AS user_id", "rank", "user_b AS candidate_id", "owner"
+    """Add to each offer ``via_users``, the owners who list both users, and their number ``n_via``.
+
+    A user's offers travel as one array to each list that holds the user, and are looked for there.
+    """
+    offer = ["user_id", "rank", "candidate_id"]
+    offers = materialize(ranked.select(*offer))
+    entries, longest = lists.selectExpr("sum(array_size(friends))", "max(array_size(friends))").first()
+    tasks = tasks_for(lists.sparkSession, entries or 0, TASK_ENTRIES)
+    short = _numbered(lists.where(f"size(friends) BETWEEN 2 AND {MAX_SCANNED}")).withColumnRenamed("user_id", "owner")
+    members = short.selectExpr("explode(array_distinct(array_compact(friends))) AS user_id", "item")
+    popular = hot_users(listings(lists), "friend_id")
+
+    offered = offers.groupBy("user_id").agg(F.expr("collect_list(struct(rank, candidate_id)) AS offers"))
+    offered = offered.selectExpr("user_id", "offers.rank AS ranks", "offers.candidate_id AS ids")
+    via = (
+        salted_join(members, offered, ["user_id"], popular, "left")
+        .repartition(tasks, "item")
+        .join(short.repartition(tasks, "item").hint("shuffle_hash"), "item")
+        .selectExpr("user_id", "inline(arrays_zip(ranks, ids)) AS (rank, candidate_id)", "owner", "friends")
+        .where("array_contains(friends, candidate_id)")
+        .drop("friends")
     )
-    return joined_ids(via.distinct(), ["user_id", "rank", "candidate_id"], "owner", "via_users", "n_via")
+    if (longest or 0) > MAX_SCANNED:
+        holdings = _entries(lists.where(f"size(friends) > {MAX_SCANNED}")).drop("times")
+        shared = in_common(offers.toDF("user_a", "rank", "user_b"), holdings)
+        via = via.union(shared.select("user_a", "rank", "user_b", "owner"))
+
+    def named(rows: DataFrame) -> DataFrame:
+        return joined_ids(rows.distinct(), offer, "owner", "via_users", "n_via")
+
+    # Only two popular users can share too many owners for one task. For all others, one shuffle does.
+    crowded = f"({popular.holds(['user_id'])} AND {popular.holds(['candidate_id'])})"
+    explained = named(via.where(f"NOT {crowded}").repartition(tasks, "user_id", "candidate_id"))
+    return explained.unionByName(named(via.where(crowded))) if popular else explained
 
 
 def rank_existing_friends(lists: DataFrame, n: int) -> DataFrame:
@@ -58,11 +91,14 @@ def rank_existing_friends(lists: DataFrame, n: int) -> DataFrame:
     return ranked.select("user_id", "rank", "friend_id", "mutual_friends")
 
 
+def _numbered(lists: DataFrame) -> DataFrame:
+    # The numbering is saved, since a retried task might otherwise number the rows differently.
+    return materialize(spread(lists).selectExpr("user_id", "friends", "monotonically_increasing_id() AS item"))
+
+
 def _entries(lists: DataFrame) -> DataFrame:
     """``(user_id, item, owner, times)``: how often each user is in the row numbered ``item``."""
-    # The numbering is saved, since a retried task might otherwise number the rows differently.
-    numbered = materialize(spread(lists).selectExpr("user_id", "friends", "monotonically_increasing_id() AS item"))
-    entries = numbered.selectExpr("explode(friends) AS user_id", "item", "user_id AS owner")
+    entries = _numbered(lists).selectExpr("explode(friends) AS user_id", "item", "user_id AS owner")
     return materialize(
         entries.where("user_id IS NOT NULL").groupBy("user_id", "item", "owner").agg(F.expr("count(*) AS times"))
     )
