@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from kindred.operators.graph.links import neighbour_links
+from kindred.operators.graph.links import graph_users, listings_both_ways
+from kindred.operators.graph.relay import Relay, arrivals
 from kindred.operators.graph.structure import find_components
 from kindred.plans.ordering import with_positions
 from kindred.plans.scratch import ScratchScope, measured
@@ -30,14 +31,9 @@ def estimate_separation(lists: DataFrame, landmarks: int = LANDMARKS) -> DataFra
     if landmarks < 1:
         raise ValueError(f"landmarks must be at least 1, got {landmarks}")
     with ScratchScope(lists.sparkSession) as scope:
-        links = measured(neighbour_links(lists))
-        degrees = links.groupBy("user_id").agg(F.expr("count(*) AS degree"))
-        users = measured(find_components(lists).join(degrees, "user_id", "left").fillna({"degree": 0}))
-        hot = HotKeys.from_counts(users, ["user_id"], "degree")
-
-        surveyed = users.join(_survey(links, hot, users.where(f"component_size > {landmarks}")), "user_id", "left")
-        users = measured(_with_bits(measured(surveyed.fillna({"depth": 0})), landmarks))
-        sums = _hop_sums(links, hot, users.where("bit IS NOT NULL"), landmarks)
+        relay = Relay(listings_both_ways(lists))
+        users = measured(_with_bits(measured(_surveyed_islands(lists, relay, landmarks)), landmarks))
+        sums = _hop_sums(relay, users.where("bit IS NOT NULL"), landmarks)
 
         # The hops from the centre to everyone are known. What the landmarks miss of them, they miss for all users.
         stands_for = f"greatest(1D, component_size / {landmarks})"
@@ -49,9 +45,25 @@ def estimate_separation(lists: DataFrame, landmarks: int = LANDMARKS) -> DataFra
         return scope.keep(known.selectExpr("user_id", "degree", mean))
 
 
-def _breadth_first(
-    links: DataFrame, hot: HotKeys, start: DataFrame, advance: Callable[[GroupedData], DataFrame]
-) -> DataFrame:
+def _surveyed_islands(lists: DataFrame, relay: Relay, landmarks: int) -> DataFrame:
+    """Everyone's ``degree``, ``component_id`` and ``component_size``, and the :func:`_survey` of the large islands.
+
+    The survey from the best connected user of all also finds that user's island, which is usually most of the graph.
+    Only the rest has to be divided into islands.
+    """
+    users = measured(graph_users(lists).select("user_id").join(relay.degrees, "user_id", "left").fillna({"degree": 0}))
+    reached = _survey(relay, users.where("degree > 0").withColumn("component_id", F.lit(0)))
+    users = measured(users.join(reached, "user_id", "left"))
+    mainland, rest = users.where("depth IS NOT NULL"), users.where("depth IS NULL").select("user_id", "degree")
+    lowest, size = (F.lit(value).cast("long") for value in mainland.selectExpr("min(user_id)", "count(*)").first())
+
+    islands = find_components(measured(rest.join(relay.blocks, "user_id", "left").select("user_id", "friends")))
+    rest = measured(islands.join(rest, "user_id", "left").fillna({"degree": 0}))
+    rest = rest.join(_survey(relay, rest.where(f"component_size > {landmarks}")), "user_id", "left")
+    return mainland.withColumns({"component_id": lowest, "component_size": size}).unionByName(rest.fillna({"depth": 0}))
+
+
+def _breadth_first(relay: Relay, start: DataFrame, advance: Callable[[GroupedData], DataFrame]) -> DataFrame:
     """All layers of a search, with their ``hops``.
 
     ``advance`` makes the next layer from each user's arrivals along the links and what was ``known`` to them in
@@ -59,21 +71,21 @@ def _breadth_first(
     """
     layers = [measured(start)]
     while not layers[-1].isEmpty():
-        sent = salted_join(links, layers[-1], ["user_id"], hot).drop("user_id")
-        arrivals = sent.withColumnRenamed("friend_id", "user_id").withColumn("known", F.lit(False))
+        sent = relay.deliver(layers[-1].withColumnRenamed("user_id", "friend_id"), "inner")
+        news = arrivals(sent).withColumn("known", F.lit(False))
         recent = reduce(DataFrame.unionByName, layers[-2:]).withColumn("known", F.lit(True))
-        layers.append(measured(advance(arrivals.unionByName(recent).groupBy("user_id"))))
+        layers.append(measured(advance(news.unionByName(recent).groupBy("user_id"))))
     return reduce(DataFrame.unionByName, (layer.withColumn("hops", F.lit(n)) for n, layer in enumerate(layers)))
 
 
-def _survey(links: DataFrame, hot: HotKeys, users: DataFrame) -> DataFrame:
+def _survey(relay: Relay, users: DataFrame) -> DataFrame:
     """Each user's ``depth`` below their island's centre, and a ``bearing`` that is alike along the same branch."""
 
     def advance(met: GroupedData) -> DataFrame:
         return met.agg(F.expr("IF(any(known), NULL, min(bearing) + hash(user_id)) AS bearing")).dropna()
 
     centres = users.groupBy("component_id").agg(F.expr("max(struct(degree, user_id)).user_id AS user_id"))
-    layers = _breadth_first(links, hot, centres.selectExpr("user_id", "0L AS bearing"), advance)
+    layers = _breadth_first(relay, centres.selectExpr("user_id", "0L AS bearing"), advance)
     return layers.withColumnRenamed("hops", "depth")
 
 
@@ -85,7 +97,7 @@ def _with_bits(users: DataFrame, landmarks: int) -> DataFrame:
     return placed.selectExpr("user_id", "degree", "component_id", "component_size", "depth", bit)
 
 
-def _hop_sums(links: DataFrame, hot: HotKeys, sources: DataFrame, landmarks: int) -> DataFrame:
+def _hop_sums(relay: Relay, sources: DataFrame, landmarks: int) -> DataFrame:
     """``(user_id, hop_sum)``: the hops to all landmarks of the user's island together."""
     words = [f"word_{at}" for at in range(-(-landmarks // 64))]
 
@@ -94,6 +106,6 @@ def _hop_sums(links: DataFrame, hot: HotKeys, sources: DataFrame, landmarks: int
         return met.agg(*news).where(f"({' | '.join(words)}) != 0")
 
     own = (f"IF(bit DIV 64 = {at}, shiftleft(1L, bit % 64), 0L) AS {word}" for at, word in enumerate(words))
-    layers = _breadth_first(links, hot, sources.selectExpr("user_id", *own), advance)
+    layers = _breadth_first(relay, sources.selectExpr("user_id", *own), advance)
     reached = " + ".join(f"bit_count({word})" for word in words)
     return layers.groupBy("user_id").agg(F.expr(f"sum(bigint(hops) * ({reached})) AS hop_sum"))
