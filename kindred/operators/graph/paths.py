@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from kindred.operators.graph.links import listings
 from kindred.operators.graph.tiles import tiles_of_arrays, tiles_of_links
+from kindred.plans.layout import tasks_for
 from kindred.plans.scratch import materialize, measured
 from kindred.plans.skew import HotKeys, salted_join
 
 # The longest friend set that is gathered into one array.
 MAX_GATHERED = 4096
+# A task gathers the sets of about this many links.
+TASK_LINKS = 1_000_000
 
 _BAND = "shiftleft(1L, length(bin(list_size - 1)) - 1)"
 _BAND_TOTALS = ("count(*) AS lists", "sum(list_size * (list_size - 1D) / 2) AS pairs")
@@ -112,17 +115,18 @@ class TwoHopGraph:
     def from_links(cls, links: DataFrame, policy: HubPolicy = HubPolicy()) -> "TwoHopGraph":
         """Take the distinct ``links`` of each owner as one list."""
         links = materialize(links.select("user_id", "friend_id"))
-        sizes = links.groupBy("user_id").agg(F.expr("count(*) AS list_size")).where("list_size > 1")
+        sizes = measured(links.groupBy("user_id").agg(F.expr("count(*) AS list_size")).where("list_size > 1"))
         histogram = _length_histogram(sizes)
         longest = _longest(histogram)
         threshold = policy.threshold(histogram) or longest
         gathered = min(threshold, MAX_GATHERED)
         if longest <= gathered:
-            return cls(_tiles_of_small_sets(links), None, links, paths=_paths(histogram))
+            return cls(_tiles_of_small_sets(links, sizes), None, links, paths=_paths(histogram))
 
         large = measured(sizes.where(f"list_size > {gathered}"))
         hot = HotKeys.from_counts(large, ["user_id"], "list_size")
-        tiles = _tiles_of_small_sets(salted_join(links, large, ["user_id"], hot, "left_anti"))
+        small = salted_join(links, large, ["user_id"], hot, "left_anti")
+        tiles = _tiles_of_small_sets(small, sizes.where(f"list_size <= {gathered}"))
         entries = salted_join(links, large, ["user_id"], hot).selectExpr(
             "user_id AS hub", "list_size", "friend_id AS user_id", "1L AS times"
         )
@@ -187,7 +191,9 @@ def _measure(lists: DataFrame, max_load: int) -> tuple[list[Row], DataFrame]:
     return found.where("above IS NOT NULL").collect(), found.where("above IS NULL").select("user_id", "load")
 
 
-def _tiles_of_small_sets(links: DataFrame) -> DataFrame:
-    # Sorted, so that a retried task cuts the same tiles.
-    sets = links.groupBy("user_id").agg(F.expr("sort_array(collect_list(friend_id)) AS friends"))
-    return tiles_of_arrays(sets.selectExpr("size(friends) AS list_size", "friends"), MAX_GATHERED)
+def _tiles_of_small_sets(links: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The sets are saved, since a ranking reads its tiles several times and gathering them sorts all links."""
+    entries, paths = sizes.selectExpr("coalesce(sum(list_size), 0)", "coalesce(sum(list_size * list_size), 0)").first()
+    owned = links.repartition(tasks_for(links.sparkSession, entries, TASK_LINKS), "user_id").groupBy("user_id")
+    sets = materialize(owned.agg(F.expr("sort_array(collect_list(friend_id)) AS friends")).select("friends"))
+    return tiles_of_arrays(sets.selectExpr("size(friends) AS list_size", "friends"), MAX_GATHERED, paths)
