@@ -30,11 +30,14 @@ def score_influence(lists: DataFrame, damping: float = 0.85, tolerance: float =
     settled = tolerance / (2 + tolerance)
     with ScratchScope(lists.sparkSession) as scope:
         moves, hot = _moves(lists, damping)
+        # Spark infers this filter for all steps but the last, which would then shuffle the links for itself.
+        named = moves.where("friend_id IS NOT NULL")
+        nameless = moves.where("friend_id IS NULL").selectExpr("user_id", "0L AS n_listers")
         scores = moves.where("user_id = friend_id").selectExpr("user_id", "1D AS score")
         while True:
             for _ in range(STEPS_PER_SAVE):
-                scores = _step(scores, moves, hot)
-            scores = measured(scores)
+                scores = _step(scores, named, hot)
+            scores = measured(scores.unionByName(nameless, allowMissingColumns=True))
             n, total, gain, change = scores.selectExpr("count(*)", "sum(score)", "sum(gain)", "max(abs(gain))").first()
             if n == 0 or change <= settled:
                 return scope.keep(scores.select("user_id", "n_listers", (F.col("score") / total).alias("influence")))
