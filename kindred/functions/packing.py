@@ -1,4 +1,4 @@
-"""Lists of ids at about three bytes an entry, and the sorting of their entries, run inside tasks.
+"""Lists of ids at about three bytes an entry, vectors at five, and the sorting of entries, run inside tasks.
 
 A packed list holds the gap from each id to the next, followed by the id's details. Every number takes a byte
 for each seven bits that it needs, so ascending ids and small details are cheap, and any long still fits.
@@ -48,6 +48,22 @@ def unpack(lists: pa.ChunkedArray, details: int) -> tuple[np.ndarray, ...]:
     return sizes, sums[1:] - np.repeat(sums[bounds[:-1]], sizes), *others
 
 
+def pack_vectors(rows: np.ndarray) -> pa.Array:
+    """One binary value for each finite row, whose entries share an exponent. They err by under 4e-12 of the largest."""
+    exponents = np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1] - 38
+    numbers = np.hstack([exponents, np.rint(np.ldexp(rows, -exponents))]).astype("<i8", order="C")
+    data = numbers.view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+    packed = pa.Array.from_buffers(pa.binary(5 * numbers.shape[1]), len(rows), [None, pa.py_buffer(data)])
+    return packed.cast(pa.binary())
+
+
+def unpack_vectors(vectors: pa.ChunkedArray) -> np.ndarray:
+    """The rows that :func:`pack_vectors` was given, of which there must be some."""
+    data = np.frombuffer(b"".join(vectors.to_pylist()), np.uint8).reshape(-1, 5)
+    numbers = (np.pad(data, [(0, 0), (3, 0)]).view("<i8") >> 24).reshape(len(vectors), -1)
+    return np.ldexp(numbers[:, 1:].astype(float), numbers[:, :1].astype(np.int32))
+
+
 def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``values`` in ascending order, and where each value stands among them."""
     coded = pa.array(values).dictionary_encode()

@@ -12,7 +12,7 @@ from kindred.functions.vectors import DIMS
 from kindred.operators.feeds import friend_feeds
 from kindred.operators.graph.leaders import leading_candidates
 from kindred.operators.graph.matching import match_candidates
-from kindred.operators.graph.pairs import friend_candidates, pair_scores, scored_users
+from kindred.operators.graph.pairs import friend_candidates, pair_scores, pair_volume, scored_users
 from kindred.operators.graph.ranking import LIST_LENGTH, recommend_friends, recommendation_lists, top_candidates
 from kindred.plans.layout import scanned_bytes
 from kindred.plans.scratch import ScratchScope, materialize
@@ -22,8 +22,10 @@ from kindred.sources.points import check_vectors
 from kindred.sources.tables import save_table
 from kindred.sources.text import read_lines
 
-# About the length of a line of pair scores, by which their number is estimated.
-SCORE_LINE_BYTES = 16
+# About the length of a line of pair scores, plain and compressed, by which their number is estimated.
+SCORE_LINE_BYTES, COMPRESSED_LINE_BYTES = 16, 4
+# The text of more pairs than this is compressed, as it outweighs its input many times.
+PLAIN_PAIRS = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -40,11 +42,16 @@ class RecommendationFolders:
         return cls(f"{output}/quarantine", f"{output}/pair_scores", f"{output}/recommendations")
 
 
-def score_text(spark: SparkSession, source: str, output: str, strict: bool = False) -> RecommendationFolders:
-    """First stage alone: from adjacency text to pair-score text in the new folder ``output``."""
+def score_text(
+    spark: SparkSession, source: str, output: str, strict: bool = False, compress: bool | None = None
+) -> RecommendationFolders:
+    """First stage alone: from adjacency text to pair-score text in the new folder ``output``.
+
+    Beyond ``PLAIN_PAIRS`` pairs the text is saved as gzip files, unless ``compress`` says otherwise.
+    """
     files.refuse_existing(spark, output)
     folders = RecommendationFolders.under(output)
-    _score(spark, source, folders, strict)
+    _score(spark, source, folders, strict, compress)
     return folders
 
 
@@ -102,14 +109,20 @@ def feed_table(lists: DataFrame, vectors: DataFrame, output: str, n: int = LIST_
         return save_table(friend_feeds(lists, check_vectors(vectors, dims).good, n, dims), output)
 
 
-def _score(spark: SparkSession, source: str, folders: RecommendationFolders, strict: bool) -> None:
+def _score(
+    spark: SparkSession, source: str, folders: RecommendationFolders, strict: bool, compress: bool | None = None
+) -> None:
     quarantine = None if files.exists(spark, folders.quarantine) else folders.quarantine
-    lists = parse_adjacency(read_lines(spark, source)).accept(quarantine, strict)
-    write_pair_scores(pair_scores(materialize(lists.drop("file_name"))), folders.pair_scores)
+    lists = materialize(parse_adjacency(read_lines(spark, source)).accept(quarantine, strict).drop("file_name"))
+    if compress is None:
+        compress = pair_volume(lists) > PLAIN_PAIRS
+    write_pair_scores(pair_scores(lists), folders.pair_scores, compress)
 
 
 def _rank(spark: SparkSession, folders: RecommendationFolders, n: int) -> None:
     scores = read_pair_scores(spark, folders.pair_scores)
-    pairs = scanned_bytes(spark.read.text(folders.pair_scores)) // SCORE_LINE_BYTES
+    text = spark.read.text(folders.pair_scores)
+    compressed = any(name.endswith(".gz") for name in text.inputFiles())
+    pairs = scanned_bytes(text) // (COMPRESSED_LINE_BYTES if compressed else SCORE_LINE_BYTES)
     ranked = top_candidates(leading_candidates(friend_candidates(scores), n, pairs), n)
     write_recommendations(recommendation_lists(ranked, scored_users(scores)), folders.recommendations)

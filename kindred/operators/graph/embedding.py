@@ -1,14 +1,24 @@
 """A vector per user from the friend graph alone, by random projection (Chen et al., 2019)."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.functions.vectors import vector_of
+from kindred.functions import kernels
+from kindred.functions.packing import pack_vectors, run_starts, unpack_vectors
+from kindred.functions.vectors import vector_of, vector_sum
 from kindred.operators.graph.links import graph_users, hot_users, neighbour_links
-from kindred.plans.scratch import materialize
+from kindred.operators.graph.relay import Relay
+from kindred.plans.scratch import ScratchScope, materialize, measured
 from kindred.plans.skew import salted_join
 
 EMBEDDING_DIMS = 32
+# Up to this many links, sending a vector along each is faster than first sorting the users into shards.
+JOINED_LINKS = 500_000
+
+_SEATS = """shard BIGINT, user_id BIGINT, split BOOLEAN, degree BIGINT, targets ARRAY<BIGINT>,
+    sums ARRAY<DOUBLE>, packed BINARY"""
 
 
 def embed_users(lists: DataFrame, dims: int = EMBEDDING_DIMS, hops: int = 4, seed: int = 0) -> DataFrame:
@@ -19,18 +29,89 @@ def embed_users(lists: DataFrame, dims: int = EMBEDDING_DIMS, hops: int = 4, see
     """
     selves = graph_users(lists).selectExpr("user_id", "user_id AS friend_id")
     links = materialize(neighbour_links(lists).unionByName(selves))
-    hot = hot_users(links, "friend_id")
+    signs = vector_of(f"IF(xxhash64({seed}L, user_id, {dim + 1}) < 0, -1D, 1D)" for dim in range(dims))
+    spread = _along_links if hops < 1 or links.count() <= JOINED_LINKS else _between_shards
+    return spread(links, signs, dims, hops)
+
 
-    signs = f"transform(sequence(1, {dims}), dim -> IF(xxhash64({seed}L, user_id, dim) < 0, -1D, 1D))"
+def _along_links(links: DataFrame, signs: str, dims: int, hops: int) -> DataFrame:
+    hot = hot_users(links, "friend_id")
     vectors = links.groupBy("user_id").agg(F.expr("count(*) - 1 AS degree")).selectExpr("*", f"{signs} AS features")
     sums = vector_of(f"sum(features[{dim}] * weight)" for dim in range(dims))
     for _ in range(hops):
         offered = vectors.selectExpr("user_id AS friend_id", "features", "1 / sqrt(degree + 1) AS weight")
-        vectors = (
+        vectors = _unit_vectors(
             salted_join(links, offered, ["friend_id"], hot, "left")
             .groupBy("user_id")
             .agg(F.expr("count(*) - 1 AS degree"), F.expr(f"{sums} AS sums"))
-            .selectExpr("*", "explode(array(sqrt(aggregate(sums, 0D, (total, x) -> total + x * x)))) AS norm")
-            .selectExpr("user_id", "degree", "transform(sums, x -> IF(norm > 0, x / norm, 0D)) AS features")
         )
     return materialize(vectors)
+
+
+def _between_shards(links: DataFrame, signs: str, dims: int, hops: int) -> DataFrame:
+    """The same vectors, to eleven decimals, at one shuffle a hop.
+
+    A user's sum travels packed, once to each shard that needs it. A ``split`` user has a part of their sum in
+    several shards, and the parts are added where they arrive.
+    """
+
+    def hop(arrived: pa.Table, cell: pa.Table) -> pa.Table:
+        arrived, cell = arrived.sort_by([("user_id", "ascending"), ("origin", "ascending")]), cell.sort_by("user_id")
+        routes, seats = cell.filter(cell["users"].is_valid()), cell.filter(cell["users"].is_null())
+        senders = arrived["user_id"].to_numpy()
+        starts = run_starts(senders)
+        first_hop = "signs" in arrived.column_names
+        block = kernels.to_block(arrived["signs"], dims) if first_hop else unpack_vectors(arrived["packed"]).T
+        sums = np.add.reduceat(block, starts, axis=1)
+        scales = np.sqrt(np.square(sums).sum(axis=0) * (arrived["degree"].to_numpy()[starts] + 1))
+        offered = sums / np.where(scales > 0, scales, 1)
+        users = routes["users"].combine_chunks()
+        sources = np.searchsorted(senders[starts], routes["user_id"].to_numpy())
+        sources = np.repeat(sources, users.value_lengths().to_numpy())
+        places = np.searchsorted(seats["user_id"].to_numpy(), users.flatten().to_numpy())
+        totals = kernels.sums_by_label(offered.take(sources, axis=1), places, len(seats))
+        seats = seats.drop_columns("users").append_column("sums", kernels.to_lists(totals))
+        return seats.append_column("packed", pack_vectors(totals))
+
+    with ScratchScope(links.sparkSession):
+        relay = Relay(links.where("user_id IS NOT NULL"))
+        routes = relay.routes.withColumnRenamed("friend_id", "user_id")
+        senders = _senders(routes)
+        cells = _cells(routes, senders).repartition(relay.tasks, "shard")
+        # The signs follow from the ids, so they need not travel.
+        sent = senders.selectExpr("explode(targets) AS shard", "user_id", "degree").repartition(relay.tasks, "shard")
+        sent = sent.selectExpr("*", "0L AS origin", f"{signs} AS signs")
+        for _ in range(hops):
+            # Both sides stem from the same tables, and are told apart by fresh columns.
+            arrivals, knowledge = (side.toDF(*side.columns).groupBy("shard") for side in (sent, cells))
+            seats = arrivals.cogroup(knowledge).applyInArrow(hop, _SEATS)
+            sent = seats.selectExpr("explode(targets) AS shard", "user_id", "degree", "shard AS origin", "packed")
+            sent = sent.repartition(relay.tasks, "shard")
+        parts = materialize(seats.select("user_id", "degree", "split", "sums"))
+
+    added = parts.where("split").groupBy("user_id", "degree").agg(F.expr(f"{vector_sum('sums', dims)} AS sums"))
+    nobody = links.where("user_id IS NULL").selectExpr("user_id", "0L AS degree", f"array_repeat(0D, {dims}) AS sums")
+    # Only hot users are split, and their number is bounded.
+    others = materialize(added.unionByName(nobody).repartition(1))
+    return _unit_vectors(parts.where("NOT split").drop("split").unionByName(others))
+
+
+def _senders(routes: DataFrame) -> DataFrame:
+    """``(user_id, degree, targets)``, with the shards that need the user's sum. Links run both ways."""
+    totals = F.expr("sum(size(users)) - 1 AS degree"), F.expr("collect_set(bigint(shard)) AS targets")
+    return measured(routes.groupBy("user_id").agg(*totals))
+
+
+def _cells(routes: DataFrame, senders: DataFrame) -> DataFrame:
+    """What a shard knows: the ``users`` whom each sum reaches, and a seat for everyone who receives there."""
+    # Everyone is linked to themselves, which shows the one shard of those who are not split.
+    receivers = "explode(IF(split, users, array_intersect(users, array(user_id)))) AS user_id"
+    seats = routes.selectExpr("shard", "split", receivers).distinct().join(senders, "user_id")
+    return seats.unionByName(routes, allowMissingColumns=True).selectExpr(
+        "bigint(shard) AS shard", "bigint(user_id) AS user_id", "split", "degree", "targets", "users"
+    )
+
+
+def _unit_vectors(totals: DataFrame) -> DataFrame:
+    norms = totals.selectExpr("*", "explode(array(sqrt(aggregate(sums, 0D, (total, x) -> total + x * x)))) AS norm")
+    return norms.selectExpr("user_id", "degree", "transform(sums, x -> IF(norm > 0, x / norm, 0D)) AS features")

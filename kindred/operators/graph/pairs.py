@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.operators.graph.links import OWNER_AND_FRIENDS, as_pairs, both_ways, listings
+from kindred.operators.graph.pair_parcels import scores_from_parcels
 from kindred.operators.graph.tiles import pairs_in, tiles_of_arrays
 from kindred.plans.layout import tasks_for
 from kindred.plans.skew import HotKeys
 
 # A task sums about this many pairs, which it can do without spilling.
 TASK_PAIRS = 1_500_000
+# Beyond this many pairs, blocks travel packed. For fewer, that saves less than starting Python workers costs.
+PACKED_PAIRS = 10_000_000
 # This many pairs in a block weigh as much as one row of a hot key.
 PAIRS_PER_ROW = 10
 # Users with very many pairs are recognised from one probe for about this many pairs.
@@ -30,6 +33,11 @@ def mutual_friend_counts(lists: DataFrame) -> DataFrame:
     return shared_friend_pairs(lists).groupBy("user_a", "user_b").agg(F.expr("count(*) AS mutual_friends"))
 
 
+def pair_volume(lists: DataFrame) -> float:
+    """About how many paths and edges the lists hold, which bounds the rows of their :func:`pair_scores`."""
+    return lists.selectExpr("sum(pow(coalesce(array_size(friends), 0) + 1, 2) + 1) / 2").first()[0] or 0
+
+
 def pair_scores(lists: DataFrame) -> DataFrame:
     """Mutual-friend counts, with 0 for "do not recommend".
 
@@ -37,7 +45,7 @@ def pair_scores(lists: DataFrame) -> DataFrame:
     one aggregation, which saves a join on the largest table. The higher ids of a list travel to each
     member as blocks and are counted where they arrive. ``lists`` is read four times.
     """
-    pairs = lists.selectExpr("sum(pow(array_size(friends), 2) / 2)").first()[0] or 0
+    pairs = pair_volume(lists)
     known = as_pairs(listings(lists.withColumn("friends", F.expr(OWNER_AND_FRIENDS))))
     tiles = tiles_of_arrays(lists.selectExpr("sort_array(friends) AS friends"), paths=pairs)
     blocks = (
@@ -46,9 +54,11 @@ def pair_scores(lists: DataFrame) -> DataFrame:
         .selectExpr("user_a", "coalesce(upper, slice(lower, at + 2, size(lower))) AS higher", "false AS known")
         .unionByName(known.selectExpr("user_a", "array(user_b) AS higher", "true AS known"))
     )
+    blocks, tasks = _in_parts(blocks, _users_with_many_pairs(lists)), tasks_for(lists.sparkSession, pairs, TASK_PAIRS)
+    if pairs > PACKED_PAIRS:
+        return scores_from_parcels(blocks, tasks)
     return (
-        _in_parts(blocks, _users_with_many_pairs(lists))
-        .repartition(tasks_for(lists.sparkSession, pairs, TASK_PAIRS), "user_a", "part")
+        blocks.repartition(tasks, "user_a", "part")
         .selectExpr("user_a", "part", "explode_outer(higher) AS user_b", "known")
         .where("known OR user_a < user_b")
         .groupBy("user_a", "part", "user_b")
